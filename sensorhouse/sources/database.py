@@ -1,0 +1,209 @@
+"""Relational databases over JDBC. The SQL here is standard, and meant for PostgreSQL and Derby."""
+
+import logging
+import tempfile
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from math import ceil
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorhouse.model import LONG, NAME_LIMIT, TEXT, TIME, Table
+from sensorhouse.session import is_local
+from sensorhouse.sources.staging import stage, stage_counted
+from sensorhouse.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+SETTINGS_PREFIX = "spark.sensorhouse.jdbc."
+WRITE_ATTEMPTS = 3
+
+_SQL_TYPES = {LONG: "BIGINT", TEXT: f"VARCHAR({NAME_LIMIT})", TIME: "TIMESTAMP"}
+
+
+@dataclass(frozen=True)
+class Connection:
+    """How to reach a database. ``properties`` takes Spark's JDBC options, such as user and password."""
+
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_connections: int = 20
+    rows_per_batch: int = 10_000
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Connection | None":
+        """The connection that the ``spark.sensorhouse.jdbc.*`` settings describe, if there is a ``url``."""
+        settings = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        return cls(settings.pop("url"), settings) if "url" in settings else None
+
+
+class Database:
+    """Typed tables in a database, read and written over several connections."""
+
+    def __init__(self, spark: SparkSession, connection: Connection):
+        self.spark = spark
+        self.connection = connection
+        self._options = {"preferTimestampNTZ": "true", **connection.properties, "url": connection.url}
+
+    def check(self) -> None:
+        """Fail at once if the database cannot be reached. This also loads its JDBC classes."""
+        try:
+            self.spark.read.format("jdbc").options(**self._options, dbtable="(VALUES (1)) AS alive (one)").load()
+        except (Py4JJavaError, PySparkException) as error:
+            raise ConnectionError("the database cannot be reached with the given settings") from error
+
+    def create(self, table: Table, foreign_keys: bool = True) -> None:
+        """Create a table with its keys unless it exists. Ids are generated for rows that bring none."""
+        rules = {table.id_column: "GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY", table.name_column: "UNIQUE"}
+        if foreign_keys:
+            rules |= {parent.id_column: f'REFERENCES "{parent.name}"' for parent in table.parents}
+        columns = (f'"{c.name}" {_SQL_TYPES[c.dataType]} {rules.get(c.name, "")}' for c in table.schema)
+        with self._session() as session:
+            if not session.getMetaData().getTables(None, session.getSchema(), table.name, None).next():
+                session.createStatement().execute(f'CREATE TABLE "{table.name}" ({", ".join(columns)})')
+
+    def read(self, table: Table, rows_per_connection: int = 10_000) -> DataFrame:
+        """A table in ranges of ids that hold equally many rows, however uneven the gaps between ids are."""
+        key = f'"{table.id_column}"'
+        cuts = self._even_cuts(table, rows_per_connection)
+        ranges = [
+            " AND ".join([f"{key} >= {low}"] * (low is not None) + [f"{key} < {high}"] * (high is not None)) or "1 = 1"
+            for low, high in zip([None, *cuts], [*cuts, None], strict=True)
+        ]
+        options = {**self._options, "fetchsize": str(self.connection.rows_per_batch)}
+        return self.spark.read.jdbc(self.connection.url, f'"{table.name}"', predicates=ranges, properties=options)
+
+    def highest_id(self, table: Table) -> int | None:
+        return self._number(f'SELECT MAX("{table.id_column}") FROM "{table.name}"')
+
+    def append(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> int:
+        """Insert ``rows`` by column name, exactly once, and return their number.
+
+        Ids, if ``rows`` has any, must be above the stored ones. Each connection commits alone, so a
+        task that is lost just after its commit inserts its rows again. The new rows are therefore
+        counted afterwards, and a write that failed or miscounted is taken back and tried anew.
+        """
+        rows, count = stage_counted(rows.orderBy(*order_by) if order_by else rows)
+        if not count:
+            return 0
+        highest = self.highest_id(table)
+        written = f'FROM "{table.name}"' + ("" if highest is None else f' WHERE "{table.id_column}" > {highest}')
+        failure = None
+        for _ in range(WRITE_ATTEMPTS):
+            try:
+                self._insert(table, rows)
+                if self._number(f"SELECT COUNT(*) {written}") == count:
+                    return count
+            except (Py4JJavaError, PySparkException) as error:
+                failure = error
+            log.warning("taking back an incomplete or doubled write to %s", table.name)
+            with self._session() as session:
+                session.createStatement().executeUpdate(f"DELETE {written}")
+        raise RuntimeError(f"could not insert {count} rows into {table.name}") from failure
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(
+            **self._options,
+            dbtable=f'"{table.name}"',
+            numPartitions=self.connection.max_connections,
+            batchsize=self.connection.rows_per_batch,
+        ).save(mode="append")
+
+    def _even_cuts(self, table: Table, rows_per_connection: int) -> list[int]:
+        """Walk the primary key's index once and note the id after every so many rows."""
+        key = f'"{table.id_column}"'
+        count = self._number(f'SELECT COUNT(*) FROM "{table.name}"')
+        step = max(rows_per_connection, ceil(count / self.connection.max_connections))
+        cuts: list[int] = []
+        for _ in range(step, count, step):
+            rest = f"WHERE {key} >= {cuts[-1]}" if cuts else ""
+            cut = self._number(
+                f'SELECT {key} FROM "{table.name}" {rest} ORDER BY {key} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY'
+            )
+            if cut is not None:
+                cuts.append(cut)
+        return cuts
+
+    def _number(self, query: str) -> int | None:
+        with self._session() as session:
+            result = session.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
+
+    @contextmanager
+    def _session(self) -> Iterator:
+        """A direct connection, for the statements that Spark's JDBC source cannot issue."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.connection.properties.items():
+            properties.setProperty(key, value)
+        session = java.sql.DriverManager.getConnection(self.connection.url, properties)
+        try:
+            yield session
+        finally:
+            session.close()
+
+
+class DatabaseWarehouse(Warehouse):
+    """A warehouse whose database assigns the ids and enforces the keys. ``folder`` takes the journal."""
+
+    def __init__(self, database: Database, folder: str, tables: Sequence[Table]):
+        super().__init__(database.spark, folder, tables)
+        self.database = database
+
+    def create(self) -> None:
+        self.database.check()
+        for table in self.tables:
+            self.database.create(table)
+
+    def read(self, table: Table, *columns: str) -> DataFrame:
+        """Only the wanted columns leave the database, and only once: they are staged."""
+        return stage(self.database.read(table).select(*(columns or table.columns)))
+
+    def append(self, table: Table, rows: DataFrame, order_by: Sequence[str] = (), label: str | None = None) -> int:
+        if label:
+            raise ValueError("a database warehouse cannot tell whether a labelled write has happened")
+        return self.database.append(table, rows.select(*table.value_columns), order_by)
+
+
+@contextmanager
+def open_database(spark: SparkSession, connection: Connection | None = None) -> Iterator[Database]:
+    """The given database, else the one in the session's settings, else a throwaway one in this process.
+
+    The last is the Derby that ships with Spark. It needs no server, but only a local session can
+    see it, and it is gone when the block ends.
+    """
+    connection = connection or Connection.from_session(spark)
+    if connection:
+        yield Database(spark, connection)
+        return
+    if not is_local(spark):
+        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+    java = spark._jvm.java
+    with tempfile.TemporaryDirectory(prefix="sensorhouse-database-") as folder:
+        for key, value in _EMBEDDED_SETTINGS.items():
+            java.lang.System.getProperties().putIfAbsent(key, value)
+        url = f"jdbc:derby:{folder}/warehouse"
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
+        try:
+            yield Database(spark, Connection(url))
+        finally:
+            try:
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+            except Py4JJavaError:
+                log.debug("Derby reports a successful shutdown as an exception")
+
+
+# Derby's defaults suit a few megabytes of data, and put a log file into the working folder.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.pageCacheSize": "50000",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.language.sequence.preallocator": "10000",
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
