@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sensorhouse.sources.staging import stage_measured
 
+FEW_ROWS = 50_000
+
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_BITS = 33
 
@@ -19,13 +21,19 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(rows: DataFrame, column: str, order_by: Sequence[Column | str] = ()) -> Numbered:
+def number_rows(
+    rows: DataFrame, column: str, order_by: Sequence[Column | str] = (), count: int | None = None
+) -> Numbered:
     """Add ``column``, which runs from 1 to the number of rows, in ``order_by`` order if given.
 
     Each task numbers its own rows and they are staged, so that no retry can change a number. Adding
     the sizes of all earlier tasks, one value per task, then makes the numbers consecutive. Without
-    an order nothing is shuffled.
+    an order nothing is shuffled. Rows whose ``count`` is known to be small skip all that and are
+    numbered by one task.
     """
+    if count is not None and count <= FEW_ROWS:
+        together = rows.repartition(1).sortWithinPartitions(*order_by or rows.columns)
+        return Numbered(together.withColumn(column, F.monotonically_increasing_id() + 1), count)
     if order_by:
         # The last sort key lets the range partitioner cut through a long stretch of equal rows.
         rows = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order_by, "_source").drop("_source")

@@ -101,7 +101,7 @@ def with_draws(slot_minutes: DataFrame, n_products: int, seed: int) -> DataFrame
 def generate_feed(
     spark: SparkSession, plant: Plant = Plant(), start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
-    """The readings of a made-up plant. The defaults give about 75 million."""
+    """The readings of a made-up plant. The defaults give about 73 million."""
     drawn = with_draws(every_minute(invent_roster(spark, plant), start, end), plant.products, plant.seed)
     return drawn.withColumn("product_name", _name("product_name", "product_number", plant.seed)).select(*READING_COLUMNS)
 

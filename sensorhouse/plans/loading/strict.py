@@ -16,10 +16,9 @@ from sensorhouse.functions.names import cut_to_limit, overflows
 from sensorhouse.model import DATALOG, DEPARTMENT, DIMENSIONS, FEED, PRODUCT, SENSOR, Table
 from sensorhouse.operators.constraints import unique_violations
 from sensorhouse.operators.dimensions import with_id
-from sensorhouse.plans.loading.census import take_census
-from sensorhouse.plans.loading.dimensions import unseen
+from sensorhouse.plans.loading.dimensions import SENSOR_ORDER, unseen
 from sensorhouse.plans.loading.facts import append_stamped, as_facts
-from sensorhouse.sources.staging import output_folder, short_lived_stages, stage_measured
+from sensorhouse.sources.staging import output_folder, short_lived_stages, stage, stage_measured
 from sensorhouse.sources.tables import read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -61,25 +60,25 @@ def warehouse_load_strict(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _steps(feed: DataFrame, warehouse: Warehouse, load_time: datetime | None) -> Iterator[tuple[str, int]]:
-    census = take_census(feed, kept=F.lit(True))
-    for table, names in ((DEPARTMENT, census.pairs), (PRODUCT, census.products)):
+    pairs = stage(feed.select("sensor_serial", "department_name").distinct())
+    for table, names in ((DEPARTMENT, pairs), (PRODUCT, feed)):
         new = unseen(names.select(table.name_column).distinct(), warehouse, table)
         yield table.name, _append_checked(new, warehouse, table)
 
     pair = ["sensor_serial", "department_id"]
-    sensors = with_id(census.pairs, warehouse.read(DEPARTMENT), DEPARTMENT).select(*pair).distinct()
+    sensors = with_id(pairs, warehouse.read(DEPARTMENT), DEPARTMENT).select(*pair).distinct()
     new = sensors.join(warehouse.read(SENSOR, *pair), pair, "left_anti")
-    yield SENSOR.name, _append_checked(new, warehouse, SENSOR, order_by=["department_id", "sensor_serial"])
+    yield SENSOR.name, _append_checked(new, warehouse, SENSOR, order_by=SENSOR_ORDER)
     yield DATALOG.name, append_stamped(as_facts(feed, warehouse), warehouse, load_time)
 
 
 def _append_checked(rows: DataFrame, warehouse: Warehouse, table: Table, order_by: Sequence[str] = ()) -> int:
     name = table.name_column
-    rows, measured = stage_measured(rows, too_long=F.count_if(overflows(name)))
+    rows, measured = stage_measured(rows, count=F.count("*"), too_long=F.count_if(overflows(name)))
     if measured["too_long"]:
         raise ConstraintError(table, "length", measured["too_long"])
     rows = rows.withColumn(name, cut_to_limit(name))
     taken = warehouse.read(table, name).distinct()
     if repeated := unique_violations(rows.select(name).union(taken), name).count():
         raise ConstraintError(table, "unique", repeated)
-    return warehouse.append(table, rows, order_by)
+    return warehouse.append(table, rows, order_by=order_by, count=measured["count"])

@@ -11,7 +11,7 @@ from sensorhouse.operators.bags import count_both
 from sensorhouse.operators.constraints import primary_key_violations
 from sensorhouse.operators.dimensions import with_id, with_name
 from sensorhouse.operators.joins import lookup
-from sensorhouse.plans.loading.dimensions import add_names, add_sensors
+from sensorhouse.plans.loading.dimensions import add_names, append_sensors, unseen
 from sensorhouse.sources.staging import output_folder, stage, stage_counted
 from sensorhouse.sources.tables import read_table, write_result
 from sensorhouse.sources.warehouse import ParquetWarehouse
@@ -85,7 +85,7 @@ def sensor_department_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     moved, n_moved = stage_counted(with_id(moved, department, DEPARTMENT, keys_from=current).select(*SENSOR.columns))
     if n_moved:
         warehouse.replace(SENSOR, sensor.join(moved, "sensor_id", "left_anti").unionByName(moved))
-    add_sensors(current, warehouse)
+    append_sensors(unseen(current, warehouse, SENSOR), warehouse)
 
     after = with_name(warehouse.read(SENSOR), department, DEPARTMENT)
     before = before.select(F.col("sensor_id").alias("stored_id"), "old_department")

@@ -8,12 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording the Python line of every column expression doubles the time it takes to build a plan.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def open_session(
     name: str = "sensorhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -166,10 +166,18 @@ class DatabaseWarehouse(Warehouse):
         """Only the wanted columns leave the database, and only once: they are staged."""
         return stage(self.database.read(table).select(*(columns or table.columns)))
 
-    def append(self, table: Table, rows: DataFrame, order_by: Sequence[str] = (), label: str | None = None) -> int:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        order_by: Sequence[str] = (),
+        count: int | None = None,
+        label: str | None = None,
+    ) -> int:
         if label:
             raise ValueError("a database warehouse cannot tell whether a labelled write has happened")
-        return self.database.append(table, rows.select(*table.value_columns), order_by)
+        return 0 if count == 0 else self.database.append(table, rows.select(*table.value_columns), order_by)
 
 
 @contextmanager

@@ -10,14 +10,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorhouse.model import Table
 from sensorhouse.sources.folders import Folder
 
-_COMMIT_NAME = re.compile(r"(\d+)-(append|replace)(?:-(.+))?")
+_COMMIT_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>append|replace)(-upto(?P<last_id>\d+))?(\.(?P<label>[\w-]+))?")
 _COPY_NOTE = "_COPY_OF"
 
 
@@ -39,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return small_table(spark, table.schema, [])
-    return spark.read.schema(table.schema).parquet(*paths).select(*table.columns)
+    return spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
 
 
 def write_result(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Se
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name and in their declared types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+    return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in table.schema))
 
 
 @dataclass(frozen=True)
@@ -65,6 +64,7 @@ class Commit:
     path: str
     replaces: bool
     label: str | None
+    last_id: int | None
 
 
 class CommitTable:
@@ -93,7 +93,16 @@ class CommitTable:
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         names = map(_COMMIT_NAME.fullmatch, self._folder.names_holding("_SUCCESS"))
-        return [Commit(f"{self._folder.path}/{name[0]}", name[2] == "replace", name[3]) for name in names if name]
+        return [
+            Commit(
+                path=f"{self._folder.path}/{name[0]}",
+                replaces=name["kind"] == "replace",
+                label=name["label"],
+                last_id=name["last_id"] and int(name["last_id"]),
+            )
+            for name in names
+            if name
+        ]
 
     def has_commit(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
@@ -104,36 +113,30 @@ class CommitTable:
             paths = [commit.path] if commit.replaces else [*paths, commit.path]
         return paths
 
+    def all_paths(self) -> list[str]:
+        """Where every row that was ever stored is, replaced ones included."""
+        return self._copied_paths() + [commit.path for commit in self.commits()]
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the returned DataFrame."""
         return read_paths(self.spark, self.table, self.live_paths())
 
-    def read_history(self) -> DataFrame:
-        """Every row that was ever stored, replaced ones included."""
-        return read_paths(self.spark, self.table, self._copied_paths() + [commit.path for commit in self.commits()])
-
-    def read_since(self, n_commits: int) -> DataFrame:
-        """The rows written by the commits after the first ``n_commits``."""
-        return read_paths(self.spark, self.table, [commit.path for commit in self.commits()[n_commits:]])
-
-    def create(self) -> None:
-        """Record an empty, typed table unless there is one already."""
-        if not self.live_paths():
-            self.replace(self.read())
-
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A ``label`` lets :meth:`has_commit` tell afterwards that this write has happened."""
-        self._commit(rows, "append", label)
+    def append(self, rows: DataFrame, label: str | None = None, last_id: int | None = None) -> None:
+        """Add rows. The ``label`` and the ``last_id`` given out become part of the commit's name."""
+        self._commit(rows, "append", label, last_id)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, last_id: int | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._commit(rows, "replace", label)
+        self._commit(rows, "replace", None, last_id)
 
     def _copied_paths(self) -> list[str]:
         return (self._folder.read_note(_COPY_NOTE) or "").splitlines()
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        taken = [int(name[1]) for name in map(_COMMIT_NAME.fullmatch, self._folder.names()) if name]
-        name = f"{max(taken, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
+    def _commit(self, rows: DataFrame, kind: str, label: str | None, last_id: int | None) -> None:
+        taken = [int(name["number"]) for name in map(_COMMIT_NAME.fullmatch, self._folder.names()) if name]
+        name = f"{max(taken, default=0) + 1:08d}-{kind}"
+        name += ("" if last_id is None else f"-upto{last_id}") + (f".{label}" if label else "")
+        if not _COMMIT_NAME.fullmatch(name):
+            raise ValueError(f"a label may hold letters, digits, '-' and '_' only, unlike {label!r}")
         writer = conform(rows, self.table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder.path}/{name}", mode="errorifexists")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sensorhouse.model import Table
 from sensorhouse.operators.bags import union_all
-from sensorhouse.operators.numbering import Numbered, number_rows
-from sensorhouse.sources.tables import CommitTable
+from sensorhouse.operators.numbering import number_rows
+from sensorhouse.sources.tables import CommitTable, read_paths
 
 
 class Warehouse(ABC):
@@ -33,16 +33,28 @@ class Warehouse(ABC):
         """The given columns of a table, or all of them, as of now."""
 
     @abstractmethod
-    def append(self, table: Table, rows: DataFrame, order_by: Sequence[str] = (), label: str | None = None) -> int:
-        """Store ``rows`` under new ids and return their number. Without rows nothing is written."""
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        order_by: Sequence[str] = (),
+        count: int | None = None,
+        label: str | None = None,
+    ) -> int:
+        """Store ``rows`` under new ids and return their number. Without rows nothing is written.
+
+        Rows are stored in ``order_by`` order. Their ``count``, if the caller has it, saves a step.
+        A write whose ``label`` the table has seen before is skipped.
+        """
 
     def journal(self, table: Table) -> CommitTable:
-        """A table without ids for the loads' own records, such as the rows they set aside."""
+        """A table without generated ids for the warehouse's own records, such as the rows set aside."""
         return CommitTable(self.spark, self.folder, table)
 
 
 class ParquetWarehouse(Warehouse):
-    """A warehouse in a folder. Every write to a table is all or nothing."""
+    """A warehouse in a folder. Every write to a table is all or nothing, and new ids are consecutive."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]):
         super().__init__(spark, folder, tables)
@@ -61,46 +73,54 @@ class ParquetWarehouse(Warehouse):
         return warehouse
 
     def create(self) -> None:
-        for stored in self._stored.values():
-            stored.create()
+        for table in self.tables:
+            stored = self._stored[table.name]
+            if not stored.live_paths():
+                stored.replace(stored.read(), last_id=self._last_id(table))
 
     def read(self, table: Table, *columns: str) -> DataFrame:
-        return self._stored[table.name].read().select(*(columns or table.columns))
+        rows = self._stored[table.name].read()
+        return rows.select(*columns) if columns else rows
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows that have been appended to a table since this warehouse was opened."""
-        return self._stored[table.name].read_since(self._commits_at_opening[table.name])
-
-    def append(self, table: Table, rows: DataFrame, order_by: Sequence[str] = (), label: str | None = None) -> int:
-        """Ids rise in ``order_by`` order. A write whose ``label`` the table has seen before is skipped."""
-        if label and self._stored[table.name].has_commit(label):
+        commits = self._stored[table.name].commits()[self._commits_at_opening[table.name] :]
+        return read_paths(self.spark, table, [commit.path for commit in commits if not commit.replaces])
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        order_by: Sequence[str] = (),
+        count: int | None = None,
+        label: str | None = None,
+    ) -> int:
+        stored, key = self._stored[table.name], table.id_column
+        if count == 0 or (label and stored.has_commit(label)):
             return 0
-        new = self.with_new_ids(table, rows, order_by)
-        if new.count:
-            self._stored[table.name].append(new.rows, label)
-        return new.count
+        numbered, count = number_rows(rows.select(*table.value_columns), key, order_by, count)
+        if count:
+            last_id = self._last_id(table)
+            stored.append(numbered.withColumn(key, F.col(key) + last_id), label, last_id + count)
+        return count
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which bring their own ids, the table's whole content."""
         self._stored[table.name].replace(rows)
 
-    def with_new_ids(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> Numbered:
-        """Give ``rows`` the consecutive ids that the table's next write may use."""
-        numbered = number_rows(rows.select(*table.value_columns), table.id_column, order_by)
-        highest = self._highest_id(table) if numbered.count else 0
-        return Numbered(numbered.rows.withColumn(table.id_column, F.col(table.id_column) + highest), numbered.count)
-
-    def _highest_id(self, table: Table) -> int:
-        """The highest id ever used, or 0.
+    def _last_id(self, table: Table) -> int:
+        """The highest id ever used, or 0. Each append records it, so it is seldom looked for.
 
         Ids of removed rows count, and so do ids that a child row mentions without a parent: a new
-        row would otherwise adopt those children. After an append, only its own rows need reading.
+        row would otherwise adopt those children.
         """
         stored = self._stored[table.name]
         commits = stored.commits()
-        if commits and not commits[-1].replaces:
-            holders = [stored.read_since(len(commits) - 1)]
-        else:
-            holders = [stored.read_history(), *(self.read(child) for child in self.tables if table in child.parents)]
-        ids = union_all(holder.select(table.id_column) for holder in holders)
-        return max(ids.agg(F.max(table.id_column)).first()[0] or 0, 0)
+        if commits and commits[-1].last_id is not None:
+            return commits[-1].last_id
+        children = (self._stored[child.name] for child in self.tables if table in child.parents)
+        holders = [(table, stored.all_paths()), *((child.table, child.live_paths()) for child in children)]
+        ids = [read_paths(self.spark, holder, paths).select(table.id_column) for holder, paths in holders if paths]
+        highest = union_all(ids).agg(F.max(table.id_column)).first()[0] if ids else None
+        return max(highest or 0, 0)
