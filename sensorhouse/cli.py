@@ -81,10 +81,10 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit("unknown_names needs --warehouse")
     stream = kind(spark, options.out, options.warehouse) if kind is UnknownNames else kind(spark, options.out)
     if options.every:
-        stream.start(options.landing, timedelta(seconds=options.every))
+        stream.start(options.landing, timedelta(seconds=options.every), options.max_bytes)
         spark.streams.awaitAnyTermination()
     else:
-        stream.catch_up(options.landing)
+        stream.catch_up(options.landing, options.max_bytes)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -127,6 +127,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("landing")
     follow.add_argument("out", help="the folder for the stream's outputs and progress")
     follow.add_argument("--every", type=float, metavar="SECONDS", help="keep running; otherwise catch up and stop")
+    follow.add_argument("--max-bytes", type=int, help="the most that one batch reads of a backlog")
     follow.add_argument("--warehouse", help="the data folder whose names unknown_names knows")
     follow.set_defaults(act=_follow)
 

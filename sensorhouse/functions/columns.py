@@ -1,5 +1,6 @@
 """Small expressions that every job needs."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -49,6 +50,13 @@ def floor_divide(dividend: Column | str, divisor: int) -> Column:
     return divide(dividend, divisor) - (dividend % divisor < 0).cast("long")
 
 
+def row_hash(columns: Sequence[str], purpose: str) -> Column:
+    """A 64-bit hash of several columns, independent of the hashes for other purposes."""
+    # xxhash64 skips nulls, so it would confuse (1, null) with (null, 1) without being told.
+    nulls = sum(F.isnull(column).cast("int") * 2**place for place, column in enumerate(columns))
+    return F.xxhash64(F.lit(purpose), nulls, *columns)
+
+
 def one_bit(place: Column) -> Column:
     """A long in which only the bit at ``place``, from 0 to 63, is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

@@ -68,7 +68,7 @@ def from_nanoseconds(nanoseconds: Column | str) -> Column:
 
 def time_label(time: Column | str) -> Column:
     """A whole-second time as it is written in file names: ``2023-01-05 10-07-00``."""
-    return F.translate(as_column(time).cast("string"), ":", "-")
+    return F.replace(as_column(time).cast("string"), F.lit(":"), F.lit("-"))
 
 
 def to_instant(time: Column | str) -> Column:

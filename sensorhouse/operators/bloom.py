@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import one_bit
+from sensorhouse.functions.columns import one_bit, row_hash
 from sensorhouse.operators.joins import lookup
 
 # About 5 bytes per key, word numbers included, and 2 false positives in 1,000.
@@ -30,18 +30,15 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], words: DataFrame, column:
     size = words.select("n_words").first()
     hashed = rows.withColumn("word", _word(keys, F.lit(size[0] if size else 1))).withColumn("wanted", _bits(keys))
     has_all = F.col("bits").bitwiseAND(F.col("wanted")).eqNullSafe(F.col("wanted"))
-    return lookup(hashed, words.select("word", "bits"), "word").withColumn(column, has_all).drop("word", "wanted", "bits")
-
-
-def _hash(keys: Sequence[str], purpose: str) -> Column:
-    # xxhash64 skips nulls, so it would confuse (1, null) with (null, 1) without being told.
-    return F.xxhash64(F.lit(purpose), *keys, *map(F.isnull, keys))
+    return (
+        lookup(hashed, words.select("word", "bits"), "word").withColumn(column, has_all).drop("word", "wanted", "bits")
+    )
 
 
 def _word(keys: Sequence[str], n_words: Column) -> Column:
-    return F.pmod(_hash(keys, "word"), n_words)
+    return F.pmod(row_hash(keys, "word"), n_words)
 
 
 def _bits(keys: Sequence[str]) -> Column:
-    places = (F.shiftright(_hash(keys, "bits"), 6 * bit).bitwiseAND(63) for bit in range(BITS_PER_KEY))
+    places = (F.shiftright(row_hash(keys, "bits"), 6 * bit).bitwiseAND(63) for bit in range(BITS_PER_KEY))
     return reduce(lambda bits, bit: bits.bitwiseOR(bit), map(one_bit, places))

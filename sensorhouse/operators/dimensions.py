@@ -1,13 +1,29 @@
 """Swapping names for surrogate ids and back. No row is ever lost or doubled on the way."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import present
-from sensorhouse.model import PRODUCT, SENSOR, Table
+from sensorhouse.functions.columns import present, stack
+from sensorhouse.model import DIMENSIONS, PRODUCT, SENSOR, Table
+from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.joins import lookup
 
 
+def fed_names(tables: Sequence[Table] = DIMENSIONS) -> Column:
+    """Turn a feed row into one (``table_name``, ``name``) row per dimension."""
+    return stack("table_name", "name", **{table.name: table.name_column for table in tables})
+
+
+def stored_names(read: Callable[[Table], DataFrame], tables: Sequence[Table] = DIMENSIONS) -> DataFrame:
+    """The dimensions that ``read`` returns as one table of ``table_name``, ``id`` and ``name``."""
+    return union_all(
+        read(table).select(F.lit(table.name), table.id_column, table.name_column).toDF("table_name", "id", "name")
+        for table in tables
+    )
+
+
 def ids_by_name(stored: DataFrame, table: Table) -> DataFrame:
     """One id per non-null name of a dimension: the lowest, should a name be stored twice."""
     named = stored.where(present(table.name_column))

@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorhouse.operators.joins import estimated_bytes, shuffle_width
 from sensorhouse.sources.staging import stage_measured
 
 FEW_ROWS = 50_000
+_BYTES_PER_TASK = 2**18
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_BITS = 33
@@ -36,7 +38,10 @@ def number_rows(
         return Numbered(together.withColumn(column, F.monotonically_increasing_id() + 1), count)
     if order_by:
         # The last sort key lets the range partitioner cut through a long stretch of equal rows.
-        rows = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order_by, "_source").drop("_source")
+        # A fixed width keeps such stretches, which compress to almost nothing, from being merged again.
+        width = min(shuffle_width(rows), estimated_bytes(rows) // _BYTES_PER_TASK + 1)
+        ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(width, *order_by, "_source")
+        rows = ranges.drop("_source").sortWithinPartitions(*order_by)
     place = F.col("_place")
     task = F.shiftright(place, _ROW_BITS).cast("int")
     placed, measured = stage_measured(

@@ -35,13 +35,19 @@ def summarize_days(feed: DataFrame) -> DataFrame:
     return (
         feed.where(present("department_name", "create_at"))
         .groupBy("department_name", day_of("create_at").alias("day"))
-        .agg(F.count("*").alias("n_rows"), sketch("sensor_serial").alias("sensors"), sketch("product_name").alias("products"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            sketch("sensor_serial").alias("sensors"),
+            sketch("product_name").alias("products"),
+        )
     )
 
 
 def estimate_from_days(summaries: DataFrame) -> DataFrame:
     """Distinct sensors and products per day, per department and in total, for whichever days are passed in."""
-    level = F.when(F.grouping("day") == 0, "day").when(F.grouping("department_name") == 0, "department").otherwise("total")
+    level = (
+        F.when(F.grouping("day") == 0, "day").when(F.grouping("department_name") == 0, "department").otherwise("total")
+    )
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"est_{name}") for name in ("sensors", "products"))
     return (
         summaries.rollup("department_name", "day")
@@ -53,7 +59,8 @@ def estimate_from_days(summaries: DataFrame) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write small daily summaries per department, and estimate distinct sensors and products from them alone."""
     summaries = summarize_days(read_table(spark, data_dir, FEED))
-    return estimate_from_days(write_result(summaries, output_folder(spark, "approx_distinct_counts", out_dir)))
+    out_dir = output_folder(spark, "approx_distinct_counts", out_dir)
+    return estimate_from_days(write_result(summaries, out_dir, "daily_summaries"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +92,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01
         F.sum("n_rows").alias("n_rows"),
         *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in NAME_COLUMNS),
     )
-    top = {name: F.call_function("approx_top_k_estimate", F.col(name), F.lit(ceil(1 / cut) + 1)) for name in NAME_COLUMNS}
+    top = {
+        name: F.call_function("approx_top_k_estimate", F.col(name), F.lit(ceil(1 / cut) + 1)) for name in NAME_COLUMNS
+    }
     return (
         merged.select("n_rows", stack("column_name", "top", **top))
         .select("n_rows", "column_name", F.inline("top"))
@@ -101,9 +110,11 @@ def approx_stored_fact_filter(spark: SparkSession, data_dir: str, out_dir: str |
     """
     feed, facts, product, sensor = (read_table(spark, data_dir, t) for t in (FEED, READING_LOG, PRODUCT, SENSOR))
     out_dir = output_folder(spark, "approx_stored_fact_filter", out_dir)
-    summary = write_result(build_filter(facts, READING_KEY, facts.count()), out_dir)
+    summary = write_result(build_filter(facts, READING_KEY, facts.count()), out_dir, "fact_filter")
 
-    has_unknown_name = (present("sensor_serial") & F.isnull("sensor_id")) | (present("product_name") & F.isnull("product_id"))
+    has_unknown_name = (present("sensor_serial") & F.isnull("sensor_id")) | (
+        present("product_name") & F.isnull("product_id")
+    )
     screened = probe_filter(with_ids(feed, product, sensor), READING_KEY, summary, "in_filter")
     return screened.groupBy(day_of("landed_at").alias("landing_day")).agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("in_filter") & ~has_unknown_name).alias("n_maybe_stored")

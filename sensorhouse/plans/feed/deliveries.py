@@ -51,7 +51,8 @@ def feed_latest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
     marked = lookup(feed, resent, "file_name")
     is_first, is_last = (F.col("landed_at") == F.col(edge) for edge in ("first_landed_at", "last_landed_at"))
     latest = marked.where(F.coalesce(is_last, F.lit(True))).select(*FEED.columns)
-    write_result(latest, output_folder(spark, "feed_latest_deliveries", out_dir))
+    out_dir = output_folder(spark, "feed_latest_deliveries", out_dir)
+    write_result(latest, out_dir, "sensor_feed")
 
     changed = (
         marked.where(is_first | is_last)

@@ -5,6 +5,8 @@ WITH readings AS (
     GROUP BY department_name, sensor_serial, create_at, product_name, product_expire
 )
 SELECT day, count(*) FILTER (was_stored) AS rows_before, count(*) AS rows_after,
-       CASE WHEN bool_and(was_stored) THEN 'untouched' WHEN bool_or(was_stored) THEN 'rewritten' ELSE 'created' END AS action
+       CASE WHEN bool_and(was_stored) THEN 'untouched'
+            WHEN bool_or(was_stored) THEN 'rewritten'
+            ELSE 'created' END AS action
 FROM readings
 GROUP BY day

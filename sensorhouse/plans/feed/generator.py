@@ -87,23 +87,23 @@ def every_minute(roster: DataFrame, start: datetime, end: datetime) -> DataFrame
     )
 
 
-def with_draws(slot_minutes: DataFrame, n_products: int, seed: int) -> DataFrame:
-    """Add a uniform ``product_number`` from 1 to ``n_products``, and a ``product_expire``."""
-    shelf_days = F.lit(list(SHELF_DAYS))[random_below(len(SHELF_DAYS), seed, "shelf", "slot", "create_at").cast("int")]
-    return slot_minutes.withColumns(
-        {
-            "product_number": 1 + random_below(n_products, seed, "product", "slot", "create_at"),
-            "product_expire": expiry_after(shelf_days),
-        }
-    )
+def draw_readings(slot_minutes: DataFrame, products: DataFrame, n_products: int, seed: int) -> DataFrame:
+    """Give each slot and minute an expiry and one of ``products``, whose ``number`` runs from 1 to ``n_products``."""
+    place = ("slot", "create_at")
+    shelf_days = F.lit(list(SHELF_DAYS))[random_below(len(SHELF_DAYS), seed, "shelf", *place).cast("int")]
+    number = 1 + random_below(max(n_products, 1), seed, "product", *place)
+    drawn = slot_minutes.withColumns({"number": number, "product_expire": expiry_after(shelf_days)})
+    return lookup(drawn, products, "number").select(*READING_COLUMNS)
 
 
 def generate_feed(
     spark: SparkSession, plant: Plant = Plant(), start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
     """The readings of a made-up plant. The defaults give about 73 million."""
-    drawn = with_draws(every_minute(invent_roster(spark, plant), start, end), plant.products, plant.seed)
-    return drawn.withColumn("product_name", _name("product_name", "product_number", plant.seed)).select(*READING_COLUMNS)
+    products = spark.range(1, plant.products + 1).select(
+        F.col("id").alias("number"), _name("product_name", "id", plant.seed)
+    )
+    return draw_readings(every_minute(invent_roster(spark, plant), start, end), products, plant.products, plant.seed)
 
 
 def synthetic_feed(
@@ -115,9 +115,10 @@ def synthetic_feed(
     real names, so it can be shared for load tests. Returns its readings as read back.
     """
     n_sensors, n_products = (read_table(spark, data_dir, table).count() for table in (SENSOR, PRODUCT))
-    plant = Plant(ceil(2 * n_sensors / (FEWEST_SLOTS + MOST_SLOTS)), max(n_products, 1), seed)
+    plant = Plant(ceil(2 * n_sensors / (FEWEST_SLOTS + MOST_SLOTS)), n_products, seed)
     feed = generate_feed(spark, plant, PERIOD_START, PERIOD_START + length)
-    return write_slices(feed, output_folder(spark, "synthetic_feed", out_dir), "minute").drop("label")
+    out_dir = output_folder(spark, "synthetic_feed", out_dir)
+    return write_slices(feed, f"{out_dir}/slices", "minute").drop("label")
 
 
 def synthetic_readings(spark: SparkSession, data_dir: str, length: timedelta = HOUR, seed: int = 0) -> DataFrame:
@@ -126,12 +127,12 @@ def synthetic_readings(spark: SparkSession, data_dir: str, length: timedelta = H
     Each has its stored department and reads stored products, so loading the result adds facts only.
     """
     sensor, department, product = (read_table(spark, data_dir, table) for table in (SENSOR, DEPARTMENT, PRODUCT))
-    roster = with_name(sensor.where(present("sensor_serial")), department, DEPARTMENT).withColumnRenamed("sensor_id", "slot")
+    roster = with_name(
+        sensor.where(present("sensor_serial")), department, DEPARTMENT
+    ).withColumnRenamed("sensor_id", "slot")
     names = product.select("product_name").where(present("product_name")).distinct()
-    products = number_rows(names, "product_number", order_by=["product_name"])
-    slot_minutes = every_minute(roster, PERIOD_END + MINUTE, PERIOD_END + length)
-    drawn = with_draws(slot_minutes, max(products.count, 1), seed)
-    return lookup(drawn, products.rows, "product_number").select(*READING_COLUMNS)
+    products, n_products = number_rows(names, "number", order_by=["product_name"])
+    return draw_readings(every_minute(roster, PERIOD_END + MINUTE, PERIOD_END + length), products, n_products, seed)
 
 
 def _name(column: str, index: Column | str, seed: int) -> Column:

@@ -10,7 +10,7 @@ from sensorhouse.functions.columns import or_zero, present
 from sensorhouse.functions.times import day_of, moment
 from sensorhouse.model import FEED, FEED_NANOS, READING_COLUMNS, READING_SCHEMA, schema_of
 from sensorhouse.operators.bags import absent_rows, count_both
-from sensorhouse.plans.loading.facts import on_days
+from sensorhouse.operators.checksums import in_buckets
 from sensorhouse.sources.feed import to_microseconds, write_slices
 from sensorhouse.sources.folders import Folder
 from sensorhouse.sources.staging import output_folder, short_lived_stages, stage
@@ -27,8 +27,8 @@ def combine_with_archive(feed: DataFrame, archive: DataFrame) -> DataFrame:
     Only the feed's rows from days that the archive has are compared.
     """
     feed, archive = feed.select(*READING_COLUMNS), archive.select(*READING_COLUMNS)
-    overlap = on_days(feed, archive.select(day_of("create_at").alias("day")).distinct())
-    older = absent_rows(archive, overlap)
+    day = day_of("create_at")
+    older = absent_rows(archive, in_buckets(feed, day, stage(archive.select(day.alias("bucket")).distinct())))
     return feed.withColumn("origin", F.lit("feed")).union(older.withColumn("origin", F.lit("archive")))
 
 
@@ -36,15 +36,19 @@ def feed_read_nanos(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the older nanosecond files and the current feed as one microsecond feed without their overlap."""
     archive = to_microseconds(read_table(spark, data_dir, FEED_NANOS))
     combined = combine_with_archive(read_table(spark, data_dir, FEED), archive)
-    return write_result(combined, output_folder(spark, "feed_read_nanos", out_dir))
+    out_dir = output_folder(spark, "feed_read_nanos", out_dir)
+    return write_result(combined, out_dir, "combined_feed")
 
 
-def feed_write_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None, length: str = "hour") -> DataFrame:
-    """Replace ``out_dir`` with the feed in slices of one minute, hour or day of reading time.
+def feed_write_slices(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, length: str = "hour"
+) -> DataFrame:
+    """Replace the folder ``slices`` with the feed, cut by minute, hour or day of reading time.
 
     Returns a summary of each slice, taken from the written files.
     """
-    written = write_slices(read_table(spark, data_dir, FEED), output_folder(spark, "feed_write_slices", out_dir), length)
+    out_dir = output_folder(spark, "feed_write_slices", out_dir)
+    written = write_slices(read_table(spark, data_dir, FEED), f"{out_dir}/slices", length)
     return written.groupBy("label").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("sensor_serial").alias("n_sensors"),
@@ -84,7 +88,7 @@ def feed_merge_late_days(
 
     Returns each day's rows before and after, and whether it was created, rewritten or untouched.
     """
-    path = output_folder(spark, "feed_merge_late_days", out_dir)
+    path = output_folder(spark, "feed_merge_late_days", out_dir) + "/feed_by_day"
     feed = read_table(spark, data_dir, FEED)
     is_earlier = F.col("landed_at") < moment(last_merge)
 
@@ -94,7 +98,9 @@ def feed_merge_late_days(
     after = read_days(spark, path).groupBy("day").agg(F.count("*").alias("rows_after"))
 
     rows_before = or_zero("rows_before")
-    action = F.when(rows_before == 0, "created").when(F.col("rows_after") > rows_before, "rewritten").otherwise("untouched")
+    action = (
+        F.when(rows_before == 0, "created").when(F.col("rows_after") > rows_before, "rewritten").otherwise("untouched")
+    )
     return after.join(before, "day", "left").select(
         "day", rows_before.alias("rows_before"), "rows_after", action.alias("action")
     )

@@ -38,9 +38,15 @@ def expiry_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     repaired = stage(repaired)
     whole_feed = feed.where(~is_broken).unionByName(repaired.select(*FEED.columns))
-    write_result(whole_feed, output_folder(spark, "expiry_repair", out_dir))
+    out_dir = output_folder(spark, "expiry_repair", out_dir)
+    write_result(whole_feed, out_dir, "sensor_feed")
     return repaired.select(
-        "sensor_serial", "create_at", "product_name", "old_expire", "shelf_days", F.col("product_expire").alias("new_expire")
+        "sensor_serial",
+        "create_at",
+        "product_name",
+        "old_expire",
+        "shelf_days",
+        F.col("product_expire").alias("new_expire"),
     )
 
 

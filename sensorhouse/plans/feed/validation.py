@@ -27,7 +27,7 @@ def fault_of_row() -> Column:
 
 
 def feed_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the feed in one pass into the folders ``verdict=clean`` and ``verdict=quarantined``.
+    """Write ``validated_feed`` in one pass, as the folders ``verdict=clean`` and ``verdict=quarantined``.
 
     Returns the quarantined rows with their ``reason``.
     """
@@ -36,7 +36,8 @@ def feed_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .withColumn("reason", fault_of_row())
         .withColumn("verdict", F.when(present("reason"), "quarantined").otherwise("clean"))
     )
-    written = write_result(judged, output_folder(spark, "feed_validate", out_dir), partition_by="verdict")
+    out_dir = output_folder(spark, "feed_validate", out_dir)
+    written = write_result(judged, out_dir, "validated_feed", partition_by="verdict")
     return written.where(F.col("verdict") == "quarantined").drop("verdict")
 
 

@@ -1,14 +1,16 @@
 """Does the warehouse hold what was fed, and only what is needed?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.columns import present, stack
 from sensorhouse.functions.draws import random_bits
 from sensorhouse.functions.times import day_of
-from sensorhouse.model import DATALOG, DEPARTMENT, DIMENSIONS, FEED, PRODUCT, READING_LOG, SENSOR
+from sensorhouse.model import DATALOG, DEPARTMENT, FEED, PRODUCT, READING_LOG, SENSOR
 from sensorhouse.operators.bags import count_both, union_all
-from sensorhouse.operators.dimensions import with_department_id, with_names
+from sensorhouse.operators.dimensions import fed_names, stored_names, with_department_id, with_names
 from sensorhouse.operators.joins import lookup
 from sensorhouse.sources.staging import output_folder, stage
 from sensorhouse.sources.tables import read_table, write_result
@@ -23,7 +25,8 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None
     reading = ["sensor_serial", "product_name", "create_at", "product_expire"]
     n_feed, n_stored = F.col("n_feed"), F.col("n_stored")
     counts = count_both(feed, with_names(facts, product, sensor), reading).toDF(*reading, "n_feed", "n_stored")
-    differences = write_result(counts.where(n_feed != n_stored), output_folder(spark, "warehouse_reconcile", out_dir))
+    out_dir = output_folder(spark, "warehouse_reconcile", out_dir)
+    differences = write_result(counts.where(n_feed != n_stored), out_dir, "differences")
 
     # Each side's total is a scan of one column, so the comparison need not be repeated for them.
     fed = feed.select("create_at", F.lit(1).alias("n_feed"))
@@ -40,7 +43,12 @@ def warehouse_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     n_matched = n_feed - F.col("n_missing")
     return days.select(
-        "day", "n_feed", (n_matched + F.col("n_extra")).alias("n_stored"), n_matched.alias("n_matched"), "n_missing", "n_extra"
+        "day",
+        "n_feed",
+        (n_matched + F.col("n_extra")).alias("n_stored"),
+        n_matched.alias("n_matched"),
+        "n_missing",
+        "n_extra",
     )
 
 
@@ -54,16 +62,10 @@ def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.lit(DEPARTMENT.name), "department_id")
         .distinct()
     )
-    stored = union_all(
-        read_table(spark, data_dir, table).select(
-            F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("id"), F.col(table.name_column).alias("name")
-        )
-        for table in DIMENSIONS
-    )
+    stored = stored_names(partial(read_table, spark, data_dir))
     unused = stored.join(needed.union(needed_departments), ["table_name", "id"], "left_anti")
 
-    names = stack("table_name", "name", **{table.name: table.name_column for table in DIMENSIONS})
-    fed = stage(read_table(spark, data_dir, FEED).select(names).distinct().withColumn("in_feed", F.lit(True)))
+    fed = stage(read_table(spark, data_dir, FEED).select(fed_names()).distinct().withColumn("in_feed", F.lit(True)))
     return lookup(unused, fed, ["table_name", "name"], keys_from=stored).withColumn("in_feed", present("in_feed"))
 
 
@@ -80,5 +82,7 @@ def validation_sample(spark: SparkSession, data_dir: str, size: int = 25, seed:
     )
     per_sensor = facts.groupBy("sensor_id").count()
     sizes = with_department_id(per_sensor, sensor).groupBy("department_id").agg(F.sum("count").alias("n_group"))
-    sample = lookup(with_names(drawn, product, sensor), stage(sizes), "department_id", match_nulls=True, keys_from=drawn)
+    sample = lookup(
+        with_names(drawn, product, sensor), stage(sizes), "department_id", match_nulls=True, keys_from=drawn
+    )
     return sample.select("department_id", "place", "n_group", "log_id", "create_at", "sensor_serial", "product_name")

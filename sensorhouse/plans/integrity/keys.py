@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.columns import or_zero, present, sum_if
-from sensorhouse.functions.times import day_of
 from sensorhouse.model import DATALOG, DIMENSIONS, READING_LOG, READING_STAGED, SENSOR, SENSOR_STAGED, Table
 from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.constraints import (

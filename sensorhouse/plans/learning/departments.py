@@ -38,7 +38,9 @@ def predict(clues: DataFrame, model: DataFrame) -> DataFrame:
     """Per serial with a known clue, the department with most votes and its share of them."""
     votes = lookup(clues, model, _CLUE, "inner", match_nulls=True)
     # Sums of decimals do not depend on the order of the rows, so ties fall the same way on every run.
-    scores = votes.groupBy("sensor_serial", "department_name").agg(F.sum(F.col("vote").cast("decimal(18,17)")).alias("score"))
+    scores = votes.groupBy("sensor_serial", "department_name").agg(
+        F.sum(F.col("vote").cast("decimal(18,17)")).alias("score")
+    )
     score = F.col("score")
     return scores.groupBy("sensor_serial").agg(
         highest(score, "department_name").alias("predicted_department"),
@@ -55,12 +57,17 @@ def learn_sensor_department(spark: SparkSession, data_dir: str, out_dir: str | N
     feed, sensor, department = (read_table(spark, data_dir, table) for table in (FEED, SENSOR, DEPARTMENT))
     clues = stage(gather_clues(feed))
     serials = clues.where(F.isnull("hour")).groupBy("sensor_serial").agg(F.sum("count").alias("n_readings"))
-    registered = with_name(sensor, department, DEPARTMENT).groupBy("sensor_serial").agg(F.min("department_name").alias("department_name"))
+    registered = (
+        with_name(sensor, department, DEPARTMENT)
+        .groupBy("sensor_serial")
+        .agg(F.min("department_name").alias("department_name"))
+    )
     serials = stage(serials.join(registered, "sensor_serial", "left"))
     labels = serials.where(present("department_name")).drop("n_readings")
     unlabelled = serials.where(F.isnull("department_name")).drop("department_name")
 
-    model = write_result(train(clues, labels), output_folder(spark, "learn_sensor_department", out_dir))
+    out_dir = output_folder(spark, "learn_sensor_department", out_dir)
+    model = write_result(train(clues, labels), out_dir, "model")
     predicted = predict(lookup(clues, unlabelled, "sensor_serial", "left_semi"), model)
     largest = labels.groupBy("department_name").count().orderBy(F.desc("count"), "department_name").limit(1)
     return unlabelled.join(predicted, "sensor_serial", "left").select(

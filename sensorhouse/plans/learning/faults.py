@@ -8,7 +8,7 @@ Medians are used for both, so the faulty sensors themselves do not shift what co
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import or_zero, present
+from sensorhouse.functions.columns import present
 from sensorhouse.functions.readings import delay, has_usual_shelf_life
 from sensorhouse.functions.times import MINUTE
 from sensorhouse.model import FEED
@@ -83,7 +83,8 @@ def learn_faulty_sensors(spark: SparkSession, data_dir: str, out_dir: str | None
     rows, one of them late, does not head the list. Above about 4, chance is a poor explanation.
     """
     symptoms = stage(count_symptoms(read_table(spark, data_dir, FEED)))
-    model = write_result(train(symptoms), output_folder(spark, "learn_faulty_sensors", out_dir))
+    out_dir = output_folder(spark, "learn_faulty_sensors", out_dir)
+    model = write_result(train(symptoms), out_dir, "model")
     scores = score(symptoms, model)
     return number_rows(scores, "place", [F.desc("score"), "sensor_serial"]).rows.select("place", *scores.columns)
 

@@ -53,7 +53,9 @@ def evidence(presence: DataFrame, minutes: DataFrame) -> DataFrame:
 
 def train(presence: DataFrame) -> DataFrame:
     """Hide each known minute in turn and count how often a pattern around it points at a product read in it."""
-    known_minutes = presence.groupBy("sensor_serial", "hour").agg(F.shiftright(F.bit_or("presence"), _REACH).alias("minutes"))
+    known_minutes = presence.groupBy("sensor_serial", "hour").agg(
+        F.shiftright(F.bit_or("presence"), _REACH).alias("minutes")
+    )
     pattern = F.col("pattern")
     is_right = pattern.bitwiseAND(_SAME_MINUTE) != 0
     return (
@@ -71,14 +73,18 @@ def predict(targets: DataFrame, presence: DataFrame, model: DataFrame) -> DataFr
     """
     pattern = F.col("pattern")
     # Another slot's reading in the very same minute is as good as one on either side.
-    as_learnt = F.when(pattern.bitwiseAND(_SAME_MINUTE) != 0, pattern.bitwiseOR(_ADJACENT_MINUTES) - _SAME_MINUTE).otherwise(pattern)
+    as_learnt = F.when(
+        pattern.bitwiseAND(_SAME_MINUTE) != 0, pattern.bitwiseOR(_ADJACENT_MINUTES) - _SAME_MINUTE
+    ).otherwise(pattern)
     candidates = evidence(presence, stage(pack_minutes(targets, ["sensor_serial"]))).withColumn("pattern", as_learnt)
     rated = lookup(candidates, model, "pattern").fillna(0.5, ["confidence"])
     nearby = _best(rated, ["sensor_serial", "minute"], "confidence").toDF("sensor_serial", "minute", "nearby", "sum")
 
     usage = presence.groupBy("sensor_serial", "product_name").agg(F.sum(F.bit_count("presence")).alias("weight"))
     usual = _best(usage, ["sensor_serial"], "weight").toDF("sensor_serial", "usual", "total")
-    overall = _best(usage.groupBy("product_name").agg(F.sum("weight").alias("weight")), [], "weight").select("best.product_name")
+    overall = _best(
+        usage.groupBy("product_name").agg(F.sum("weight").alias("weight")), [], "weight"
+    ).select("best.product_name")
 
     timed = targets.withColumn("minute", ticks("create_at", MINUTE))
     found = lookup(timed, stage(nearby), ["sensor_serial", "minute"])
@@ -102,11 +108,13 @@ def learn_missing_product(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows = rows.withColumn("held_out", F.minute("create_at") == HELD_OUT_MINUTE)
 
     presence = stage(presence_by_hour(rows.where(~held_out & present("product_name"))))
-    model = write_result(train(presence), f"{out_dir}/model")
-    targets = stage(rows.where(held_out | F.isnull("product_name")).select("sensor_serial", "create_at", "held_out").distinct())
+    model = write_result(train(presence), out_dir, "model")
+    targets = stage(
+        rows.where(held_out | F.isnull("product_name")).select("sensor_serial", "create_at", "held_out").distinct()
+    )
     predictions = stage(predict(targets, presence, model))
 
-    accuracy = write_result(_accuracy(predictions, rows.where(held_out & present("product_name"))), f"{out_dir}/accuracy")
+    accuracy = write_result(_accuracy(predictions, rows.where(held_out & present("product_name"))), out_dir, "accuracy")
     log.info("held-out readings: %s", accuracy.first())
     return predictions
 

@@ -27,10 +27,15 @@ def hourly_profiles(feed: DataFrame) -> DataFrame:
         .groupBy("sensor_serial", F.hour("create_at").alias("hour"))
         .count()
         .groupBy("sensor_serial")
-        .agg(F.sum("count").alias("n_readings"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"))
+        .agg(
+            F.sum("count").alias("n_readings"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
+        )
         .where(F.col("n_readings") >= FEWEST_READINGS)
     )
-    counts = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)))
+    counts = F.transform(
+        F.sequence(F.lit(0), F.lit(23)), lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0))
+    )
     return by_hour.withColumn("counts", counts).select(
         "sensor_serial",
         "n_readings",
@@ -64,7 +69,8 @@ def cluster_sensor_shifts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     profiles = stage(hourly_profiles(read_table(spark, data_dir, FEED)))
     centres = small_table(spark, "cluster int, shares array<double>", enumerate(learn_centres(profiles)))
-    saved = write_result(centres.coalesce(1), output_folder(spark, "cluster_sensor_shifts", out_dir))
+    out_dir = output_folder(spark, "cluster_sensor_shifts", out_dir)
+    saved = write_result(centres.coalesce(1), out_dir, "centres")
     cluster = nearest_centre([centre.shares for centre in sorted(saved.collect())])
     return profiles.select("sensor_serial", "n_readings", "peak_hour", cluster.alias("cluster"))
 

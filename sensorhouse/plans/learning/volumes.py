@@ -36,6 +36,9 @@ def forecast_department_volume(
     """Forecast each department's readings for the seven days after ``last_known``, next to what came."""
     volumes = stage(daily_volumes(read_table(spark, data_dir, FEED), FIRST_DAY, last_known + 7 * DAY))
     is_known = F.col("day") <= day_of(moment(last_known))
-    model = write_result(train(volumes.where(is_known)), output_folder(spark, "forecast_department_volume", out_dir))
-    coming = volumes.where(~is_known).select("department_name", "day", F.col("n_readings").alias("actual"), is_weekend())
+    out_dir = output_folder(spark, "forecast_department_volume", out_dir)
+    model = write_result(train(volumes.where(is_known)), out_dir, "model")
+    coming = volumes.where(~is_known).select(
+        "department_name", "day", F.col("n_readings").alias("actual"), is_weekend()
+    )
     return coming.join(model, ["department_name", "is_weekend"]).drop("is_weekend")

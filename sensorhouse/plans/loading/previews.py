@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import holds, present, stack, sum_if
+from sensorhouse.functions.columns import holds, present, sum_if
 from sensorhouse.functions.names import has_long_name, is_too_long
 from sensorhouse.model import DELIVERY_COLUMNS, DEPARTMENT, DIMENSIONS, FEED, PRODUCT, READING_LOG, SENSOR
-from sensorhouse.operators.bags import count_both, union_all
-from sensorhouse.operators.dimensions import with_names
+from sensorhouse.operators.bags import count_both
+from sensorhouse.operators.dimensions import fed_names, stored_names, with_names
 from sensorhouse.operators.joins import lookup
 from sensorhouse.plans.loading.dimensions import registered_pairs
 from sensorhouse.sources.staging import stage
-from sensorhouse.sources.tables import read_table
+from sensorhouse.sources.tables import read_table, small_table
 
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +24,17 @@ def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = {table.name: read_table(spark, data_dir, table) for table in (*DIMENSIONS, READING_LOG)}
 
     # Each part has one row per value: how often it is a candidate, whether refused, how often stored.
-    fed_names = feed.select(stack("table_name", "name", **{t.name: t.name_column for t in DIMENSIONS}), "refused")
-    stored_names = union_all(
-        stored[table.name].select(F.lit(table.name).alias("table_name"), F.col(table.name_column).alias("name"))
-        for table in DIMENSIONS
-    )
     is_fed = present("refused")
     names = (
-        fed_names.where(present("name"))
-        .unionByName(stored_names, allowMissingColumns=True)
+        feed.select(fed_names(), "refused")
+        .where(present("name"))
+        .unionByName(stored_names(lambda table: stored[table.name]), allowMissingColumns=True)
         .groupBy("table_name", "name")
-        .agg(F.max(is_fed).cast("long").alias("n_fed"), F.min("refused").alias("refused"), F.count_if(~is_fed).alias("n_stored"))
+        .agg(
+            F.max(is_fed).cast("long").alias("n_fed"),
+            F.min("refused").alias("refused"),
+            F.count_if(~is_fed).alias("n_stored"),
+        )
         .drop("name")
     )
     facts = with_names(stored[READING_LOG.name], stored[PRODUCT.name], stored[SENSOR.name])
@@ -45,7 +45,7 @@ def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "refused",
         F.col("n_right").alias("n_stored"),
     )
-    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(stored))).alias("table_name"))
+    every_table = small_table(spark, "table_name string", [(name,) for name in stored])
 
     refused, known = holds(F.col("refused")), F.col("n_stored") > 0
     return (
@@ -116,5 +116,5 @@ def _pairs_of_suspects(feed: DataFrame, sensor: DataFrame, department: DataFrame
 
 
 def load_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each delivered file, judged alone, at which table a strict load would stop."""
+    """Tell for each delivered file, taken alone, at which table a strict load would stop."""
     return preflight(*(read_table(spark, data_dir, table) for table in (FEED, SENSOR, DEPARTMENT)))

@@ -55,7 +55,9 @@ def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> LoadReport | N
         deliveries, counts = stage_measured(
             feed.groupBy(*DELIVERY_COLUMNS)
             .agg(F.count("*").alias("n_rows"))
-            .join(journal.read().select(*DELIVERY_COLUMNS, F.lit(True).alias("is_done")), list(DELIVERY_COLUMNS), "left"),
+            .join(
+                journal.read().select(*DELIVERY_COLUMNS, F.lit(True).alias("is_done")), list(DELIVERY_COLUMNS), "left"
+            ),
             done=F.count_if(is_done),
             pending=F.count_if(~is_done),
         )

@@ -17,7 +17,7 @@ from sensorhouse.model import DATALOG, DEPARTMENT, DIMENSIONS, FEED, PRODUCT, SE
 from sensorhouse.operators.constraints import unique_violations
 from sensorhouse.operators.dimensions import with_id
 from sensorhouse.plans.loading.dimensions import SENSOR_ORDER, unseen
-from sensorhouse.plans.loading.facts import append_stamped, as_facts
+from sensorhouse.plans.loading.facts import append_stamped, is_news_to_datalog
 from sensorhouse.sources.staging import output_folder, short_lived_stages, stage, stage_measured
 from sensorhouse.sources.tables import read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse, Warehouse
@@ -69,7 +69,7 @@ def _steps(feed: DataFrame, warehouse: Warehouse, load_time: datetime | None) ->
     sensors = with_id(pairs, warehouse.read(DEPARTMENT), DEPARTMENT).select(*pair).distinct()
     new = sensors.join(warehouse.read(SENSOR, *pair), pair, "left_anti")
     yield SENSOR.name, _append_checked(new, warehouse, SENSOR, order_by=SENSOR_ORDER)
-    yield DATALOG.name, append_stamped(as_facts(feed, warehouse), warehouse, load_time)
+    yield DATALOG.name, append_stamped(feed, warehouse, load_time) if is_news_to_datalog(feed, warehouse) else 0
 
 
 def _append_checked(rows: DataFrame, warehouse: Warehouse, table: Table, order_by: Sequence[str] = ()) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import holds, or_zero, present
+from sensorhouse.functions.columns import present
 from sensorhouse.functions.names import clean_name, is_too_long
 from sensorhouse.functions.times import ticks
 from sensorhouse.model import DEPARTMENT, FEED, PRODUCT, READING_LOG, READING_STAGED, SENSOR
@@ -17,16 +17,16 @@ from sensorhouse.sources.tables import read_table, write_result
 from sensorhouse.sources.warehouse import ParquetWarehouse
 
 
-def judge_staged(staged: DataFrame, product: DataFrame, sensor: DataFrame) -> DataFrame:
+def screen_staged(staged: DataFrame, product: DataFrame, sensor: DataFrame) -> DataFrame:
     """The distinct staged facts, each with the ``reason`` for which it must be rejected, or null."""
     rows = stage(staged.distinct())
     conflicts = stage(primary_key_violations(rows, "log_id").select(F.col("id").alias("log_id"), "n_versions"))
-    judged = lookup(rows, conflicts, "log_id")
+    screened = lookup(rows, conflicts, "log_id")
     reasons = [F.when(F.isnull("log_id"), "log_id missing"), F.when(present("n_versions"), "log_id conflicting")]
     for key, parent in (("product_id", product), ("sensor_id", sensor)):
-        judged = lookup(judged, parent.select(key, F.lit(True).alias(f"has_{key}")), key, keys_from=rows)
+        screened = lookup(screened, parent.select(key, F.lit(True).alias(f"has_{key}")), key, keys_from=rows)
         reasons.append(F.when(present(key) & F.isnull(f"has_{key}"), f"{key} unknown"))
-    return judged.select(*rows.columns, F.coalesce(*reasons).alias("reason"))
+    return screened.select(*rows.columns, F.coalesce(*reasons).alias("reason"))
 
 
 def staged_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,11 +37,13 @@ def staged_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out_dir = output_folder(spark, "staged_readings_merge", out_dir)
     warehouse = ParquetWarehouse.copy_of(spark, data_dir, out_dir, [READING_LOG])
-    judged = stage(judge_staged(*(read_table(spark, data_dir, table) for table in (READING_STAGED, PRODUCT, SENSOR))))
-    write_result(judged.where(present("reason")), f"{out_dir}/rejected_readings")
+    screened = stage(
+        screen_staged(*(read_table(spark, data_dir, table) for table in (READING_STAGED, PRODUCT, SENSOR)))
+    )
+    write_result(screened.where(present("reason")), out_dir, "rejected_readings")
 
     stored = warehouse.read(READING_LOG)
-    accepted = judged.where(F.isnull("reason")).drop("reason")
+    accepted = screened.where(F.isnull("reason")).drop("reason")
     values = F.struct(*READING_LOG.value_columns)
     # Narrowing the stored side first leaves it unshuffled whenever the staged file is small.
     touched = stored.join(accepted, "log_id", "left_semi").select("log_id", values.alias("old"))
@@ -60,7 +62,9 @@ def current_departments(feed: DataFrame) -> DataFrame:
     """Each serial with the department of its latest reading (ties: latest landing, then smallest name)."""
     pair = ["sensor_serial", "department_name"]
     usable = feed.where(present(*pair, "create_at") & ~is_too_long(pair[0]) & ~is_too_long(pair[1]))
-    latest_first = F.struct((-ticks("create_at")).alias("read"), (-ticks("landed_at")).alias("landed"), "department_name")
+    latest_first = F.struct(
+        (-ticks("create_at")).alias("read"), (-ticks("landed_at")).alias("landed"), "department_name"
+    )
     return usable.groupBy("sensor_serial").agg(F.min(latest_first)["department_name"].alias("department_name"))
 
 
@@ -120,5 +124,7 @@ def product_merge_variants(spark: SparkSession, data_dir: str, out_dir: str | No
     warehouse.replace(READING_LOG, repointed)
     warehouse.replace(PRODUCT, products.where(survives).withColumnRenamed("clean_name", "product_name"))
 
-    counts = count_both(facts, warehouse.read(READING_LOG), ["product_id"]).toDF("product_id", "facts_before", "facts_after")
+    counts = count_both(facts, warehouse.read(READING_LOG), ["product_id"]).toDF(
+        "product_id", "facts_before", "facts_after"
+    )
     return products.join(counts, "product_id", "left").fillna(0, ["facts_before", "facts_after"])

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sensorhouse.functions.columns import highest, or_zero, present, sum_if
 from sensorhouse.functions.times import ticks
@@ -45,7 +44,9 @@ def datalog_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("seen_last", F.col("before.load_at"))
         .join(origins.select("load_at", "seen_last", "keys"), ["load_at", "seen_last"], "left")
         .withColumn("n_dropped_keys", or_zero("before.n_keys") - or_zero("keys"))
-        .select("load_at", "n_rows", "n_keys", "n_new_keys", "n_replayed_rows", "n_dropped_keys", "min_log_id", "max_log_id")
+        .select(
+            "load_at", "n_rows", "n_keys", "n_new_keys", "n_replayed_rows", "n_dropped_keys", "min_log_id", "max_log_id"
+        )
     )
 
 
@@ -63,7 +64,9 @@ def mark_replays(datalog: DataFrame) -> DataFrame:
         .where(F.col("n_loads") > 1)
     )
     is_replay = present("n_loads") & ~F.col("create_at").eqNullSafe(F.col("kept_load"))
-    return lookup(datalog, replayed, STAMPED_KEY, match_nulls=True).select(*datalog.columns, is_replay.alias("is_replay"))
+    return lookup(datalog, replayed, STAMPED_KEY, match_nulls=True).select(
+        *datalog.columns, is_replay.alias("is_replay")
+    )
 
 
 def datalog_remove_replays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,7 +93,11 @@ def find_reading_times(facts: DataFrame, feed: DataFrame) -> DataFrame:
     timeline = stage(
         landings.unionByName(loads, allowMissingColumns=True)
         .groupBy(*key, "at")
-        .agg(F.count("candidate").alias("n_now"), F.min("candidate").alias("now"), F.max(F.isnull("candidate")).alias("is_load"))
+        .agg(
+            F.count("candidate").alias("n_now"),
+            F.min("candidate").alias("now"),
+            F.max(F.isnull("candidate")).alias("is_load"),
+        )
     )
     so_far = {"n_before": (F.sum, "n_now"), "before": (F.min, "now")}
     counted = running_before(timeline, key, ticks("at"), so_far, mostly_small=True)
@@ -120,4 +127,5 @@ def datalog_restore_reading_time(spark: SparkSession, data_dir: str, out_dir: st
         F.when(n_candidates == 1, F.col("earliest")).alias("reading_at"),
         *STAMPED_KEY,
     )
-    return write_result(restored, output_folder(spark, "datalog_restore_reading_time", out_dir)).drop(*STAMPED_KEY)
+    out_dir = output_folder(spark, "datalog_restore_reading_time", out_dir)
+    return write_result(restored, out_dir, "restored_datalog").drop(*STAMPED_KEY)

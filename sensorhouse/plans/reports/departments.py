@@ -55,7 +55,11 @@ def daily_volumes(feed: DataFrame, first: date, last: date) -> DataFrame:
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
     """Flag days with over ``factor`` times, or under that fraction of, the mean of the same weekday before."""
-    earlier = Window.partitionBy("department_name", F.weekday("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("department_name", F.weekday("day"))
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     n_days, total = F.col("n_days"), F.col("total")
     # Multiplied out, so that the comparisons are between whole numbers.
     scaled = F.col("n_readings") * n_days

@@ -1,7 +1,5 @@
 """Which products pass the sensors, for how long, and in what order."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +110,11 @@ def product_changeovers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_changeovers"), F.count_distinct("sensor_serial").alias("n_sensors"))
     )
     totals = changes.groupBy("from_product").agg(F.sum("n_changeovers").alias("total"))
-    return lookup(changes, totals, "from_product").withColumn("share", F.col("n_changeovers") / F.col("total")).drop("total")
+    return (
+        lookup(changes, totals, "from_product")
+        .withColumn("share", F.col("n_changeovers") / F.col("total"))
+        .drop("total")
+    )
 
 
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:

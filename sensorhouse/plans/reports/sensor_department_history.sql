@@ -5,8 +5,9 @@ WITH times AS (
     GROUP BY sensor_serial, create_at, department_name
     QUALIFY row_number() OVER (PARTITION BY sensor_serial, create_at ORDER BY count(*) DESC, department_name) = 1
 ), changes AS (
-    SELECT *, department_name IS DISTINCT FROM lag(department_name) OVER (PARTITION BY sensor_serial ORDER BY create_at) AS changed
+    SELECT *, department_name IS DISTINCT FROM lag(department_name) OVER in_time AS changed
     FROM times
+    WINDOW in_time AS (PARTITION BY sensor_serial ORDER BY create_at)
 ), numbered AS (
     SELECT *, (sum(changed::INT) OVER (PARTITION BY sensor_serial ORDER BY create_at))::INT AS version FROM changes
 )

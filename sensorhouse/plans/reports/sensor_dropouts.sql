@@ -1,6 +1,6 @@
 WITH gaps AS (
     SELECT sensor_serial, minute + INTERVAL 1 MINUTE AS gap_from,
-           (epoch_us(lead(minute) OVER (PARTITION BY sensor_serial ORDER BY minute)) - epoch_us(minute)) // 60000000 - 1 AS gap
+           datediff('minute', minute, lead(minute) OVER (PARTITION BY sensor_serial ORDER BY minute)) - 1 AS gap
     FROM (SELECT DISTINCT sensor_serial, date_trunc('minute', create_at) AS minute FROM sensor_feed)
     WHERE sensor_serial IS NOT NULL AND minute IS NOT NULL
 )

@@ -42,7 +42,8 @@ def sensor_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None
         )
     )
     totals = stage(roster.groupBy("department_name").agg(F.sum("slots").alias("department_slots")))
-    return write_result(lookup(roster, totals, "department_name"), output_folder(spark, "sensor_roster", out_dir))
+    out_dir = output_folder(spark, "sensor_roster", out_dir)
+    return write_result(lookup(roster, totals, "department_name"), out_dir, "roster")
 
 
 def roster_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,9 @@ def roster_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sensor_serial", day_of(from_ticks("hour", HOUR)).alias("day"))
         .agg(F.sum(F.bit_count("minutes")).alias("n_minutes"))
     )
-    sensor_days = read_table(spark, data_dir, SENSOR).withColumn("day", F.explode(days_between(PERIOD_START, PERIOD_END)))
+    sensor_days = read_table(spark, data_dir, SENSOR).withColumn(
+        "day", F.explode(days_between(PERIOD_START, PERIOD_END))
+    )
     expected = whole(F.least(F.lit(DAY), after_period - F.col("day").cast("timestamp_ntz")), MINUTE)
     return lookup(sensor_days, reported, ["sensor_serial", "day"]).select(
         "sensor_id",
@@ -73,7 +76,9 @@ def silent_sensors(spark: SparkSession, data_dir: str, patience: timedelta = 7 *
     Readings from the future are no sign of life.
     """
     feed = read_table(spark, data_dir, FEED)
-    latest_first = F.struct((-ticks("create_at")).alias("rank"), F.isnull("product_name").alias("blank"), "product_name")
+    latest_first = F.struct(
+        (-ticks("create_at")).alias("rank"), F.isnull("product_name").alias("blank"), "product_name"
+    )
     last_readings = stage(
         feed.where(present("sensor_serial") & is_plausible_time())
         .groupBy("sensor_serial")
@@ -119,22 +124,24 @@ def department_versions(feed: DataFrame) -> DataFrame:
     """Per serial, the stretches of time in which it belonged to one department, numbered from 1.
 
     At each time the department named by most rows counts (ties: the smallest). Stretches are found
-    within each day first, so only those, not the readings, are put in order for a whole serial.
+    within each hour first, so only those, not the readings, are put in order for a whole serial.
     """
-    serial_day = ["sensor_serial", "day"]
+    serial_hour = ["sensor_serial", "hour"]
     majority = highest("count", "department_name")
     times = (
         feed.where(present("sensor_serial", "department_name", "create_at"))
         .groupBy("sensor_serial", "create_at", "department_name")
         .count()
-        .withColumn("day", day_of("create_at"))
-        .repartition(*serial_day)
-        .groupBy(*serial_day, F.col("create_at").alias("valid_from"))
+        .withColumn("hour", ticks("create_at", HOUR))
+        .repartition(*serial_hour)
+        .groupBy(*serial_hour, F.col("create_at").alias("valid_from"))
         .agg(majority.alias("department_name"), F.lit(1).alias("n_times"))
     )
-    versions = _join_equal_neighbours(_join_equal_neighbours(times, serial_day), ["sensor_serial"])
+    versions = _join_equal_neighbours(_join_equal_neighbours(times, serial_hour), ["sensor_serial"])
     valid_to = F.lead("valid_from").over(Window.partitionBy("sensor_serial").orderBy("version"))
-    return versions.select("sensor_serial", "version", "department_name", "valid_from", valid_to.alias("valid_to"), "n_times")
+    return versions.select(
+        "sensor_serial", "version", "department_name", "valid_from", valid_to.alias("valid_to"), "n_times"
+    )
 
 
 def _join_equal_neighbours(stretches: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,4 +158,5 @@ def _join_equal_neighbours(stretches: DataFrame, keys: list[str]) -> DataFrame:
 def sensor_department_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the departments that each sensor has belonged to, with periods that neither overlap nor leave gaps."""
     versions = department_versions(read_table(spark, data_dir, FEED))
-    return write_result(versions, output_folder(spark, "sensor_department_history", out_dir))
+    out_dir = output_folder(spark, "sensor_department_history", out_dir)
+    return write_result(versions, out_dir, "department_history")

@@ -57,7 +57,8 @@ def readings_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .agg(level.alias("level"), F.sum("count").alias("n_readings"), F.count_distinct("sensor_id").alias("n_sensors"))
         .select("level", "department_id", "product_id", "day", "n_readings", "n_sensors")
     )
-    return write_result(rollup, output_folder(spark, "readings_rollup", out_dir))
+    out_dir = output_folder(spark, "readings_rollup", out_dir)
+    return write_result(rollup, out_dir, "readings_rollup")
 
 
 def expiry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,14 @@ def typo_links(names: DataFrame) -> DataFrame:
     at most one name per character. Each link is confirmed on the names, as patterns are hashed.
     """
     first = F.min("id").over(Window.partitionBy("head", "tail"))
-    links = stage(_patterns(names).select(F.col("id").alias("a"), first.alias("b")).where(F.col("a") != F.col("b")).distinct())
+    links = stage(
+        _patterns(names).select(F.col("id").alias("a"), first.alias("b")).where(F.col("a") != F.col("b")).distinct()
+    )
     named = links
     for end in ("a", "b"):
-        named = lookup(named, names.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name")), end, keys_from=links)
+        named = lookup(
+            named, names.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name")), end, keys_from=links
+        )
     return named.where(F.levenshtein("a_name", "b_name", 1) == 1).select("a", "b")
 
 
@@ -33,7 +37,9 @@ def _patterns(names: DataFrame) -> DataFrame:
     The hash of a part is the XOR of its characters' hashes, salted by their distance from the
     name's start or end. Running XORs give all of them in time linear in the name's length.
     """
-    characters = F.posexplode(F.array_append(F.split("name", ""), F.lit(None).cast("string"))).alias("place", "character")
+    characters = F.posexplode(
+        F.array_append(F.split("name", ""), F.lit(None).cast("string"))
+    ).alias("place", "character")
     is_character = present("character")
     hashed = names.select("id", F.length("name").alias("length"), characters).select(
         "id",
@@ -63,4 +69,6 @@ def misspelled_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         highest("n_rows", "name").alias("main_name"),
         F.count("*").alias("group_size"),
     )
-    return lookup(members, groups, "component").select(F.col("name").alias("product_name"), "n_rows", "main_name", "group_size")
+    return lookup(members, groups, "component").select(
+        F.col("name").alias("product_name"), "n_rows", "main_name", "group_size"
+    )

@@ -77,7 +77,9 @@ def _contacts_in_blocks(feed: DataFrame, contacts_per_block: int) -> DataFrame:
     position = F.col("earlier") + F.pmod(F.xxhash64(*_ENDS.values(), "at"), size)
     return (
         lookup(contacts, minutes, [*_TRACE, "minute"])
-        .withColumns({"block": F.coalesce(divide(position, contacts_per_block), F.lit(0)), "is_split": present("is_split")})
+        .withColumns(
+            {"block": F.coalesce(divide(position, contacts_per_block), F.lit(0)), "is_split": present("is_split")}
+        )
         .drop("minute", "count", "earlier")
     )
 
@@ -107,7 +109,9 @@ def _trace_blocks(contacts: DataFrame) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        sensors, products = (block[end].combine_chunks().dictionary_encode() for end in ("sensor_serial", "product_name"))
+        sensors, products = (
+            block[end].combine_chunks().dictionary_encode() for end in ("sensor_serial", "product_name")
+        )
         n_sensors, names = len(sensors.dictionary), pa.concat_arrays([sensors.dictionary, products.dictionary])
         ends = sensors.indices.to_numpy(), products.indices.to_numpy() + n_sensors
         node, other = np.concatenate(ends), np.concatenate(ends[::-1])
@@ -134,7 +138,14 @@ def _trace_blocks(contacts: DataFrame) -> DataFrame:
         reached = np.flatnonzero(since < never)
         group = block.select(["department_name", "day"]).take(np.zeros_like(reached))
         kinds = pa.array(["sensor", "product"]).take((reached >= n_sensors).astype(int))
-        return pa.table({**dict(zip(group.column_names, group.columns)), "kind": kinds, "name": names.take(reached), "since": since[reached]})
+        return pa.table(
+            {
+                **dict(zip(group.column_names, group.columns)),
+                "kind": kinds,
+                "name": names.take(reached),
+                "since": since[reached],
+            }
+        )
 
     blocks = contacts.select(*_TRACE, "block", *_ENDS.values(), "at", "is_source").groupBy(*_TRACE, "block")
     return blocks.applyInArrow(trace, "department_name string, day date, kind string, name string, since bigint")

@@ -1,7 +1,8 @@
 WITH RECURSIVE contacts AS (
     SELECT department_name, create_at::DATE AS day, sensor_serial, product_name, create_at, product_expire
     FROM sensor_feed
-    WHERE department_name IS NOT NULL AND sensor_serial IS NOT NULL AND product_name IS NOT NULL AND create_at IS NOT NULL
+    WHERE department_name IS NOT NULL AND sensor_serial IS NOT NULL
+      AND product_name IS NOT NULL AND create_at IS NOT NULL
 ), ends AS (
     SELECT *, 'sensor' AS kind, sensor_serial AS name, 'product' AS other_kind, product_name AS other_name FROM contacts
     UNION ALL

@@ -93,6 +93,8 @@ class Database:
         rows, count = stage_counted(rows.orderBy(*order_by) if order_by else rows)
         if not count:
             return 0
+        if not order_by:
+            rows = rows.repartition(min(self.connection.max_connections, ceil(count / self.connection.rows_per_batch)))
         highest = self.highest_id(table)
         written = f'FROM "{table.name}"' + ("" if highest is None else f' WHERE "{table.id_column}" > {highest}')
         failure = None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.functions.times import DAY, HOUR, MINUTE, floor_time, from_nanoseconds, time_label
 from sensorhouse.model import FEED, FEED_NANOS, READING_COLUMNS
-from sensorhouse.sources.tables import write_result
+from sensorhouse.sources.tables import export_folder
 
 SLICE_LENGTHS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
@@ -43,7 +43,7 @@ def write_slices(readings: DataFrame, path: str, length: str = "hour") -> DataFr
     """
     label = F.coalesce(time_label(floor_time("create_at", SLICE_LENGTHS[length])), F.lit("unknown"))
     labelled = readings.select(*READING_COLUMNS, label.alias("label"))
-    return write_result(labelled.hint("rebalance", "label"), path, partition_by="label")
+    return export_folder(labelled.hint("rebalance", "label"), path, partition_by="label")
 
 
 def _with_delivery(files: DataFrame) -> DataFrame:

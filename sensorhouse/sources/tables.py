@@ -38,11 +38,26 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return small_table(spark, table.schema, [])
-    return spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
+    return spark.read.schema(table.schema).parquet(*paths).select(*table.columns)
 
 
-def write_result(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a job's result in place of its earlier one, and return it as read back."""
+def write_result(rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Make ``rows`` the table ``name`` in ``out_dir`` and return it as read back.
+
+    An earlier result stays current until the new one is complete, and stays on disk afterwards.
+    """
+    table = CommitTable(rows.sparkSession, out_dir, Table(name, rows.schema))
+    table.replace(rows, partition_by=partition_by)
+    return table.read()
+
+
+def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table that a job has written, with the schema that its files have."""
+    return spark.read.parquet(*table_paths(spark, out_dir, Table(name, StructType())))
+
+
+def export_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write plain Parquet for other tools in Spark's overwrite mode, and return it as read back."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -56,7 +71,7 @@ def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Se
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name and in their declared types."""
-    return rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in table.schema))
+    return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema))
 
 
 @dataclass(frozen=True)
@@ -123,20 +138,23 @@ class CommitTable:
 
     def append(self, rows: DataFrame, label: str | None = None, last_id: int | None = None) -> None:
         """Add rows. The ``label`` and the ``last_id`` given out become part of the commit's name."""
-        self._commit(rows, "append", label, last_id)
+        self._write(rows, self._next_name("append", label, last_id))
 
-    def replace(self, rows: DataFrame, last_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, last_id: int | None = None, partition_by: str | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        self._commit(rows, "replace", None, last_id)
+        self._write(rows, self._next_name("replace", None, last_id), partition_by)
 
     def _copied_paths(self) -> list[str]:
         return (self._folder.read_note(_COPY_NOTE) or "").splitlines()
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None, last_id: int | None) -> None:
+    def _next_name(self, kind: str, label: str | None, last_id: int | None) -> str:
         taken = [int(name["number"]) for name in map(_COMMIT_NAME.fullmatch, self._folder.names()) if name]
         name = f"{max(taken, default=0) + 1:08d}-{kind}"
         name += ("" if last_id is None else f"-upto{last_id}") + (f".{label}" if label else "")
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '-' and '_' only, unlike {label!r}")
+        return name
+
+    def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
         writer = conform(rows, self.table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{name}", mode="errorifexists")
+        writer.parquet(f"{self._folder.path}/{name}", mode="errorifexists", partitionBy=partition_by)

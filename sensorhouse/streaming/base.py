@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from datetime import timedelta
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ BYTES_PER_WAVE = 256 * 2**30
 _STATE = "spark.sql.streaming.stateStore"
 
 # State lives on disk, not on the heap, and only its changes are saved with each batch.
-_DEFAULT_SETTINGS = {
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
@@ -56,22 +58,21 @@ class FeedStream(ABC):
     def result(self) -> DataFrame:
         """The result for everything that has been processed so far."""
 
-    def start(self, landing: str, every: timedelta | None = None) -> list[StreamingQuery]:
-        """Resume from the saved progress: with a batch ``every`` so often, or else until nothing is left."""
+    def start(self, landing: str, every: timedelta | None = None, max_bytes: int | None = None) -> list[StreamingQuery]:
+        """Resume from the saved progress: with a batch ``every`` so often, or else until nothing is left.
+
+        ``max_bytes`` works off a backlog in batches of that size, oldest files first.
+        """
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        defaults = {**_DEFAULT_SETTINGS, **self.settings}
-        if is_local(self.spark):
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with temporary_settings(self.spark, unset):
+        with temporary_settings(self.spark, self._default_settings()):
             return [
                 writer.option("checkpointLocation", self._progress(name).path).trigger(**trigger).start()
-                for name, writer in self.outputs(stream_feed(self.spark, landing)).items()
+                for name, writer in self.outputs(stream_feed(self.spark, landing, max_bytes)).items()
             ]
 
-    def catch_up(self, landing: str) -> None:
+    def catch_up(self, landing: str, max_bytes: int | None = None) -> None:
         """Process the files that have landed since the last stop, and stop again."""
-        queries = self.start(landing)
+        queries = self.start(landing, max_bytes=max_bytes)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -89,8 +90,10 @@ class FeedStream(ABC):
         each wave and resumes from its saved progress, and so does a replay that was interrupted.
         """
         waiting, landing = (Folder(self.spark, f"{self.out_dir}/replay/{name}") for name in ("waiting", "landed"))
-        if not landing.exists():
-            _write_waves(read_table(self.spark, data_dir, FEED), waiting.path, waves)
+        if not waiting.exists():
+            attempt = Folder(self.spark, f"{waiting.path}-{uuid4().hex}")
+            _write_waves(read_table(self.spark, data_dir, FEED), attempt.path, waves)
+            attempt.move_to(waiting)
         if landing.create().names():
             self.catch_up(landing.path)
         for number in sorted(int(name.removeprefix("wave=")) for name in waiting.names() if name.startswith("wave=")):
@@ -112,6 +115,16 @@ class FeedStream(ABC):
             return None
         return self.spark.read.format("statestore").load(progress.path)
 
+    def _default_settings(self) -> dict[str, str]:
+        """This job's settings, except where the session has made its own choice."""
+        chosen = self.spark.conf.getAll
+        defaults = dict(self.settings)
+        if f"{_STATE}.providerClass" not in chosen:
+            defaults |= _ROCKSDB_SETTINGS
+        if is_local(self.spark):
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return {key: value for key, value in defaults.items() if key not in chosen}
+
     def _progress(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.out_dir}/progress/{name}")
 
@@ -125,4 +138,4 @@ def _write_waves(feed: DataFrame, path: str, waves: int | None) -> None:
     quantiles = F.percentile_approx("landed_at", [part / waves for part in range(waves)], 100 * waves)
     starts = feed.select(quantiles).first()[0] or []
     wave = F.size(F.filter(F.array(*map(moment, starts[1:])), lambda start: start <= F.col("landed_at")))
-    feed.withColumn("wave", wave).write.parquet(path, mode="overwrite", partitionBy="wave")
+    feed.withColumn("wave", wave).write.parquet(path, partitionBy="wave")

@@ -81,7 +81,9 @@ class ExpiryMismatches(FeedStream):
         readings = readings.withColumn("is_unusual", ~life.between(min(SHELF_DAYS) * DAY, max(SHELF_DAYS) * DAY))
 
         cell = 2 * NEIGHBOURHOOD
-        within_reach = F.array(*(ticks(F.col("create_at") + F.lit(step), cell) for step in (-NEIGHBOURHOOD, NEIGHBOURHOOD)))
+        within_reach = F.array(
+            *(ticks(F.col("create_at") + F.lit(step), cell) for step in (-NEIGHBOURHOOD, NEIGHBOURHOOD))
+        )
         unusual = (
             readings.where("is_unusual")
             .dropDuplicates()
@@ -125,5 +127,8 @@ class ExpiryMismatches(FeedStream):
 
 
 def stream_expiry_mismatches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Readings of a product by two sensors of a department, at most 2 minutes apart, whose expiries differ by over 3 days."""
+    """Pairs of neighbouring readings of a product whose expiries differ by over 3 days.
+
+    Neighbours come from two sensors of one department, at most 2 minutes apart.
+    """
     return ExpiryMismatches(spark, output_folder(spark, "stream_expiry_mismatches", out_dir)).replay(data_dir)

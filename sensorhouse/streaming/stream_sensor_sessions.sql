@@ -1,6 +1,7 @@
 WITH starts AS (
     SELECT sensor_serial, create_at,
-           (create_at <= lag(create_at) OVER (PARTITION BY sensor_serial ORDER BY create_at) + INTERVAL 10 MINUTE) IS NOT TRUE AS is_start
+           (create_at <= lag(create_at) OVER (PARTITION BY sensor_serial ORDER BY create_at) + INTERVAL 10 MINUTE)
+           IS NOT TRUE AS is_start
     FROM sensor_feed
     WHERE sensor_serial IS NOT NULL AND landed_at BETWEEN create_at AND create_at + INTERVAL 72 HOUR
 ), numbered AS (

@@ -4,15 +4,16 @@ These count a row however late it is, so they have no watermark. Their state is
 name, or per department and hour, and each batch is aggregated before it is shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorhouse.functions.columns import present, stack
+from sensorhouse.functions.columns import present
 from sensorhouse.functions.readings import is_plausible_time
 from sensorhouse.functions.times import HOUR, floor_time
-from sensorhouse.model import DIMENSIONS
-from sensorhouse.operators.bags import union_all
+from sensorhouse.operators.dimensions import fed_names, stored_names
 from sensorhouse.sources.staging import output_folder
 from sensorhouse.sources.tables import read_table
 from sensorhouse.streaming.base import FeedStream
@@ -54,7 +55,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 class SensorStatus(FeedStream):
-    """Keeps ``sensor_status``: each serial's latest reading by reading time, so a late row never overwrites a newer one."""
+    """Keeps ``sensor_status``: each serial's latest reading, which no row that lands late can overwrite."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
@@ -63,7 +64,9 @@ class SensorStatus(FeedStream):
         self.status = UpsertTable(spark, out_dir, "sensor_status", schema, ["sensor_serial"])
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        recency = F.struct(F.col("create_at").alias("last_at"), "landed_at", "product_name", "product_expire", "department_name")
+        recency = F.struct(
+            F.col("create_at").alias("last_at"), "landed_at", "product_name", "product_expire", "department_name"
+        )
         status = (
             feed.where(present("sensor_serial") & is_plausible_time())
             .groupBy("sensor_serial")
@@ -94,7 +97,7 @@ class UnknownNames(FeedStream):
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         # Counted before the join, which then sees each name once however hot it is.
         names = (
-            feed.select(stack("table_name", "name", **{table.name: table.name_column for table in DIMENSIONS}), "landed_at")
+            feed.select(fed_names(), "landed_at")
             .where(present("name"))
             .groupBy(*self.unknown.key)
             .agg(
@@ -109,12 +112,7 @@ class UnknownNames(FeedStream):
         return self.unknown.read()
 
     def _keep_unknown(self, names: DataFrame, batch: int) -> None:
-        known = union_all(
-            read_table(self.spark, self.warehouse_dir, table).select(
-                F.lit(table.name).alias("table_name"), F.col(table.name_column).alias("name")
-            )
-            for table in DIMENSIONS
-        )
+        known = stored_names(partial(read_table, self.spark, self.warehouse_dir))
         self.unknown.upsert(names.join(known, self.unknown.key, "left_anti"), batch)
 
 
@@ -145,17 +143,19 @@ class DepartmentConflicts(FeedStream):
         return self.conflicts.read().where(F.col("other_department") != F.col("first_department"))
 
     def _find_conflicts(self, pairs: DataFrame, batch: int) -> None:
-        """Judge the batch's serials on all their pairs, so that even a row out of order corrects the first one."""
+        """Go over all pairs of the batch's serials, so that even a row out of order corrects the first one."""
         self.pairs.upsert(pairs, batch)
         # A serial has at most one row per department.
         serial = Window.partitionBy("sensor_serial")
-        judged = (
+        compared = (
             self.pairs.read()
             .join(self.pairs.changed_in(batch), "sensor_serial", "left_semi")
-            .withColumn("first_department", F.min(F.struct("alert_at", "other_department")).over(serial)["other_department"])
+            .withColumn(
+                "first_department", F.min(F.struct("alert_at", "other_department")).over(serial)["other_department"]
+            )
             .withColumn("n_departments", F.count("*").over(serial))
         )
-        self.conflicts.upsert(judged.where(F.col("n_departments") > 1), batch)
+        self.conflicts.upsert(compared.where(F.col("n_departments") > 1), batch)
 
 
 def stream_department_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

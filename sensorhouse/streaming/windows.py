@@ -40,7 +40,7 @@ class FaultAlerts(FeedStream):
         closed, state = self.from_files("alerts", self.SCHEMA), self.open_state("alerts")
         if state is None:
             return closed
-        return closed.union(write_result(self._alerts(state.select("key.*", "value.*")), f"{self.out_dir}/open_alerts"))
+        return closed.union(write_result(self._alerts(state.select("key.*", "value.*")), self.out_dir, "open_alerts"))
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
         n_rows, n_faulty = F.col("n_rows"), F.col("n_faulty")
@@ -84,7 +84,7 @@ class SensorSessions(FeedStream):
         closed, state = self.from_files("sessions", self.SCHEMA), self.open_state("sessions")
         if state is None:
             return closed
-        return closed.union(write_result(self._sessions(state.select("value.*")), f"{self.out_dir}/open_sessions"))
+        return closed.union(write_result(self._sessions(state.select("value.*")), self.out_dir, "open_sessions"))
 
     def _sessions(self, windows: DataFrame) -> DataFrame:
         return windows.drop("session_window").toDF("sensor_serial", "first_at", "last_at", "n_readings")

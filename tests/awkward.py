@@ -63,7 +63,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "datalog": _with_ids(draw, [fact(row, draw.choice(stamps)) for row in draw.choices(early, k=900)]),
         "reading_log": reading_log,
         "sensor_staged": [
-            (draw.choice([row[0], row[0], 50, 51, None]), draw.choice([row[1], row[1], "new"]), draw.choice([row[2], 99]))
+            (
+                draw.choice([row[0], row[0], 50, 51, None]),
+                draw.choice([row[1], row[1], "new"]),
+                draw.choice([row[2], 99]),
+            )
             for row in draw.choices(sensor, k=40)
         ],
         "reading_staged": staged + staged[:20],
@@ -74,7 +78,9 @@ def _feed(draw: random.Random) -> list[tuple]:
     rows = []
     for start in STRETCHES:
         for line, department in enumerate(DEPARTMENTS):
-            goods = [product for _ in range(25) for product in [draw.choice(PRODUCTS[line : line + 7])] * draw.randint(1, 5)]
+            goods = [
+                product for _ in range(25) for product in [draw.choice(PRODUCTS[line : line + 7])] * draw.randint(1, 5)
+            ]
             for minute in range(draw.randint(5, 45)):
                 for place, serial in enumerate(SERIALS[3 * line : 3 * line + 3]):
                     slots = draw.choice([0, 1, 1, 1, 1, 2]) * (4 if serial == SERIALS[0] else 1)
@@ -84,7 +90,9 @@ def _feed(draw: random.Random) -> list[tuple]:
     resent = draw.sample(sorted({row[5] for row in rows}), 40)
     rows += [(*row[:6], row[6] + 2 * HOUR) for row in rows if row[5] in resent and draw.random() < 0.97]
     time = STRETCHES[2] + 5 * MINUTE
-    rows += [(DEPARTMENTS[0], SERIALS[0], time, PRODUCTS[0], time + 88 * DAY, "copies", time + MINUTE)] * (len(rows) // 2)
+    rows += [
+        (DEPARTMENTS[0], SERIALS[0], time, PRODUCTS[0], time + 88 * DAY, "copies", time + MINUTE)
+    ] * (len(rows) // 2)
     draw.shuffle(rows)
     return rows
 
@@ -100,10 +108,16 @@ def _row(draw: random.Random, department: str, serial: str, time: datetime, prod
     file_name = sometimes(0.02, f"{time:%Y-%m-%d %H-%M-%S}.parquet", "upload.parquet", "Upload.parquet")
     edges = [0 * HOUR, 10 * MINUTE, HOUR, 2 * HOUR, DAY, 72 * HOUR, 72 * HOUR + MICROSECOND, 9 * DAY]
     landed = time + sometimes(0.1, MINUTE + 250 * MICROSECOND, *edges)
-    read = sometimes(0.06, time, time + MICROSECOND, time + MINUTE / 2, time + 7 * HOUR, EPOCH, EPOCH - MINUTE / 4, None)
-    shelf_life = sometimes(0.05, draw.choice([87, 88, 89]) * DAY, 0 * DAY, -DAY, 84 * DAY, 90 * DAY, 88 * DAY + MICROSECOND)
+    read = sometimes(
+        0.06, time, time + MICROSECOND, time + MINUTE / 2, time + 7 * HOUR, EPOCH, EPOCH - MINUTE / 4, None
+    )
+    shelf_life = sometimes(
+        0.05, draw.choice([87, 88, 89]) * DAY, 0 * DAY, -DAY, 84 * DAY, 90 * DAY, 88 * DAY + MICROSECOND
+    )
     expire = sometimes(0.04, (read or time) + shelf_life, None, datetime(2099, 12, 31), datetime(9999, 12, 1))
-    return dirty(department, DEPARTMENTS), dirty(serial, SERIALS), read, dirty(product, PRODUCTS), expire, file_name, landed
+    return dirty(department, DEPARTMENTS), dirty(serial, SERIALS), read, dirty(
+        product, PRODUCTS
+    ), expire, file_name, landed
 
 
 def _dimension(draw: random.Random, names: list[str], first_id: int) -> list[tuple]:

@@ -20,7 +20,7 @@ def test_a_generated_feed_comes_back_out_of_the_warehouse(spark, tmp_path, comma
         main([*command, feed, warehouse])
     main(["run", "warehouse_denormalize", warehouse, "--out", export])
     readings = bag(read_feed(spark, feed).select(*READING_COLUMNS))
-    assert readings and bag(spark.read.parquet(export).drop("log_id")) == readings
+    assert readings and bag(spark.read.parquet(f"{export}/flat_readings").drop("log_id")) == readings
 
 
 def test_a_report_is_saved_but_has_no_output_folder(spark, tiny_dir, tmp_path):

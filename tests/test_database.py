@@ -19,7 +19,9 @@ def database(spark):
 
 def test_loads_into_a_database_equal_loads_into_parquet(spark, database, tmp_path):
     tables = (*DIMENSIONS, READING_LOG)
-    both = [DatabaseWarehouse(database, str(tmp_path / "journal"), tables), ParquetWarehouse(spark, str(tmp_path), tables)]
+    both = [
+        DatabaseWarehouse(database, str(tmp_path / "journal"), tables), ParquetWarehouse(spark, str(tmp_path), tables)
+    ]
     for warehouse in both:
         for rows in (BASE, [*BASE, ALL_NEW, NO_PRODUCT, NO_DEPARTMENT]):
             warehouse.create()
@@ -46,7 +48,9 @@ def test_a_write_that_a_retried_task_doubled_is_taken_back(spark, database, monk
     facts = spark.range(50).select(F.col("id").alias("sensor_id"))
     database.append(READING_LOG, facts)
     insert, extra = Database._insert, iter([facts.limit(7)])
-    monkeypatch.setattr(Database, "_insert", lambda self, table, rows: insert(self, table, rows.union(next(extra, rows.limit(0)))))
+    monkeypatch.setattr(
+        Database, "_insert", lambda self, table, rows: insert(self, table, rows.union(next(extra, rows.limit(0))))
+    )
 
     assert database.append(READING_LOG, facts) == 50
     assert set(bag(database.read(READING_LOG).select("sensor_id")).values()) == {2}

@@ -56,7 +56,7 @@ def test_a_synthetic_feed_has_the_stored_size_but_no_stored_name(spark, small_di
     stored = {row.sensor_serial for row in read_table(spark, small_dir, SENSOR).collect()}
     assert 0.6 < len(rows) / 10 / len(stored) < 1.4
     assert not stored & {row.sensor_serial for row in rows}
-    assert len(list(tmp_path.glob("label=*/*.parquet"))) == 10
+    assert len(list(tmp_path.glob("slices/label=*/*.parquet"))) == 10
 
 
 def test_synthetic_readings_use_every_stored_sensor_and_stored_names_only(spark, awkward_dir):

@@ -11,6 +11,7 @@ from sensorhouse.plans.learning.faults import learn_faulty_sensors
 from sensorhouse.plans.learning.products import learn_missing_product
 from sensorhouse.plans.learning.shifts import NOMINAL_SHIFTS, cluster_sensor_shifts
 from sensorhouse.plans.learning.volumes import forecast_department_volume
+from sensorhouse.sources.tables import read_result
 from tests.awkward import awkward_tables
 from tests.support import at, bag, duck, reading, write_tables
 
@@ -25,7 +26,8 @@ def test_suggested_departments_are_mostly_the_fed_ones(spark, large_dir):
     labels = dict(
         database.sql(
             """SELECT sensor_serial, min(department_name) FROM sensor JOIN department USING (department_id)
-               WHERE department_name IS NOT NULL AND sensor_serial IN (SELECT sensor_serial FROM sensor_feed) GROUP BY ALL"""
+               WHERE department_name IS NOT NULL AND sensor_serial IN (SELECT sensor_serial FROM sensor_feed)
+               GROUP BY ALL"""
         ).fetchall()
     )
     fed = database.sql(
@@ -60,7 +62,7 @@ def test_held_out_products_are_mostly_predicted(spark, small_dir, tmp_path):
 
     right = [row[3] in products[row[:2]] for row in rows if row[2] and products[row[:2]]]
     assert len(right) >= 500 and np.mean(right) >= 0.8
-    assert tuple(spark.read.parquet(str(tmp_path / "accuracy")).first()) == pytest.approx((len(right), np.mean(right)))
+    assert tuple(read_result(spark, str(tmp_path), "accuracy").first()) == pytest.approx((len(right), np.mean(right)))
 
 
 def test_held_out_products_play_no_part(spark, awkward_dir, tmp_path):
@@ -99,12 +101,16 @@ def test_clusters_fit_at_least_as_well_as_the_nominal_shifts(spark, request, tmp
     counts = {serial: np.bincount(values, minlength=24) for serial, values in hours.fetchall()}
     rows = cluster_sensor_shifts(spark, data_dir, str(tmp_path)).collect()
     assert sorted(row[:3] for row in rows) == sorted((serial, n.sum(), n.argmax()) for serial, n in counts.items())
-    assert {row.cluster for row in rows} == {row.cluster for row in spark.read.parquet(str(tmp_path)).collect()} == {0, 1, 2}
+    assert {row.cluster for row in rows} == {
+        row.cluster for row in read_result(spark, str(tmp_path), "centres").collect()
+    } == {0, 1, 2}
 
     profiles = np.array([counts[row.sensor_serial] / row.n_readings for row in rows])
 
     def cost(groups):
-        return sum(((profiles[groups == group] - profiles[groups == group].mean(0)) ** 2).sum() for group in set(groups))
+        return sum(
+            ((profiles[groups == group] - profiles[groups == group].mean(0)) ** 2).sum() for group in set(groups)
+        )
 
     nominal = np.argmax([profiles[:, list(shift)].sum(1) for shift in NOMINAL_SHIFTS], axis=0)
     assert cost(np.array([row.cluster for row in rows])) <= 1.001 * cost(nominal)
@@ -117,9 +123,13 @@ def test_faulty_sensors_head_the_list_and_a_tiny_one_does_not(spark, tmp_path):
         for minute in range(300):
             delay = -420 if draw.random() < future else 90 if draw.random() < late else 1
             if draw.random() >= skipped:
-                yield reading(serial=serial, time=at(minute), shelf_days=5 if draw.random() < wrong else 88, delay_minutes=delay)
+                yield reading(
+                    serial=serial, time=at(minute), shelf_days=5 if draw.random() < wrong else 88, delay_minutes=delay
+                )
 
-    faults = {"dropouts": {"skipped": 0.3}, "late": {"late": 0.5}, "future": {"future": 0.2}, "bad_expiry": {"wrong": 0.2}}
+    faults = {
+        "dropouts": {"skipped": 0.3}, "late": {"late": 0.5}, "future": {"future": 0.2}, "bad_expiry": {"wrong": 0.2}
+    }
     feed = [row for n in range(60) for row in sensor(f"sound{n}")]
     feed += [row for name, rates in faults.items() for row in sensor(name, **rates)]
     feed += [reading(serial="tiny", delay_minutes=90), reading(serial="tiny", time=at(1)), reading(serial=None)]

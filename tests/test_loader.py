@@ -17,7 +17,7 @@ from sensorhouse.plans.loading.loads import table_counts, warehouse_load, wareho
 from sensorhouse.plans.loading.restart import LoadStopped, StoppingWarehouse
 from sensorhouse.plans.loading.series import load_new_deliveries
 from sensorhouse.plans.loading.strict import ConstraintError, load_strictly, warehouse_load_strict
-from sensorhouse.sources.tables import read_table
+from sensorhouse.sources.tables import read_result, read_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from tests.support import at, bag, feed_of, reading, write_tables
 
@@ -112,7 +112,9 @@ def test_loading_again_writes_nothing_at_all(spark, tmp_path):
     report = load_feed(feed, warehouse, report_moves=True)
 
     assert commits(tmp_path) == written
-    assert report.per_table() == [("department", 2, 2, 0), ("product", 2, 2, 0), ("sensor", 3, 3, 0), ("reading_log", 6, 6, 0)]
+    assert report.per_table() == [
+        ("department", 2, 2, 0), ("product", 2, 2, 0), ("sensor", 3, 3, 0), ("reading_log", 6, 6, 0)
+    ]
     assert bag(warehouse.journal(SET_ASIDE).read()) == {(*TOO_LONG, "product_name too long"): 2}
     assert bag(warehouse.journal(MOVED_SENSORS).read()) == {("s1", "d2", "d1", MOVED[6]): 1}
 
@@ -141,7 +143,9 @@ def test_finished_deliveries_are_not_read_again(spark, tmp_path):
 
 
 names = st.sampled_from([None, "", "a", "A", "a ", "x" * 256])
-rows = st.lists(st.builds(reading, names, names, st.sampled_from([None, at(0), at(1)]), names, st.sampled_from([None, 88])))
+rows = st.lists(
+    st.builds(reading, names, names, st.sampled_from([None, at(0), at(1)]), names, st.sampled_from([None, 88]))
+)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
@@ -171,7 +175,9 @@ def test_a_load_continues_the_ids_and_keeps_every_rule(spark, small_dir, tmp_pat
     if facts is READING_LOG:
         n_set_aside = read_table(spark, str(tmp_path), SET_ASIDE).count()
         report = read_table(spark, str(tmp_path), LOAD_REPORT).where("table_name = 'reading_log'").first()
-        assert (report.n_candidates, report.n_new) == (read_table(spark, small_dir, FEED).count() - n_set_aside, len(ids))
+        assert (report.n_candidates, report.n_new) == (
+            read_table(spark, small_dir, FEED).count() - n_set_aside, len(ids)
+        )
 
 
 def test_new_names_get_unique_ids_above_the_stored_ones(spark, awkward_dir, tmp_path):
@@ -180,7 +186,7 @@ def test_new_names_get_unique_ids_above_the_stored_ones(spark, awkward_dir, tmp_
         old = [row.id for row in rows if row.table_name == table.name and row.stored_id is not None]
         new = [row.id for row in rows if row.table_name == table.name and row.stored_id is None]
         assert len(set(new)) == len(new) and min(new) > max(old)
-    assert {len(row.name) > 255 for row in spark.read.parquet(str(tmp_path / "refused_names")).collect()} == {True}
+    assert {len(row.name) > 255 for row in read_result(spark, str(tmp_path), "refused_names").collect()} == {True}
 
 
 def test_added_sensors_are_numbered_in_department_order(spark, small_dir, tmp_path):
@@ -192,6 +198,6 @@ def test_added_sensors_are_numbered_in_department_order(spark, small_dir, tmp_pa
 
     held_back = [row for row in rows if row.status != "added"]
     assert {row.sensor_id for row in held_back} == {None}
-    assert spark.read.parquet(str(tmp_path / "held_back_pairs")).count() == len(held_back)
+    assert read_result(spark, str(tmp_path), "held_back_pairs").count() == len(held_back)
     stored = dict(read_table(spark, str(tmp_path), DEPARTMENT).collect())
     assert all(stored[row.department_id] == row.department_name for row in rows)

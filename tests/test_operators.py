@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.operators import bags
 from sensorhouse.operators.bloom import build_filter, probe_filter
+from sensorhouse.operators.checksums import differing_buckets
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import fits_broadcast, hot_keys, lookup
 from sensorhouse.operators.minutes import pack_minutes, unpack_minutes
@@ -42,7 +43,9 @@ def test_salted_lookup_equals_a_plain_join(hostile, how, match_nulls):
     other = table.withColumnRenamed("key", "other")
     equal = F.col("key").eqNullSafe(F.col("other")) if match_nulls else F.col("key") == F.col("other")
     assert hot_keys(rows, ["key"]) is not None
-    assert_same(bag(lookup(rows, table, "key", how, match_nulls=match_nulls)), bag(rows.join(other, equal, how).drop("other")))
+    assert_same(
+        bag(lookup(rows, table, "key", how, match_nulls=match_nulls)), bag(rows.join(other, equal, how).drop("other"))
+    )
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
@@ -74,6 +77,18 @@ def test_many_copies_are_made_by_many_tasks(uncoalesced):
     assert largest_task(rows) < 100_000
 
 
+def test_checksums_tell_mirrored_changed_and_absent_buckets(spark):
+    def table(*rows):
+        return small_table(spark, "bucket int, x int, y int, edition int", rows)
+
+    same = [(1, 1, 2, 0), (1, 1, 2, 0), (1, 3, 4, 0), (None, 1, 1, 0)]
+    left = table(*same, (2, 1, None, 0), (3, 1, 1, 0), (3, 1, 1, 0), (4, 1, 1, 0), (6, 1, 1, 0))
+    right = table(*same[::-1], (2, None, 1, 0), (3, 2, 2, 0), (3, 2, 2, 0), (5, 1, 1, 0), (6, 1, 1, 0), (6, 1, 1, 1))
+    differing = {(2, True), (3, True), (4, False)}
+    assert set(bag(differing_buckets(left, right, ["x", "y"], F.col("bucket")))) == {*differing, (6, True)}
+    assert set(bag(differing_buckets(left, right, ["x", "y"], F.col("bucket"), ["edition"]))) == differing
+
+
 def test_numbers_are_consecutive_over_uneven_and_empty_partitions(spark):
     numbered = number_rows(spark.range(9000, numPartitions=9).where("id < 500 or id % 2000 > 1200"), "n")
     assert sorted(row.n for row in numbered.rows.collect()) == list(range(1, numbered.count + 1))
@@ -111,7 +126,9 @@ def test_packed_minutes_unpack_to_the_distinct_minutes(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     groups = [range(600), range(1000, 1300), range(5000, 5002)]
-    links = [(n, n + 1) for n in range(599)] + [(n, 1000) for n in groups[1]] + [(5000, 5001), (5001, 5000), (7000, 7000)]
+    links = [(n, n + 1) for n in range(599)] + [(n, 1000) for n in groups[1]] + [
+        (5000, 5001), (5001, 5000), (7000, 7000)
+    ]
     found = connected_components(small_table(spark, "a bigint, b bigint", links))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in members) == [list(group) for group in groups]

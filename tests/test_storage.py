@@ -41,7 +41,9 @@ def test_appends_add_up_until_a_replace(spark, tmp_path):
 def test_a_write_that_stops_changes_nothing(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), PRODUCT)
     table.append(products(spark, (1, "a")))
-    failing = spark.range(100).select(F.col("id").alias("product_id"), F.assert_true(F.col("id") < 99).alias("product_name"))
+    failing = spark.range(100).select(
+        F.col("id").alias("product_id"), F.assert_true(F.col("id") < 99).alias("product_name")
+    )
     with pytest.raises(PySparkException):
         table.replace(failing)
     os.makedirs(tmp_path / "product" / "00000007-append")
@@ -78,7 +80,9 @@ def test_a_missing_table_is_an_error_not_an_empty_one(spark, tmp_path):
 @pytest.mark.parametrize("unit", ["us", "ns"])
 def test_plain_reading_files_get_their_delivery_from_the_file(spark, tmp_path, unit):
     row = reading()[:5]
-    schema = pa.schema(zip(READING_COLUMNS, [pa.string(), pa.string(), pa.timestamp(unit), pa.string(), pa.timestamp(unit)]))
+    schema = pa.schema(
+        zip(READING_COLUMNS, [pa.string(), pa.string(), pa.timestamp(unit), pa.string(), pa.timestamp(unit)])
+    )
     name = "2023-01-02 00-00-00+1.parquet"
     pq.write_table(pa.Table.from_pylist([dict(zip(READING_COLUMNS, row))], schema), tmp_path / name)
 

@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from sensorhouse.model import FEED
-from sensorhouse.plans.tracing.lines import find_links
+from sensorhouse.plans.tracing.lines import group_lines
 from sensorhouse.plans.tracing.misspellings import misspelled_product_groups
 from sensorhouse.plans.tracing.recall import recall_spread, trace_recall
 from sensorhouse.plans.tracing.similarity import similar_sets
@@ -29,18 +29,40 @@ def test_a_recall_follows_a_long_chain_but_never_back_in_time(spark, step, n_rea
     assert trace_recall(feed_of(spark, chain)).count() == n_reached
 
 
-@pytest.mark.parametrize("crowd", [1, 3, 1000])
-def test_links_equal_a_comparison_of_all_pairs(spark, crowd):
+def joined_groups(nodes, links):
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        joined = groups[a] | groups[b]
+        groups.update(dict.fromkeys(joined, joined))
+    return groups
+
+
+@pytest.mark.parametrize("crowd", [1, 6, 1000])
+def test_lines_equal_a_comparison_of_all_pairs(hostile, crowd):
     draw = random.Random(2)
-    sightings = {(f"s{draw.randrange(14)}", draw.choice("de"), draw.choice("pppqr"), draw.randrange(30)) for _ in range(520)}
-    expected = {
-        (a, b)
-        for a, b in permutations({row[0] for row in sightings}, 2)
-        if len({minute for serial, *place, minute in sightings if serial == a and (b, *place, minute + 1) in sightings}) >= 8
+    cells = {
+        f"s{n}": {("de"[n % 2], draw.choice("pppqr"), draw.randrange(40)) for _ in range(draw.randrange(3, 26))}
+        for n in range(30)
+    }
+    for serial in draw.sample(sorted(cells), 24):
+        cells[serial] |= {("d", "burst", minute) for minute in range(draw.randrange(4, 8))}
+    cells |= {"steady": {("f", "p", minute) for minute in range(9)}, "sparse": {("f", "q", 2 * n) for n in range(9)}}
+    for serial in ("steady", "sparse", "s0", "s1", "s2", "s3"):
+        cells |= {f"{serial} twin {n}": cells[serial] for n in range(2)}
+
+    links = {
+        frozenset((a, b))
+        for a, b in permutations(cells, 2)
+        if len({minute for *place, minute in cells[a] if (*place, minute + 1) in cells[b]}) >= 8
     }
-    rows = small_table(spark, "sensor_serial string, department_name string, product_name string, minute bigint", sightings)
-    assert 10 < len(expected) < 150
-    assert_same(bag(find_links(rows, link_minutes=8, crowd=crowd)), Counter(expected))
+    expected = Counter(
+        (serial, min(line), len(line), sum(serial in link for link in links))
+        for serial, line in joined_groups(cells, links).items()
+    )
+    assert len({row[2] for row in expected}) >= 3
+    schema = "sensor_serial string, department_name string, product_name string, minute bigint"
+    sightings = small_table(hostile, schema, [(serial, *cell) for serial in cells for cell in cells[serial]])
+    assert_same(bag(group_lines(sightings, link_minutes=8, crowd=crowd)), expected)
 
 
 def test_similar_sets_equal_a_comparison_of_all_pairs(spark):
@@ -63,18 +85,16 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark):
 def test_typo_groups_equal_a_search_over_all_pairs(spark, tmp_path):
     def one_apart(short, long):
         cuts = range(len(long))
-        return any(long[:i] + long[i + 1 :] in (short, short[:i] + short[i + 1 :]) for i in cuts if len(long) - len(short) < 2)
+        return any(
+            long[:i] + long[i + 1 :] in (short, short[:i] + short[i + 1 :]) for i in cuts if len(long) - len(short) < 2
+        )
 
     # Made-up names: short ones over a tiny alphabet, and very long ones that differ near either end.
     draw = random.Random(4)
     names = ["".join(draw.choices("abA \U0001f600", k=draw.choice([0, 1, 4, 5, 5, 6]))) for _ in range(160)]
     names += ["y" * 3000, "y" * 2999 + "z", "z" + "y" * 3000, "y" * 1500 + "zz" + "y" * 1498]
     counts = Counter(names)
-    groups = {name: {name} for name in counts}
-    for short, long in combinations(sorted(counts, key=len), 2):
-        if one_apart(short, long):
-            joined = groups[short] | groups[long]
-            groups.update(dict.fromkeys(joined, joined))
+    groups = joined_groups(counts, (pair for pair in combinations(sorted(counts, key=len), 2) if one_apart(*pair)))
     expected = Counter(
         (name, counts[name], min(group, key=lambda member: (-counts[member], member)), len(group))
         for name, group in groups.items()

@@ -14,26 +14,26 @@ from sensorhouse.plans.integrity.content import warehouse_reconcile
 from sensorhouse.plans.maintenance.merges import product_merge_variants, sensor_department_upsert, staged_readings_merge
 from sensorhouse.plans.maintenance.retention import purge_expired_readings
 from sensorhouse.plans.maintenance.stamps import datalog_remove_replays
-from sensorhouse.sources.tables import read_table
+from sensorhouse.sources.tables import read_result, read_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from tests.support import assert_meets_definition, at, bag, duck, feed_of, reading
 
 
 def test_clean_and_quarantined_rows_are_the_whole_feed(spark, awkward_dir, tmp_path):
     quarantined = feed_validate(spark, awkward_dir, str(tmp_path)).drop("reason")
-    clean = spark.read.parquet(str(tmp_path / "verdict=clean")).drop("reason")
+    clean = read_result(spark, str(tmp_path), "validated_feed").where("verdict = 'clean'").drop("reason", "verdict")
     assert bag(clean) + bag(quarantined) == bag(read_table(spark, awkward_dir, FEED))
 
 
 def test_only_the_latest_deliveries_are_written(spark, awkward_dir, tmp_path):
     feed_latest_deliveries(spark, awkward_dir, str(tmp_path))
     latest = "SELECT * FROM sensor_feed QUALIFY landed_at = max(landed_at) OVER (PARTITION BY file_name)"
-    assert bag(spark.read.parquet(str(tmp_path))) == bag(duck(awkward_dir).sql(latest).to_arrow_table())
+    assert bag(read_table(spark, str(tmp_path), FEED)) == bag(duck(awkward_dir).sql(latest).to_arrow_table())
 
 
 def test_the_repaired_feed_differs_in_expiries_only_and_all_are_valid(spark, awkward_dir, tmp_path):
     expiry_repair(spark, awkward_dir, str(tmp_path))
-    repaired = spark.read.parquet(str(tmp_path))
+    repaired = read_table(spark, str(tmp_path), FEED)
     assert bag(repaired.drop("product_expire")) == bag(read_table(spark, awkward_dir, FEED).drop("product_expire"))
     assert repaired.where("create_at IS NOT NULL").where(~has_usual_shelf_life()).isEmpty()
 
@@ -57,8 +57,10 @@ def test_a_merge_replaces_only_the_days_that_gain(spark, tmp_path):
 
 def test_differing_readings_are_written_with_both_counts(spark, awkward_dir, tmp_path):
     days = warehouse_reconcile(spark, awkward_dir, str(tmp_path)).toArrow().to_pylist()
-    differences = spark.read.parquet(str(tmp_path)).select("n_feed", "n_stored").collect()
-    assert sum(abs(fed - stored) for fed, stored in differences) == sum(day["n_missing"] + day["n_extra"] for day in days)
+    differences = read_result(spark, str(tmp_path), "differences").select("n_feed", "n_stored").collect()
+    assert sum(abs(fed - stored) for fed, stored in differences) == sum(
+        day["n_missing"] + day["n_extra"] for day in days
+    )
 
 
 @pytest.mark.parametrize("job, table", [(purge_expired_readings, READING_LOG), (datalog_remove_replays, DATALOG)])
@@ -80,7 +82,7 @@ def test_merging_the_staged_rows_again_changes_nothing(spark, awkward_dir, tmp_p
     first, second = (staged_readings_merge(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert bag(second.drop("action")) == bag(first.drop("action"))
     assert set(bag(second.select("action"))) == {("unchanged",)}
-    reasons = {reason for (reason,) in bag(spark.read.parquet(str(tmp_path / "rejected_readings")).select("reason"))}
+    reasons = {reason for (reason,) in bag(read_result(spark, str(tmp_path), "rejected_readings").select("reason"))}
     assert reasons == {"log_id missing", "log_id conflicting", "product_id unknown", "sensor_id unknown"}
 
 
@@ -91,7 +93,9 @@ def test_upserted_sensors_keep_their_ids_and_a_second_run_changes_nothing(spark,
 
     second = sensor_department_upsert(spark, awkward_dir, str(tmp_path)).collect()
     assert {row.action for row in second} == {"unchanged"}
-    assert {row.sensor_id: row.department_name for row in second} == {row.sensor_id: row.department_name for row in first}
+    assert {row.sensor_id: row.department_name for row in second} == {
+        row.sensor_id: row.department_name for row in first
+    }
 
 
 def test_no_fact_points_at_a_merged_product(spark, awkward_dir, tmp_path):
