@@ -2,10 +2,10 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import present, stack
+from sensorhouse.functions.columns import any_of, present, stack
 from sensorhouse.functions.readings import delay
 from sensorhouse.functions.times import SECOND, day_of, whole
 from sensorhouse.model import FEED, NAME_COLUMNS, PRODUCT, READING_KEY, READING_LOG, SENSOR
@@ -28,7 +28,7 @@ TRACKED_VALUES = 2_000
 def summarize_days(feed: DataFrame) -> DataFrame:
     """Per department and day, its rows and a sketch each of its serials and its products."""
 
-    def sketch(name: str):
+    def sketch(name: str) -> Column:
         # Hashed first, because the sketch would ignore the empty name.
         return F.hll_sketch_agg(F.when(present(name), F.xxhash64(name)), HLL_BITS)
 
@@ -88,7 +88,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01
         F.count("*").alias("n_rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in NAME_COLUMNS),
     )
-    merged = partial.agg(
+    # Grouped by a constant so that an empty feed gives no row; zero sketches cannot be combined.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n_rows").alias("n_rows"),
         *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in NAME_COLUMNS),
     )
@@ -112,9 +113,7 @@ def approx_stored_fact_filter(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = output_folder(spark, "approx_stored_fact_filter", out_dir)
     summary = write_result(build_filter(facts, READING_KEY, facts.count()), out_dir, "fact_filter")
 
-    has_unknown_name = (present("sensor_serial") & F.isnull("sensor_id")) | (
-        present("product_name") & F.isnull("product_id")
-    )
+    has_unknown_name = any_of(*(present(table.name_column) & F.isnull(table.id_column) for table in (SENSOR, PRODUCT)))
     screened = probe_filter(with_ids(feed, product, sensor), READING_KEY, summary, "in_filter")
     return screened.groupBy(day_of("landed_at").alias("landing_day")).agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("in_filter") & ~has_unknown_name).alias("n_maybe_stored")

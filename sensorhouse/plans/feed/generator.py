@@ -127,9 +127,8 @@ def synthetic_readings(spark: SparkSession, data_dir: str, length: timedelta = H
     Each has its stored department and reads stored products, so loading the result adds facts only.
     """
     sensor, department, product = (read_table(spark, data_dir, table) for table in (SENSOR, DEPARTMENT, PRODUCT))
-    roster = with_name(
-        sensor.where(present("sensor_serial")), department, DEPARTMENT
-    ).withColumnRenamed("sensor_id", "slot")
+    slots = sensor.where(present("sensor_serial")).withColumnRenamed("sensor_id", "slot")
+    roster = with_name(slots, department, DEPARTMENT)
     names = product.select("product_name").where(present("product_name")).distinct()
     products, n_products = number_rows(names, "number", order_by=["product_name"])
     return draw_readings(every_minute(roster, PERIOD_END + MINUTE, PERIOD_END + length), products, n_products, seed)

@@ -31,13 +31,13 @@ def feed_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Returns the quarantined rows with their ``reason``.
     """
-    judged = (
+    checked = (
         read_table(spark, data_dir, FEED)
         .withColumn("reason", fault_of_row())
         .withColumn("verdict", F.when(present("reason"), "quarantined").otherwise("clean"))
     )
     out_dir = output_folder(spark, "feed_validate", out_dir)
-    written = write_result(judged, out_dir, "validated_feed", partition_by="verdict")
+    written = write_result(checked, out_dir, "validated_feed", partition_by="verdict")
     return written.where(F.col("verdict") == "quarantined").drop("verdict")
 
 

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import divide, one_bit, present
+from sensorhouse.functions.columns import divide, highest, one_bit, present
 from sensorhouse.functions.times import MINUTE, ticks
 from sensorhouse.model import FEED
 from sensorhouse.operators.joins import lookup
@@ -73,18 +73,16 @@ def predict(targets: DataFrame, presence: DataFrame, model: DataFrame) -> DataFr
     """
     pattern = F.col("pattern")
     # Another slot's reading in the very same minute is as good as one on either side.
-    as_learnt = F.when(
-        pattern.bitwiseAND(_SAME_MINUTE) != 0, pattern.bitwiseOR(_ADJACENT_MINUTES) - _SAME_MINUTE
-    ).otherwise(pattern)
+    is_seen = pattern.bitwiseAND(_SAME_MINUTE) != 0
+    as_learnt = F.when(is_seen, pattern.bitwiseOR(_ADJACENT_MINUTES) - _SAME_MINUTE).otherwise(pattern)
     candidates = evidence(presence, stage(pack_minutes(targets, ["sensor_serial"]))).withColumn("pattern", as_learnt)
     rated = lookup(candidates, model, "pattern").fillna(0.5, ["confidence"])
     nearby = _best(rated, ["sensor_serial", "minute"], "confidence").toDF("sensor_serial", "minute", "nearby", "sum")
 
     usage = presence.groupBy("sensor_serial", "product_name").agg(F.sum(F.bit_count("presence")).alias("weight"))
     usual = _best(usage, ["sensor_serial"], "weight").toDF("sensor_serial", "usual", "total")
-    overall = _best(
-        usage.groupBy("product_name").agg(F.sum("weight").alias("weight")), [], "weight"
-    ).select("best.product_name")
+    per_product = usage.groupBy("product_name").agg(F.sum("weight").alias("weight"))
+    overall = per_product.select(highest("weight", "product_name"))
 
     timed = targets.withColumn("minute", ticks("create_at", MINUTE))
     found = lookup(timed, stage(nearby), ["sensor_serial", "minute"])
@@ -128,9 +126,9 @@ def _best(rows: DataFrame, keys: list[str], weight: str) -> DataFrame:
 def _accuracy(predictions: DataFrame, answers: DataFrame) -> DataFrame:
     """A prediction is right if any row at its serial and time has that product."""
     key = ["sensor_serial", "create_at"]
-    judged = (
+    marked = (
         lookup(answers.select(*key, "product_name"), predictions, key)
         .groupBy(*key)
         .agg(F.max(F.col("product_name").eqNullSafe(F.col("predicted_product"))).alias("is_right"))
     )
-    return judged.agg(F.count("*").alias("n_held_out"), F.avg(F.col("is_right").cast("double")).alias("accuracy"))
+    return marked.agg(F.count("*").alias("n_held_out"), F.avg(F.col("is_right").cast("double")).alias("accuracy"))

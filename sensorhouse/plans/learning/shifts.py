@@ -1,6 +1,6 @@
 """Finding the plant's shifts from the hours in which sensors work."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -92,7 +92,7 @@ def _nominal_centres(profiles: DataFrame) -> tuple[Centres, float, int]:
     return [shift.centre for shift in shifts], cost, sum(shift.size for shift in shifts)
 
 
-def _place_of(extreme, values: Column) -> Column:
+def _place_of(extreme: Callable[[Column], Column], values: Column) -> Column:
     """The first place, from 0, at which an array has its extreme."""
     return (F.array_position(values, extreme(values)) - 1).cast("int")
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *,
            EXISTS (SELECT 1 FROM sensor s WHERE s.sensor_serial = f.sensor_serial)
            AND NOT EXISTS (
@@ -12,7 +12,7 @@ WITH judged AS (
            bool_or(length(department_name) > 255) AS long_department,
            bool_or(length(product_name) > 255) AS long_product,
            length(sensor_serial) > 255 AS long_serial
-    FROM judged
+    FROM marked
     GROUP BY file_name, landed_at, sensor_serial
 )
 SELECT file_name, landed_at, sum(n_rows)::BIGINT AS n_rows, count(*) FILTER (clashes) AS n_clashes,

@@ -50,14 +50,13 @@ def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> LoadReport | N
     Deliveries are recorded last. A run that stops before that is repeated and finds its facts known.
     """
     journal = warehouse.journal(LOADED_DELIVERIES)
+    done = journal.read().select(*DELIVERY_COLUMNS, F.lit(True).alias("is_done"))
     is_done = F.col("is_done").isNotNull()
     with short_lived_stages():
         deliveries, counts = stage_measured(
             feed.groupBy(*DELIVERY_COLUMNS)
             .agg(F.count("*").alias("n_rows"))
-            .join(
-                journal.read().select(*DELIVERY_COLUMNS, F.lit(True).alias("is_done")), list(DELIVERY_COLUMNS), "left"
-            ),
+            .join(done, list(DELIVERY_COLUMNS), "left"),
             done=F.count_if(is_done),
             pending=F.count_if(~is_done),
         )

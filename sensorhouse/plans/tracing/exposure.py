@@ -30,9 +30,8 @@ def count_exposure(feed: DataFrame, horizon: timedelta = 30 * MINUTE) -> DataFra
     answers = lookup(incidents, _sweep(points, span), [*_BLOCK, "at"])
 
     n_exposed = F.col("n_following") - F.col("n_own")
-    first = F.when(
-        holds(F.col("next_product") == F.col("product_name")), F.col("next_change")
-    ).otherwise(F.col("next_at"))
+    is_own_next = F.col("next_product") == F.col("product_name")
+    first = F.when(is_own_next, F.col("next_change")).otherwise(F.col("next_at"))
     return answers.select(
         "sensor_serial",
         from_ticks(at).alias("create_at"),

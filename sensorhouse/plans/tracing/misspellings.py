@@ -25,9 +25,7 @@ def typo_links(names: DataFrame) -> DataFrame:
     )
     named = links
     for end in ("a", "b"):
-        named = lookup(
-            named, names.select(F.col("id").alias(end), F.col("name").alias(f"{end}_name")), end, keys_from=links
-        )
+        named = lookup(named, names.select("id", "name").toDF(end, f"{end}_name"), end, keys_from=links)
     return named.where(F.levenshtein("a_name", "b_name", 1) == 1).select("a", "b")
 
 
@@ -37,9 +35,9 @@ def _patterns(names: DataFrame) -> DataFrame:
     The hash of a part is the XOR of its characters' hashes, salted by their distance from the
     name's start or end. Running XORs give all of them in time linear in the name's length.
     """
-    characters = F.posexplode(
-        F.array_append(F.split("name", ""), F.lit(None).cast("string"))
-    ).alias("place", "character")
+    # A null after the last character stands for the gap at the end.
+    with_end = F.array_append(F.split("name", ""), F.lit(None).cast("string"))
+    characters = F.posexplode(with_end).alias("place", "character")
     is_character = present("character")
     hashed = names.select("id", F.length("name").alias("length"), characters).select(
         "id",

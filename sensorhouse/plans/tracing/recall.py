@@ -136,16 +136,9 @@ def _trace_blocks(contacts: DataFrame) -> DataFrame:
                     heappush(queue, (since[neighbour], neighbour))
 
         reached = np.flatnonzero(since < never)
-        group = block.select(["department_name", "day"]).take(np.zeros_like(reached))
+        group = {column: block[column].take(np.zeros_like(reached)) for column in ("department_name", "day")}
         kinds = pa.array(["sensor", "product"]).take((reached >= n_sensors).astype(int))
-        return pa.table(
-            {
-                **dict(zip(group.column_names, group.columns)),
-                "kind": kinds,
-                "name": names.take(reached),
-                "since": since[reached],
-            }
-        )
+        return pa.table({**group, "kind": kinds, "name": names.take(reached), "since": since[reached]})
 
     blocks = contacts.select(*_TRACE, "block", *_ENDS.values(), "at", "is_source").groupBy(*_TRACE, "block")
     return blocks.applyInArrow(trace, "department_name string, day date, kind string, name string, since bigint")

@@ -8,8 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Recording the Python line of every column expression doubles the time it takes to build a plan.
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and the next one can reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def open_session(

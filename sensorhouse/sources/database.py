@@ -41,7 +41,11 @@ class Connection:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(settings.pop("url"), settings) if "url" in settings else None
+        if "url" not in settings:
+            return None
+        max_connections = int(settings.pop("numPartitions", cls.max_connections))
+        rows_per_batch = int(settings.pop("batchsize", cls.rows_per_batch))
+        return cls(settings.pop("url"), settings, max_connections, rows_per_batch)
 
 
 class Database:
@@ -111,12 +115,8 @@ class Database:
         raise RuntimeError(f"could not insert {count} rows into {table.name}") from failure
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(
-            **self._options,
-            dbtable=f'"{table.name}"',
-            numPartitions=self.connection.max_connections,
-            batchsize=self.connection.rows_per_batch,
-        ).save(mode="append")
+        limits = {"numPartitions": self.connection.max_connections, "batchsize": self.connection.rows_per_batch}
+        rows.write.format("jdbc").options(**self._options | limits, dbtable=f'"{table.name}"').save(mode="append")
 
     def _even_cuts(self, table: Table, rows_per_connection: int) -> list[int]:
         """Walk the primary key's index once and note the id after every so many rows."""

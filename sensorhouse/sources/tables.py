@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from sensorhouse.model import Table
 from sensorhouse.sources.folders import Folder
 
+MOST_LIVE_COMMITS = 100
+
 _COMMIT_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>append|replace)(-upto(?P<last_id>\d+))?(\.(?P<label>[\w-]+))?")
 _COPY_NOTE = "_COPY_OF"
 
@@ -144,6 +146,10 @@ class CommitTable:
         """Make ``rows``, which may be computed from this table, its whole content."""
         self._write(rows, self._next_name("replace", None, last_id), partition_by)
 
+    def is_fragmented(self) -> bool:
+        """Whether so many small writes have piled up that it pays to replace them with one."""
+        return len(self.live_paths()) > MOST_LIVE_COMMITS
+
     def _copied_paths(self) -> list[str]:
         return (self._folder.read_note(_COPY_NOTE) or "").splitlines()
 

@@ -103,6 +103,9 @@ class ParquetWarehouse(Warehouse):
         if count:
             last_id = self._last_id(table)
             stored.append(numbered.withColumn(key, F.col(key) + last_id), label, last_id + count)
+            # Every load reads the dimensions whole, so they are kept in few pieces.
+            if table.name_column and stored.is_fragmented():
+                stored.replace(stored.read(), last_id + count)
         return count
 
     def replace(self, table: Table, rows: DataFrame) -> None:

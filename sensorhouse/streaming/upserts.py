@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 from sensorhouse.model import LONG, Table
 from sensorhouse.sources.tables import CommitTable
 
-BATCHES_PER_COMPACTION = 100
-
 
 class UpsertTable:
     """Each batch appends its changed rows, and reading takes the latest row of every key.
@@ -27,7 +25,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         self._changes.append(rows.withColumn("batch", F.lit(batch)))
-        if len(self._changes.live_paths()) > BATCHES_PER_COMPACTION:
+        if self._changes.is_fragmented():
             self._changes.replace(self._latest(self._changes.read()))
 
     def follow(self, aggregate: DataFrame) -> DataStreamWriter:

@@ -32,7 +32,8 @@ class FaultAlerts(FeedStream):
             .select("department_name", to_instant("landed_at").alias("clock"), is_faulty.alias("is_faulty"))
             .withWatermark("clock", watermark_delay(timedelta(0)))
             .groupBy("department_name", F.window("clock", "60 minutes", "15 minutes"))
-            .agg(F.count("*"), F.count_if("is_faulty"))
+            # The state names its fields after their functions, so two counts could not be told apart.
+            .agg(F.count("*"), F.sum(F.col("is_faulty").cast("long")))
         )
         return {"alerts": self.to_files(self._alerts(counts), "alerts")}
 

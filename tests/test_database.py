@@ -74,9 +74,9 @@ def test_an_unreachable_database_is_reported_first(spark, database):
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     # The address and the password are made up for the test.
-    settings = {f"{SETTINGS_PREFIX}url": "jdbc:example:plant", f"{SETTINGS_PREFIX}password": "made-up"}
-    with temporary_settings(spark, settings):
+    settings = {"url": "jdbc:example:plant", "password": "made-up", "numPartitions": "5"}
+    with temporary_settings(spark, {SETTINGS_PREFIX + key: value for key, value in settings.items()}):
         connection = Connection.from_session(spark)
-    assert (connection.url, connection.properties) == ("jdbc:example:plant", {"password": "made-up"})
+    assert connection == Connection("jdbc:example:plant", {"password": "made-up"}, max_connections=5)
     assert "made-up" not in repr(connection)
     assert Connection.from_session(spark) is None

@@ -1,12 +1,34 @@
-"""Every job that has a SQL definition returns exactly what that states."""
+"""Every job that has a SQL definition returns exactly what that states, by a plan that can scale."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sensorhouse.jobs import JOBS, sql_definition
 from tests.support import assert_meets_definition
 
 DEFINED = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
 
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
 
 @DEFINED
 def test_on_usual_tables(spark, small_dir, name):
@@ -14,8 +36,10 @@ def test_on_usual_tables(spark, small_dir, name):
 
 
 @DEFINED
-def test_on_awkward_tables_without_broadcasts(hostile, awkward_dir, name):
-    assert assert_meets_definition(JOBS[name], JOBS[name](hostile, awkward_dir), awkward_dir) > 0
+def test_on_awkward_tables_without_broadcasts(hostile, awkward_dir, written_plans, name):
+    result = JOBS[name](hostile, awkward_dir)
+    assert assert_meets_definition(JOBS[name], result, awkward_dir) > 0
+    assert not re.search(f"{UNSCALABLE}|BroadcastHashJoin", "".join([*written_plans, plan_of(result)]))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -24,4 +48,10 @@ def test_on_empty_tables(spark, empty_dir, name):
     if sql_definition(JOBS[name]):
         assert_meets_definition(JOBS[name], result, empty_dir)
     else:
-        assert result.count() == (4 if name == "warehouse_load_strict" else 0)
+        assert len(result.collect()) == (4 if name == "warehouse_load_strict" else 0)
+
+
+def test_with_small_dimensions_a_stamped_load_never_shuffles_its_facts(spark, tiny_dir, written_plans):
+    JOBS["warehouse_load"](spark, tiny_dir)
+    (facts,) = [plan for plan in written_plans if "monotonically_increasing_id" in plan and "product_expire" in plan]
+    assert facts.count("BroadcastHashJoin") == 2 and not re.search("SortMergeJoin|Window|Exchange", facts)

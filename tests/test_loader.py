@@ -97,12 +97,15 @@ def test_strict_report_names_the_table_and_rule_and_cuts_trailing_spaces(spark,
     assert "x" * 255 in {name for _, name in bag(read_table(spark, str(tmp_path / "out"), PRODUCT))}
 
 
-def test_a_stamped_load_appends_everything_or_nothing_under_one_time(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "hostile"])
+def test_a_stamped_load_appends_everything_or_nothing_under_one_time(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
     warehouse = new_warehouse(spark, tmp_path, DATALOG)
-    loads = [BASE, [*BASE, SAME_EXPIRY], [*BASE, reading("d1", "s1", at(7), "p1")]]
+    new_minute, new_pairing = reading("d1", "s1", at(7), "p1"), reading("d1", "s1", at(0), "p2", 89)
+    loads = [BASE, BASE, [*BASE, SAME_EXPIRY], [*BASE, new_minute], [new_pairing], [NO_PRODUCT] * 2, [NO_PRODUCT] * 2]
     added = [load_feed(feed_of(spark, rows), warehouse, FactRule.STAMPED).added["datalog"] for rows in loads]
-    assert added == [4, 0, 5]
-    assert sorted(bag(warehouse.read(DATALOG, "create_at")).values()) == [4, 5]
+    assert added == [4, 0, 0, 5, 1, 2, 2]
+    assert sorted(bag(warehouse.read(DATALOG, "create_at")).values()) == [1, 2, 2, 4, 5]
 
 
 def test_loading_again_writes_nothing_at_all(spark, tmp_path):

@@ -54,6 +54,11 @@ def test_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
     assert largest_task(lookup(skewed(uncoalesced), table, "key")) < 5_000
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        lookup(skewed(spark), small_table(spark, "key int", [(0,)]), "key")
+
+
 def test_even_keys_are_not_salted(spark):
     assert hot_keys(spark.range(100_000).select((F.col("id") % 200).alias("key")), ["key"]) is None
 

@@ -72,6 +72,15 @@ def test_ids_of_removed_rows_and_of_orphans_are_not_given_out(spark, tmp_path):
     assert set(bag(warehouse.read_appended(PRODUCT))) == {(9, "b"), (10, "c")}
 
 
+def test_a_dimension_in_many_pieces_is_compacted_and_its_ids_go_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 2)
+    warehouse = ParquetWarehouse(spark, str(tmp_path), [PRODUCT])
+    for name in "abcd":
+        warehouse.append(PRODUCT, names(spark, name), count=1)
+    assert bag(warehouse.read(PRODUCT)) == bag(warehouse.read_appended(PRODUCT)) == Counter(enumerate("abcd", 1))
+    assert len(CommitTable(spark, str(tmp_path), PRODUCT).live_paths()) == 2
+
+
 def test_a_missing_table_is_an_error_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path), PRODUCT)

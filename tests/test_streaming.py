@@ -8,12 +8,12 @@ from sensorhouse.jobs import JOBS
 from sensorhouse.model import FEED, READING_LOG
 from sensorhouse.plans.loading.loader import SET_ASIDE
 from sensorhouse.sources.tables import read_table, small_table
-from sensorhouse.streaming import upserts
 from sensorhouse.streaming.base import OutOfOrderError
 from sensorhouse.streaming.load import WarehouseLoad
 from sensorhouse.streaming.readings import Deduplication
 from sensorhouse.streaming.tallies import DepartmentConflicts, HourlyCounts
-from sensorhouse.streaming.windows import SensorSessions
+from sensorhouse.streaming.upserts import UpsertTable
+from sensorhouse.streaming.windows import FaultAlerts, SensorSessions
 from tests.support import assert_meets_definition, at, bag, reading, write_rows
 
 
@@ -73,6 +73,17 @@ def test_a_late_reading_joins_open_sessions_and_closed_ones_are_written(spark, t
     assert bag(stream.result()) == Counter({*closed, ("s1", at(days=9), at(days=9), 1)})
 
 
+def test_an_alert_is_the_same_while_its_window_is_open_and_once_it_is_written(spark, tmp_path, land):
+    stream = FaultAlerts(spark, str(tmp_path / "out"))
+    at_the_limit = [reading("d2")] * 19 + [reading("d2", shelf_days=None)]
+    land(stream, *[reading()] * 18, reading(product=None), reading(shelf_days=90), *at_the_limit)
+    alerts = Counter(("d1", at(minutes), 20, 2, 0.1) for minutes in (0, -15, -30, -45))
+    assert stream.from_files("alerts", stream.SCHEMA).isEmpty() and bag(stream.result()) == alerts
+
+    land(stream, reading(time=at(days=1)))
+    assert bag(stream.from_files("alerts", stream.SCHEMA)) == bag(stream.result()) == alerts
+
+
 def test_a_row_out_of_order_corrects_the_first_department(spark, tmp_path, land):
     stream = DepartmentConflicts(spark, str(tmp_path / "out"))
     land(stream, reading("d2", time=at(5)), reading("d3", time=at(6)))
@@ -114,9 +125,9 @@ def test_a_stream_can_keep_running(spark, tmp_path):
 
 
 def test_compaction_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 2)
     schema = "key string, value int"
-    table = upserts.UpsertTable(spark, str(tmp_path), "table", schema, ["key"])
+    table = UpsertTable(spark, str(tmp_path), "table", schema, ["key"])
     for batch, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 3)], [(None, None)]]):
         table.upsert(small_table(spark, schema, rows), batch)
     assert set(bag(table.read())) == {("a", 2), ("b", 3), (None, None)}
