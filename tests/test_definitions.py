@@ -42,6 +42,11 @@ def test_on_awkward_tables_without_broadcasts(hostile, awkward_dir, written_plan
     assert not re.search(f"{UNSCALABLE}|BroadcastHashJoin", "".join([*written_plans, plan_of(result)]))
 
 
+@pytest.mark.parametrize("name", ["warehouse_load", "warehouse_load_incremental", "datalog_new_facts"])
+def test_loads_on_awkward_tables_that_are_small_enough_to_broadcast(spark, awkward_dir, name):
+    assert assert_meets_definition(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir) > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
