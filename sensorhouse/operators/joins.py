@@ -59,7 +59,8 @@ def lookup(
     once more; ``keys_from`` names a cheaper DataFrame with the same keys to read instead.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if mismatched := [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]:
+    ours, others = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in keys if ours[key] != others[key]]:
         raise TypeError(f"{mismatched} must have the same type on both sides, or equal keys would hash apart")
     small = fits_broadcast(table)
     hot = None if small else hot_keys(rows if keys_from is None else keys_from, keys)
