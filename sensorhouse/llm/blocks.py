@@ -134,16 +134,18 @@ def map_texts(
     """
     added = StructType.fromDDL(results)
     kept = other_columns(keep, added.names)
-    inputs = docs.select(*map(quoted, dict.fromkeys([*kept, *reads, "text"])))
-    added_schema = to_arrow_schema(added)
+    names = list(dict.fromkeys([*kept, *reads, "text"]))
+    # Spark cannot hand columns with a dot in their name to Python, so all travel under their number.
+    inputs = docs.select(*(quoted(name).alias(f"_{number}") for number, name in enumerate(names)))
+    schema, added_schema = StructType(inputs.schema.fields[: len(kept)] + added.fields), to_arrow_schema(added)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for block in text_blocks(batches, block_bytes):
+        for block in text_blocks((batch.rename_columns(names) for batch in batches), block_bytes):
             found = as_batch(work(block), added_schema)
-            yield pa.RecordBatch.from_arrays([*block.rows.select(kept).columns, *found.columns], kept + added.names)
+            yield pa.RecordBatch.from_arrays([*block.rows.select(kept).columns, *found.columns], schema.names)
 
-    return inputs.mapInArrow(compute, StructType(inputs.schema.fields[: len(kept)] + added.fields))
+    return inputs.mapInArrow(compute, schema).toDF(*kept, *added.names)
 
 
 def summarise_texts(

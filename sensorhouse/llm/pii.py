@@ -17,6 +17,9 @@ Span = tuple[int, int]
 
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
+# Top-level domains that make "name at host dot ..." an address rather than a phrase.
+COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "uk", "de", "fr", "es", "ru", "cn")
+
 # Cyrillic and Greek letters, then dashes and full stops, each above the ASCII character that it resembles.
 LOOKALIKES = str.maketrans(
     "аеіјорсѕухАВЕКМНОРСТХαικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‑‒–−。",
@@ -108,7 +111,8 @@ _ANY_DIGIT = f"(?:[0-9]|{_DIGIT_WORD})"
 _DIGITS = {word: str(digit) for digit, word in enumerate(DIGIT_WORDS)} | {"plus": "+"}
 _BRACKETED = r"[ ]?[\[({{<][ ]?(?:{})[ ]?[\])}}>][ ]?"
 _HIDDEN_DOT = "(?:" + _BRACKETED.format(r"dot|\.") + "|[ ]dot[ ])"
-_HIDDEN_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}+\.){{0,8}}[a-z0-9-]{{1,63}}+{_HIDDEN_DOT}[a-z]"
+_LABEL = "[a-z0-9-]{1,63}+"
+_HIDDEN_DOMAIN = rf"(?:{_LABEL}(?:\.|{_HIDDEN_DOT})){{0,8}}{_LABEL}{_HIDDEN_DOT}(?:{'|'.join(COMMON_DOMAINS)})\b"
 _OPENING = r"(?=[ \[({<])"
 _ANY_CASE = re.ASCII | re.IGNORECASE
 
@@ -120,7 +124,7 @@ TRANSDUCERS = (
         re.compile(rf"\b(?=[zotfsenp])({_DIGIT_WORD}|plus(?= {_ANY_DIGIT}))(?:,?[ -](?={_ANY_DIGIT}))?", _ANY_CASE),
         lambda found: _DIGITS[found[1].lower()],
     ),
-    # A bare "at" is an ordinary word unless the domain after it hides a dot too.
+    # A bare "at" is an ordinary word unless a domain with a hidden last dot follows.
     Transducer(
         re.compile(rf"{_OPENING}(?:{_BRACKETED.format('at|@')}| @ | at (?={_HIDDEN_DOMAIN}))", _ANY_CASE),
         lambda found: "@",
