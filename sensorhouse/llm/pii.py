@@ -18,7 +18,7 @@ Span = tuple[int, int]
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 # Top-level domains that make "name at host dot ..." an address rather than a phrase.
-COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "uk", "de", "fr", "es", "ru", "cn")
+COMMON_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "uk", "de", "fr", "es", "ru")
 
 # Cyrillic and Greek letters, then dashes and full stops, each above the ASCII character that it resembles.
 LOOKALIKES = str.maketrans(

@@ -45,7 +45,7 @@ ODD_ROWS = [
 
 def documents(spark, rows) -> DataFrame:
     """Rows of id and text as a table of several partitions, whose other columns are partly null."""
-    full = [(doc_id, text, *((None,) * 3 if place % 2 else ("en", "s", 1))) for place, (doc_id, text) in enumerate(rows)]
+    full = [(*row, *((None,) * 3 if place % 2 else ("en", "s", 1))) for place, row in enumerate(rows)]
     return small_table(spark, COLUMNS, full)
 
 

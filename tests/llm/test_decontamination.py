@@ -88,5 +88,6 @@ def test_shards_and_benchmark_parts_do_not_change_results(spark):
 
 def test_spans_cut_the_passages_out(spark):
     benchmark = small_table(spark, "item_id string, text string", [("q", "né à X")])
-    found = find_contamination(documents(spark, [(1, "Où? né, à x; né à X! et né à x")]), benchmark, keep=["text"])
+    docs = documents(spark, [(1, "Où? né, à x; né à X! et né à x")])
+    found = find_contamination(docs, benchmark, keep=["text"])
     assert found.select(cut_spans(found.text, found.spans), "item_ids").first() == ("Où? ! et ", ["q"])

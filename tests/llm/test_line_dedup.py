@@ -51,7 +51,7 @@ def test_later_copies_go_as_maximal_runs(spark):
 @pytest.mark.parametrize("least_lines", [1, 3])
 def test_random_and_odd_rows_without_broadcasts(hostile, least_lines):
     draw = random.Random(0)
-    rows = [(n, "\n".join(draw.choices(["a", "a", "b", "c", "", f"own {n}"], k=draw.randint(1, 9)))) for n in range(200)]
+    rows = [(n, "\n".join(draw.choices([*"aabc", "", f"own {n}"], k=draw.randint(1, 9)))) for n in range(200)]
     rows += [row for row in ODD_ROWS if row[0] != 2001]
     found = remove_repeated_lines(cluttered(hostile, rows), least_lines=least_lines)
     assert bag(found.select("doc_id", "text", "n_removed_lines")) == by_remembering_runs(rows, least_lines)

@@ -74,8 +74,9 @@ def test_ordinary_sentences_have_no_spans(text):
     assert not list(personal_spans(text))
 
 
-@pytest.mark.parametrize("text", ["a" * 300_000 + "@", "1" * 300_000, "1." * 150_000, " at a." * 50_000, "+1" * 150_000])
-def test_long_runs_take_linear_time(text):
+@pytest.mark.parametrize("unit", ["a", "1", "1.", " at a.", " at a dot", "+1"])
+def test_long_runs_take_linear_time(unit):
+    text = unit * (300_000 // len(unit)) + "@"
     began = time.process_time()
     list(personal_spans(text))
     assert time.process_time() - began < 5

@@ -13,7 +13,8 @@ BENCHMARK = [(1, prose(-999, 15))]
 
 
 def test_every_stage_removes_its_cases_and_keeps_clean_documents(spark, tmp_path):
-    exact, near, leak = (200, CLEAN[0][1]), (201, CLEAN[1][1].capitalize()), (202, f"{prose(202, 180)} {BENCHMARK[0][1]}")
+    exact, near = (200, CLEAN[0][1]), (201, CLEAN[1][1].capitalize())
+    leak = 202, f"{prose(202, 180)} {BENCHMARK[0][1]}"
     folder = write_corpus(spark, tmp_path, [*CLEAN, *JUNK, exact, near, leak], BENCHMARK, LABELS)
     result = corpus_pipeline.run(spark, folder).select("doc_id", "decoded")
     assert bag(result) == Counter([*CLEAN[1:], exact])
