@@ -9,22 +9,25 @@ from sensorhouse.sources.tables import export_folder
 
 SLICE_LENGTHS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
+# Spark skips a file that is this much older than the newest one it has seen; by default, a week.
+_ANY_FILE_AGE = f"{10_000 * 365}d"
 
-def read_feed(spark: SparkSession, path: str, nanoseconds: bool = False) -> DataFrame:
+
+def read_feed(spark: SparkSession, path: str | list[str], nanoseconds: bool = False) -> DataFrame:
     """All feed files under ``path`` as one table; an empty folder gives no rows.
 
     With ``nanoseconds`` the files are taken to hold their two times in that unit, either as plain
     numbers or as Parquet timestamps.
     """
     if nanoseconds:
-        files = spark.read.schema(FEED_NANOS.schema).parquet(path)
+        files = spark.read.load(path, "parquet", FEED_NANOS.schema)
         return _with_delivery(to_microseconds(files).withColumns({"file_name": F.lit(None), "landed_at": F.lit(None)}))
-    return _with_delivery(spark.read.schema(FEED.schema).parquet(path))
+    return _with_delivery(spark.read.load(path, "parquet", FEED.schema))
 
 
 def stream_feed(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The feed files under ``path`` as a stream, in the order in which they land."""
-    reader = spark.readStream.schema(FEED.schema).option("recursiveFileLookup", "true")
+    """The feed files under ``path`` as a stream, in the order in which they land, whatever their age."""
+    reader = spark.readStream.schema(FEED.schema).options(recursiveFileLookup="true", maxFileAge=_ANY_FILE_AGE)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return _with_delivery(reader.parquet(path))

@@ -17,6 +17,7 @@ from sensorhouse.session import is_local, temporary_settings
 from sensorhouse.sources.feed import stream_feed
 from sensorhouse.sources.folders import Folder
 from sensorhouse.sources.tables import read_table
+from sensorhouse.streaming.watch import BEHIND_WATERMARK, WatermarkWatch
 
 # A reading may land this long after it was taken. Watermarks wait a little longer, so that one on
 # the very limit, or in a file that is listed out of turn, is still in time.
@@ -46,9 +47,13 @@ class FeedStream(ABC):
 
     settings: dict[str, str] = {}
 
+    # The feed column from which the job's watermark is taken, if it has one.
+    clock: str | None = None
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
+        self._watch: WatermarkWatch | None = None
 
     @abstractmethod
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -61,27 +66,37 @@ class FeedStream(ABC):
     def start(self, landing: str, every: timedelta | None = None, max_bytes: int | None = None) -> list[StreamingQuery]:
         """Resume from the saved progress: with a batch ``every`` so often, or else until nothing is left.
 
-        ``max_bytes`` works off a backlog in batches of that size, oldest files first.
+        ``max_bytes`` works off a backlog in batches of that size, oldest files first. Rows that come
+        behind a watermark are logged as an error and written to the table ``behind_watermark``.
         """
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         with temporary_settings(self.spark, self._default_settings()):
+            writers = self.outputs(stream_feed(self.spark, landing, max_bytes))
+            folders = {f"{name}_{uuid4().hex}": self._progress(name).path for name in writers}
+            if self.clock:
+                self._stop_watching()
+                self._watch = WatermarkWatch(self.spark, self.out_dir, self.clock, folders)
+                self.spark.streams.addListener(self._watch)
             return [
-                writer.option("checkpointLocation", self._progress(name).path).trigger(**trigger).start()
-                for name, writer in self.outputs(stream_feed(self.spark, landing, max_bytes)).items()
+                writer.queryName(name).option("checkpointLocation", folder).trigger(**trigger).start()
+                for writer, (name, folder) in zip(writers.values(), folders.items(), strict=True)
             ]
 
     def catch_up(self, landing: str, max_bytes: int | None = None) -> None:
-        """Process the files that have landed since the last stop, and stop again."""
-        queries = self.start(landing, max_bytes=max_bytes)
+        """Process the files that have landed since the last stop, and stop again; fail if any batch dropped rows."""
+        queries, watch = self.start(landing, max_bytes=max_bytes), self._watch
         try:
             for query in queries:
                 query.awaitTermination()
+            if watch:
+                watch.await_last_batches(queries)
         finally:
             for query in queries:
                 query.stop()
-        operators = (step for query in queries for batch in query.recentProgress for step in batch.stateOperators)
-        if dropped := sum(step.numRowsDroppedByWatermark for step in operators):
-            raise OutOfOrderError(f"{dropped} rows came behind the watermark and are missing from {self.out_dir}")
+            self._stop_watching()
+        if watch and watch.n_dropped:
+            where = f"{self.out_dir}/{BEHIND_WATERMARK.name}"
+            raise OutOfOrderError(f"{watch.n_dropped} rows came behind the watermark; they are in {where}")
 
     def replay(self, data_dir: str, waves: int | None = None) -> DataFrame:
         """Backfill from a data folder's feed table, and return the result.
@@ -115,6 +130,11 @@ class FeedStream(ABC):
             return None
         return self.spark.read.format("statestore").load(progress.path)
 
+    def _stop_watching(self) -> None:
+        if self._watch:
+            self.spark.streams.removeListener(self._watch)
+            self._watch = None
+
     def _default_settings(self) -> dict[str, str]:
         """This job's settings, except where the session has made its own choice."""
         chosen = self.spark.conf.getAll

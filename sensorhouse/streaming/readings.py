@@ -43,6 +43,7 @@ class Deduplication(FeedStream):
     """Appends each distinct timely reading to ``readings`` once, and all other rows to ``diverted``."""
 
     settings = _NO_EMPTY_BATCHES
+    clock = "create_at"
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -64,7 +65,7 @@ class ExpiryMismatches(FeedStream):
 
     Two readings with a regular shelf life cannot disagree by that much, so only the few unusual
     ones are joined to the rest. The join is by cells of a few minutes, and a cell's readings are
-    spread over ``SALTS`` keys in case it is a busy one.
+    spread over ``SALTS`` keys by all their values, in case the cell or one sensor in it is busy.
     """
 
     SALTS = 8
@@ -73,6 +74,7 @@ class ExpiryMismatches(FeedStream):
         second_serial string, second_at timestamp_ntz, second_expire timestamp_ntz"""
 
     settings = _NO_EMPTY_BATCHES
+    clock = "create_at"
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         readings = timely_readings(feed.where(present(*READING_COLUMNS)))
@@ -93,7 +95,7 @@ class ExpiryMismatches(FeedStream):
         )
         others = (
             readings.dropDuplicates()
-            .withColumns({"cell": ticks("create_at", cell), "salt": F.pmod(F.hash("sensor_serial"), self.SALTS)})
+            .withColumns({"cell": ticks("create_at", cell), "salt": F.pmod(F.hash(*READING_COLUMNS), self.SALTS)})
             .alias("other")
         )
 

@@ -25,6 +25,8 @@ class FaultAlerts(FeedStream):
     TOLERATED_PERCENT = 5
     SCHEMA = "department_name string, window_start timestamp_ntz, n_rows bigint, n_faulty bigint, fault_rate double"
 
+    clock = "landed_at"
+
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         is_faulty = ~(present("sensor_serial", "product_name") & has_usual_shelf_life())
         counts = (
@@ -70,6 +72,7 @@ class SensorSessions(FeedStream):
 
     # Each task merges its own readings into sessions before the shuffle, so a busy sensor sends few rows.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    clock = "create_at"
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         sessions = (
