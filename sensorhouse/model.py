@@ -44,7 +44,8 @@ class Table:
     """A table's name and columns, and the rules that a warehouse keeps for it.
 
     ``id_column`` is the surrogate primary key and ``name_column`` the unique natural key. A table
-    refers to each of its ``parents`` through a column named like the parent's ``id_column``.
+    refers to each of its ``parents`` through a column named like the parent's ``id_column``. Its
+    files are kept by the day of its ``day_column``.
     """
 
     name: str
@@ -52,6 +53,7 @@ class Table:
     id_column: str | None = None
     name_column: str | None = None
     parents: tuple["Table", ...] = ()
+    day_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -94,20 +96,21 @@ SENSOR = Table(
 # Parents come before their children, which is the order in which they are loaded.
 DIMENSIONS = (DEPARTMENT, PRODUCT, SENSOR)
 
-# Facts whose create_at is the time of the load that stored them.
+# Facts whose create_at is the time of the load that stored them. Loads look them up by expiry.
 DATALOG = Table(
     "datalog",
     schema_of(log_id=LONG, create_at=TIME, product_id=LONG, sensor_id=LONG, product_expire=TIME),
     "log_id",
     parents=(PRODUCT, SENSOR),
+    day_column="product_expire",
 )
 
 # Facts whose create_at is the time of the reading.
-READING_LOG = DATALOG.named("reading_log")
+READING_LOG = replace(DATALOG, name="reading_log", day_column="create_at")
 
 # Exports from another copy of the warehouse, to which no rule has been applied yet.
 SENSOR_STAGED = SENSOR.named("sensor_staged")
-READING_STAGED = DATALOG.named("reading_staged")
+READING_STAGED = READING_LOG.named("reading_staged")
 
 # What a fact of datalog still knows about its reading, and what one of reading_log knows.
 STAMPED_KEY = ("product_id", "sensor_id", "product_expire")

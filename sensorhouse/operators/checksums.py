@@ -1,15 +1,11 @@
-"""Finding where two large tables differ without shuffling their rows.
-
-Each side is reduced to a checksum per bucket, such as a minute. Buckets with equal checksums hold
-the same rows, equally often, and need no further comparison.
-"""
+"""Checksums of groups of rows, which tell where large tables agree without shuffling their rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import holds, present, row_hash
+from sensorhouse.functions.columns import present, row_hash
 from sensorhouse.operators.joins import lookup
 
 
@@ -24,30 +20,6 @@ def checksum(columns: Sequence[str]) -> Column:
     return F.when(present(*sums), F.array(*sums))
 
 
-def differing_buckets(
-    left: DataFrame, right: DataFrame, columns: Sequence[str], bucket: Column, edition: Sequence[str] = ()
-) -> DataFrame:
-    """Each ``bucket`` of ``left`` whose rows ``right`` does not mirror, and whether it ``is_shared`` at all.
-
-    If ``right`` holds several editions of the data, told apart by the columns in ``edition``, it is
-    enough that one of them mirrors the bucket.
-    """
-    ours = left.groupBy(bucket.alias("bucket")).agg(checksum(columns).alias("ours"))
-    theirs = right.groupBy(bucket.alias("other"), *edition).agg(
-        checksum(columns).alias("theirs"), F.count("*").alias("n_rows")
-    )
-    return (
-        ours.join(theirs, F.col("bucket").eqNullSafe(F.col("other")), "left")
-        .groupBy("bucket")
-        .agg(
-            F.max(present("n_rows")).alias("is_shared"),
-            F.max(holds(F.col("ours") == F.col("theirs"))).alias("is_mirrored"),
-        )
-        .where(~F.col("is_mirrored"))
-        .drop("is_mirrored")
-    )
-
-
 def in_buckets(rows: DataFrame, bucket: Column, buckets: DataFrame) -> DataFrame:
     """The rows that fall into one of ``buckets``."""
     filed = rows.withColumn("bucket", bucket)

@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds much of the input."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,24 +18,27 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], count_column: str | None = None) -> Column | None:
     """A condition that is true for the keys which would fill half a shuffle partition or more alone.
 
-    The keys are found in a sample and identified by their hash. There are fewer than twice as many
-    as shuffle partitions. Callers only use them to spread work, so a miss never changes a result.
+    The keys are found in a sample, unless ``rows`` are counts already, in ``count_column``. They are
+    identified by their hash, and fewer than twice as many as shuffle partitions. Callers only use
+    them to spread work, so a miss never changes a result.
     """
     width = shuffle_width(rows)
     key_hash = F.xxhash64(*keys)
-    sampled = rows.select(key_hash.alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    heaviest = sampled.groupBy("key").count().orderBy(F.desc("count")).limit(16 * width).collect()
+    weighted = rows.select(key_hash.alias("key"), (F.col(count_column) if count_column else F.lit(1)).alias("n"))
+    counts = (weighted if count_column else weighted.sample(SAMPLE_FRACTION, seed=0)).groupBy("key").agg(F.sum("n"))
+    heaviest = counts.toDF("key", "count").orderBy(F.desc("count")).limit(16 * width).collect()
     total = sum(count for _, count in heaviest)
     hot = [key for key, count in heaviest if count > 1 and 2 * width * count > total]
     return key_hash.isin(hot) if hot else None
@@ -48,6 +52,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
 
@@ -56,14 +61,20 @@ def lookup(
     retried task repeats exactly, and only their part of ``table`` is copied to every salt.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Finding hot keys reads ``rows``
-    once more; ``keys_from`` names a cheaper DataFrame with the same keys to read instead.
+    once more; ``keys_from`` names a cheaper DataFrame with the same keys to read instead, and
+    ``key_counts`` one that has counted them already, in ``n_rows``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     ours, others = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in keys if ours[key] != others[key]]:
         raise TypeError(f"{mismatched} must have the same type on both sides, or equal keys would hash apart")
     small = fits_broadcast(table)
-    hot = None if small else hot_keys(rows if keys_from is None else keys_from, keys)
+    if small:
+        hot = None
+    elif key_counts is not None:
+        hot = hot_keys(key_counts, keys, "n_rows")
+    else:
+        hot = hot_keys(rows if keys_from is None else keys_from, keys)
     if hot is not None:
         salts = 4 * shuffle_width(rows)
         rows = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))

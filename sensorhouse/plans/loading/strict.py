@@ -74,11 +74,11 @@ def _steps(feed: DataFrame, warehouse: Warehouse, load_time: datetime | None) ->
 
 def _append_checked(rows: DataFrame, warehouse: Warehouse, table: Table, order_by: Sequence[str] = ()) -> int:
     name = table.name_column
-    rows, measured = stage_measured(rows, count=F.count("*"), too_long=F.count_if(overflows(name)))
+    rows, measured = stage_measured(rows, too_long=F.count_if(overflows(name)))
     if measured["too_long"]:
         raise ConstraintError(table, "length", measured["too_long"])
     rows = rows.withColumn(name, cut_to_limit(name))
     taken = warehouse.read(table, name).distinct()
     if repeated := unique_violations(rows.select(name).union(taken), name).count():
         raise ConstraintError(table, "unique", repeated)
-    return warehouse.append(table, rows, order_by=order_by, count=measured["count"])
+    return warehouse.append(table, rows, order_by=order_by)

@@ -13,7 +13,7 @@ from sensorhouse.operators.dimensions import with_id, with_name
 from sensorhouse.operators.joins import lookup
 from sensorhouse.plans.loading.dimensions import add_names, append_sensors, unseen
 from sensorhouse.sources.staging import output_folder, stage, stage_counted
-from sensorhouse.sources.tables import read_table, write_result
+from sensorhouse.sources.tables import days_of, read_table, write_result
 from sensorhouse.sources.warehouse import ParquetWarehouse
 
 
@@ -33,7 +33,8 @@ def staged_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Upsert the staged facts into a copy of ``reading_log`` by id.
 
     Rows that break a key rule go to ``rejected_readings`` with the reason, before anything is
-    merged. Returns the merged table, each row marked ``inserted``, ``updated`` or ``unchanged``.
+    merged, and only the days that change are rewritten. Returns the merged table, each row marked
+    ``inserted``, ``updated`` or ``unchanged``.
     """
     out_dir = output_folder(spark, "staged_readings_merge", out_dir)
     warehouse = ParquetWarehouse.copy_of(spark, data_dir, out_dir, [READING_LOG])
@@ -47,13 +48,14 @@ def staged_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     values = F.struct(*READING_LOG.value_columns)
     # Narrowing the stored side first leaves it unshuffled whenever the staged file is small.
     touched = stored.join(accepted, "log_id", "left_semi").select("log_id", values.alias("old"))
-    changes, n_changes = stage_counted(
-        accepted.join(touched, "log_id", "left")
-        .where(~values.eqNullSafe(F.col("old")))
-        .select(*READING_LOG.columns, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action"))
-    )
-    if n_changes:
-        warehouse.replace(READING_LOG, stored.join(changes, "log_id", "left_anti").unionByName(changes.drop("action")))
+    action = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action")
+    changes = accepted.join(touched, "log_id", "left").where(~values.eqNullSafe(F.col("old")))
+    changes = stage(changes.select(*READING_LOG.columns, "old", action))
+    # A correction can move a fact to another day, which touches both.
+    versions = changes.select("create_at").union(changes.where(present("old")).select("old.create_at"))
+    if days := days_of(versions, "create_at"):
+        staying = warehouse.read_days(READING_LOG, days).join(changes, "log_id", "left_anti")
+        warehouse.replace(READING_LOG, staying.unionByName(changes.drop("old", "action")), days)
     merged = warehouse.read(READING_LOG).join(changes.select("log_id", "action"), "log_id", "left")
     return merged.fillna("unchanged", ["action"])
 
@@ -110,8 +112,8 @@ def choose_survivors(product: DataFrame) -> DataFrame:
 def product_merge_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge products whose names differ only in case or outer white space, and repoint their facts.
 
-    The facts are written first, so at no moment does one point at a removed product. Returns each
-    original product with its survivor and its facts before and after.
+    The days with such facts are rewritten first, so at no moment does one point at a removed product.
+    Returns each original product with its survivor and its facts before and after.
     """
     out_dir = output_folder(spark, "product_merge_variants", out_dir)
     warehouse = ParquetWarehouse.copy_of(spark, data_dir, out_dir, (PRODUCT, READING_LOG))
@@ -120,8 +122,9 @@ def product_merge_variants(spark: SparkSession, data_dir: str, out_dir: str | No
     survives = F.col("product_id") == F.col("survivor_id")
 
     merged = stage(products.where(~survives).drop("clean_name"))
-    repointed = lookup(facts, merged, "product_id").withColumn("product_id", F.coalesce("survivor_id", "product_id"))
-    warehouse.replace(READING_LOG, repointed)
+    if days := days_of(lookup(facts, merged, "product_id", "left_semi"), "create_at"):
+        touched = lookup(warehouse.read_days(READING_LOG, days), merged, "product_id")
+        warehouse.replace(READING_LOG, touched.withColumn("product_id", F.coalesce("survivor_id", "product_id")), days)
     warehouse.replace(PRODUCT, products.where(survives).withColumnRenamed("clean_name", "product_name"))
 
     counts = count_both(facts, warehouse.read(READING_LOG), ["product_id"]).toDF(

@@ -73,7 +73,7 @@ def datalog_remove_replays(spark: SparkSession, data_dir: str, out_dir: str | No
     """Move the facts that reruns and retries stored again to an archive. Returns the facts that stay."""
     out_dir = output_folder(spark, "datalog_remove_replays", out_dir)
     warehouse = ParquetWarehouse.copy_of(spark, data_dir, out_dir, [DATALOG])
-    move_to_archive(warehouse, DATALOG, stage(mark_replays(warehouse.read(DATALOG))), F.col("is_replay"))
+    move_to_archive(warehouse, DATALOG, stage(mark_replays(warehouse.read(DATALOG)).where("is_replay")))
     return warehouse.read(DATALOG)
 
 

@@ -6,10 +6,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from math import ceil
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorhouse.model import LONG, NAME_LIMIT, TEXT, TIME, Table
 from sensorhouse.session import is_local
@@ -24,6 +26,10 @@ WRITE_ATTEMPTS = 3
 _SQL_TYPES = {LONG: "BIGINT", TEXT: f"VARCHAR({NAME_LIMIT})", TIME: "TIMESTAMP"}
 
 
+class RefusedError(RuntimeError):
+    """The database has refused a transaction, such as one that breaks a key, and kept nothing of it."""
+
+
 @dataclass(frozen=True)
 class Connection:
     """How to reach a database. ``properties`` takes Spark's JDBC options, such as user and password."""
@@ -84,35 +90,87 @@ class Database:
         options = {**self._options, "fetchsize": str(self.connection.rows_per_batch)}
         return self.spark.read.jdbc(self.connection.url, f'"{table.name}"', predicates=ranges, properties=options)
 
-    def highest_id(self, table: Table) -> int | None:
-        return self._number(f'SELECT MAX("{table.id_column}") FROM "{table.name}"')
+    def count(self, table: Table) -> int:
+        return self._number(f'SELECT COUNT(*) FROM "{table.name}"')
+
+    def is_empty(self, table: Table) -> bool:
+        return self._number(f'SELECT 1 FROM "{table.name}" FETCH FIRST 1 ROW ONLY') is None
 
     def append(self, table: Table, rows: DataFrame, order_by: Sequence[str] = ()) -> int:
-        """Insert ``rows`` by column name, exactly once, and return their number.
+        """Insert ``rows`` by column name, all or none, and return their number.
 
-        Ids, if ``rows`` has any, must be above the stored ones. Each connection commits alone, so a
-        task that is lost just after its commit inserts its rows again. The new rows are therefore
-        counted afterwards, and a write that failed or miscounted is taken back and tried anew.
+        They are uploaded to a table of their own, and one statement moves them on. Rows that
+        others write meanwhile are not affected, and a write that breaks a key is not tried again.
+        """
+        columns = _listed(rows.columns)
+        order = " ORDER BY " + ", ".join(f'"{column}" NULLS FIRST' for column in order_by) if order_by else ""
+        with self._uploaded(rows) as (upload, count):
+            if count:
+                self._transact(f'INSERT INTO "{table.name}" ({columns}) SELECT {columns} FROM "{upload.name}"{order}')
+        return count
+
+    def synchronise(self, table: Table, source: DataFrame, deletes: bool = True) -> DataFrame:
+        """Make a table that no other refers to equal to ``source``, all or nothing, sending only what differs.
+
+        Rows are compared by id and all values with what the database holds. Without ``deletes``, rows
+        that ``source`` lacks stay. Returns the differing rows, each ``inserted``, ``updated`` or ``deleted``.
         """
-        rows, count = stage_counted(rows.orderBy(*order_by) if order_by else rows)
-        if not count:
-            return 0
-        if not order_by:
-            rows = rows.repartition(min(self.connection.max_connections, ceil(count / self.connection.rows_per_batch)))
-        highest = self.highest_id(table)
-        written = f'FROM "{table.name}"' + ("" if highest is None else f' WHERE "{table.id_column}" > {highest}')
-        failure = None
-        for _ in range(WRITE_ATTEMPTS):
+        key, columns = table.id_column, _listed(table.columns)
+        values = F.struct(*table.value_columns)
+        new, old = source.select(key, values.alias("new")), self.read(table).select(key, values.alias("old"))
+        action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+        differing = new.join(old, key, "full" if deletes else "left").where(~F.col("new").eqNullSafe(F.col("old")))
+        changes = stage(differing.select(key, "new.*", action.alias("action")))
+        with self._uploaded(changes) as (upload, count):
+            target, sent = f'"{table.name}"', f'"{upload.name}"'
+            is_sent = f'EXISTS (SELECT 1 FROM {sent} WHERE {sent}."{key}" = {target}."{key}")'
+            if count:
+                self._transact(f'CREATE UNIQUE INDEX "{upload.name}_key" ON {sent} ("{key}")')
+                self._transact(
+                    f"DELETE FROM {target} WHERE {is_sent}",
+                    f"""INSERT INTO {target} ({columns}) SELECT {columns} FROM {sent} WHERE "action" <> 'deleted'""",
+                )
+        return changes
+
+    @contextmanager
+    def _uploaded(self, rows: DataFrame) -> Iterator[tuple[Table, int]]:
+        """A new table that holds ``rows`` exactly once for the length of the block, and their number.
+
+        Each connection commits alone, so a task that is lost just after its commit inserts its rows
+        again. An upload that failed or miscounts is dropped and made anew.
+        """
+        rows, count = stage_counted(rows)
+        rows = rows.repartition(min(self.connection.max_connections, count // self.connection.rows_per_batch + 1))
+        columns = ", ".join(f'"{column.name}" {_SQL_TYPES[column.dataType]}' for column in rows.schema)
+        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
+            upload = Table(f"upload_{uuid4().hex}", rows.schema)
+            self._transact(f'CREATE TABLE "{upload.name}" ({columns})')
+            try:
+                try:
+                    self._insert(upload, rows)
+                except (Py4JJavaError, PySparkException):
+                    if not attempts_left:
+                        raise
+                else:
+                    if self.count(upload) == count:
+                        yield upload, count
+                        return
+            finally:
+                self._transact(f'DROP TABLE "{upload.name}"')
+            log.warning("an upload of %d rows was incomplete or doubled", count)
+        raise RuntimeError(f"could not upload exactly {count} rows")
+
+    def _transact(self, *statements: str) -> None:
+        with self._session() as session:
+            session.setAutoCommit(False)
             try:
-                self._insert(table, rows)
-                if self._number(f"SELECT COUNT(*) {written}") == count:
-                    return count
-            except (Py4JJavaError, PySparkException) as error:
-                failure = error
-            log.warning("taking back an incomplete or doubled write to %s", table.name)
-            with self._session() as session:
-                session.createStatement().executeUpdate(f"DELETE {written}")
-        raise RuntimeError(f"could not insert {count} rows into {table.name}") from failure
+                for statement in statements:
+                    session.createStatement().executeUpdate(statement)
+                session.commit()
+            except Py4JJavaError as error:
+                raise RefusedError(error.java_exception.getMessage()) from error
+            finally:
+                session.rollback()
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         limits = {"numPartitions": self.connection.max_connections, "batchsize": self.connection.rows_per_batch}
@@ -121,7 +179,7 @@ class Database:
     def _even_cuts(self, table: Table, rows_per_connection: int) -> list[int]:
         """Walk the primary key's index once and note the id after every so many rows."""
         key = f'"{table.id_column}"'
-        count = self._number(f'SELECT COUNT(*) FROM "{table.name}"')
+        count = self.count(table)
         step = max(rows_per_connection, ceil(count / self.connection.max_connections))
         cuts: list[int] = []
         for _ in range(step, count, step):
@@ -152,6 +210,10 @@ class Database:
             session.close()
 
 
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
+
+
 class DatabaseWarehouse(Warehouse):
     """A warehouse whose database assigns the ids and enforces the keys. ``folder`` takes the journal."""
 
@@ -168,18 +230,13 @@ class DatabaseWarehouse(Warehouse):
         """Only the wanted columns leave the database, and only once: they are staged."""
         return stage(self.database.read(table).select(*(columns or table.columns)))
 
-    def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        order_by: Sequence[str] = (),
-        count: int | None = None,
-        label: str | None = None,
-    ) -> int:
+    def is_empty(self, table: Table) -> bool:
+        return self.database.is_empty(table)
+
+    def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
         if label:
             raise ValueError("a database warehouse cannot tell whether a labelled write has happened")
-        return 0 if count == 0 else self.database.append(table, rows.select(*table.value_columns), order_by)
+        return self.database.append(table, rows.select(*table.value_columns), order_by)
 
 
 @contextmanager

@@ -24,18 +24,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._location.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(parts[-1] for parts in self._split_paths(self._files.listStatus(self._location)))
-
-    def names_holding(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file called ``marker``."""
-        if not self.exists():
-            return []
-        found = self._files.globStatus(self._location.suffix(f"/*/{marker}"))
-        return sorted(parts[-2] for parts in self._split_paths(found))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def create(self) -> "Folder":
         self._files.mkdirs(self._location)
@@ -60,12 +56,6 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _split_paths(self, statuses) -> list[list[str]]:
-        """A listing's paths, fetched from the JVM in one piece rather than with several calls each."""
-        jvm = self._spark._jvm
-        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
-        return [path.split("/") for path in paths.mkString("\n").splitlines()]
-
 
 class TemporaryFolder(Folder):
     """A folder under a name that this process made up. It is the only kind that can be removed."""

@@ -1,46 +1,99 @@
 """Parquet tables.
 
-A data folder holds each table in one of two ways: as plain Parquet in ``<name>.parquet``, or as the
-numbered commits of a :class:`CommitTable` in ``<name>``. Both are read with the declared schema.
+A data folder holds each table in one of two ways: as plain Parquet in ``<name>.parquet``, or as a
+:class:`CommitTable` in ``<name>``. Both are read with the declared schema.
 """
 
-import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import json
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sensorhouse.functions.columns import holds
+from sensorhouse.functions.times import day_of
 from sensorhouse.model import Table
-from sensorhouse.sources.folders import Folder
+from sensorhouse.operators.bags import union_all
+from sensorhouse.sources.folders import Folder, TemporaryFolder
 
 MOST_LIVE_COMMITS = 100
+REMEMBERED_LABELS = 100
 
-_COMMIT_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>append|replace)(-upto(?P<last_id>\d+))?(\.(?P<label>[\w-]+))?")
-_COPY_NOTE = "_COPY_OF"
+# Days are named as in their folders: by their ISO date, or like this for rows without a time.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
-    """The Parquet files or folders that make up a table of a data folder."""
-    plain = f"{data_dir}/{table.name}.parquet"
-    if Folder(spark, plain).exists():
-        return [plain]
-    paths = CommitTable(spark, data_dir, table).live_paths()
-    if not paths:
-        raise FileNotFoundError(f"{data_dir} has no table {table.name}")
-    return paths
+def days_of(rows: DataFrame, time_column: str) -> set[str]:
+    """The days on which ``rows`` fall; the calendar bounds their number."""
+    days = rows.select(day_of(time_column).alias("day")).distinct()
+    return {day or NO_DAY for (day,) in days.select(F.col("day").cast("string")).collect()}
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_paths(spark, table, table_paths(spark, data_dir, table))
+def falls_on(time_column: str, days: Collection[str]) -> Column:
+    day = day_of(time_column)
+    dates = [F.lit(name).cast("date") for name in days if name != NO_DAY]
+    return holds(day.isin(dates)) | (day.isNull() & F.lit(NO_DAY in days))
+
+
+class Part(NamedTuple):
+    """Parquet files that hold one ``day``, or else any days, of which the ``replaced`` ones no longer count."""
 
+    path: str
+    day: str | None = None
+    replaced: Sequence[str] = ()
+    rows_per_file: int | None = None
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a table consists of after a commit, the highest id it has used, and its latest labels."""
 
-def read_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    if not paths:
-        return small_table(spark, table.schema, [])
-    return spark.read.schema(table.schema).parquet(*paths).select(*table.columns)
+    parts: Sequence[Part] = ()
+    last_id: int | None = None
+    labels: Sequence[str] = ()
+
+
+class Written(NamedTuple):
+    parts: list[Part]
+    count: int
+
+
+def table_manifest(spark: SparkSession, data_dir: str, table: Table) -> Manifest:
+    plain = Folder(spark, f"{data_dir}/{table.name}.parquet")
+    if plain.exists():
+        return Manifest([Part(plain.absolute_path())])
+    stored = CommitTable(spark, data_dir, table)
+    if not stored.exists():
+        raise FileNotFoundError(f"{data_dir} has no table {table.name}")
+    return stored.manifest()
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return read_parts(spark, table, table_manifest(spark, data_dir, table).parts)
+
+
+def read_parts(
+    spark: SparkSession, table: Table, parts: Iterable[Part], days: Collection[str] | None = None
+) -> DataFrame:
+    """The rows of ``parts``, or only those of ``days``, for which no other day's folder is even listed."""
+    paths = defaultdict(list)
+    for part in parts:
+        if days is None or part.day is None or part.day in days:
+            paths[part.day is None, tuple(part.replaced)].append(part.path)
+    scans = []
+    for (mixes_days, replaced), group in paths.items():
+        rows = spark.read.schema(table.schema).parquet(*group).select(*table.columns)
+        if replaced:
+            rows = rows.where(~falls_on(table.day_column, replaced))
+        scans.append(rows.where(falls_on(table.day_column, days)) if mixes_days and days is not None else rows)
+    return union_all(scans) if scans else small_table(spark, table.schema, [])
 
 
 def write_result(rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
@@ -54,8 +107,8 @@ def write_result(rows: DataFrame, out_dir: str, name: str, partition_by: str | N
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table that a job has written, with the schema that its files have."""
-    return spark.read.parquet(*table_paths(spark, out_dir, Table(name, StructType())))
+    """A table that a job has written, with the schema that it was written with."""
+    return read_table(spark, out_dir, CommitTable(spark, out_dir, Table(name, StructType())).written_table())
 
 
 def export_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -76,26 +129,44 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema))
 
 
-@dataclass(frozen=True)
-class Commit:
-    path: str
-    replaces: bool
-    label: str | None
-    last_id: int | None
-
-
 class CommitTable:
-    """A table to which every write adds one numbered Parquet folder.
+    """A table to which every write adds a new Parquet folder, and then a manifest of the live folders.
 
-    A folder counts once Spark has put ``_SUCCESS`` into it, so a write that stops midway changes
-    nothing, and no write touches the files that it reads. The table's rows are those of the last
-    ``replace`` folder and of the ``append`` folders after it. One process may write at a time.
+    A write counts once its manifest is there, so one that stops midway changes nothing, and no write
+    touches the files that it reads. A table with a ``day_column`` has a subfolder for each day, and
+    can be read and replaced by day. One process may write at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: Table):
         self.spark = spark
         self.table = table
         self._folder = Folder(spark, f"{root}/{table.name}")
+        self._manifests = self._folder.child("_manifests")
+        self._known_version = 0
+        self._made: list[TemporaryFolder] = []
+
+    def exists(self) -> bool:
+        return self._version() > 0
+
+    def manifest(self) -> Manifest:
+        note = self._latest_note()
+        if not note:
+            return Manifest()
+        home = self._folder.absolute_path()
+        parts = [Part(home + path[1:] if path.startswith("./") else path, *rest) for path, *rest in note["parts"]]
+        return Manifest(parts, note["last_id"], note["labels"])
+
+    def written_table(self) -> Table:
+        """This table with the columns that its last writer declared."""
+        note = self._latest_note()
+        if not note:
+            raise FileNotFoundError(f"there is no table in {self._folder.path}")
+        return replace(self.table, schema=StructType.fromJson(note["schema"]), day_column=note["day_column"])
+
+    def create(self) -> None:
+        """Begin without rows, unless this table exists already."""
+        if not self.exists():
+            self._commit(Manifest())
 
     def start_as_copy(self, data_dir: str) -> None:
         """Begin with the rows of a data folder's table, unless this table exists already.
@@ -103,64 +174,130 @@ class CommitTable:
         The copy only notes where the original's files are. It costs nothing however large they
         are, and never changes them.
         """
-        if not self.live_paths():
-            originals = (Folder(self.spark, path) for path in table_paths(self.spark, data_dir, self.table))
-            self._folder.write_note(_COPY_NOTE, "\n".join(original.absolute_path() for original in originals))
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        names = map(_COMMIT_NAME.fullmatch, self._folder.names_holding("_SUCCESS"))
-        return [
-            Commit(
-                path=f"{self._folder.path}/{name[0]}",
-                replaces=name["kind"] == "replace",
-                label=name["label"],
-                last_id=name["last_id"] and int(name["last_id"]),
-            )
-            for name in names
-            if name
-        ]
+        if not self.exists():
+            self._commit(replace(table_manifest(self.spark, data_dir, self.table), labels=()))
 
     def has_commit(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
-
-    def live_paths(self) -> list[str]:
-        paths = self._copied_paths()
-        for commit in self.commits():
-            paths = [commit.path] if commit.replaces else [*paths, commit.path]
-        return paths
-
-    def all_paths(self) -> list[str]:
-        """Where every row that was ever stored is, replaced ones included."""
-        return self._copied_paths() + [commit.path for commit in self.commits()]
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not show in the returned DataFrame."""
-        return read_paths(self.spark, self.table, self.live_paths())
-
-    def append(self, rows: DataFrame, label: str | None = None, last_id: int | None = None) -> None:
-        """Add rows. The ``label`` and the ``last_id`` given out become part of the commit's name."""
-        self._write(rows, self._next_name("append", label, last_id))
-
-    def replace(self, rows: DataFrame, last_id: int | None = None, partition_by: str | None = None) -> None:
-        """Make ``rows``, which may be computed from this table, its whole content."""
-        self._write(rows, self._next_name("replace", None, last_id), partition_by)
+        """Whether one of the latest labelled writes had this ``label``."""
+        return label in self.manifest().labels
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, or those of some ``days``; later writes do not show in the returned DataFrame."""
+        return read_parts(self.spark, self.table, self.manifest().parts, days)
+
+    def append(self, rows: DataFrame, label: str | None = None, last_id: int | None = None) -> Written:
+        """Add rows; without any, an existing table stays as it is. ``last_id`` is the highest id used so far."""
+        before = self.manifest()
+        written, highest = self._write(rows)
+        if written.count or not self.exists():
+            self._commit(_after(before, [*before.parts, *written.parts], last_id, highest, label))
+        return written
+
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Collection[str] | None = None,
+        *,
+        label: str | None = None,
+        last_id: int | None = None,
+        partition_by: str | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        """Make ``rows``, which may be computed from this table, its whole content or that of some ``days``.
+
+        With ``rows_per_file``, each task writes its rows in the order of their ids, in files of that size.
+        """
+        before = self.manifest()
+        written, highest = self._write(rows, partition_by, rows_per_file)
+        staying = [
+            part if part.day else part._replace(replaced=sorted({*part.replaced, *days}))
+            for part in before.parts
+            if days is not None and part.day not in days
+        ]
+        self._commit(_after(before, [*staying, *written.parts], last_id, highest, label))
 
     def is_fragmented(self) -> bool:
-        """Whether so many small writes have piled up that it pays to replace them with one."""
-        return len(self.live_paths()) > MOST_LIVE_COMMITS
-
-    def _copied_paths(self) -> list[str]:
-        return (self._folder.read_note(_COPY_NOTE) or "").splitlines()
-
-    def _next_name(self, kind: str, label: str | None, last_id: int | None) -> str:
-        taken = [int(name["number"]) for name in map(_COMMIT_NAME.fullmatch, self._folder.names()) if name]
-        name = f"{max(taken, default=0) + 1:08d}-{kind}"
-        name += ("" if last_id is None else f"-upto{last_id}") + (f".{label}" if label else "")
-        if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold letters, digits, '-' and '_' only, unlike {label!r}")
-        return name
-
-    def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> None:
-        writer = conform(rows, self.table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{name}", mode="errorifexists", partitionBy=partition_by)
+        """Whether so many small writes have piled up, in the table or in one of its days, that merging pays."""
+        return bool(self._crowded_days())
+
+    def merge_fragments(self) -> None:
+        """Rewrite the days, or the table without days, that too many appends have fragmented."""
+        if crowded := self._crowded_days():
+            days = None if None in crowded else crowded
+            self.replace(self.read(days).hint("rebalance"), days)
+
+    def remove_superseded(self) -> None:
+        """Delete the folders that this object wrote and that no longer count. Readers from before may fail."""
+        live = [f"{part.path}/" for part in self.manifest().parts]
+        for folder in self._made:
+            if not any(path.startswith(f"{folder.path}/") for path in live):
+                folder.remove()
+
+    def _crowded_days(self) -> set[str | None]:
+        counts = Counter(part.day for part in self.manifest().parts)
+        return {day for day, count in counts.items() if count > MOST_LIVE_COMMITS}
+
+    def _write(
+        self, rows: DataFrame, partition_by: str | None = None, rows_per_file: int | None = None
+    ) -> tuple[Written, int | None]:
+        """Write a new folder, which does not count yet. Also returns the highest id in it."""
+        table, observation = self.table, Observation()
+        name = f"{self._version() + 1:08d}-{uuid4().hex[:12]}"
+        folder = TemporaryFolder(self.spark, f"{self._folder.absolute_path()}/{name}")
+        highest = F.max(table.id_column or F.lit(None).cast("long"))
+        rows = conform(rows, table).observe(observation, F.count("*").alias("count"), highest.alias("highest"))
+        if table.day_column:
+            rows, partition_by = rows.withColumn("day", day_of(table.day_column)), "day"
+        if rows_per_file:
+            rows = rows.sortWithinPartitions("day", table.id_column)
+        limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**limit).parquet(folder.path, mode="errorifexists", partitionBy=partition_by)
+
+        measured = observation.get
+        if not measured["count"]:
+            folder.remove()
+            return Written([], 0), None
+        self._made.append(folder)
+        if not table.day_column:
+            return Written([Part(folder.path)], measured["count"]), measured["highest"]
+        days = (entry.removeprefix("day=") for entry in folder.names() if entry.startswith("day="))
+        parts = [Part(f"{folder.path}/day={day}", day, (), rows_per_file) for day in days]
+        return Written(parts, measured["count"]), measured["highest"]
+
+    def _commit(self, manifest: Manifest) -> None:
+        """The table's own folders are noted relative to it, so that it can be moved."""
+        home = f"{self._folder.absolute_path()}/"
+        parts = [
+            part._replace(path=part.path.replace(home, "./", 1)) if part.path.startswith(home) else part
+            for part in manifest.parts
+        ]
+        declared = {"schema": self.table.schema.jsonValue(), "day_column": self.table.day_column}
+        note = asdict(replace(manifest, parts=parts)) | declared
+        self._manifests.write_note(_manifest_name(self._version() + 1), json.dumps(note))
+
+    def _latest_note(self) -> dict | None:
+        version = self._version()
+        return json.loads(self._manifests.read_note(_manifest_name(version))) if version else None
+
+    def _version(self) -> int:
+        """The number of the latest manifest. They are consecutive, so a few probes find it without a listing."""
+        step = 1
+        while step:
+            if self._manifests.holds(_manifest_name(self._known_version + step)):
+                self._known_version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known_version
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _after(
+    before: Manifest, parts: list[Part], last_id: int | None, highest: int | None, label: str | None
+) -> Manifest:
+    last_id = before.last_id if last_id is None else last_id
+    labels = [*before.labels, label][-REMEMBERED_LABELS:] if label else before.labels
+    return Manifest(parts, None if last_id is None else max(last_id, highest or 0), labels)

@@ -1,7 +1,7 @@
 """The warehouse that loads write to, and its Parquet form. The database form is in ``database``."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.model import Table
 from sensorhouse.operators.bags import union_all
-from sensorhouse.operators.numbering import number_rows
-from sensorhouse.sources.tables import CommitTable, read_paths
+from sensorhouse.sources.tables import CommitTable, Part, days_of, falls_on, read_parts
 
 
 class Warehouse(ABC):
@@ -32,20 +31,20 @@ class Warehouse(ABC):
     def read(self, table: Table, *columns: str) -> DataFrame:
         """The given columns of a table, or all of them, as of now."""
 
+    def read_days_of(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+        """Like :meth:`read`, but only the days on which some of ``rows`` fall."""
+        return self.read(table, *columns).where(falls_on(table.day_column, days_of(rows, table.day_column)))
+
+    @abstractmethod
+    def is_empty(self, table: Table) -> bool:
+        """Whether the table has no rows."""
+
     @abstractmethod
-    def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        order_by: Sequence[str] = (),
-        count: int | None = None,
-        label: str | None = None,
-    ) -> int:
+    def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
         """Store ``rows`` under new ids and return their number. Without rows nothing is written.
 
-        Rows are stored in ``order_by`` order. Their ``count``, if the caller has it, saves a step.
-        A write whose ``label`` the table has seen before is skipped.
+        New ids are above all earlier ones, rise in ``order_by`` order and may have gaps. A write
+        whose ``label`` the table has just seen is skipped.
         """
 
     def journal(self, table: Table) -> CommitTable:
@@ -54,12 +53,12 @@ class Warehouse(ABC):
 
 
 class ParquetWarehouse(Warehouse):
-    """A warehouse in a folder. Every write to a table is all or nothing, and new ids are consecutive."""
+    """A warehouse in a folder. Every write to a table is all or nothing, and facts are kept by day."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]):
         super().__init__(spark, folder, tables)
         self._stored = {table.name: CommitTable(spark, folder, table) for table in tables}
-        self._commits_at_opening = {name: len(stored.commits()) for name, stored in self._stored.items()}
+        self._appended: dict[str, list[Part]] = {table.name: [] for table in tables}
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, folder: str, tables: Sequence[Table]) -> Self:
@@ -73,57 +72,55 @@ class ParquetWarehouse(Warehouse):
         return warehouse
 
     def create(self) -> None:
-        for table in self.tables:
-            stored = self._stored[table.name]
-            if not stored.live_paths():
-                stored.replace(stored.read(), last_id=self._last_id(table))
+        for stored in self._stored.values():
+            stored.create()
 
     def read(self, table: Table, *columns: str) -> DataFrame:
         rows = self._stored[table.name].read()
         return rows.select(*columns) if columns else rows
 
+    def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
+        return self._stored[table.name].read(days)
+
+    def read_days_of(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+        return self.read_days(table, days_of(rows, table.day_column)).select(*columns or table.columns)
+
     def read_appended(self, table: Table) -> DataFrame:
         """The rows that have been appended to a table since this warehouse was opened."""
-        commits = self._stored[table.name].commits()[self._commits_at_opening[table.name] :]
-        return read_paths(self.spark, table, [commit.path for commit in commits if not commit.replaces])
-
-    def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        order_by: Sequence[str] = (),
-        count: int | None = None,
-        label: str | None = None,
-    ) -> int:
-        stored, key = self._stored[table.name], table.id_column
-        if count == 0 or (label and stored.has_commit(label)):
+        return read_parts(self.spark, table, self._appended[table.name])
+
+    def is_empty(self, table: Table) -> bool:
+        parts = self._stored[table.name].manifest().parts
+        return not parts or read_parts(self.spark, table, parts[-1:]).isEmpty() and self.read(table).isEmpty()
+
+    def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
+        """Each task numbers its rows in a range of its own while it writes them, so they are written once."""
+        stored = self._stored[table.name]
+        if label and stored.has_commit(label):
             return 0
-        numbered, count = number_rows(rows.select(*table.value_columns), key, order_by, count)
-        if count:
-            last_id = self._last_id(table)
-            stored.append(numbered.withColumn(key, F.col(key) + last_id), label, last_id + count)
-            # Every load reads the dimensions whole, so they are kept in few pieces.
-            if table.name_column and stored.is_fragmented():
-                stored.replace(stored.read(), last_id + count)
-        return count
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which bring their own ids, the table's whole content."""
-        self._stored[table.name].replace(rows)
-
-    def _last_id(self, table: Table) -> int:
-        """The highest id ever used, or 0. Each append records it, so it is seldom looked for.
+        rows, last_id = rows.select(*table.value_columns), self.last_id(table)
+        if order_by := order_by or table.name_column and [table.name_column]:
+            rows = rows.orderBy(*order_by)
+        numbered = rows.withColumn(table.id_column, F.monotonically_increasing_id() + last_id + 1)
+        written = stored.append(numbered, label, last_id)
+        self._appended[table.name] += written.parts
+        stored.merge_fragments()
+        return written.count
+
+    def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Make ``rows``, which bring their own ids, the whole content of a table or of some of its ``days``."""
+        self._stored[table.name].replace(rows, days, last_id=self.last_id(table))
+
+    def last_id(self, table: Table) -> int:
+        """The highest id ever used, or 0. Each write records it, so it is seldom looked for.
 
         Ids of removed rows count, and so do ids that a child row mentions without a parent: a new
         row would otherwise adopt those children.
         """
-        stored = self._stored[table.name]
-        commits = stored.commits()
-        if commits and commits[-1].last_id is not None:
-            return commits[-1].last_id
-        children = (self._stored[child.name] for child in self.tables if table in child.parents)
-        holders = [(table, stored.all_paths()), *((child.table, child.live_paths()) for child in children)]
-        ids = [read_paths(self.spark, holder, paths).select(table.id_column) for holder, paths in holders if paths]
+        recorded = self._stored[table.name].manifest().last_id
+        if recorded is not None:
+            return recorded
+        holders = (holder for holder in self.tables if holder == table or table in holder.parents)
+        ids = [self.read(holder, table.id_column) for holder in holders if self._stored[holder.name].manifest().parts]
         highest = union_all(ids).agg(F.max(table.id_column)).first()[0] if ids else None
         return max(highest or 0, 0)

@@ -1,7 +1,7 @@
 """Streams that keep a table of running aggregates up to date.
 
 These count a row however late it is, so they have no watermark. Their state is one small row per
-name, or per department and hour, and each batch is aggregated before it is shuffled.
+name, and each batch is aggregated before it is shuffled.
 """
 
 from functools import partial
@@ -10,44 +10,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorhouse.functions.columns import present
+from sensorhouse.functions.columns import holds, present
 from sensorhouse.functions.readings import is_plausible_time
 from sensorhouse.functions.times import HOUR, floor_time
+from sensorhouse.model import LONG, TEXT, TIME, Table, schema_of
 from sensorhouse.operators.dimensions import fed_names, stored_names
 from sensorhouse.sources.staging import output_folder
-from sensorhouse.sources.tables import read_table
+from sensorhouse.sources.tables import CommitTable, days_of, read_table
 from sensorhouse.streaming.base import FeedStream
 from sensorhouse.streaming.upserts import UpsertTable
 
 
 class HourlyCounts(FeedStream):
-    """Keeps ``hourly_counts``: per department and hour of reading time, the rows on time and the late ones."""
+    """Keeps ``hourly_counts``: per department and hour of reading time, the rows on time and the late ones.
+
+    Hours never stop coming, so they are not kept as state. Each batch is added to the stored days
+    that it touches, under its number, and a batch that is replayed is skipped.
+    """
 
     GRACE = HOUR
+    TABLE = Table(
+        "hourly_counts",
+        schema_of(department_name=TEXT, window_start=TIME, n_on_time=LONG, n_late=LONG, first_expire=TIME),
+        day_column="window_start",
+    )
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        schema = """department_name string, window_start timestamp_ntz,
-            n_on_time bigint, n_late bigint, first_expire timestamp_ntz"""
-        self.counts = UpsertTable(spark, out_dir, "hourly_counts", schema, ["department_name", "window_start"])
+        self.counts = CommitTable(spark, out_dir, self.TABLE)
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        is_late = F.col("landed_at") > F.col("window_start") + F.lit(HOUR + self.GRACE)
-        counts = (
-            feed.where(present("create_at"))
-            .withColumn("window_start", floor_time("create_at", HOUR))
-            .groupBy(*self.counts.key)
-            .agg(
-                F.count_if(~is_late).alias("n_on_time"),
-                F.count_if(is_late).alias("n_late"),
-                F.min(F.when(~is_late, F.col("product_expire"))).alias("first_expire"),
-            )
-        )
-        return {"counts": self.counts.follow(counts)}
+        return {"counts": feed.where(present("create_at")).writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
+    def _add_batch(self, batch: DataFrame, number: int) -> None:
+        label = f"batch{number}"
+        if self.counts.has_commit(label) or not (days := days_of(batch, "create_at")):
+            return
+        is_late = F.col("landed_at") > F.col("window_start") + F.lit(HOUR + self.GRACE)
+        rows = batch.withColumn("window_start", floor_time("create_at", HOUR)).withColumns(
+            {
+                "n_on_time": holds(~is_late).cast("long"),
+                "n_late": holds(is_late).cast("long"),
+                "first_expire": F.when(~is_late, F.col("product_expire")),
+            }
+        )
+        totals = (
+            rows.select(*self.TABLE.columns)
+            .union(self.counts.read(days))
+            .groupBy("department_name", "window_start")
+            .agg(*(F.sum(n).alias(n) for n in ("n_on_time", "n_late")), F.min("first_expire").alias("first_expire"))
+        )
+        self.counts.replace(totals, days, label=label)
+
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running hourly counts per department; rows landing over an hour after the hour's end count as late."""

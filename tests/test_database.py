@@ -1,13 +1,23 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensorhouse.model import DIMENSIONS, PRODUCT, READING_LOG, SENSOR
 from sensorhouse.plans.loading.loader import load_feed
+from sensorhouse.plans.maintenance.exports import database_export
 from sensorhouse.session import temporary_settings
-from sensorhouse.sources.database import SETTINGS_PREFIX, Connection, Database, DatabaseWarehouse, open_database
+from sensorhouse.sources.database import (
+    SETTINGS_PREFIX,
+    Connection,
+    Database,
+    DatabaseWarehouse,
+    RefusedError,
+    open_database,
+)
 from sensorhouse.sources.tables import read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
-from tests.support import bag, feed_of
+from tests.support import at, bag, feed_of, write_tables
 from tests.test_loader import ALL_NEW, BASE, NO_DEPARTMENT, NO_PRODUCT, counts, stored_readings
 
 
@@ -17,6 +27,19 @@ def database(spark):
         yield opened
 
 
+@pytest.fixture
+def uploads(monkeypatch):
+    """The number of rows of each upload during the test."""
+    sizes, insert = [], Database._insert
+
+    def record(database, table, rows):
+        sizes.append(rows.count())
+        insert(database, table, rows)
+
+    monkeypatch.setattr(Database, "_insert", record)
+    return sizes
+
+
 def test_loads_into_a_database_equal_loads_into_parquet(spark, database, tmp_path):
     tables = (*DIMENSIONS, READING_LOG)
     both = [
@@ -56,15 +79,57 @@ def test_a_write_that_a_retried_task_doubled_is_taken_back(spark, database, monk
     assert set(bag(database.read(READING_LOG).select("sensor_id")).values()) == {2}
 
 
-def test_the_database_enforces_the_keys_and_keeps_nothing_of_a_refused_write(spark, database):
+def test_the_database_enforces_the_keys_and_keeps_nothing_of_a_refused_write(spark, database, uploads):
     for table in DIMENSIONS:
         database.create(table)
     repeated = small_table(spark, "product_name string", [("a",), ("b",), ("a",)])
     orphan = small_table(spark, "sensor_serial string, department_id bigint", [("s", 5)])
     for table, rows in ((PRODUCT, repeated), (SENSOR, orphan)):
-        with pytest.raises(RuntimeError, match="could not insert"):
+        with pytest.raises(RefusedError):
             database.append(table, rows)
         assert database.read(table).isEmpty()
+    assert len(uploads) == 2
+
+
+def test_a_row_that_another_writer_commits_meanwhile_survives(spark, database, monkeypatch):
+    database.create(PRODUCT)
+    insert, intrusions = Database._insert, ["""INSERT INTO "product" ("product_name") VALUES ('theirs')"""]
+
+    def insert_with_company(self, table, rows):
+        insert(self, table, rows.union(rows) if intrusions else rows)
+        if intrusions:
+            self._transact(intrusions.pop())
+
+    monkeypatch.setattr(Database, "_insert", insert_with_company)
+    assert database.append(PRODUCT, small_table(spark, "product_name string", [("b",), ("a",)]), ["product_name"]) == 2
+    assert bag(database.read(PRODUCT)) == {(1, "theirs"): 1, (2, "a"): 1, (3, "b"): 1}
+
+
+def test_an_export_sends_backfilled_and_corrected_facts(spark, database, tmp_path):
+    first = [(1, at(0), 1, 1, None), (9, at(0), 1, 1, None)]
+    second = [(1, at(0), 2, None, None), (5, at(days=1), 1, 1, None), first[1]]
+    for name, facts in (("first", first), ("second", second)):
+        data = write_tables(tmp_path / name, reading_log=facts)
+        database_export(spark, data, str(tmp_path / "out"), database.connection)
+        assert bag(read_table(spark, str(tmp_path / "out"), READING_LOG)) == Counter(facts)
+
+
+def test_a_sync_is_all_or_nothing_and_a_second_one_sends_nothing(spark, database, uploads):
+    def facts(*rows):
+        return small_table(spark, READING_LOG.schema, [(n, None, product, None, None) for n, product in rows])
+
+    database.create(READING_LOG, foreign_keys=False)
+    database._transact('ALTER TABLE "reading_log" ADD CHECK ("product_id" > 0)')
+    stored, source = facts((1, 1), (2, None), (3, 3)), facts((2, None), (3, None), (4, 4))
+    database.append(READING_LOG, stored)
+    with pytest.raises(RefusedError):
+        database.synchronise(READING_LOG, facts((3, 4), (4, -1)))
+    assert bag(database.read(READING_LOG)) == bag(stored)
+
+    changes = database.synchronise(READING_LOG, source).select("log_id", "action")
+    assert set(bag(changes)) == {(1, "deleted"), (3, "updated"), (4, "inserted")}
+    assert bag(database.read(READING_LOG)) == bag(source)
+    assert database.synchronise(READING_LOG, source).isEmpty() and uploads == [3, 4, 3, 0]
 
 
 def test_an_unreachable_database_is_reported_first(spark, database):

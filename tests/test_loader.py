@@ -145,6 +145,21 @@ def test_finished_deliveries_are_not_read_again(spark, tmp_path):
     assert load_new_deliveries(feed_of(spark, [*BASE, ALL_NEW]), warehouse).rows_read == 1
 
 
+@pytest.mark.parametrize("session", ["spark", "hostile"])
+@pytest.mark.parametrize("rule", [FactRule.INCREMENTAL, FactRule.RESUME, FactRule.STAMPED])
+def test_a_load_reads_only_the_stored_days_that_it_is_fed(request, tmp_path, session, rule):
+    spark = request.getfixturevalue(session)
+    warehouse = new_warehouse(spark, tmp_path, rule.table)
+    load_feed(feed_of(spark, [reading(time=at(days=day)) for day in range(3)]), warehouse, rule)
+    first_day, _, last_day = sorted(tmp_path.glob(f"{rule.table.name}/*/day=*/*.parquet"), key=lambda p: p.parent.name)
+    for path in (first_day, last_day):
+        path.write_text("deliberately corrupted, so that reading it fails")
+
+    stored, new = reading(time=at(days=1)), reading(time=at(5, days=1))
+    assert load_feed(feed_of(spark, [stored]), warehouse, rule).added[rule.table.name] == 0
+    assert load_feed(feed_of(spark, [new]), warehouse, rule).added[rule.table.name] == 1
+
+
 names = st.sampled_from([None, "", "a", "A", "a ", "x" * 256])
 rows = st.lists(
     st.builds(reading, names, names, st.sampled_from([None, at(0), at(1)]), names, st.sampled_from([None, 88]))
@@ -164,14 +179,16 @@ def test_incremental_loads_store_each_new_reading_and_keep_old_ids(spark, tmp_pa
         for table in warehouse.tables:
             after = bag(warehouse.read(table))
             assert before[table.name] <= after
-            assert sorted(row[0] for row in after) == list(range(1, len(after) + 1))
+            new_ids = [row[0] for row in (after - before[table.name]).elements()]
+            highest = max((row[0] for row in before[table.name]), default=0)
+            assert len(set(new_ids)) == len(new_ids) and all(new_id > highest for new_id in new_ids)
 
 
 @pytest.mark.parametrize("job, facts", [(warehouse_load, DATALOG), (warehouse_load_incremental, READING_LOG)])
 def test_a_load_continues_the_ids_and_keeps_every_rule(spark, small_dir, tmp_path, job, facts):
     ids = sorted(job(spark, small_dir, str(tmp_path)).toArrow()["log_id"].to_pylist())
     highest = read_table(spark, small_dir, facts).agg(F.max("log_id")).first()[0]
-    assert ids == list(range(highest + 1, highest + 1 + len(ids)))
+    assert len(set(ids)) == len(ids) > 0 and ids[0] > highest
 
     ParquetWarehouse.copy_of(spark, small_dir, str(tmp_path), (DATALOG, READING_LOG))
     assert bag(warehouse_audit(spark, str(tmp_path))) == bag(warehouse_audit(spark, small_dir))

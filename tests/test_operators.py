@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.operators import bags
 from sensorhouse.operators.bloom import build_filter, probe_filter
-from sensorhouse.operators.checksums import differing_buckets
+from sensorhouse.operators.checksums import checksum
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import fits_broadcast, hot_keys, lookup
 from sensorhouse.operators.minutes import pack_minutes, unpack_minutes
@@ -66,6 +66,9 @@ def test_even_keys_are_not_salted(spark):
 def test_broadcast_follows_the_session_limit(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
+    for limit, fits in (("8k", True), ("7KB", False), ("8000", True), ("-1", False)):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert fits_broadcast(spark.range(1000)) == fits
 
 
 def test_bag_differences_count_copies_and_match_nulls(spark):
@@ -82,16 +85,17 @@ def test_many_copies_are_made_by_many_tasks(uncoalesced):
     assert largest_task(rows) < 100_000
 
 
-def test_checksums_tell_mirrored_changed_and_absent_buckets(spark):
-    def table(*rows):
-        return small_table(spark, "bucket int, x int, y int, edition int", rows)
+def test_checksums_ignore_order_but_not_copies_or_the_place_of_nulls(spark):
+    same = [(1, 2), (1, 2), (3, 4)]
+    groups = [same, same[::-1], same[1:], [(1, None)], [(None, 1)]]
+    rows = small_table(spark, "n int, x int, y int", [(n, *row) for n, group in enumerate(groups) for row in group])
+    sums = [tuple(row[1]) for row in rows.groupBy("n").agg(checksum(["x", "y"])).orderBy("n").collect()]
+    assert sums[0] == sums[1] and len(set(sums)) == 4
 
-    same = [(1, 1, 2, 0), (1, 1, 2, 0), (1, 3, 4, 0), (None, 1, 1, 0)]
-    left = table(*same, (2, 1, None, 0), (3, 1, 1, 0), (3, 1, 1, 0), (4, 1, 1, 0), (6, 1, 1, 0))
-    right = table(*same[::-1], (2, None, 1, 0), (3, 2, 2, 0), (3, 2, 2, 0), (5, 1, 1, 0), (6, 1, 1, 0), (6, 1, 1, 1))
-    differing = {(2, True), (3, True), (4, False)}
-    assert set(bag(differing_buckets(left, right, ["x", "y"], F.col("bucket")))) == {*differing, (6, True)}
-    assert set(bag(differing_buckets(left, right, ["x", "y"], F.col("bucket"), ["edition"]))) == differing
+
+def test_hot_keys_can_be_taken_from_counts(spark):
+    counts = small_table(spark, "key int, n_rows bigint", [(0, 10**6), *((key, 10) for key in range(1, 50))])
+    assert bag(counts.where(hot_keys(counts, ["key"], "n_rows"))) == {(0, 10**6): 1}
 
 
 def test_numbers_are_consecutive_over_uneven_and_empty_partitions(spark):
@@ -99,9 +103,8 @@ def test_numbers_are_consecutive_over_uneven_and_empty_partitions(spark):
     assert sorted(row.n for row in numbered.rows.collect()) == list(range(1, numbered.count + 1))
 
 
-@pytest.mark.parametrize("count", [None, 30_000])
-def test_ordered_numbers_follow_the_order(uncoalesced, count):
-    rows = sorted(number_rows(skewed(uncoalesced).drop("id"), "n", ["key"], count).rows.select("n", "key").collect())
+def test_ordered_numbers_follow_the_order(uncoalesced):
+    rows = sorted(number_rows(skewed(uncoalesced).drop("id"), "n", ["key"]).rows.select("n", "key").collect())
     assert [n for n, _ in rows] == list(range(1, 30_001))
     keys = [-1 if key is None else key for _, key in rows]
     assert keys == sorted(keys)

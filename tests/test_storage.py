@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sensorhouse.model import DATALOG, PRODUCT, READING_COLUMNS
+from sensorhouse.model import DATALOG, PRODUCT, READING_COLUMNS, READING_LOG
 from sensorhouse.session import temporary_settings
 from sensorhouse.sources import staging
 from sensorhouse.sources.feed import read_feed, write_slices
-from sensorhouse.sources.tables import CommitTable, read_table, small_table
+from sensorhouse.sources.folders import Folder
+from sensorhouse.sources.tables import NO_DAY, CommitTable, read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from tests.support import at, bag, feed_of, reading, write_rows, write_tables
 
@@ -76,9 +77,39 @@ def test_a_dimension_in_many_pieces_is_compacted_and_its_ids_go_on(spark, tmp_pa
     monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 2)
     warehouse = ParquetWarehouse(spark, str(tmp_path), [PRODUCT])
     for name in "abcd":
-        warehouse.append(PRODUCT, names(spark, name), count=1)
+        warehouse.append(PRODUCT, names(spark, name))
     assert bag(warehouse.read(PRODUCT)) == bag(warehouse.read_appended(PRODUCT)) == Counter(enumerate("abcd", 1))
-    assert len(CommitTable(spark, str(tmp_path), PRODUCT).live_paths()) == 2
+    assert len(CommitTable(spark, str(tmp_path), PRODUCT).manifest().parts) == 2
+
+
+def facts(spark, *rows):
+    return small_table(spark, READING_LOG.schema, [(log_id, time, None, None, None) for log_id, time in rows])
+
+
+def test_days_are_read_and_replaced_alone_also_in_a_copy_that_is_moved(spark, tmp_path):
+    times = {1: at(0), 2: at(days=1), 3: None, 4: datetime(9999, 12, 31)}
+    original = write_tables(tmp_path / "original", reading_log=[(*fact, None, None, None) for fact in times.items()])
+    table = CommitTable(spark, str(tmp_path / "copy"), READING_LOG)
+    table.start_as_copy(original)
+    table.append(facts(spark, *((log_id + 10, time) for log_id, time in times.items())))
+    assert set(bag(table.read({"2023-01-03", NO_DAY}).select("log_id"))) == {(2,), (3,), (12,), (13,)}
+
+    table.replace(facts(spark, (20, None)), {"2023-01-02", NO_DAY})
+    os.rename(tmp_path / "copy", tmp_path / "moved")
+    moved = read_table(spark, str(tmp_path / "moved"), READING_LOG)
+    assert set(bag(moved.select("log_id"))) == {(2,), (4,), (12,), (14,), (20,)}
+
+
+def test_many_appends_leave_few_folders_to_read_and_the_history_is_never_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 3)
+    listed, names_of = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names_of(folder)) or listed[-1])
+    for batch in range(10):
+        warehouse = ParquetWarehouse(spark, str(tmp_path), [READING_LOG])
+        warehouse.append(READING_LOG, facts(spark, (None, at(days=batch > 0))), label=f"batch{batch}")
+        assert len(warehouse.read(READING_LOG).inputFiles()) <= 4
+    assert max(map(len, listed)) <= 2
+    assert sorted(bag(warehouse.read(READING_LOG, "log_id"))) == [(n,) for n in range(1, 11)]
 
 
 def test_a_missing_table_is_an_error_not_an_empty_one(spark, tmp_path):

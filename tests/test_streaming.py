@@ -1,4 +1,5 @@
 import os
+import time
 from collections import Counter
 from datetime import timedelta
 
@@ -7,12 +8,14 @@ import pytest
 from sensorhouse.jobs import JOBS
 from sensorhouse.model import FEED, READING_LOG
 from sensorhouse.plans.loading.loader import SET_ASIDE
+from sensorhouse.session import temporary_settings
 from sensorhouse.sources.tables import read_table, small_table
 from sensorhouse.streaming.base import OutOfOrderError
 from sensorhouse.streaming.load import WarehouseLoad
 from sensorhouse.streaming.readings import Deduplication
 from sensorhouse.streaming.tallies import DepartmentConflicts, HourlyCounts
 from sensorhouse.streaming.upserts import UpsertTable
+from sensorhouse.streaming.watch import BEHIND_WATERMARK
 from sensorhouse.streaming.windows import FaultAlerts, SensorSessions
 from tests.support import assert_meets_definition, at, bag, reading, write_rows
 
@@ -47,7 +50,7 @@ def test_a_replayed_batch_adds_nothing_to_the_warehouse(spark, tmp_path, land):
     forget_last_batch(stream, "load")
     land(stream, *rows, reading(serial="s2"))
 
-    assert sorted(row.log_id for row in stream.warehouse.read(READING_LOG).collect()) == [1, 2, 3, 4, 5]
+    assert list(bag(stream.warehouse.read(READING_LOG, "log_id")).values()) == [1] * 5
     assert bag(stream.result().select("sensor_serial")) == {("s1",): 4, ("s2",): 1}
     assert stream.warehouse.journal(SET_ASIDE).read().count() == 2
 
@@ -100,6 +103,44 @@ def test_rows_behind_the_watermark_are_not_lost_in_silence(spark, tmp_path, land
         land(stream, reading(time=at(0)))
 
 
+def write_aged(path, rows, days_old):
+    write_rows(path, FEED, rows)
+    os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+
+def test_a_file_of_any_age_is_loaded_exactly_once(spark, tmp_path, land):
+    stream = HourlyCounts(spark, str(tmp_path / "out"))
+    land(stream, reading())
+    write_aged(tmp_path / "landing" / "backfill.parquet", [reading("d2")], days_old=30)
+    for _ in range(2):
+        land(stream)
+        assert bag(stream.result().select("department_name", "n_on_time")) == {("d1", 1): 1, ("d2", 1): 1}
+    assert not os.path.exists(tmp_path / "out" / "progress" / "counts" / "state")
+
+
+@pytest.mark.parametrize("keeps_running", [False, True])
+def test_a_row_dropped_in_an_early_batch_is_reported_and_written_out(spark, tmp_path, keeps_running):
+    landing, stream = tmp_path / "the landing", Deduplication(spark, str(tmp_path / "out"))
+    landing.mkdir()
+    batches = [[reading(time=at(days=day)) for day in days] for days in ([20], [21], [0, 22], [23], [24])]
+    for number, rows in enumerate(batches):
+        write_aged(landing / f"{number}.parquet", rows, days_old=9 - number)
+
+    with temporary_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1"}):
+        if keeps_running:
+            queries = stream.start(str(landing), every=timedelta(milliseconds=10), max_bytes=1)
+            for query in queries:
+                query.processAllAvailable()
+                query.stop()
+            stream._watch.await_last_batches(queries)
+            stream._stop_watching()
+        else:
+            with pytest.raises(OutOfOrderError, match="^1 rows"):
+                stream.catch_up(str(landing), max_bytes=1)
+    assert bag(read_table(spark, stream.out_dir, BEHIND_WATERMARK)) == {batches[2][0]: 1}
+    assert stream.result().count() == 5
+
+
 def test_more_waves_and_a_second_replay_change_nothing(spark, awkward_dir, tmp_path):
     settings = spark.conf.getAll
     for _ in range(2):
@@ -131,4 +172,4 @@ def test_compaction_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
     for batch, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 3)], [(None, None)]]):
         table.upsert(small_table(spark, schema, rows), batch)
     assert set(bag(table.read())) == {("a", 2), ("b", 3), (None, None)}
-    assert any("replace" in name for name in os.listdir(tmp_path / "table"))
+    assert len({os.path.dirname(path) for path in table.read().inputFiles()}) == 2
