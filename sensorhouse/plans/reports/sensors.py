@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.columns import highest, or_zero, present, sum_if
@@ -11,6 +11,7 @@ from sensorhouse.functions.times import DAY, HOUR, MINUTE, day_of, days_between,
 from sensorhouse.model import DELIVERY_COLUMNS, FEED, PERIOD_END, PERIOD_START, SENSOR
 from sensorhouse.operators.joins import lookup
 from sensorhouse.operators.minutes import pack_minutes, unpack_minutes
+from sensorhouse.operators.running import Aggregate, running_before
 from sensorhouse.sources.staging import output_folder, stage
 from sensorhouse.sources.tables import read_table, write_result
 
@@ -124,7 +125,8 @@ def department_versions(feed: DataFrame) -> DataFrame:
     """Per serial, the stretches of time in which it belonged to one department, numbered from 1.
 
     At each time the department named by most rows counts (ties: the smallest). Stretches are found
-    within each hour first, so only those, not the readings, are put in order for a whole serial.
+    within each hour first, and a serial that flaps between departments has even those numbered in
+    blocks of time, so no task sorts a whole serial.
     """
     serial_hour = ["sensor_serial", "hour"]
     majority = highest("count", "department_name")
@@ -137,10 +139,24 @@ def department_versions(feed: DataFrame) -> DataFrame:
         .groupBy(*serial_hour, F.col("create_at").alias("valid_from"))
         .agg(majority.alias("department_name"), F.lit(1).alias("n_times"))
     )
-    versions = _join_equal_neighbours(_join_equal_neighbours(times, serial_hour), ["sensor_serial"])
-    valid_to = F.lead("valid_from").over(Window.partitionBy("sensor_serial").orderBy("version"))
-    return versions.select(
-        "sensor_serial", "version", "department_name", "valid_from", valid_to.alias("valid_to"), "n_times"
+    stretches = stage(_join_equal_neighbours(times, serial_hour).drop("hour", "version"))
+
+    def with_earlier(rows: DataFrame, name: str, aggregate: Aggregate, value: Column) -> DataFrame:
+        measure = {name: (aggregate, value)}
+        return running_before(rows, ["sensor_serial"], ticks("valid_from"), measure, mostly_small=True)
+
+    compared = with_earlier(stretches, "previous", F.max, F.struct("valid_from", "department_name"))
+    changes = (~F.col("department_name").eqNullSafe(F.col("previous.department_name"))).cast("long")
+    counted = with_earlier(stage(compared.withColumn("changes", changes)), "earlier", F.sum, F.col("changes"))
+    version = (or_zero("earlier") + F.col("changes")).cast("int").alias("version")
+    versions = stage(
+        counted.groupBy("sensor_serial", version, "department_name").agg(
+            F.min("valid_from").alias("valid_from"), F.sum("n_times").alias("n_times")
+        )
+    )
+    ends = versions.selectExpr("sensor_serial", "version - 1 AS version", "valid_from AS valid_to")
+    return versions.join(ends, ["sensor_serial", "version"], "left").select(
+        "sensor_serial", "version", "department_name", "valid_from", "valid_to", "n_times"
     )
 
 
