@@ -12,10 +12,12 @@ from sensorhouse.plans.estimates.sketches import (
     approx_heavy_hitters,
     approx_stored_fact_filter,
 )
+from sensorhouse.plans.feed.archive import feed_archive_loaded
 from sensorhouse.plans.feed.deliveries import feed_latest_deliveries, late_arrival_report, minute_coverage
-from sensorhouse.plans.feed.generator import synthetic_feed, synthetic_readings
+from sensorhouse.plans.feed.generator import synthetic_readings
 from sensorhouse.plans.feed.layout import feed_merge_late_days, feed_read_nanos, feed_write_slices
 from sensorhouse.plans.feed.repair import expiry_repair, fill_missing_departments
+from sensorhouse.plans.feed.series import sensor_minute_series
 from sensorhouse.plans.feed.validation import fact_key_collisions, feed_profile, feed_validate, name_length_check
 from sensorhouse.plans.integrity.content import unused_dimension_rows, validation_sample, warehouse_reconcile
 from sensorhouse.plans.integrity.keys import (
@@ -42,8 +44,10 @@ from sensorhouse.plans.loading.previews import load_dry_run, load_preflight
 from sensorhouse.plans.loading.restart import warehouse_load_restart
 from sensorhouse.plans.loading.series import warehouse_load_series
 from sensorhouse.plans.loading.strict import warehouse_load_strict
-from sensorhouse.plans.maintenance.exports import database_export, warehouse_denormalize
+from sensorhouse.plans.maintenance.compaction import warehouse_compact
+from sensorhouse.plans.maintenance.exports import database_export, database_sync, warehouse_denormalize
 from sensorhouse.plans.maintenance.merges import product_merge_variants, sensor_department_upsert, staged_readings_merge
+from sensorhouse.plans.maintenance.restatement import warehouse_restate
 from sensorhouse.plans.maintenance.retention import purge_expired_readings
 from sensorhouse.plans.maintenance.stamps import (
     datalog_load_history,
@@ -101,11 +105,12 @@ JOBS: dict[str, Job] = {
         feed_latest_deliveries,
         late_arrival_report,
         minute_coverage,
-        synthetic_feed,
         synthetic_readings,
         feed_read_nanos,
         feed_write_slices,
         feed_merge_late_days,
+        feed_archive_loaded,
+        sensor_minute_series,
         expiry_repair,
         fill_missing_departments,
         feed_validate,
@@ -122,6 +127,9 @@ JOBS: dict[str, Job] = {
         log_id_gaps,
         warehouse_denormalize,
         database_export,
+        database_sync,
+        warehouse_restate,
+        warehouse_compact,
         staged_readings_merge,
         sensor_department_upsert,
         product_merge_variants,

@@ -1,22 +1,31 @@
 """What the feed and maintenance jobs leave in storage, and what happens when they run again."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
 from sensorhouse.functions.readings import has_usual_shelf_life
 from sensorhouse.model import DATALOG, FEED, PRODUCT, READING_LOG
+from sensorhouse.plans.feed.archive import ARCHIVE, LANDING, feed_archive_loaded
 from sensorhouse.plans.feed.deliveries import feed_latest_deliveries
 from sensorhouse.plans.feed.layout import merge_into_days, read_days
 from sensorhouse.plans.feed.repair import expiry_repair
 from sensorhouse.plans.feed.validation import feed_validate
 from sensorhouse.plans.integrity.content import warehouse_reconcile
+from sensorhouse.plans.loading.loader import SET_ASIDE
+from sensorhouse.plans.maintenance.compaction import compact, warehouse_compact
 from sensorhouse.plans.maintenance.merges import product_merge_variants, sensor_department_upsert, staged_readings_merge
+from sensorhouse.plans.maintenance.restatement import warehouse_restate
 from sensorhouse.plans.maintenance.retention import purge_expired_readings
 from sensorhouse.plans.maintenance.stamps import datalog_remove_replays
-from sensorhouse.sources.tables import read_result, read_table
+from sensorhouse.sources.tables import CommitTable, read_result, read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
-from tests.support import assert_meets_definition, at, bag, duck, feed_of, reading
+from tests.support import assert_meets_definition, at, bag, duck, feed_of, reading, write_tables
+
+
+def stop(*_, **__):
+    raise InterruptedError
 
 
 def test_clean_and_quarantined_rows_are_the_whole_feed(spark, awkward_dir, tmp_path):
@@ -65,9 +74,6 @@ def test_differing_readings_are_written_with_both_counts(spark, awkward_dir, tmp
 
 @pytest.mark.parametrize("job, table", [(purge_expired_readings, READING_LOG), (datalog_remove_replays, DATALOG)])
 def test_each_row_ends_in_one_place_even_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job, table):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ParquetWarehouse, "replace", stop)
         job(spark, awkward_dir, str(tmp_path))
@@ -106,3 +112,85 @@ def test_no_fact_points_at_a_merged_product(spark, awkward_dir, tmp_path):
     survivor = {row.product_id: row.survivor_id for row in products}
     before, after = (bag(read_table(spark, folder, READING_LOG)) for folder in (awkward_dir, str(tmp_path)))
     assert after == Counter((*fact[:2], survivor.get(fact[2], fact[2]), *fact[3:]) for fact in before)
+
+
+@pytest.mark.parametrize(
+    "job", [staged_readings_merge, product_merge_variants, purge_expired_readings, warehouse_restate]
+)
+def test_only_the_day_that_changes_is_rewritten(spark, tmp_path, job):
+    right, wrong = (2, at(days=5), 1, 1, at(days=93)), (1, at(0), 2, 1, at(days=1))
+    data = write_tables(
+        tmp_path / "data",
+        sensor_feed=[reading(time=at(days=5))],
+        product=[(1, "p1"), (2, "P1 ")],
+        sensor=[(1, "s1", None)],
+        reading_staged=[(1, at(1), 1, 1, None), right],
+    )
+    facts = CommitTable(spark, str(tmp_path / "out"), READING_LOG)
+    facts.append(small_table(spark, READING_LOG.schema, [right, wrong]))
+    before = set(facts.read().inputFiles())
+    job(spark, data, str(tmp_path / "out"))
+    assert [path.split("/")[-2] for path in before & set(facts.read().inputFiles())] == ["day=2023-01-07"]
+    assert right in bag(facts.read()) and wrong not in bag(facts.read())
+
+
+def test_a_restatement_archives_the_highest_ids_and_a_second_one_changes_nothing(spark, tmp_path):
+    withdrawn, long = reading(product="p2"), reading(product="x" * 256, delay_minutes=9)
+    kept, other_days = (at(0), 1, 1, at(days=88)), [(4, at(days=1), 1, 1, None), (2, *[None] * 4)]
+    data = write_tables(
+        tmp_path / "data",
+        sensor_feed=[withdrawn, reading(delay_minutes=9), *[reading("d2", "s2", delay_minutes=9)] * 2, long],
+        product=[(1, "p1"), (2, "p2")],
+        sensor=[(1, "s1", None)],
+        reading_log=[(7, *kept), (3, *kept), (5, at(0), 2, 1, at(days=88)), *other_days],
+    )
+    out, day = str(tmp_path / "out"), date(2023, 1, 2)
+    first = warehouse_restate(spark, data, out, day, day).orderBy("log_id").collect()
+    assert [row[1:3] for row in first] == [(2, None), (3, "s1"), (4, "s1"), (None, "s2"), (None, "s2")]
+    assert 7 < first[3].log_id < first[4].log_id
+    assert set(bag(read_result(spark, out, "reading_log_archive").select("log_id"))) == {(5,), (7,)}
+    assert bag(read_table(spark, out, SET_ASIDE)) == {(*long, "product_name too long"): 1}
+
+    files = set(tmp_path.glob("out/**/*"))
+    warehouse_restate(spark, data, out, day, day)
+    assert set(tmp_path.glob("out/**/*")) == files
+
+
+def test_compaction_leaves_full_files_with_separate_ids_and_then_rests(hostile, awkward_dir, tmp_path):
+    ids = defaultdict(lambda: defaultdict(list))
+    for row in warehouse_compact(hostile, awkward_dir, str(tmp_path), rows_per_file=7, n_appends=3).collect():
+        ids[row.day][row.file].append(row.log_id)
+    for files in ids.values():
+        ordered = sorted(log_id for held in files.values() for log_id in held)
+        assert sorted(files.values()) == [ordered[first : first + 7] for first in range(0, len(ordered), 7)]
+    written = set(tmp_path.glob("reading_log/*/*/*.parquet"))
+    assert len(written) == sum(map(len, ids.values())) > len(ids)
+
+    warehouse_compact(hostile, awkward_dir, str(tmp_path), rows_per_file=7, n_appends=3)
+    assert set(tmp_path.glob("reading_log/*/*/*.parquet")) == written
+
+
+def test_a_compaction_that_stops_changes_nothing_and_compact_days_stay(spark, tmp_path, monkeypatch):
+    rows = [(n, at(days=n % 2), None, None, None) for n in range(6)]
+    facts = CommitTable(spark, str(tmp_path), READING_LOG)
+    facts.append(small_table(spark, READING_LOG.schema, rows[:5]))
+    compact(facts)
+    (untouched,) = facts.read({"2023-01-02"}).inputFiles()
+    facts.append(small_table(spark, READING_LOG.schema, rows[5:]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitTable, "_commit", stop)
+        compact(facts)
+    assert bag(facts.read()) == Counter(rows)
+
+    compact(facts)
+    assert bag(facts.read()) == Counter(rows)
+    assert untouched in facts.read().inputFiles() and len(facts.read().inputFiles()) == 2
+
+
+def test_each_delivery_ends_in_one_place_even_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitTable, "replace", stop)
+        feed_archive_loaded(spark, small_dir, str(tmp_path))
+    assert_meets_definition(feed_archive_loaded, feed_archive_loaded(spark, small_dir, str(tmp_path)), small_dir)
+    landing, archive = (bag(read_table(spark, str(tmp_path), table)) for table in (LANDING, ARCHIVE))
+    assert landing and archive and landing + archive == bag(read_table(spark, small_dir, FEED))
