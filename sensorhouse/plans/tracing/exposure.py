@@ -2,39 +2,50 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from sensorhouse.functions.columns import divide, holds, present
+from sensorhouse.functions.columns import divide, holds, or_zero, present
 from sensorhouse.functions.readings import is_expired
 from sensorhouse.functions.times import MICROSECOND, MINUTE, from_ticks, ticks
 from sensorhouse.model import FEED
 from sensorhouse.operators.joins import lookup
+from sensorhouse.operators.running import running_before
 from sensorhouse.sources.staging import stage
 from sensorhouse.sources.tables import read_table
 
 _BLOCK = ["sensor_serial", "block"]
+_PRODUCT = [*_BLOCK, "product_name"]
+
+# A hot block is swept in pieces of 2**15 microseconds, each of which one task can sort.
+_PIECE_BITS = (15,)
+
+# The offset at which a sweep starts, before the first incident of its block.
+_START = -1
 
 
 def count_exposure(feed: DataFrame, horizon: timedelta = 30 * MINUTE) -> DataFrame:
     """For each distinct reading of an expired product, the other products' rows within ``horizon`` after it.
 
-    Incidents are never paired with the rows they expose. Time is cut into blocks of one horizon,
-    and each block with an incident is swept once, together with the next block, by running sums.
+    Incidents are never paired with the rows they expose. Time is cut into blocks of one horizon. As
+    an incident's ``offset`` in its block grows, that block's rows leave its horizon at their offset
+    and the next block's rows enter at theirs, so running sums over the offsets count everything.
     """
     span = horizon // MICROSECOND
-    at = F.col("at")
-    points = stage(_with_product_history(_points_near_incidents(feed, span), span))
-    incidents = points.where("is_incident")
-    answers = lookup(incidents, _sweep(points, span), [*_BLOCK, "at"])
-
-    n_exposed = F.col("n_following") - F.col("n_own")
-    is_own_next = F.col("next_product") == F.col("product_name")
-    first = F.when(is_own_next, F.col("next_change")).otherwise(F.col("next_at"))
+    points = stage(_points_near_incidents(feed, span))
+    rows = _row_events(points)
+    of_all = _sweep(rows.unionByName(_product_events(points), allowMissingColumns=True), _BLOCK, "n_rows", "n_products")
+    of_own = _sweep(rows, _PRODUCT, "n_rows").withColumnRenamed("n_rows", "n_own")
+
+    answers = points.where("is_incident").drop("n_rows").join(of_own, [*_PRODUCT, "offset"])
+    answers = lookup(answers, of_all, [*_BLOCK, "offset"], keys_from=points)
+    answers = lookup(answers, _what_comes_next(points), [*_BLOCK, "at"], keys_from=points)
+    n_exposed = F.col("n_rows") - F.col("n_own")
+    is_own_next = F.col("next.only_product") == F.col("product_name")
+    first = F.when(is_own_next, F.col("next_change")).otherwise(F.col("next.at"))
     return answers.select(
         "sensor_serial",
-        from_ticks(at).alias("create_at"),
+        from_ticks("at").alias("create_at"),
         "product_name",
         n_exposed.alias("n_exposed"),
         (F.col("n_products") - F.least("n_own", F.lit(1))).alias("n_products"),
@@ -57,48 +68,50 @@ def _points_near_incidents(feed: DataFrame, span: int) -> DataFrame:
         lookup(filed, blocks, _BLOCK, "left_semi")
         .groupBy(*_BLOCK, "product_name", "at")
         .agg(F.count("*").alias("n_rows"), F.max(is_expired() & (F.col("block") == own_block)).alias("is_incident"))
+        .withColumns({"offset": F.col("at") % span, "enters": F.col("block") != own_block})
     )
 
 
-def _with_product_history(points: DataFrame, span: int) -> DataFrame:
-    """Add the product's own following rows, and where its stays start and end.
+def _event(offset: Column, name: str, change: Column) -> Column:
+    return F.struct(offset.cast("long").alias("offset"), change.cast("long").alias(name))
 
-    A stay is a series of one product's points no more than a horizon apart. The product is seen in
-    a horizon exactly if one of its stays has started by the horizon's end and not ended by its start.
-    """
-    at = F.col("at")
-    in_time = Window.partitionBy(*_BLOCK, "product_name").orderBy(at)
-    return points.withColumns(
-        {
-            "n_own": _sum_until("n_rows", in_time, span) - _sum_until("n_rows", in_time, 0),
-            "starts": ~holds(at - F.lag(at).over(in_time) <= span),
-            "ends": ~holds(F.lead(at).over(in_time) - at <= span),
-        }
-    )
+
+def _row_events(points: DataFrame) -> DataFrame:
+    n_rows, enters = F.col("n_rows"), F.col("enters")
+    at_start = _event(F.lit(_START), "n_rows", F.when(enters, 0).otherwise(n_rows))
+    at_offset = _event(F.col("offset"), "n_rows", F.when(enters, n_rows).otherwise(-n_rows))
+    return points.select(*_PRODUCT, F.inline(F.array(at_start, at_offset)))
 
 
-def _sweep(points: DataFrame, span: int) -> DataFrame:
-    """Per time, the rows and products of the horizon after it, and where to find its first other product."""
-    times = points.groupBy(*_BLOCK, "at").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count_if("starts").alias("starts"),
-        F.count_if("ends").alias("ends"),
-        F.when(F.count("*") == 1, F.min("product_name")).alias("only_product"),
+def _product_events(points: DataFrame) -> DataFrame:
+    """A product is in the horizon, except after its last row has left and before its first one enters."""
+    left, entered = F.col("left"), F.col("entered")
+    stays = points.groupBy(*_PRODUCT).agg(
+        F.max(F.when(F.col("enters"), _START).otherwise(F.col("offset"))).alias("left"),
+        F.min(F.when(F.col("enters"), F.col("offset"))).alias("entered"),
     )
-    in_time = Window.partitionBy(*_BLOCK).orderBy("at")
-    is_change = ~holds(F.col("only_product") == F.lag("only_product").over(in_time))
-    after_next = Window.partitionBy(*_BLOCK).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -2)
-    return times.select(
-        *_BLOCK,
-        "at",
-        (_sum_until("n_rows", in_time, span) - _sum_until("n_rows", in_time, 0)).alias("n_following"),
-        (_sum_until("starts", in_time, span) - _sum_until("ends", in_time, 0)).alias("n_products"),
-        F.lead("at").over(in_time).alias("next_at"),
-        F.lead("only_product").over(in_time).alias("next_product"),
-        F.when(is_change, F.col("at")).alias("change_at"),
-    ).withColumn("next_change", F.min("change_at").over(after_next))
-
-
-def _sum_until(column: str, in_time: WindowSpec, ahead: int) -> Column:
-    """A frame that only grows is summed in linear time; a sliding one would be summed anew for each row."""
-    return F.sum(column).over(in_time.rangeBetween(Window.unboundedPreceding, ahead))
+    has_gap = (~holds(entered <= left)).cast("int")
+    changes = (F.lit(_START), F.lit(1)), (left, -has_gap), (entered, has_gap)
+    events = F.array(*(_event(offset, "n_products", change) for offset, change in changes))
+    return stays.select(*_PRODUCT, F.inline(events)).where(present("offset"))
+
+
+def _sweep(events: DataFrame, keys: list[str], *counts: str) -> DataFrame:
+    """Per key and ``offset``, the sums of the changes to ``counts`` up to and including it."""
+    changes = stage(events.groupBy(*keys, "offset").agg(*(or_zero(F.sum(name)).alias(name) for name in counts)))
+    earlier = {f"{name}_before": (F.sum, name) for name in counts}
+    swept = running_before(changes, keys, "offset", earlier, _PIECE_BITS, mostly_small=True)
+    return swept.select(*keys, "offset", *((F.col(name) + or_zero(f"{name}_before")).alias(name) for name in counts))
+
+
+def _what_comes_next(points: DataFrame) -> DataFrame:
+    """Per time, the ``next`` one with its product if it has only one, and the first after it without just that."""
+
+    def with_first_later(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        measure = {name: (F.min, value)}
+        return running_before(stage(rows), _BLOCK, -F.col("at"), measure, _PIECE_BITS, mostly_small=True)
+
+    only_product = F.when(F.count("*") == 1, F.min("product_name")).alias("only_product")
+    times = with_first_later(points.groupBy(*_BLOCK, "at").agg(only_product), "next", F.struct("at", "only_product"))
+    changes_at = F.when(~holds(F.col("next.only_product") == F.col("only_product")), F.col("next.at"))
+    return with_first_later(times, "next_change", changes_at).drop("only_product")

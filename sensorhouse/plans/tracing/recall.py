@@ -11,6 +11,8 @@ from sensorhouse.functions.columns import divide, holds, present, stack
 from sensorhouse.functions.readings import is_expired
 from sensorhouse.functions.times import MINUTE, day_of, from_ticks, ticks
 from sensorhouse.model import FEED
+from sensorhouse.operators.bags import union_all
+from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import lookup
 from sensorhouse.sources.staging import stage, stage_measured
 from sensorhouse.sources.tables import read_table
@@ -27,11 +29,12 @@ def trace_recall(feed: DataFrame, contacts_per_block: int = CONTACTS_PER_BLOCK)
 
     A department's day is cut into blocks of consecutive minutes and bounded size. Each block is
     traced to its end in one task, however long the chain. Where a day has several blocks, their
-    findings are pooled and the blocks traced again until no contact passes anything on.
+    findings are pooled and the blocks traced again until no contact passes anything on. Chains
+    within one instant are shortened beforehand, so they cost a few passes however long they are.
     """
     contacts, measured = stage_measured(_contacts_in_blocks(feed, contacts_per_block), last_block=F.max("block"))
     tainted = stage(_earliest(_trace_blocks(contacts)))
-    pending = contacts.where("is_split")
+    pending = _with_short_chains(contacts.where("is_split")) if measured["last_block"] else None
     while measured["last_block"]:
         pending, found = stage_measured(_open_contacts(pending, tainted), sources=F.count_if("is_source"))
         if not found["sources"]:
@@ -64,7 +67,7 @@ def _contacts_in_blocks(feed: DataFrame, contacts_per_block: int) -> DataFrame:
         .groupBy(*_TRACE, "minute", *_ENDS.values(), ticks("create_at").alias("at"))
         .agg(F.count("*").alias("n_rows"), F.max(is_expired()).alias("is_source"))
     )
-    # A day has at most 1,440 rows in these windows. A minute that exceeds a block is spread by hash.
+    # A day has at most 1,440 rows in these windows. A minute that crosses blocks is spread by hash.
     whole_day = Window.partitionBy(*_TRACE)
     size = F.col("count")
     minutes = stage(
@@ -78,12 +81,35 @@ def _contacts_in_blocks(feed: DataFrame, contacts_per_block: int) -> DataFrame:
     return (
         lookup(contacts, minutes, [*_TRACE, "minute"])
         .withColumns(
-            {"block": F.coalesce(divide(position, contacts_per_block), F.lit(0)), "is_split": present("is_split")}
+            {
+                "block": F.coalesce(divide(position, contacts_per_block), F.lit(0)),
+                "is_split": present("is_split"),
+                "is_spread": holds(F.pmod("earlier", F.lit(contacts_per_block)) + size > contacts_per_block),
+            }
         )
         .drop("minute", "count", "earlier")
     )
 
 
+def _with_short_chains(contacts: DataFrame) -> DataFrame:
+    """In minutes that are spread over blocks, let both ends of a contact meet their component's hubs instead.
+
+    All nodes that one instant connects are tainted together. So each may as well meet the first
+    sensor or product of its component, which leaves no path longer than three contacts.
+    """
+    spread = contacts.where("is_spread")
+    ends = {
+        kind: F.struct("department_name", "at", F.lit(kind).alias("kind"), F.col(column).alias("name"))
+        for kind, column in _ENDS.items()
+    }
+    components = connected_components(spread.select(ends["sensor"].alias("a"), ends["product"].alias("b")))
+    firsts = [F.min(F.when(F.col("node.kind") == kind, F.col("node.name"))).alias(f"first_{kind}") for kind in _ENDS]
+    placed = stage(lookup(spread.withColumn("node", ends["sensor"]), components, "node"))
+    hubs = lookup(placed, stage(components.groupBy("component").agg(*firsts)), "component")
+    rewired = (hubs.withColumn(column, F.col(f"first_{kind}")) for kind, column in _ENDS.items())
+    return stage(union_all(rows.select(*contacts.columns) for rows in (contacts.where("NOT is_spread"), *rewired)))
+
+
 def _open_contacts(contacts: DataFrame, tainted: DataFrame) -> DataFrame:
     """The contacts that can still pass taint on; a source is one that has just one tainted end."""
     marked = contacts

@@ -7,6 +7,8 @@ from itertools import combinations, permutations
 import pytest
 
 from sensorhouse.model import FEED
+from sensorhouse.plans.tracing import recall
+from sensorhouse.plans.tracing.exposure import expired_product_exposure
 from sensorhouse.plans.tracing.lines import group_lines
 from sensorhouse.plans.tracing.misspellings import misspelled_product_groups
 from sensorhouse.plans.tracing.recall import recall_spread, trace_recall
@@ -29,6 +31,24 @@ def test_a_recall_follows_a_long_chain_but_never_back_in_time(spark, step, n_rea
     assert trace_recall(feed_of(spark, chain)).count() == n_reached
 
 
+def test_a_chain_within_one_instant_takes_few_passes_however_many_blocks_it_crosses(spark, monkeypatch):
+    passes, trace = [], recall._trace_blocks
+    monkeypatch.setattr(recall, "_trace_blocks", lambda contacts: passes.append(1) or trace(contacts))
+    chain = [reading(serial=f"s{n // 2}", product=f"p{(n + 1) // 2}", shelf_days=88 if n else 0) for n in range(200)]
+    assert trace_recall(feed_of(spark, chain), contacts_per_block=20).count() == 201
+    assert len(passes) <= 4
+
+
+def test_exposure_at_a_dominant_serial_with_microsecond_times(hostile, tmp_path):
+    draw = random.Random(1)
+    rows = [
+        reading(time=at(draw.choice([0, 30, 45]) + draw.randrange(3000) / 10**6), product=product, shelf_days=life)
+        for product, life in zip(draw.choices("pppppqr", k=4000), draw.choices([88] * 19 + [0], k=4000))
+    ]
+    data = write_tables(tmp_path, sensor_feed=[*rows, reading(serial="s2", shelf_days=0)])
+    assert assert_meets_definition(expired_product_exposure, expired_product_exposure(hostile, data), data) > 100
+
+
 def joined_groups(nodes, links):
     groups = {node: {node} for node in nodes}
     for a, b in links:
