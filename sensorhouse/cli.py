@@ -9,15 +9,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from sensorhouse.jobs import JOBS
-from sensorhouse.model import DIMENSIONS, PERIOD_END, PERIOD_START
+from sensorhouse.model import DATALOG, DIMENSIONS, PERIOD_END, PERIOD_START, READING_LOG
 from sensorhouse.plans.feed.generator import Plant, generate_feed
 from sensorhouse.plans.loading.facts import FactRule
 from sensorhouse.plans.loading.loader import load_feed, record_report
 from sensorhouse.plans.loading.loads import table_counts
 from sensorhouse.plans.loading.strict import load_strictly
+from sensorhouse.plans.maintenance.compaction import compact
 from sensorhouse.session import open_session
 from sensorhouse.sources.database import SETTINGS_PREFIX, Connection, Database, DatabaseWarehouse
 from sensorhouse.sources.feed import SLICE_LENGTHS, read_feed, write_slices
+from sensorhouse.sources.tables import CommitTable
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from sensorhouse.streaming.load import WarehouseLoad
 from sensorhouse.streaming.readings import Deduplication, ExpiryMismatches
@@ -75,6 +77,11 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     table_counts(warehouse, tables).show()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    for table in (READING_LOG, DATALOG):
+        compact(CommitTable(spark, options.warehouse, table), options.rows_per_file)
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     kind = STREAMS[options.stream]
     if kind is UnknownNames and not options.warehouse:
@@ -122,6 +129,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("--database", action="store_true", help=f"load into the database in {SETTINGS_PREFIX}*")
     load.set_defaults(act=_load)
 
+    compaction = commands.add_parser("compact", help="rewrite a warehouse's facts as few files per day")
+    compaction.add_argument("warehouse")
+    compaction.add_argument("--rows-per-file", type=int, default=10_000_000)
+    compaction.set_defaults(act=_compact)
+
     follow = commands.add_parser("follow", help="run a stream on a landing folder")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("landing")

@@ -18,6 +18,7 @@ def test_a_generated_feed_comes_back_out_of_the_warehouse(spark, tmp_path, comma
     main(["generate", feed, "--departments", "3", "--end", "2023-01-01T00:04", "--slice", "minute"])
     for _ in range(2):
         main([*command, feed, warehouse])
+    main(["compact", warehouse])
     main(["run", "warehouse_denormalize", warehouse, "--out", export])
     readings = bag(read_feed(spark, feed).select(*READING_COLUMNS))
     assert readings and bag(spark.read.parquet(f"{export}/flat_readings").drop("log_id")) == readings
