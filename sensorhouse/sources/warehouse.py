@@ -90,8 +90,9 @@ class ParquetWarehouse(Warehouse):
         return read_parts(self.spark, table, self._appended[table.name])
 
     def is_empty(self, table: Table) -> bool:
+        """A day's folder always holds rows, so only other files have to be opened."""
         parts = self._stored[table.name].manifest().parts
-        return not parts or read_parts(self.spark, table, parts[-1:]).isEmpty() and self.read(table).isEmpty()
+        return not any(part.day for part in parts) and self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
         """Each task numbers its rows in a range of its own while it writes them, so they are written once."""
