@@ -41,7 +41,8 @@ def remove_repeated_lines(docs: DataFrame, *, least_lines: int = 2, keep: Sequen
 
     rows = docs.select(carried(keep, _RESULTS), document_key().alias("sequence"), whole_text().alias("text"))
     runs = F.coalesce("runs", F.array().cast(removals.schema["runs"].dataType))
-    return lookup(rows, removals, "sequence").select(
+    # The removals grow with the corpus, so they are never broadcast. Spark splits a hot repeated row here.
+    return rows.join(removals.hint("merge"), "sequence", "left").select(
         "carried.*",
         F.when(F.size(runs) > 0, _without_runs(F.col("text"), runs)).otherwise(F.col("text")).alias("text"),
         F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed_lines"),
