@@ -21,7 +21,7 @@ def minute_series(feed: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
     before it. Rows are counted before they move, and a window holds a day's minutes and the first
     few of the next day, however busy a serial is.
     """
-    minute, block = F.col("minute"), divide("minute", max(_BLOCK_MINUTES, longest_gap + 1))
+    minute, block = F.col("minute"), divide("minute", _BLOCK_MINUTES)
     candidate = F.when(present("product_name"), F.struct((-F.col("count")).alias("rank"), "product_name"))
     observed = (
         feed.where(present("sensor_serial", "create_at"))
@@ -30,7 +30,7 @@ def minute_series(feed: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
         .groupBy("sensor_serial", "minute")
         .agg(F.min(candidate)["product_name"].alias("product_name"), F.sum("count").alias("n_readings"))
     )
-    reached_from = divide(minute - longest_gap - 1, max(_BLOCK_MINUTES, longest_gap + 1))
+    reached_from = divide(minute - longest_gap - 1, _BLOCK_MINUTES)
     gap = F.lead(minute).over(Window.partitionBy("sensor_serial", "block").orderBy(minute)) - minute - 1
     age = F.col("age_minutes")
     return (

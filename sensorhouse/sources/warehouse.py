@@ -95,13 +95,16 @@ class ParquetWarehouse(Warehouse):
         return not any(part.day for part in parts) and self.read(table).isEmpty()
 
     def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
-        """Each task numbers its rows in a range of its own while it writes them, so they are written once."""
+        """Each task numbers its rows in a range of its own while it writes them, so they are written once.
+
+        Without an ``order_by``, a dimension's ids follow its names, however its rows were partitioned.
+        """
         stored = self._stored[table.name]
         if label and stored.has_commit(label):
             return 0
         rows, last_id = rows.select(*table.value_columns), self.last_id(table)
-        if order_by := order_by or table.name_column and [table.name_column]:
-            rows = rows.orderBy(*order_by)
+        if order_by or table.name_column:
+            rows = rows.orderBy(*order_by or [table.name_column])
         numbered = rows.withColumn(table.id_column, F.monotonically_increasing_id() + last_id + 1)
         written = stored.append(numbered, label, last_id)
         self._appended[table.name] += written.parts
