@@ -77,11 +77,11 @@ def _removals(suffixes: DataFrame, intervals: DataFrame, least_lines: int) -> Da
     entries = stage(intervals.join(following, "place", "left"))
     sources = stage(entries.groupBy("interval").agg(F.min("first").alias("source")))
     shared = F.greatest("lcp", "next_lcp").alias("shared")
-    classes = stage(lookup(entries, sources, "interval").select("rank", "source", "n_copies", shared))
+    classes = stage(lookup(entries, sources, "interval").select("ranks", "source", "n_copies", shared))
 
     repeat = F.when(F.col("n_copies") > 1, F.col("length")).otherwise(F.col("shared"))
     is_copy = F.struct("sequence", "position") != F.col("source")
-    repeats = lookup(suffixes.drop("ranks"), classes, "rank").where(repeat >= least_lines)
+    repeats = lookup(suffixes, classes, "ranks").where(repeat >= least_lines)
     start = F.when(is_copy, F.col("position"))
     along = Window.partitionBy("sequence").orderBy("position")
     previous = F.last(start, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))

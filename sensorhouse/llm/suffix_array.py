@@ -1,7 +1,7 @@
 """A distributed suffix array with its longest common prefixes, from built-in functions only.
 
 The input has one row per ``symbol`` (a long) at a ``position`` of a ``sequence``. Consecutive
-positions form a string, and ``length`` is the number of symbols from a row to the end of its string.
+positions form a string of some ``size``, and ``length`` is the number of symbols from a row to its end.
 """
 
 from typing import NamedTuple
@@ -9,72 +9,78 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.joins import lookup
 from sensorhouse.operators.numbering import number_rows
 from sensorhouse.operators.running import running_before
-from sensorhouse.sources.staging import stage, stage_counted, stage_measured
+from sensorhouse.sources.staging import stage, stage_measured
 
 # Windows over the array hold 2**10 entries, and those over their totals 2**16.
 _BLOCK_BITS = (10, 16)
 
 
 class RankedSuffixes(NamedTuple):
-    """``ranks[k]`` of a row orders its suffix by the first ``2**k`` symbols, and ``rank`` by all of them."""
+    """``ranks[k]`` orders suffixes by their first ``2**k`` symbols, up to the first ``k`` that covers the suffix.
+
+    As arrays, ``ranks`` therefore compare just as the suffixes do.
+    """
 
     rows: DataFrame
     n_doublings: int
 
 
 def rank_suffixes(symbols: DataFrame) -> RankedSuffixes:
-    """Prefix doubling (Manber and Myers, 1993): rank the pairs of two ranks until no class splits.
+    """Prefix doubling (Manber and Myers, 1993): rank the pairs of two ranks until they span every string.
 
     Only distinct pairs are sorted, so a prefix that a third of all suffixes share costs one row there.
+    A string leaves once it is spanned, so a few long ones do not keep all others in the loop.
     """
-    rows = symbols.select("sequence", "position", "length", F.col("symbol").alias("rank"))
+    rows = symbols.select("sequence", "position", "length", "size", F.col("symbol").alias("rank"))
     rows = rows.withColumn("ranks", F.array("rank"))
     along = Window.partitionBy("sequence").orderBy("position")
-    n_doublings, n_classes = 0, None
+    spanned: list[DataFrame] = []
     while True:
-        reach = 2**n_doublings
-        following = F.when(F.col("length") > reach, F.lead("rank", reach).over(along))
-        rows, measured = stage_measured(
-            rows.withColumn("pair", F.struct("rank", following.alias("following"))), longest=F.max("length")
-        )
-        if (measured["longest"] or 0) <= reach:
-            break
+        reach = 2 ** len(spanned)
+        goes_on = F.col("length") > reach
+        pair = F.struct("rank", F.when(goes_on, F.lead("rank", reach).over(along)).alias("following"))
+        rows, measured = stage_measured(rows.withColumn("pair", pair).drop("rank"), longer=F.count_if(goes_on))
+        spanned.append(rows.where(F.col("size") <= reach).select("sequence", "position", "length", "ranks"))
+        if not measured["longer"]:
+            return RankedSuffixes(stage(union_all(spanned)), len(spanned) - 1)
+        rows = rows.where(F.col("size") > reach)
         ordered = rows.select("pair").distinct().orderBy("pair")
-        classes, count = stage_counted(ordered.withColumn("rank", F.monotonically_increasing_id()))
-        if count == n_classes:
-            break
-        rows = lookup(rows.drop("rank"), classes, "pair").withColumn("ranks", F.array_append("ranks", F.col("rank")))
-        n_doublings, n_classes = n_doublings + 1, count
-    return RankedSuffixes(rows.drop("pair"), n_doublings)
+        rows = lookup(rows, stage(ordered.withColumn("rank", F.monotonically_increasing_id())), "pair")
+        rows = rows.withColumn("ranks", F.when(goes_on, F.array_append("ranks", rows.rank)).otherwise(rows.ranks))
 
 
 def suffix_array(suffixes: RankedSuffixes) -> DataFrame:
-    """The distinct suffixes by ``place`` from 1, with ``rank``, ``first`` occurrence, ``n_copies`` and ``lcp``.
+    """The distinct suffixes by ``place`` from 1, with ``ranks``, ``first`` occurrence, ``n_copies`` and ``lcp``.
 
-    The ``lcp`` is the number of symbols shared with the suffix before. It is found one bit at a
-    time from the highest, by comparing the ranks of each doubling beyond what is known to be shared.
+    The ``lcp`` is the number of symbols shared with the suffix before. The ranks of the two tell its
+    highest bit. Each lower bit comes from the ranks of that doubling beyond what is known to be shared.
     """
-    distinct = suffixes.rows.groupBy("rank").agg(
-        F.min(F.struct("sequence", "position")).alias("first"),
-        F.count("*").alias("n_copies"),
-        F.min(F.col("ranks")[0]).alias("symbol"),
+    distinct = suffixes.rows.groupBy("ranks").agg(
+        F.min(F.struct("sequence", "position")).alias("first"), F.count("*").alias("n_copies")
     )
-    placed = number_rows(stage(distinct), "place", ["rank"]).rows
-    before = placed.select((F.col("place") + 1).alias("place"), "symbol", F.col("first").alias("before"))
-    neighbours = placed.join(before, ["place", "symbol"]).select("place", "first", "before", F.lit(0).alias("lcp"))
-    for level in reversed(range(suffixes.n_doublings)):
-        ranks = suffixes.rows.select("sequence", "position", F.col("ranks")[level].alias("rank"))
+    placed = number_rows(stage(distinct), "place", ["ranks"]).rows
+    before = placed.selectExpr("place + 1 AS place", "first AS before", "ranks AS ranks_before")
+    n_equal = F.size(F.filter(F.zip_with("ranks", "ranks_before", lambda a, b: a == b), lambda is_equal: is_equal))
+    entries = stage(placed.join(before, "place", "left").withColumn("n_equal", n_equal).drop("ranks_before"))
+
+    def with_highest_bit(bit: int) -> DataFrame:
+        return entries.where(F.col("n_equal") == bit + 1).select("place", "first", "before", F.lit(2**bit).alias("lcp"))
+
+    pairs = with_highest_bit(max(suffixes.n_doublings - 1, 0))
+    for bit in reversed(range(suffixes.n_doublings - 1)):
+        ranks = suffixes.rows.where(F.col("length") >= 2**bit).select("sequence", "position", F.col("ranks")[bit])
         for side in ("first", "before"):
             beyond = {"sequence": F.col(side)["sequence"], "position": F.col(side)["position"] + F.col("lcp")}
-            neighbours = neighbours.withColumns(beyond).join(ranks, list(beyond), "left")
-            neighbours = neighbours.withColumnRenamed("rank", f"{side}_rank")
-        shared = F.when(F.col("first_rank") == F.col("before_rank"), 2**level).otherwise(0)
-        neighbours = neighbours.select("place", "first", "before", (F.col("lcp") + shared).alias("lcp"))
-    found = placed.join(neighbours.select("place", "lcp"), "place", "left")
-    return stage(found.select("place", "rank", "first", "n_copies", F.coalesce("lcp", F.lit(0)).alias("lcp")))
+            pairs = pairs.withColumns(beyond).join(ranks.toDF(*beyond, f"{side}_rank"), list(beyond), "left")
+        shared = F.when(F.col("first_rank") == F.col("before_rank"), 2**bit).otherwise(0)
+        pairs = pairs.select("place", "first", "before", F.col("lcp") + shared).toDF("place", "first", "before", "lcp")
+        pairs = pairs.union(with_highest_bit(bit))
+    found = entries.join(pairs.select("place", "lcp"), "place", "left")
+    return stage(found.select("place", "ranks", "first", "n_copies", F.coalesce("lcp", F.lit(0)).alias("lcp")))
 
 
 def lcp_intervals(array: DataFrame, depth: int) -> DataFrame:

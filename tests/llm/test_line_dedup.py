@@ -25,9 +25,9 @@ def by_remembering_runs(rows, least_lines) -> Counter:
 
 
 def test_suffixes_are_sorted_and_know_their_common_prefixes(spark):
-    strings = ["banana", "anana", "aaaaaaaaaaab", "aaaaaaaaaaa", "banana"]
-    rows = [(n, at, ord(text[at]), len(text) - at) for n, text in enumerate(strings) for at in range(len(text))]
-    symbols = small_table(spark, "sequence int, position int, symbol long, length int", rows)
+    strings = ["banana", "anana", "aaaaaaaaaaab", "aaaaaaaaaaa", "banana", "a", "an", "anan", "a" * 16]
+    rows = [(n, at, ord(s[at]), len(s) - at, len(s)) for n, s in enumerate(strings) for at in range(len(s))]
+    symbols = small_table(spark, "sequence int, position int, symbol long, length int, size int", rows)
     found = suffix_array(rank_suffixes(symbols)).orderBy("place").collect()
 
     copies = Counter(text[at:] for text in strings for at in range(len(text)))
