@@ -65,7 +65,8 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     Repeated rows are merged before the texts move, and the join reuses that one shuffle.
     """
     key = unused_name(docs, "document")
-    rows = docs.withColumn(key, document_key()).dropDuplicates([key])
+    # With a type that differs even in nullability, the join would cast the key and shuffle again.
+    rows = docs.withColumn(key, document_key().cast(kept.schema["document"].dataType)).dropDuplicates([key])
     return rows.join(kept.select(F.col("document").alias(key)), key, "left_semi").drop(key)
 
 

@@ -4,7 +4,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from sensorhouse.llm.corpus import read_documents, whole_text
+from sensorhouse.llm.corpus import keep_documents, read_documents, whole_text
 from sensorhouse.llm.exact_dedup import (
     MOST_CHUNK_CHARS,
     chunk_store,
@@ -14,6 +14,7 @@ from sensorhouse.llm.exact_dedup import (
     recipe,
     verified_id_bytes,
 )
+from sensorhouse.sources.staging import stage
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, cluttered, documents, prose, write_corpus
 from tests.support import bag
 
@@ -49,6 +50,13 @@ def test_identifiers_that_collide_are_widened(spark):
     assert bag(exact_duplicates(docs, id_bytes=1).select("group_size", "kept")) == {(1, True): 300}
 
 
+def test_the_texts_that_stay_move_once_and_no_python_runs(hostile, tiny_dir):
+    docs = read_documents(hostile, tiny_dir)
+    kept = stage(exact_duplicates(docs).where("kept"))
+    plan = keep_documents(docs, kept)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and "Python" not in plan
+
+
 def test_recipes_and_the_store_give_the_texts_back(spark):
     docs = documents(spark, ODD_ROWS)
     store = {bytes(key): chunk for chunk, key in chunk_store(docs, 16).collect()}
