@@ -41,7 +41,9 @@ class Words(NamedTuple):
         return owners_of(self.bounds)
 
     def distinct_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct.to_pylist()), np.uint64, len(self.distinct))
+        # Going through numpy makes Python bytes ten times faster than to_pylist does.
+        words = self.distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 class TextBlock:
