@@ -61,6 +61,7 @@ class Database:
         self.spark = spark
         self.connection = connection
         self._options = {"preferTimestampNTZ": "true", **connection.properties, "url": connection.url}
+        self._keys_of_new_tables: dict[str, dict[str, str]] = {}
 
     def check(self) -> None:
         """Fail at once if the database cannot be reached. This also loads its JDBC classes."""
@@ -71,13 +72,19 @@ class Database:
 
     def create(self, table: Table, foreign_keys: bool = True) -> None:
         """Create a table with its keys unless it exists. Ids are generated for rows that bring none."""
-        rules = {table.id_column: "GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY", table.name_column: "UNIQUE"}
-        if foreign_keys:
-            rules |= {parent.id_column: f'REFERENCES "{parent.name}"' for parent in table.parents}
-        columns = (f'"{c.name}" {_SQL_TYPES[c.dataType]} {rules.get(c.name, "")}' for c in table.schema)
+        rules = {table.id_column: "NOT NULL GENERATED BY DEFAULT AS IDENTITY", table.name_column: "UNIQUE"}
+        keys = {f"{table.name}_pkey": f'PRIMARY KEY ("{table.id_column}")'}
+        for parent in table.parents if foreign_keys else ():
+            keys[f"{table.name}_{parent.name}_fkey"] = f'FOREIGN KEY ("{parent.id_column}") REFERENCES "{parent.name}"'
+        parts = [f'"{c.name}" {_SQL_TYPES[c.dataType]} {rules.get(c.name, "")}' for c in table.schema]
+        parts += [f'CONSTRAINT "{name}" {rule}' for name, rule in keys.items()]
         with self._session() as session:
-            if not session.getMetaData().getTables(None, session.getSchema(), table.name, None).next():
-                session.createStatement().execute(f'CREATE TABLE "{table.name}" ({", ".join(columns)})')
+            if session.getMetaData().getTables(None, session.getSchema(), table.name, None).next():
+                return
+            session.createStatement().execute(f'CREATE TABLE "{table.name}" ({", ".join(parts)})')
+        # A dimension's key has to stay, since other tables refer to it.
+        if not table.name_column:
+            self._keys_of_new_tables[table.name] = keys
 
     def read(self, table: Table, rows_per_connection: int = 10_000) -> DataFrame:
         """A table in ranges of ids that hold equally many rows, however uneven the gaps between ids are."""
@@ -101,12 +108,21 @@ class Database:
 
         They are uploaded to a table of their own, and one statement moves them on. Rows that
         others write meanwhile are not affected, and a write that breaks a key is not tried again.
+
+        The first facts of a table that :meth:`create` has just made go in without its keys, which the
+        same transaction then puts back. Each key is thus built and checked once, not once per row.
         """
         columns = _listed(rows.columns)
         order = " ORDER BY " + ", ".join(f'"{column}" NULLS FIRST' for column in order_by) if order_by else ""
+        keys, target = self._keys_of_new_tables.get(table.name, {}), f'"{table.name}"'
         with self._uploaded(rows) as (upload, count):
             if count:
-                self._transact(f'INSERT INTO "{table.name}" ({columns}) SELECT {columns} FROM "{upload.name}"{order}')
+                self._transact(
+                    *(f'ALTER TABLE {target} DROP CONSTRAINT "{name}"' for name in keys),
+                    f'INSERT INTO {target} ({columns}) SELECT {columns} FROM "{upload.name}"{order}',
+                    *(f'ALTER TABLE {target} ADD CONSTRAINT "{name}" {rule}' for name, rule in keys.items()),
+                )
+                self._keys_of_new_tables.pop(table.name, None)
         return count
 
     def synchronise(self, table: Table, source: DataFrame, deletes: bool = True) -> DataFrame:

@@ -91,6 +91,23 @@ def test_the_database_enforces_the_keys_and_keeps_nothing_of_a_refused_write(spa
     assert len(uploads) == 2
 
 
+def test_facts_meet_their_keys_in_the_first_write_and_in_later_ones(spark, database):
+    def facts(*rows):
+        return small_table(spark, "log_id bigint, product_id bigint", rows)
+
+    for table in (*DIMENSIONS, READING_LOG):
+        database.create(table)
+    database._transact("""INSERT INTO "product" ("product_name") VALUES ('a')""")
+    for log_id in (1, 2):
+        for broken in (facts((7, 1), (8, 5)), facts((7, 1), (7, None))):
+            with pytest.raises(RefusedError):
+                database.append(READING_LOG, broken)
+        with pytest.raises(RefusedError):
+            database._transact('INSERT INTO "reading_log" ("log_id", "sensor_id") VALUES (9, 5)')
+        database.append(READING_LOG, facts((log_id, 1)))
+    assert bag(database.read(READING_LOG).select("log_id", "product_id")) == {(1, 1): 1, (2, 1): 1}
+
+
 def test_a_row_that_another_writer_commits_meanwhile_survives(spark, database, monkeypatch):
     database.create(PRODUCT)
     insert, intrusions = Database._insert, ["""INSERT INTO "product" ("product_name") VALUES ('theirs')"""]
