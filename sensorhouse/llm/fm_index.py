@@ -46,7 +46,7 @@ class WaveletTree:
     """A wavelet tree stored level by level, lowest bit first, so that its leaves lie in symbol order."""
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
+        self._size, self._levels = len(symbols), []
         for bit in range(int(symbols.max()).bit_length()):
             is_one = symbols & (1 << bit) != 0
             self._levels.append(BitVector(is_one))
@@ -58,7 +58,8 @@ class WaveletTree:
             is_one = level[places] if symbols is None else symbols & (1 << bit) != 0
             ones = level.rank(places)
             places = np.where(is_one, level.n_zeros + ones, places - ones)
-        return places
+        # A symbol with more bits than the tree has levels is greater than all that are stored.
+        return places if symbols is None else np.where(symbols >> len(self._levels), self._size, places)
 
 
 class FMIndex:

@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from sensorhouse.llm.corpus import cut_spans, read_benchmark, read_documents
@@ -59,6 +59,8 @@ def by_sliding_windows(rows, benchmark) -> Counter:
 
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 3), min_size=3, max_size=200), st.lists(st.integers(1, 3), min_size=1, max_size=4))
+@example(text=[1, 1, 1], phrase=[2])
+@example(text=[1, 1, 1], phrase=[3, 1])
 def test_the_index_finds_what_a_scan_finds(text, phrase):
     ended = [*text, 0]
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda start: ended[start:])
