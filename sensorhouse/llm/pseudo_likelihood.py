@@ -2,6 +2,7 @@
 
 A token's probability given its neighbours is that of its class, from a :class:`WindowNetwork`, times
 its share of that class, from the corpus counts. Frequent tokens are classes of their own.
+Tasks hold the counts of the frequent head of the vocabulary; those of its tail stay in a table.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,14 +10,15 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.llm.blocks import WORDS_AND_MARKS, TextBlock, map_texts, summarise_texts
-from sensorhouse.llm.corpus import read_documents, whole_text
+from sensorhouse.llm.blocks import WORDS_AND_MARKS, TextBlock, as_lists, as_records, map_texts, summarise_texts
+from sensorhouse.llm.corpus import read_documents, unused_name, whole_text
 from sensorhouse.llm.window_network import NetworkShape, WindowNetwork
-from sensorhouse.sources.staging import stage_measured
+from sensorhouse.sources.staging import stage, stage_measured
 
 _OWN_CLASSES, _SHARED_CLASSES = 40, 7
 _RARE_CLASS = _OWN_CLASSES + _SHARED_CLASSES
@@ -30,7 +32,7 @@ _BATCH_TOKENS = 2048
 
 
 class Vocabulary(NamedTuple):
-    """The sorted hashes of the known tokens. The other arrays have one more entry, for all rare tokens."""
+    """The sorted hashes of the head's tokens. The other arrays have one more entry, for a tail token seen once."""
 
     hashes: np.ndarray
     ranks: np.ndarray
@@ -40,21 +42,28 @@ class Vocabulary(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
+    """``counts`` has the ``hash`` of every token of the corpus, and in ``n`` how often it occurs."""
+
     vocabulary: Vocabulary
     weights: np.ndarray
+    counts: DataFrame
 
 
 class Examples(NamedTuple):
-    """For every token of a block: its text, the symbols around it, its class and its log share of that class."""
+    """For every token of a block: its text, the symbols around it, its class and its log share of that class.
+
+    Tokens of the tail have the share of one occurrence here. ``tail_hashes`` names them, in their order.
+    """
 
     owners: np.ndarray
     contexts: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    tail_hashes: np.ndarray
 
 
-def count_vocabulary(docs: DataFrame, most_tokens: int) -> Vocabulary:
-    """Count every token of the corpus. Those beyond the ``most_tokens`` most frequent share their total evenly."""
+def count_vocabulary(docs: DataFrame, most_tokens: int) -> tuple[Vocabulary, DataFrame]:
+    """Count every token of the corpus. Returns the head of the ``most_tokens`` most frequent, and all counts."""
 
     def count(blocks: Iterator[TextBlock]) -> Iterator[tuple]:
         for block in blocks:
@@ -62,7 +71,7 @@ def count_vocabulary(docs: DataFrame, most_tokens: int) -> Vocabulary:
             yield tokens.distinct_hashes().view(np.int64), np.bincount(tokens.codes)
 
     counted = summarise_texts(docs, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    counted, corpus = stage_measured(counted, tokens=F.sum("n"), distinct=F.count("*"))
+    counted, corpus = stage_measured(counted, tokens=F.sum("n"))
     frequent = counted.orderBy(F.desc("n"), "hash").limit(most_tokens).toArrow()
     hashes, counts = frequent["hash"].to_numpy(), frequent["n"].to_numpy()
 
@@ -71,10 +80,10 @@ def count_vocabulary(docs: DataFrame, most_tokens: int) -> Vocabulary:
     classes = np.concatenate([np.arange(len(counts) - len(shared)), by_mass, [_RARE_CLASS]])
     # One token more than was seen leaves some probability for tokens from outside the corpus.
     totals = np.bincount(classes, np.append(counts, (corpus["tokens"] or 0) - counts.sum() + 1))
-    shares = np.append(counts / totals[classes[:-1]], 1 / (corpus["distinct"] - len(counts) + 1))
+    shares = np.append(counts, 1) / totals[classes]
     ranks = np.append(np.argsort(hashes), len(hashes))
     class_shares = np.maximum(totals, 1e-6) / totals.sum()
-    return Vocabulary(hashes[ranks[:-1]], ranks, classes[ranks], np.log(shares)[ranks], class_shares)
+    return Vocabulary(hashes[ranks[:-1]], ranks, classes[ranks], np.log(shares)[ranks], class_shares), counted
 
 
 def masked_examples(block: TextBlock, vocabulary: Vocabulary) -> Examples:
@@ -94,7 +103,8 @@ def masked_examples(block: TextBlock, vocabulary: Vocabulary) -> Examples:
     padded = np.full(len(owners) + radius * (len(block) + 1), _EDGE_SYMBOL)
     padded[places] = symbols
     contexts = np.stack([padded[places + offset] for offset in range(-radius, radius + 1) if offset], axis=1)
-    return Examples(owners, contexts, vocabulary.classes[entries], vocabulary.log_shares[entries])
+    tail_hashes = hashes[tokens.codes[entries == len(vocabulary.hashes)]]
+    return Examples(owners, contexts, vocabulary.classes[entries], vocabulary.log_shares[entries], tail_hashes)
 
 
 def fit_language_model(
@@ -104,11 +114,12 @@ def fit_language_model(
 
     The documents are dealt into ``n_averagings`` turns. In each, every task trains a copy of the
     network on its own rows, and Spark averages the copies, weighted by their tokens. The weights
-    therefore depend a little on how the rows are partitioned. The model's size depends on
-    ``most_tokens`` alone. An empty corpus gives a model for which all tokens are alike.
+    therefore depend a little on how the rows are partitioned. The ``most_tokens`` most frequent
+    tokens are broadcast; all others form one class, and keep their exact counts in a staged table.
+    An empty corpus gives a model for which all tokens are alike.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = count_vocabulary(docs, most_tokens)
+    vocabulary, counts = count_vocabulary(docs, most_tokens)
     shared = context.broadcast(tuple(vocabulary))
     weights = SHAPE.initial_weights(vocabulary.class_shares, seed)
     for turn in range(n_averagings):
@@ -118,21 +129,31 @@ def fit_language_model(
         mean = F.sum(F.col("weight") * F.col("n_tokens")) / F.sum("n_tokens")
         averaged = copies.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
         weights = averaged["weight"].to_numpy().astype(np.float32) if averaged.num_rows else weights
-    return LanguageModel(vocabulary, weights)
+    return LanguageModel(vocabulary, weights, counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Give each row ``n_tokens``, the sum of their conditional ``log_likelihood`` and its ``perplexity``.
 
     Tokens are runs of letters and digits, or of punctuation, with A to Z in lower case. Each is
-    predicted from the two tokens on either side, within its text. Logarithms are natural.
+    predicted from the two tokens on either side, within its text. Logarithms are natural. A token
+    that the model has not seen counts as seen once.
 
     Rows are scored on their own, so null or repeated ids do not matter. A text without tokens has a
     log-likelihood of 0 and a null perplexity.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model.vocabulary))
     score = partial(_score_block, shared, model.weights)
-    scored = map_texts(docs, lambda: score, "n_tokens long, log_likelihood double", keep)
+    row, tail, gain = (unused_name(docs, name) for name in ("row", "tail", "gain"))
+    results = f"n_tokens long, log_likelihood double, {tail} array<struct<hash: long, uses: long>>"
+    scored = stage(map_texts(docs, lambda: score, results, keep).withColumn(row, F.monotonically_increasing_id()))
+
+    # A tail token seen n times has n times the share of one seen once, which is what the tasks gave it.
+    # The counts and the gains grow with the corpus, so they are never broadcast.
+    uses = scored.select(row, F.inline(tail)).join(model.counts.where("n > 1").hint("merge"), "hash")
+    gains = uses.groupBy(row).agg(F.sum(F.col("uses") * F.log("n")).alias(gain))
+    scored = scored.drop(tail).join(gains.hint("merge"), row, "left")
+    scored = scored.withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(gain, F.lit(0.0))).drop(row, gain)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -158,10 +179,19 @@ def _train_copy(
         yield np.arange(len(weights)), network.weights, np.full(len(weights), n_tokens)
 
 
-def _score_block(shared: Broadcast, weights: np.ndarray, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+def _score_block(shared: Broadcast, weights: np.ndarray, block: TextBlock) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     network = WindowNetwork(SHAPE, weights)
-    owners, contexts, classes, scores = masked_examples(block, Vocabulary(*shared.value))
+    owners, contexts, classes, scores, tail_hashes = masked_examples(block, Vocabulary(*shared.value))
     for first in range(0, len(owners), _BATCH_TOKENS):
         batch = slice(first, first + _BATCH_TOKENS)
         scores[batch] += network.log_probabilities(contexts[batch], classes[batch])
-    return np.bincount(owners, minlength=len(block)), np.bincount(owners, scores, minlength=len(block))
+    tail = _uses_per_text(owners[classes == _RARE_CLASS], tail_hashes, len(block))
+    return np.bincount(owners, minlength=len(block)), np.bincount(owners, scores, minlength=len(block)), tail
+
+
+def _uses_per_text(owners: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, the ``hash`` of each distinct token among these and its number of ``uses``."""
+    distinct, codes = np.unique(hashes, return_inverse=True)
+    pairs, uses = np.unique(owners * len(distinct) + codes, return_counts=True)
+    texts, codes = np.divmod(pairs, max(len(distinct), 1))
+    return as_lists(np.searchsorted(texts, np.arange(n_texts + 1)), as_records(hash=distinct[codes], uses=uses))

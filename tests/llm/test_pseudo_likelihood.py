@@ -53,6 +53,19 @@ def test_the_probabilities_of_all_tokens_in_one_place_sum_to_one(spark):
     assert sum(math.exp(row.log_likelihood) for row in alone) == pytest.approx(1, abs=1e-4)
 
 
+def test_tokens_beyond_the_broadcast_head_score_by_their_exact_counts(spark):
+    counts = {f"w{n}": 100 - n for n in range(100)}
+    text = " ".join(word for word, count in counts.items() for _ in range(count))
+    model = fit_language_model(documents(spark, [(1, text)]), most_tokens=70)
+    counts_alone = model._replace(weights=SHAPE.initial_weights(model.vocabulary.class_shares, 0))
+    texts = [*counts, "w75 w0 w75 w98 unseen", "w80 w80", "w80 w80"]
+    found = score_documents(documents(spark, [(None, text) for text in texts]), counts_alone, keep=["text"]).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+    for row in found:
+        expected = sum(math.log(counts.get(word, 1) / (sum(counts.values()) + 1)) for word in row.text.split())
+        assert row.log_likelihood == pytest.approx(expected, abs=1e-3)
+
+
 @pytest.mark.parametrize("training", [ODD_ROWS, []])
 def test_odd_rows(spark, training):
     model = fit_language_model(cluttered(spark, training))
