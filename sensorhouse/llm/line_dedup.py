@@ -52,8 +52,8 @@ def remove_repeated_lines(docs: DataFrame, *, least_lines: int = 2, keep: Sequen
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of two or more lines that came before, and what was removed."""
-    return remove_repeated_lines(read_documents(spark, data_dir), least_lines=2)
+    """Every document without the lines that came before, alone or in runs, and what was removed."""
+    return remove_repeated_lines(read_documents(spark, data_dir), least_lines=1)
 
 
 def _repeated_stretches(sequences: DataFrame, least_lines: int) -> DataFrame:

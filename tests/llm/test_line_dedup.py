@@ -63,5 +63,16 @@ def test_texts_under_one_id_are_two_documents(spark):
     assert sorted(row.n_removed_lines for row in found.collect()) == [0, 2]
 
 
+def test_a_corpus_loses_repeated_lines_that_stand_alone(spark, tmp_path):
+    rows = [(1, "a\nfooter\nb"), (2, "c\nfooter\nd"), (3, "one line"), (4, "one line")]
+    found = documents_without_repeated_lines(spark, write_corpus(spark, tmp_path, rows)).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_runs) for row in found] == [
+        ("a\nfooter\nb", []),
+        ("c\nd", [(1, 2, 1)]),
+        ("one line", []),
+        ("", [(0, 1, 3)]),
+    ]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert documents_without_repeated_lines(spark, write_corpus(spark, tmp_path, [])).collect() == []
