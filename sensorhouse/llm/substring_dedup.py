@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, as_lists, as_records, map_texts
+from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, Words, as_lists, as_records, map_texts
 from sensorhouse.llm.buckets import link_crowds
 from sensorhouse.llm.corpus import carried, cut_spans, document_key, read_documents, whole_text
 from sensorhouse.llm.minhash import WordHashes, band_keys, jaccard_matrix, tune_bands, winnowed
@@ -27,7 +27,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 class PassageRules(NamedTuple):
-    """Pieces have ``least_words`` or more, and an exact passage of ``sure_words`` is always found."""
+    """Windows have ``least_words``, lines with fewer are short, and an exact passage of ``sure_words`` is always found."""
 
     shingle_words: int = 5
     similarity: float = 0.8
@@ -41,10 +41,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Leave each repeated passage in the document with the smallest ``doc_id`` and cut it from the others.
 
-    A paragraph is a line. Paragraphs that share a MinHash band are verified by the exact Jaccard
-    similarity of their shingles and clustered into components. A passage pasted into the middle of
-    a line is no paragraph, so winnowed windows of ``least_words`` are pieces too, which must match
-    exactly. Words are cut at white space, with A to Z in lower case, and compared by 64-bit hashes.
+    Every line is a paragraph, and so is every run of consecutive short lines, if it holds a shingle.
+    Paragraphs that share a MinHash band are verified by the exact Jaccard similarity of their
+    shingles and clustered into components. A passage pasted into the middle of a line is no
+    paragraph, so winnowed windows of ``least_words`` are pieces too, which must match exactly.
+    Words are cut at white space, with A to Z in lower case, and compared by 64-bit hashes.
 
     Returns for every row the remaining ``text``, ``has_repeat`` (also where the passage stays),
     ``n_removed_bytes`` and the merged ``removed_spans``: ``start`` and ``end`` in UTF-8 bytes, and a
@@ -92,10 +93,7 @@ def _pieces(rules: PassageRules, block: TextBlock) -> tuple[pa.Array, pa.Array]:
         records = as_records(node=nodes.view(np.int64), start=start, end=end, **more)
         return as_lists(np.searchsorted(firsts, words.bounds), records)
 
-    line_ends = np.flatnonzero(np.frombuffer(block.data, np.uint8) == ord("\n"))
-    cuts = np.union1d(words.bounds, np.searchsorted(words.starts, line_ends))
-    is_long = np.diff(cuts) >= rules.least_words
-    firsts, ends = cuts[:-1][is_long], cuts[1:][is_long]
+    firsts, ends = _paragraphs(rules, block, words)
     keys = band_keys(*hashes.shingles(firsts, ends, rules.shingle_words), tune_bands(rules.similarity, rules.recall))
     bands = as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.view(np.int64).ravel())
 
@@ -107,6 +105,18 @@ def _pieces(rules: PassageRules, block: TextBlock) -> tuple[pa.Array, pa.Array]:
     return per_text(firsts, ends, hashes(firsts, ends), bands=bands), windows
 
 
+def _paragraphs(rules: PassageRules, block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of each line and of each run of short lines, in order."""
+    line_ends = np.flatnonzero(np.frombuffer(block.data, np.uint8) == ord("\n"))
+    cuts = np.union1d(words.bounds, np.searchsorted(words.starts, line_ends))
+    is_long = np.diff(cuts) >= rules.least_words
+    run_cuts = np.unique(np.concatenate([words.bounds, cuts[:-1][is_long], cuts[1:][is_long]]))
+    stretches = np.concatenate([np.stack([bounds[:-1], bounds[1:]], axis=1) for bounds in (cuts, run_cuts)])
+    firsts, ends = np.unique(stretches, axis=0).T
+    has_shingle = ends - firsts >= rules.shingle_words
+    return firsts[has_shingle], ends[has_shingle]
+
+
 def _paragraph_links(rows: DataFrame, paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
     """Links (a, b) that connect distinct paragraphs just as all similar pairs in a bucket would.
 

@@ -65,6 +65,19 @@ def test_near_paragraphs_cluster_as_all_pairs_would(hostile, monkeypatch):
     assert 5 < len(set(expected.values())) < 70
 
 
+def test_short_lines_are_compared_alone_and_joined(spark):
+    def wrapped(text: str, width: int) -> str:
+        words = text.split()
+        return "\n".join(" ".join(words[first : first + width]) for first in range(0, len(words), width))
+
+    # One word in forty is edited, so no window matches, and the lines break in other places.
+    passage, short = prose(0, 200), prose(1, 15)
+    copies = [wrapped(passage, 8), wrapped(edited(passage, 0, range(39, 200, 40)), 3), short, short]
+    rows = [(n, f"{prose(10 + n, 60)}\n{copy}\n{prose(20 + n, 60)}") for n, copy in enumerate(copies)]
+    found = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [text.replace(copies[n], "") if n % 2 else text for n, text in rows]
+
+
 def test_odd_rows_and_repeats_within_a_document_stay(spark):
     rows = [row for row in ODD_ROWS if row[0] != 1008] + [(1, prose(1, 80) + "\n" + prose(1, 80))]
     copies = [(None, prose(2, 60)), (5, prose(2, 60)), (5, prose(2, 60))]
