@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, Words, as_lists, as_records, map_texts
+from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, Words, as_lists, as_records, map_texts, ranges
 from sensorhouse.llm.buckets import link_crowds
 from sensorhouse.llm.corpus import carried, cut_spans, document_key, read_documents, whole_text
 from sensorhouse.llm.minhash import WordHashes, band_keys, jaccard_matrix, tune_bands, winnowed
@@ -20,6 +20,7 @@ from sensorhouse.sources.staging import stage
 
 _RESULTS = ("text", "has_repeat", "n_removed_bytes", "removed_spans")
 _PIECE = "node: long, start: int, end: int"
+_WINDOWS = f"windows array<struct<{_PIECE}>>"
 _CROWD_BLOCK = 128
 
 # Every step below ends in a written table, so its shuffle files can go as soon as it is done.
@@ -45,6 +46,7 @@ def remove_repeated_passages(
     Paragraphs that share a MinHash band are verified by the exact Jaccard similarity of their
     shingles and clustered into components. A passage pasted into the middle of a line is no
     paragraph, so winnowed windows of ``least_words`` are pieces too, which must match exactly.
+    Around those that match, every window is compared, so a passage is cut from end to end.
     Words are cut at white space, with A to Z in lower case, and compared by 64-bit hashes.
 
     Returns for every row the remaining ``text``, ``has_repeat`` (also where the passage stays),
@@ -58,13 +60,18 @@ def remove_repeated_passages(
         raise ValueError("the rules need 0 < shingle_words <= least_words <= sure_words")
     rows = docs.select(carried(keep, _RESULTS), document_key().alias("document"), whole_text().alias("text"))
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
-        results = f"paragraphs array<struct<{_PIECE}, bands: array<long>>>, windows array<struct<{_PIECE}>>"
+        results = f"paragraphs array<struct<{_PIECE}, bands: array<long>>>, {_WINDOWS}"
         pieces = stage(map_texts(rows, lambda: partial(_pieces, rules), results, ["document"]))
         paragraphs = pieces.select("document", F.inline("paragraphs"))
         components = connected_components(_paragraph_links(rows, paragraphs, rules))
         clustered = lookup(paragraphs.drop("bands"), components, "node")
         clustered = stage(clustered.select("document", F.coalesce("component", "node").alias("node"), "start", "end"))
-        removals = stage(_removals(clustered.unionByName(pieces.select("document", F.inline("windows")))))
+        matches = stage(_merged_spans(_shared(pieces.select("document", F.inline("windows"))), F.lit(False)))
+        matched = lookup(rows.drop("carried"), matches, "document", "inner", keys_from=pieces)
+        around = partial(_windows_around, rules)
+        windows = stage(map_texts(matched, lambda: around, _WINDOWS, ["document"], reads=["spans"]))
+        shared = _shared(clustered.unionByName(windows.select("document", F.inline("windows"))))
+        removals = stage(_merged_spans(shared, F.col("document") == F.col("source")))
 
     spans = F.coalesce("spans", F.array().cast(removals.schema["spans"].dataType))
     n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
@@ -85,24 +92,45 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def _pieces(rules: PassageRules, block: TextBlock) -> tuple[pa.Array, pa.Array]:
     """The paragraphs of each text with their band keys, and its windows. A piece's ``node`` hashes its words."""
     words = block.words(NOT_WHITE_SPACE)
-    hashes, owners = WordHashes(words), words.owners()
-
-    def per_text(firsts: np.ndarray, ends: np.ndarray, nodes: np.ndarray, **more: pa.Array) -> pa.Array:
-        origins = block.offsets[owners[firsts]]
-        start, end = words.starts[firsts] - origins, words.ends[ends - 1] - origins
-        records = as_records(node=nodes.view(np.int64), start=start, end=end, **more)
-        return as_lists(np.searchsorted(firsts, words.bounds), records)
-
+    hashes = WordHashes(words)
     firsts, ends = _paragraphs(rules, block, words)
     keys = band_keys(*hashes.shingles(firsts, ends, rules.shingle_words), tune_bands(rules.similarity, rules.recall))
     bands = as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.view(np.int64).ravel())
 
-    chosen = winnowed(hashes, owners, rules.least_words, rules.sure_words)
+    chosen = winnowed(hashes, words.owners(), rules.least_words, rules.sure_words)
+    paragraphs = _per_text(block, words, firsts, ends, hashes(firsts, ends), bands=bands)
+    return paragraphs, _windows(rules, block, words, hashes, chosen)
+
+
+def _windows_around(rules: PassageRules, block: TextBlock) -> list[pa.Array]:
+    """Every window in the ``spans`` of each text, and as far beyond them as winnowing may have skipped."""
+    words, reach = block.words(NOT_WHITE_SPACE), rules.sure_words - rules.least_words
+    spans = block.rows["spans"]
+    texts = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
+    firsts, ends = (
+        np.searchsorted(words.starts, block.offsets[texts] + spans.flatten().field(side).to_numpy())
+        for side in ("start", "end")
+    )
+    firsts, ends = np.maximum(firsts - reach, words.bounds[texts]), np.minimum(ends + reach, words.bounds[texts + 1])
+    chosen = np.unique(ranges(firsts, ends - firsts - rules.least_words + 1))
+    return [_windows(rules, block, words, WordHashes(words), chosen)]
+
+
+def _windows(rules: PassageRules, block: TextBlock, words: Words, hashes: WordHashes, chosen: np.ndarray) -> pa.Array:
+    """For each text, the windows that begin at the ``chosen`` words."""
     nodes = hashes(chosen, chosen + rules.least_words)
     # In a periodic text equal windows overlap each other; they become one piece.
     opens = (nodes != np.roll(nodes, 1)) | (np.diff(chosen, prepend=-rules.least_words) >= rules.least_words)
-    windows = per_text(chosen[opens], chosen[np.roll(opens, -1)] + rules.least_words, nodes[opens])
-    return per_text(firsts, ends, hashes(firsts, ends), bands=bands), windows
+    return _per_text(block, words, chosen[opens], chosen[np.roll(opens, -1)] + rules.least_words, nodes[opens])
+
+
+def _per_text(
+    block: TextBlock, words: Words, firsts: np.ndarray, ends: np.ndarray, nodes: np.ndarray, **more: pa.Array
+) -> pa.Array:
+    origins = block.offsets[words.owners()[firsts]]
+    start, end = words.starts[firsts] - origins, words.ends[ends - 1] - origins
+    records = as_records(node=nodes.view(np.int64), start=start, end=end, **more)
+    return as_lists(np.searchsorted(firsts, words.bounds), records)
 
 
 def _paragraphs(rules: PassageRules, block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -174,17 +202,20 @@ def _similar_sets(similarity: float, left: pa.StructArray, right: pa.StructArray
     return jaccard_matrix(left.field("shingles"), right.field("shingles")) >= similarity
 
 
-def _removals(pieces: DataFrame) -> DataFrame:
-    """For each document with a piece that another has too, the merged ``spans`` that an earlier one keeps."""
+def _shared(pieces: DataFrame) -> DataFrame:
+    """The pieces that another document has too, each with the earliest that has it as its ``source``."""
     repeated = stage(pieces.groupBy("node").count().where("count > 1").select("node"))
     copies = stage(lookup(pieces, repeated, "node", "left_semi").distinct())
     holders = copies.groupBy("node").agg(F.min("document").alias("source"), F.max("document").alias("last"))
-    shared = lookup(copies, stage(holders.where("source != last").drop("last")), "node", "inner")
+    return lookup(copies, stage(holders.where("source != last").drop("last")), "node", "inner")
+
 
+def _merged_spans(shared: DataFrame, stays: Column) -> DataFrame:
+    """For each document with shared pieces, the merged ``spans`` of those for which ``stays`` does not hold."""
     along = Window.partitionBy("document").orderBy("stays", "start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
-        shared.withColumn("stays", F.col("document") == F.col("source"))
+        shared.withColumn("stays", stays)
         .withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("opens").over(along))
         .groupBy("document", "stays", "span")

@@ -51,6 +51,19 @@ def test_passages_of_fifty_words_are_found_wherever_they_lie(spark):
             assert (row.text, row.removed_spans) == (texts[row.doc_id], [])
 
 
+def test_a_passage_is_cut_from_end_to_end(spark):
+    rows, expected = [], {}
+    for n in range(20):
+        words = prose(n, 100 + n).split()
+        # The second text has a part of the passage, and the third has all of it.
+        for place, part in enumerate([words, words[n : n + 55], words]):
+            doc_id = 3 * n + place
+            before, after = f"{prose(100 + doc_id, 70)} <{doc_id} ", f" {doc_id}> {prose(200 + doc_id, 70)}"
+            rows.append((doc_id, before + " ".join(part) + after))
+            expected[doc_id] = before + after if place else rows[-1][1]
+    assert {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, rows)).collect()} == expected
+
+
 def test_near_paragraphs_cluster_as_all_pairs_would(hostile, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_CROWD_BLOCK", 8)
     draw, base = random.Random(0), prose(0, 100)
