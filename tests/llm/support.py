@@ -1,17 +1,22 @@
 """Small corpora. All texts in these tests are made up."""
 
+import os
 import random
+from functools import cache
 
+import duckdb
 from pyspark.sql import DataFrame
 
+from sensorhouse.jobs import sql_definition
 from sensorhouse.sources.tables import small_table
+from tests.support import assert_same, bag
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names of the operators' results and working columns, and some that need quoting.
 CLASHING = (
     "score", "spans", "kept", "document", "carried", "recipe", "ids", "n_tokens", "fingerprint", "sequence", "runs",
-    "N_HIT", "item_ids", "node", "count", "_salt", "a.b", "a `b`",
+    "N_HIT", "item_ids", "node", "count", "_salt", "a.b", "a `b`", "form", "decoded", "term", "shard",
 )
 
 
@@ -43,6 +48,12 @@ ODD_ROWS = [
 ]
 
 
+@cache
+def huge_text() -> str:
+    """Several megabytes, which is more than a block, in lines that all differ."""
+    return "\n".join(prose(10_000 + line, 100) for line in range(6_000))
+
+
 def documents(spark, rows) -> DataFrame:
     """Rows of id and text as a table of several partitions, whose other columns are partly null."""
     full = [(*row, *((None,) * 3 if place % 2 else ("en", "s", 1))) for place, row in enumerate(rows)]
@@ -61,6 +72,19 @@ def write_corpus(spark, folder, docs, benchmark=(), labels=()) -> str:
     return str(folder)
 
 
+def assert_meets_sql(job, spark, data_dir: str) -> int:
+    """Compare a job's result with its SQL, in names, types and rows; return the number of rows."""
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        path = f"{data_dir}/{table}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    actual, expected = job(spark, data_dir).toArrow(), connection.sql(sql_definition(job)).to_arrow_table()
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same(bag(actual), bag(expected))
+    return actual.num_rows
+
+
 def components(nodes, is_linked) -> dict:
     """Each node with the smallest one that it is connected to, by trying all pairs."""
     smallest = {}
