@@ -12,7 +12,7 @@ from sensorhouse.operators.dimensions import with_names
 from sensorhouse.operators.joins import lookup
 from sensorhouse.plans.loading.screens import long_names
 from sensorhouse.sources.staging import output_folder, stage
-from sensorhouse.sources.tables import CommitTable, days_of, read_table
+from sensorhouse.sources.tables import ParquetTable, days_of, read_table
 
 LANDING = replace(FEED, day_column="landed_at")
 ARCHIVE = LANDING.named("sensor_feed_archive")
@@ -20,11 +20,11 @@ ARCHIVE = LANDING.named("sensor_feed_archive")
 _READING = ["sensor_serial", "product_name", "create_at", "product_expire"]
 
 
-def count_deliveries(feed: DataFrame, stored: DataFrame, *labels: str) -> DataFrame:
-    """Per delivery and ``labels``, its rows: refused for a long name, among the ``stored`` readings, or pending."""
+def count_deliveries(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per delivery, its rows: refused for a long name, among the ``stored`` readings, or pending."""
     is_refused = long_names().isNotNull()
     marked = lookup(feed, stored.withColumn("is_stored", F.lit(True)), _READING, match_nulls=True)
-    return marked.groupBy(*DELIVERY_COLUMNS, *labels).agg(
+    return marked.groupBy(*DELIVERY_COLUMNS).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~is_refused & holds(F.col("is_stored"))).alias("n_stored"),
         F.count_if(is_refused).alias("n_refused"),
@@ -32,13 +32,14 @@ def count_deliveries(feed: DataFrame, stored: DataFrame, *labels: str) -> DataFr
     )
 
 
-def archive_deliveries(landing: CommitTable, archive: CommitTable, stored: DataFrame) -> None:
-    """Move the deliveries without a pending row, whole. Only their days of landing are rewritten.
+def archive_deliveries(landing: ParquetTable, archive: ParquetTable, counts: DataFrame) -> None:
+    """Move the deliveries whose ``counts`` have no pending row, whole. Only their days of landing are rewritten.
 
     The archive is written first and skips deliveries that it has, so a stop between the two steps
     loses nothing and a second run archives nothing twice.
     """
-    done = stage(count_deliveries(landing.read(), stored).where("n_pending = 0").select(*DELIVERY_COLUMNS))
+    landed = landing.read().select(*DELIVERY_COLUMNS).distinct()
+    done = stage(landed.join(counts.where("n_pending = 0"), list(DELIVERY_COLUMNS), "left_semi"))
     if days := days_of(done, "landed_at"):
         archived = archive.read(days).select(*DELIVERY_COLUMNS).distinct()
         due = stage(done.join(archived, list(DELIVERY_COLUMNS), "left_anti"))
@@ -49,14 +50,17 @@ def archive_deliveries(landing: CommitTable, archive: CommitTable, stored: DataF
 def feed_archive_loaded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """In a copy of the landing folder, archive the deliveries whose readings are all stored or refused.
 
+    The feed is compared once, with the stored days that it falls on and no others.
     Returns every delivery with the ``place`` where it is read back, and its rows by their state.
     """
     out_dir = output_folder(spark, "feed_archive_loaded", out_dir)
-    landing, archive = CommitTable(spark, out_dir, LANDING), CommitTable(spark, out_dir, ARCHIVE)
+    landing, archive = ParquetTable(spark, out_dir, LANDING), ParquetTable(spark, out_dir, ARCHIVE)
     landing.start_as_copy(data_dir)
-    facts = with_names(*(read_table(spark, data_dir, table) for table in (READING_LOG, PRODUCT, SENSOR)))
-    stored = stage(facts.select(*_READING).distinct())
-    archive_deliveries(landing, archive, stored)
+    feed, product, sensor = (read_table(spark, data_dir, table) for table in (FEED, PRODUCT, SENSOR))
+    facts = with_names(read_table(spark, data_dir, READING_LOG, days_of(feed, "create_at")), product, sensor)
+    counts = stage(count_deliveries(feed, stage(facts.select(*_READING).distinct())))
+    archive_deliveries(landing, archive, counts)
     places = {"landing": landing, "archive": archive}
     both = union_all(table.read().withColumn("place", F.lit(place)) for place, table in places.items())
-    return count_deliveries(both, stored, "place")
+    found = both.groupBy(*DELIVERY_COLUMNS, "place").agg(F.count("*").alias("n_rows"))
+    return found.join(counts.drop("n_rows"), list(DELIVERY_COLUMNS), "left")

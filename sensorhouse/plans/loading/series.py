@@ -67,7 +67,6 @@ def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> LoadReport | N
             feed = lookup(feed, pending.select(*DELIVERY_COLUMNS), DELIVERY_COLUMNS, "left_semi")
         report = load_feed(feed, warehouse, FactRule.INCREMENTAL)
         journal.append(pending)
-        journal.merge_fragments()
     return report
 
 

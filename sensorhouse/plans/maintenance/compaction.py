@@ -1,42 +1,62 @@
 """Rewriting a fact table that many appends have fragmented."""
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.columns import divide
 from sensorhouse.functions.times import day_of
 from sensorhouse.model import READING_LOG
-from sensorhouse.operators.joins import lookup
+from sensorhouse.operators.joins import estimated_bytes, lookup
 from sensorhouse.operators.numbering import number_rows
 from sensorhouse.sources.staging import output_folder, short_lived_stages, stage
-from sensorhouse.sources.tables import CommitTable, read_table
+from sensorhouse.sources.tables import ParquetTable, days_of, read_table
 
 ROWS_PER_FILE = 100_000
+SMALL_FILE_BYTES = 2**23
+
 
+def fragmented_days(stored: ParquetTable, rows_per_file: int) -> set[str]:
+    """The days that have more files than their rows need, a file that is too large, or overlapping id ranges."""
+    key, day = stored.table.id_column, day_of(stored.table.day_column).alias("day")
+    files = (
+        stored.read()
+        .select(day, key, F.input_file_name().alias("file"))
+        .groupBy("day", "file")
+        .agg(F.count("*").alias("n_rows"), F.min(key).alias("first"), F.max(key).alias("last"))
+        .withColumn("overlaps", F.lag("last").over(Window.partitionBy("day").orderBy("first")) > F.col("first"))
+    )
+    has_spare_files = F.count("*") > F.ceil(F.sum("n_rows") / rows_per_file)
+    is_fragmented = has_spare_files | (F.max("n_rows") > rows_per_file) | F.bool_or("overlaps")
+    return days_of(files.groupBy("day").agg(is_fragmented.alias("is_fragmented")).where("is_fragmented"), "day")
 
-def compact(stored: CommitTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+
+def compact(stored: ParquetTable, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite each day as full files with separate id ranges, except days that are like that already.
 
     Rows are numbered within their day, and every file's rows go to one task, so a large day is
-    written by many. Readers switch from the old files to the new ones in one step.
+    written by many. The old files go only once the new ones are complete.
     """
-    layouts = defaultdict(list)
-    for part in stored.manifest().parts:
-        layouts[part.day].append(part.rows_per_file)
-    days = {day for day, limits in layouts.items() if limits != [rows_per_file]}
-    if not days:
-        return
-    # Files that were copied in may hold any day.
-    days = None if None in days else days
-    with short_lived_stages():
-        dated = stored.read(days).withColumn("day", day_of(stored.table.day_column))
-        numbered = number_rows(dated, "number", ["day", stored.table.id_column]).rows
+    order = ["day", stored.table.id_column]
+
+    def in_full_files(rows: DataFrame) -> DataFrame:
+        numbered = number_rows(rows, "number", order).rows
         firsts = stage(numbered.groupBy("day").agg(F.min("number").alias("first")))
         file = divide(F.col("number") - F.col("first"), rows_per_file)
         filed = lookup(numbered, firsts, "day", match_nulls=True).repartition("day", file)
-        stored.replace(filed, days, rows_per_file=rows_per_file)
+        return filed.select(*rows.columns).sortWithinPartitions(*order)
+
+    stored.finish_write()
+    if days := fragmented_days(stored, rows_per_file):
+        with short_lived_stages():
+            stored.replace(stored.read(days), days, arrange=in_full_files, rows_per_file=rows_per_file)
+
+
+def merge_files(stored: ParquetTable) -> None:
+    """Rewrite a table without days, to which every load adds small files, if most of its files are small."""
+    stored.finish_write()
+    rows = stored.read()
+    if len(rows.inputFiles()) > 1 + estimated_bytes(rows) // SMALL_FILE_BYTES:
+        stored.replace(rows, arrange=lambda draft: draft.hint("rebalance"))
 
 
 def warehouse_compact(
@@ -48,13 +68,12 @@ def warehouse_compact(
 ) -> DataFrame:
     """Store a copy of ``reading_log`` in many appends, as frequent loads leave it, and compact it in place.
 
-    The replaced files are deleted once the new ones count. Returns every fact with its ``day`` and ``file``.
+    Returns every fact with its ``day`` and ``file``.
     """
-    stored = CommitTable(spark, output_folder(spark, "warehouse_compact", out_dir), READING_LOG)
+    stored = ParquetTable(spark, output_folder(spark, "warehouse_compact", out_dir), READING_LOG)
     facts = read_table(spark, data_dir, READING_LOG)
     for remainder in range(n_appends):
-        if not stored.has_commit(f"append{remainder}"):
+        if not stored.has_written(f"append{remainder}"):
             stored.append(facts.where(F.pmod("log_id", F.lit(n_appends)) == remainder), f"append{remainder}")
     compact(stored, rows_per_file)
-    stored.remove_superseded()
     return stored.read().withColumns({"day": day_of("create_at"), "file": F.input_file_name()})

@@ -7,7 +7,6 @@ from sensorhouse.functions.columns import present
 from sensorhouse.functions.names import clean_name, is_too_long
 from sensorhouse.functions.times import ticks
 from sensorhouse.model import DEPARTMENT, FEED, PRODUCT, READING_LOG, READING_STAGED, SENSOR
-from sensorhouse.operators.bags import count_both
 from sensorhouse.operators.constraints import primary_key_violations
 from sensorhouse.operators.dimensions import with_id, with_name
 from sensorhouse.operators.joins import lookup
@@ -79,7 +78,7 @@ def sensor_department_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = output_folder(spark, "sensor_department_upsert", out_dir)
     warehouse = ParquetWarehouse.copy_of(spark, data_dir, out_dir, (DEPARTMENT, SENSOR))
     current = stage(current_departments(read_table(spark, data_dir, FEED)))
-    sensor = warehouse.read(SENSOR)
+    sensor = stage(warehouse.read(SENSOR))
     before = with_name(sensor, warehouse.read(DEPARTMENT), DEPARTMENT).select(
         "sensor_id", "sensor_serial", F.col("department_name").alias("old_department")
     )
@@ -118,6 +117,7 @@ def product_merge_variants(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = output_folder(spark, "product_merge_variants", out_dir)
     warehouse = ParquetWarehouse.copy_of(spark, data_dir, out_dir, (PRODUCT, READING_LOG))
     facts = warehouse.read(READING_LOG)
+    before = stage(facts.groupBy("product_id").agg(F.count("*").alias("facts_before")))
     products = stage(choose_survivors(warehouse.read(PRODUCT)))
     survives = F.col("product_id") == F.col("survivor_id")
 
@@ -127,7 +127,6 @@ def product_merge_variants(spark: SparkSession, data_dir: str, out_dir: str | No
         warehouse.replace(READING_LOG, touched.withColumn("product_id", F.coalesce("survivor_id", "product_id")), days)
     warehouse.replace(PRODUCT, products.where(survives).withColumnRenamed("clean_name", "product_name"))
 
-    counts = count_both(facts, warehouse.read(READING_LOG), ["product_id"]).toDF(
-        "product_id", "facts_before", "facts_after"
-    )
-    return products.join(counts, "product_id", "left").fillna(0, ["facts_before", "facts_after"])
+    after = warehouse.read(READING_LOG).groupBy("product_id").agg(F.count("*").alias("facts_after"))
+    counted = products.join(before, "product_id", "left").join(after, "product_id", "left")
+    return counted.fillna(0, ["facts_before", "facts_after"])

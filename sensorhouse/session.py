@@ -3,9 +3,12 @@
 Every job runs in whatever session it is given and leaves that session's settings as they were.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -14,6 +17,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default cache holds, and the next one can reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Feed files are small. At the default cost of opening one, a task would get no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -33,6 +38,13 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], object]], width: int = 8) -> list:
+    """The results of independent ``steps``, run ``width`` at a time. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(width) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block."""

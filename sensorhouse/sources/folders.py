@@ -3,6 +3,7 @@
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +13,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
         return self._files.makeQualified(self._location).toString()
 
+    def inner_path(self) -> str:
+        """The absolute path without the file system's scheme and address."""
+        return self._files.makeQualified(self._location).toUri().getPath()
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
@@ -46,16 +51,35 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_note(self, name: str, text: str) -> None:
-        """Add a small text file, which appears whole or not at all."""
-        draft = self.child(f"{name}.{uuid4().hex}")
+        """Add or change a small text file, whose new content appears whole or not at all."""
+        draft, hadoop = self.child(f"{name}.{uuid4().hex}"), self._spark._jvm.org.apache.hadoop.fs
         with closing(self._files.create(draft._location)) as stream:
             stream.write(text.encode())
-        draft.move_to(self.child(name))
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft._location, self.child(name)._location, overwrite)
 
     def move_to(self, target: "Folder") -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def move_content_to(self, target: "Folder") -> None:
+        """Add this folder's data files to those of ``target``, subfolder by subfolder. It can be repeated."""
+        self._merge(self._location, target._location)
+
+    def _merge(self, source, target) -> None:
+        for entry in self._files.listStatus(source):
+            location = entry.getPath()
+            name = location.getName()
+            if name.startswith("_"):
+                continue
+            destination = target.suffix(f"/{name}")
+            if entry.isDirectory() and self._files.exists(destination):
+                self._merge(location, destination)
+            elif not self._files.rename(location, destination):
+                raise OSError(f"could not move {location} to {destination}")
+
 
 class TemporaryFolder(Folder):
     """A folder under a name that this process made up. It is the only kind that can be removed."""

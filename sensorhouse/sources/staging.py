@@ -6,7 +6,7 @@ columns they need, and its size is known when a join asks whether it may be broa
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorhouse.session import is_local
 from sensorhouse.sources.folders import TemporaryFolder
+from sensorhouse.sources.tables import writer_of
 
 _short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
@@ -63,11 +64,20 @@ def short_lived_stages() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None, rows_per_file: int | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as read from the shared folder."""
     spark = rows.sparkSession
     path = temporary_folder(spark).path
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    writer_of(rows, rows_per_file).parquet(path, mode="append", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and remove whatever it has staged on its way to them."""
+    path = temporary_folder(spark).path
+    with short_lived_stages():
+        rows = compute()
+        rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

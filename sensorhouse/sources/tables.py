@@ -1,31 +1,28 @@
 """Parquet tables.
 
-A data folder holds each table in one of two ways: as plain Parquet in ``<name>.parquet``, or as a
-:class:`CommitTable` in ``<name>``. Both are read with the declared schema.
+A data folder holds each table as ``<name>.parquet``, or as a :class:`ParquetTable` in ``<name>``.
+Both are plain Parquet, and both are read with the declared schema.
 """
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from sensorhouse.functions.columns import holds
 from sensorhouse.functions.times import day_of
 from sensorhouse.model import Table
-from sensorhouse.operators.bags import union_all
+from sensorhouse.session import in_parallel
 from sensorhouse.sources.folders import Folder, TemporaryFolder
 
-MOST_LIVE_COMMITS = 100
-REMEMBERED_LABELS = 100
-
 # Days are named as in their folders: by their ISO date, or like this for rows without a time.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,77 +35,35 @@ def days_of(rows: DataFrame, time_column: str) -> set[str]:
 
 def falls_on(time_column: str, days: Collection[str]) -> Column:
     day = day_of(time_column)
-    dates = [F.lit(name).cast("date") for name in days if name != NO_DAY]
+    dates = [F.lit(name).cast("date") for name in sorted(days) if name != NO_DAY]
     return holds(day.isin(dates)) | (day.isNull() & F.lit(NO_DAY in days))
 
 
-class Part(NamedTuple):
-    """Parquet files that hold one ``day``, or else any days, of which the ``replaced`` ones no longer count."""
-
-    path: str
-    day: str | None = None
-    replaced: Sequence[str] = ()
-    rows_per_file: int | None = None
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """What a table consists of after a commit, the highest id it has used, and its latest labels."""
-
-    parts: Sequence[Part] = ()
-    last_id: int | None = None
-    labels: Sequence[str] = ()
-
-
-class Written(NamedTuple):
-    parts: list[Part]
-    count: int
-
-
-def table_manifest(spark: SparkSession, data_dir: str, table: Table) -> Manifest:
+def read_table(spark: SparkSession, data_dir: str, table: Table, days: Collection[str] | None = None) -> DataFrame:
+    """A data folder's table, or only some of its ``days``."""
     plain = Folder(spark, f"{data_dir}/{table.name}.parquet")
     if plain.exists():
-        return Manifest([Part(plain.absolute_path())])
-    stored = CommitTable(spark, data_dir, table)
+        rows = spark.read.schema(table.schema).parquet(plain.path).select(*table.columns)
+        return rows if days is None else rows.where(falls_on(table.day_column, days))
+    stored = ParquetTable(spark, data_dir, table)
     if not stored.exists():
         raise FileNotFoundError(f"{data_dir} has no table {table.name}")
-    return stored.manifest()
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_parts(spark, table, table_manifest(spark, data_dir, table).parts)
-
-
-def read_parts(
-    spark: SparkSession, table: Table, parts: Iterable[Part], days: Collection[str] | None = None
-) -> DataFrame:
-    """The rows of ``parts``, or only those of ``days``, for which no other day's folder is even listed."""
-    paths = defaultdict(list)
-    for part in parts:
-        if days is None or part.day is None or part.day in days:
-            paths[part.day is None, tuple(part.replaced)].append(part.path)
-    scans = []
-    for (mixes_days, replaced), group in paths.items():
-        rows = spark.read.schema(table.schema).parquet(*group).select(*table.columns)
-        if replaced:
-            rows = rows.where(~falls_on(table.day_column, replaced))
-        scans.append(rows.where(falls_on(table.day_column, days)) if mixes_days and days is not None else rows)
-    return union_all(scans) if scans else small_table(spark, table.schema, [])
+    return stored.read(days)
 
 
 def write_result(rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Make ``rows`` the table ``name`` in ``out_dir`` and return it as read back.
 
-    An earlier result stays current until the new one is complete, and stays on disk afterwards.
+    An earlier result stays until the new one is complete.
     """
-    table = CommitTable(rows.sparkSession, out_dir, Table(name, rows.schema))
-    table.replace(rows, partition_by=partition_by)
+    table = ParquetTable(rows.sparkSession, out_dir, Table(name, rows.schema), partition_by)
+    table.replace(rows)
     return table.read()
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table that a job has written, with the schema that it was written with."""
-    return read_table(spark, out_dir, CommitTable(spark, out_dir, Table(name, StructType())).written_table())
+    """A table that a job has written, as any other tool reads it."""
+    return spark.read.parquet(f"{out_dir}/{name}")
 
 
 def export_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -117,6 +72,11 @@ def export_folder(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def writer_of(rows: DataFrame, rows_per_file: int | None) -> DataFrameWriter:
+    """A writer whose tasks start a new file after ``rows_per_file``, or else as the session says."""
+    return rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+
+
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A handful of Python rows, such as a report, as a DataFrame that needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -129,69 +89,78 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in table.schema))
 
 
-class CommitTable:
-    """A table to which every write adds a new Parquet folder, and then a manifest of the live folders.
+class Marker(NamedTuple):
+    """The one note that is kept beside a table: the highest id it has used, and a write that is under way.
+
+    That write's rows are complete in the folder ``draft``. They take the place of the ``replaced``
+    days, or of all rows if that is ``None``.
+    """
+
+    last_id: int | None = None
+    draft: str | None = None
+    replaced: Sequence[str] | None = None
+    label: str | None = None
+
+
+class ParquetTable:
+    """A Parquet folder that Spark partitions by ``day`` if the table has a ``day_column``.
+
+    Spark prunes and overwrites the partitions, but cannot change several in one step. A write is
+    therefore completed in a draft first, and counts once the :class:`Marker` names that draft. If it
+    stops after that, readers take its rows from the draft and the next write finishes it.
 
-    A write counts once its manifest is there, so one that stops midway changes nothing, and no write
-    touches the files that it reads. A table with a ``day_column`` has a subfolder for each day, and
-    can be read and replaced by day. One process may write at a time.
+    One process may write at a time. A DataFrame cannot be used once the days that it reads are replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: Table):
+    def __init__(self, spark: SparkSession, root: str, table: Table, partition_by: str | None = None):
         self.spark = spark
         self.table = table
+        self._partition = "day" if table.day_column else partition_by
         self._folder = Folder(spark, f"{root}/{table.name}")
-        self._manifests = self._folder.child("_manifests")
-        self._known_version = 0
-        self._made: list[TemporaryFolder] = []
+        self._notes = Folder(spark, f"{root}/_notes/{table.name}")
 
     def exists(self) -> bool:
-        return self._version() > 0
-
-    def manifest(self) -> Manifest:
-        note = self._latest_note()
-        if not note:
-            return Manifest()
-        home = self._folder.absolute_path()
-        parts = [Part(home + path[1:] if path.startswith("./") else path, *rest) for path, *rest in note["parts"]]
-        return Manifest(parts, note["last_id"], note["labels"])
-
-    def written_table(self) -> Table:
-        """This table with the columns that its last writer declared."""
-        note = self._latest_note()
-        if not note:
-            raise FileNotFoundError(f"there is no table in {self._folder.path}")
-        return replace(self.table, schema=StructType.fromJson(note["schema"]), day_column=note["day_column"])
+        return self._folder.exists() or self._notes.holds("marker")
 
     def create(self) -> None:
-        """Begin without rows, unless this table exists already."""
-        if not self.exists():
-            self._commit(Manifest())
+        """Begin without rows, or else finish the write that an earlier run has left under way."""
+        self._folder.create()
+        self.finish_write()
 
     def start_as_copy(self, data_dir: str) -> None:
-        """Begin with the rows of a data folder's table, unless this table exists already.
+        """Begin with the rows of a data folder's table, unless this table exists already."""
+        if self.exists():
+            self.finish_write()
+        else:
+            self.append(read_table(self.spark, data_dir, self.table))
 
-        The copy only notes where the original's files are. It costs nothing however large they
-        are, and never changes them.
-        """
-        if not self.exists():
-            self._commit(replace(table_manifest(self.spark, data_dir, self.table), labels=()))
+    def has_written(self, label: str) -> bool:
+        """Whether any write so far had this ``label``."""
+        return self._notes.holds(_label_note(label)) or self._marker().label == label
 
-    def has_commit(self, label: str) -> bool:
-        """Whether one of the latest labelled writes had this ``label``."""
-        return label in self.manifest().labels
+    def last_id(self) -> int | None:
+        """The highest id that the table has ever held, if a write has been told where the ids stood."""
+        return self._marker().last_id
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or those of some ``days``; later writes do not show in the returned DataFrame."""
-        return read_parts(self.spark, self.table, self.manifest().parts, days)
-
-    def append(self, rows: DataFrame, label: str | None = None, last_id: int | None = None) -> Written:
-        """Add rows; without any, an existing table stays as it is. ``last_id`` is the highest id used so far."""
-        before = self.manifest()
-        written, highest = self._write(rows)
-        if written.count or not self.exists():
-            self._commit(_after(before, [*before.parts, *written.parts], last_id, highest, label))
-        return written
+        """The rows as of now, or those of some ``days``; later appends do not show in the returned DataFrame."""
+        marker = self._marker()
+        rows = self._scan(self._notes.child(marker.draft) if marker.draft else self._folder)
+        if marker.draft and marker.replaced is not None:
+            stored = self._scan(self._folder)
+            rows = rows.unionByName(stored.where(~falls_on("day", marker.replaced)) if marker.replaced else stored)
+        return (rows if days is None else rows.where(falls_on("day", days))).select(*self.table.columns)
+
+    def append(self, rows: DataFrame, label: str | None = None, ids_after: int | None = None) -> int:
+        """Add rows and return their number; without any, the table stays as it is.
+
+        With ``ids_after``, each task numbers its rows in a range of its own above that id while it writes them.
+        """
+        if ids_after is None:
+            return self._write(self._by_day(rows), [], label, None)
+        arranged = self._by_day(rows.withColumn(self.table.id_column, F.lit(None)))
+        numbered = arranged.withColumn(self.table.id_column, F.monotonically_increasing_id() + ids_after + 1)
+        return self._write(numbered, [], label, ids_after)
 
     def replace(
         self,
@@ -200,104 +169,97 @@ class CommitTable:
         *,
         label: str | None = None,
         last_id: int | None = None,
-        partition_by: str | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
         rows_per_file: int | None = None,
     ) -> None:
         """Make ``rows``, which may be computed from this table, its whole content or that of some ``days``.
 
-        With ``rows_per_file``, each task writes its rows in the order of their ids, in files of that size.
+        ``last_id`` is the highest id used so far. ``arrange`` deals the rows, which have their ``day`` by
+        then, to the writing tasks, and those start a new file after every ``rows_per_file``.
         """
-        before = self.manifest()
-        written, highest = self._write(rows, partition_by, rows_per_file)
-        staying = [
-            part if part.day else part._replace(replaced=sorted({*part.replaced, *days}))
-            for part in before.parts
-            if days is not None and part.day not in days
-        ]
-        self._commit(_after(before, [*staying, *written.parts], last_id, highest, label))
-
-    def is_fragmented(self) -> bool:
-        """Whether so many small writes have piled up, in the table or in one of its days, that merging pays."""
-        return bool(self._crowded_days())
-
-    def merge_fragments(self) -> None:
-        """Rewrite the days, or the table without days, that too many appends have fragmented."""
-        if crowded := self._crowded_days():
-            days = None if None in crowded else crowded
-            self.replace(self.read(days).hint("rebalance"), days)
-
-    def remove_superseded(self) -> None:
-        """Delete the folders that this object wrote and that no longer count. Readers from before may fail."""
-        live = [f"{part.path}/" for part in self.manifest().parts]
-        for folder in self._made:
-            if not any(path.startswith(f"{folder.path}/") for path in live):
-                folder.remove()
-
-    def _crowded_days(self) -> set[str | None]:
-        counts = Counter(part.day for part in self.manifest().parts)
-        return {day for day, count in counts.items() if count > MOST_LIVE_COMMITS}
+        replaced = [] if not self.exists() else None if days is None else sorted(days)
+        self._write(self._by_day(rows), replaced, label, last_id, arrange=arrange, rows_per_file=rows_per_file)
+
+    def finish_write(self, **layout) -> None:
+        """Bring the rows of the write that is under way, if there is one, into the table's own folder."""
+        marker = self._marker()
+        if not marker.draft:
+            return
+        draft = self._notes.child(marker.draft)
+        if marker.replaced == []:
+            draft.move_content_to(self._folder.create())
+        else:
+            self._overwrite(draft, marker.replaced, **layout)
+        if marker.label:
+            self._notes.write_note(_label_note(marker.label), "")
+        self._mark(Marker(marker.last_id))
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Give a small day to one task and a large one to several, so that files follow the size of the data."""
+        rows = conform(rows, self.table)
+        if not self.table.day_column:
+            return rows
+        dated = rows.withColumn("day", day_of(self.table.day_column))
+        return dated.hint("rebalance", "day").sortWithinPartitions("day")
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None = None, rows_per_file: int | None = None
-    ) -> tuple[Written, int | None]:
-        """Write a new folder, which does not count yet. Also returns the highest id in it."""
-        table, observation = self.table, Observation()
-        name = f"{self._version() + 1:08d}-{uuid4().hex[:12]}"
-        folder = TemporaryFolder(self.spark, f"{self._folder.absolute_path()}/{name}")
-        highest = F.max(table.id_column or F.lit(None).cast("long"))
-        rows = conform(rows, table).observe(observation, F.count("*").alias("count"), highest.alias("highest"))
-        if table.day_column:
-            rows, partition_by = rows.withColumn("day", day_of(table.day_column)), "day"
-        if rows_per_file:
-            rows = rows.sortWithinPartitions("day", table.id_column)
-        limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        rows.write.options(**limit).parquet(folder.path, mode="errorifexists", partitionBy=partition_by)
-
+        self, rows: DataFrame, replaced: list[str] | None, label: str | None, last_id: int | None, **layout
+    ) -> int:
+        name, observation = f"draft-{uuid4().hex}", Observation()
+        draft = TemporaryFolder(self.spark, self._notes.child(name).path)
+        highest = F.max(self.table.id_column or F.lit(None).cast("long")).alias("highest")
+        try:
+            rows.observe(observation, F.count("*").alias("count"), highest).write.parquet(
+                draft.path, partitionBy=self._partition
+            )
+            # Not before now, since the rows may have been read from an earlier write's draft.
+            self.finish_write()
+        except BaseException:
+            draft.remove()
+            raise
         measured = observation.get
-        if not measured["count"]:
-            folder.remove()
-            return Written([], 0), None
-        self._made.append(folder)
-        if not table.day_column:
-            return Written([Part(folder.path)], measured["count"]), measured["highest"]
-        days = (entry.removeprefix("day=") for entry in folder.names() if entry.startswith("day="))
-        parts = [Part(f"{folder.path}/day={day}", day, (), rows_per_file) for day in days]
-        return Written(parts, measured["count"]), measured["highest"]
-
-    def _commit(self, manifest: Manifest) -> None:
-        """The table's own folders are noted relative to it, so that it can be moved."""
-        home = f"{self._folder.absolute_path()}/"
-        parts = [
-            part._replace(path=part.path.replace(home, "./", 1)) if part.path.startswith(home) else part
-            for part in manifest.parts
-        ]
-        declared = {"schema": self.table.schema.jsonValue(), "day_column": self.table.day_column}
-        note = asdict(replace(manifest, parts=parts)) | declared
-        self._manifests.write_note(_manifest_name(self._version() + 1), json.dumps(note))
-
-    def _latest_note(self) -> dict | None:
-        version = self._version()
-        return json.loads(self._manifests.read_note(_manifest_name(version))) if version else None
-
-    def _version(self) -> int:
-        """The number of the latest manifest. They are consecutive, so a few probes find it without a listing."""
-        step = 1
-        while step:
-            if self._manifests.holds(_manifest_name(self._known_version + step)):
-                self._known_version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._known_version
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
-
-
-def _after(
-    before: Manifest, parts: list[Part], last_id: int | None, highest: int | None, label: str | None
-) -> Manifest:
-    last_id = before.last_id if last_id is None else last_id
-    labels = [*before.labels, label][-REMEMBERED_LABELS:] if label else before.labels
-    return Manifest(parts, None if last_id is None else max(last_id, highest or 0), labels)
+        if measured["count"] or replaced != []:
+            last_id = self.last_id() if last_id is None else last_id
+            last_id = None if last_id is None else max(last_id, measured["highest"] or 0)
+            self._mark(Marker(last_id, name, replaced, label))
+            self.finish_write(**layout)
+        else:
+            self._folder.create()
+        draft.remove()
+        return measured["count"]
+
+    def _overwrite(
+        self,
+        draft: Folder,
+        days: Sequence[str] | None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        rows_per_file: int | None = None,
+    ) -> None:
+        rows = self._scan(draft)
+        writer = writer_of(arrange(rows) if arrange else rows, rows_per_file)
+        writer = writer.option("partitionOverwriteMode", "static" if days is None else "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._partition)
+        # A dynamic overwrite passes over the days for which it has no rows.
+        folders = (f"day={day}" for day in days or ())
+        emptied = [self._folder.child(name) for name in folders if not draft.holds(name) and self._folder.holds(name)]
+        if emptied:
+            nothing = small_table(self.spark, self.table.schema, []).drop("day")
+            in_parallel(self.spark, [partial(export_folder, nothing, day.path) for day in emptied])
+
+    def _scan(self, folder: Folder) -> DataFrame:
+        schema = StructType([*self.table.schema])
+        if self.table.day_column and "day" not in schema.names:
+            schema.add("day", DateType())
+        if not folder.exists():
+            return small_table(self.spark, schema, [])
+        return self.spark.read.schema(schema).parquet(folder.path)
+
+    def _marker(self) -> Marker:
+        return Marker(**json.loads(self._notes.read_note("marker") or "{}"))
+
+    def _mark(self, marker: Marker) -> None:
+        self._notes.write_note("marker", json.dumps(marker._asdict()))
+
+
+def _label_note(label: str) -> str:
+    return f"labels/{quote(label, safe='')}"

@@ -1,15 +1,19 @@
 """The warehouse that loads write to, and its Parquet form. The database form is in ``database``."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from threading import Lock
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorhouse.functions.columns import stack
 from sensorhouse.model import Table
 from sensorhouse.operators.bags import union_all
-from sensorhouse.sources.tables import CommitTable, Part, days_of, falls_on, read_parts
+from sensorhouse.session import in_parallel
+from sensorhouse.sources.tables import ParquetTable
 
 
 class Warehouse(ABC):
@@ -31,25 +35,32 @@ class Warehouse(ABC):
     def read(self, table: Table, *columns: str) -> DataFrame:
         """The given columns of a table, or all of them, as of now."""
 
-    def read_days_of(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
-        """Like :meth:`read`, but only the days on which some of ``rows`` fall."""
-        return self.read(table, *columns).where(falls_on(table.day_column, days_of(rows, table.day_column)))
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        return [self.read(table) for table in tables]
 
     @abstractmethod
-    def is_empty(self, table: Table) -> bool:
-        """Whether the table has no rows."""
+    def read_days(self, table: Table, days: Collection[str], *columns: str) -> DataFrame:
+        """What a load compares its feed with: the rows of some ``days`` that finished writes have stored."""
 
     @abstractmethod
-    def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        order_by: Sequence[str] = (),
+        label: str | None = None,
+        stamps: Mapping[str, Column] | None = None,
+    ) -> int:
         """Store ``rows`` under new ids and return their number. Without rows nothing is written.
 
-        New ids are above all earlier ones, rise in ``order_by`` order and may have gaps. A write
-        whose ``label`` the table has just seen is skipped.
+        New ids are above all earlier ones, rise in ``order_by`` order and may have gaps. A write whose
+        ``label`` the table has seen is skipped. ``stamps`` fill columns with one value for the whole write.
         """
 
-    def journal(self, table: Table) -> CommitTable:
+    def journal(self, table: Table) -> ParquetTable:
         """A table without generated ids for the warehouse's own records, such as the rows set aside."""
-        return CommitTable(self.spark, self.folder, table)
+        return ParquetTable(self.spark, self.folder, table)
 
 
 class ParquetWarehouse(Warehouse):
@@ -57,8 +68,10 @@ class ParquetWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[Table]):
         super().__init__(spark, folder, tables)
-        self._stored = {table.name: CommitTable(spark, folder, table) for table in tables}
-        self._appended: dict[str, list[Part]] = {table.name: [] for table in tables}
+        self._stored = {table.name: ParquetTable(spark, folder, table) for table in tables}
+        self._last_ids_when_opened: dict[str, int] = {}
+        self._found_last_ids: dict[str, int] = {}
+        self._searching = Lock()
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, folder: str, tables: Sequence[Table]) -> Self:
@@ -67,8 +80,7 @@ class ParquetWarehouse(Warehouse):
         Tables that ``folder`` already has are kept, so a job can be run again on its own result.
         """
         warehouse = cls(spark, folder, tables)
-        for stored in warehouse._stored.values():
-            stored.start_as_copy(data_dir)
+        in_parallel(spark, [partial(stored.start_as_copy, data_dir) for stored in warehouse._stored.values()])
         return warehouse
 
     def create(self) -> None:
@@ -79,37 +91,38 @@ class ParquetWarehouse(Warehouse):
         rows = self._stored[table.name].read()
         return rows.select(*columns) if columns else rows
 
-    def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
-        return self._stored[table.name].read(days)
-
-    def read_days_of(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
-        return self.read_days(table, days_of(rows, table.day_column)).select(*columns or table.columns)
+    def read_days(self, table: Table, days: Collection[str], *columns: str) -> DataFrame:
+        rows = self._stored[table.name].read(days)
+        return rows.select(*columns) if columns else rows
 
     def read_appended(self, table: Table) -> DataFrame:
-        """The rows that have been appended to a table since this warehouse was opened."""
-        return read_parts(self.spark, table, self._appended[table.name])
-
-    def is_empty(self, table: Table) -> bool:
-        """A day's folder always holds rows, so only other files have to be opened."""
-        parts = self._stored[table.name].manifest().parts
-        return not any(part.day for part in parts) and self.read(table).isEmpty()
-
-    def append(self, table: Table, rows: DataFrame, *, order_by: Sequence[str] = (), label: str | None = None) -> int:
-        """Each task numbers its rows in a range of its own while it writes them, so they are written once.
+        """The rows of a table that have been appended since this warehouse was opened."""
+        return self.read(table).where(F.col(table.id_column) > F.lit(self._last_ids_when_opened.get(table.name)))
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        order_by: Sequence[str] = (),
+        label: str | None = None,
+        stamps: Mapping[str, Column] | None = None,
+    ) -> int:
+        """Facts are gathered by day, then numbered and written once, in as many files as their size asks for.
 
         Without an ``order_by``, a dimension's ids follow its names, however its rows were partitioned.
         """
         stored = self._stored[table.name]
-        if label and stored.has_commit(label):
+        if order_by and table.day_column:
+            raise ValueError(f"the ids of {table.name} follow its days")
+        if label and stored.has_written(label):
+            stored.finish_write()
             return 0
-        rows, last_id = rows.select(*table.value_columns), self.last_id(table)
+        rows, last_id = rows.withColumns(dict(stamps or {})).select(*table.value_columns), self.last_id(table)
         if order_by or table.name_column:
             rows = rows.orderBy(*order_by or [table.name_column])
-        numbered = rows.withColumn(table.id_column, F.monotonically_increasing_id() + last_id + 1)
-        written = stored.append(numbered, label, last_id)
-        self._appended[table.name] += written.parts
-        stored.merge_fragments()
-        return written.count
+        self._last_ids_when_opened.setdefault(table.name, last_id)
+        return stored.append(rows, label, ids_after=last_id)
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
         """Make ``rows``, which bring their own ids, the whole content of a table or of some of its ``days``."""
@@ -121,10 +134,22 @@ class ParquetWarehouse(Warehouse):
         Ids of removed rows count, and so do ids that a child row mentions without a parent: a new
         row would otherwise adopt those children.
         """
-        recorded = self._stored[table.name].manifest().last_id
+        recorded = self._stored[table.name].last_id()
         if recorded is not None:
             return recorded
-        holders = (holder for holder in self.tables if holder == table or table in holder.parents)
-        ids = [self.read(holder, table.id_column) for holder in holders if self._stored[holder.name].manifest().parts]
-        highest = union_all(ids).agg(F.max(table.id_column)).first()[0] if ids else None
-        return max(highest or 0, 0)
+        with self._searching:
+            if table.name not in self._found_last_ids:
+                self._found_last_ids = self._find_last_ids()
+        return self._found_last_ids[table.name]
+
+    def _find_last_ids(self) -> dict[str, int]:
+        """The highest ids of all tables that have none on record, in one job."""
+        wanted = [table for table in self.tables if self._stored[table.name].last_id() is None]
+        mentions = [
+            self.read(holder).select(stack("name", "id", **columns))
+            for holder in self.tables
+            if self._stored[holder.name].exists()
+            and (columns := {table.name: table.id_column for table in wanted if table in (holder, *holder.parents)})
+        ]
+        found = dict(union_all(mentions).groupBy("name").agg(F.max("id")).collect()) if mentions else {}
+        return {table.name: max(found.get(table.name) or 0, 0) for table in wanted}

@@ -15,8 +15,8 @@ from sensorhouse.functions.readings import is_plausible_time
 from sensorhouse.functions.times import HOUR, floor_time
 from sensorhouse.model import LONG, TEXT, TIME, Table, schema_of
 from sensorhouse.operators.dimensions import fed_names, stored_names
-from sensorhouse.sources.staging import output_folder
-from sensorhouse.sources.tables import CommitTable, days_of, read_table
+from sensorhouse.sources.staging import output_folder, short_lived_stages, stage
+from sensorhouse.sources.tables import ParquetTable, days_of, read_table
 from sensorhouse.streaming.base import FeedStream
 from sensorhouse.streaming.upserts import UpsertTable
 
@@ -37,7 +37,7 @@ class HourlyCounts(FeedStream):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.counts = CommitTable(spark, out_dir, self.TABLE)
+        self.counts = ParquetTable(spark, out_dir, self.TABLE)
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"counts": feed.where(present("create_at")).writeStream.foreachBatch(self._add_batch)}
@@ -47,7 +47,7 @@ class HourlyCounts(FeedStream):
 
     def _add_batch(self, batch: DataFrame, number: int) -> None:
         label = f"batch{number}"
-        if self.counts.has_commit(label) or not (days := days_of(batch, "create_at")):
+        if self.counts.has_written(label) or not (days := days_of(batch, "create_at")):
             return
         is_late = F.col("landed_at") > F.col("window_start") + F.lit(HOUR + self.GRACE)
         rows = batch.withColumn("window_start", floor_time("create_at", HOUR)).withColumns(
@@ -130,7 +130,7 @@ class UnknownNames(FeedStream):
 
     def _keep_unknown(self, names: DataFrame, batch: int) -> None:
         known = stored_names(partial(read_table, self.spark, self.warehouse_dir))
-        self.unknown.upsert(names.join(known, self.unknown.key, "left_anti"), batch)
+        self.unknown.upsert(names.join(known, self.unknown.key, "left_anti"))
 
 
 def stream_unknown_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,18 +161,18 @@ class DepartmentConflicts(FeedStream):
 
     def _find_conflicts(self, pairs: DataFrame, batch: int) -> None:
         """Go over all pairs of the batch's serials, so that even a row out of order corrects the first one."""
-        self.pairs.upsert(pairs, batch)
         # A serial has at most one row per department.
         serial = Window.partitionBy("sensor_serial")
-        compared = (
-            self.pairs.read()
-            .join(self.pairs.changed_in(batch), "sensor_serial", "left_semi")
-            .withColumn(
-                "first_department", F.min(F.struct("alert_at", "other_department")).over(serial)["other_department"]
+        first = F.min(F.struct("alert_at", "other_department")).over(serial)["other_department"]
+        with short_lived_stages():
+            changed = stage(pairs)
+            self.pairs.upsert(changed)
+            compared = (
+                self.pairs.read()
+                .join(changed, "sensor_serial", "left_semi")
+                .withColumns({"first_department": first, "n_departments": F.count("*").over(serial)})
             )
-            .withColumn("n_departments", F.count("*").over(serial))
-        )
-        self.conflicts.upsert(compared.where(F.col("n_departments") > 1), batch)
+            self.conflicts.upsert(compared.where(F.col("n_departments") > 1))
 
 
 def stream_department_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

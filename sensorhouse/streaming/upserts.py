@@ -1,4 +1,4 @@
-"""A table that a stream keeps up to date, one changed key at a time."""
+"""A table of one row per key that a stream keeps up to date."""
 
 from collections.abc import Sequence
 
@@ -7,38 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sensorhouse.model import LONG, Table
-from sensorhouse.sources.tables import CommitTable
+from sensorhouse.model import Table
+from sensorhouse.sources.tables import ParquetTable, conform
 
 
 class UpsertTable:
-    """Each batch appends its changed rows, and reading takes the latest row of every key.
+    """Each batch's rows are merged with the stored ones, and the table is written anew.
 
-    A batch thus costs as much as its changes, not as the table, and one that is replayed writes
-    the same rows under the same number, which changes nothing. Now and then the superseded rows
-    are compacted away.
+    This suits tables of about a dimension's size. A batch that is replayed changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, key: Sequence[str]):
         self.key = list(key)
-        self._changes = CommitTable(spark, folder, Table(name, StructType.fromDDL(schema).add("batch", LONG)))
+        self._stored = ParquetTable(spark, folder, Table(name, StructType.fromDDL(schema)))
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        self._changes.append(rows.withColumn("batch", F.lit(batch)))
-        if self._changes.is_fragmented():
-            self._changes.replace(self._latest(self._changes.read()))
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows``, one per key, in place of those with the same key. Null equals null."""
+        table = self._stored.table
+        both = conform(rows, table).withColumn("_age", F.lit(0)).union(self.read().withColumn("_age", F.lit(1)))
+        latest = F.min_by(F.struct(*(column for column in table.columns if column not in self.key)), "_age")
+        self._stored.replace(both.groupBy(*self.key).agg(latest.alias("latest")).select(*self.key, "latest.*"))
 
     def follow(self, aggregate: DataFrame) -> DataStreamWriter:
         """A writer that upserts the changed groups of a streaming aggregation after each batch."""
-        return aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
+        return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.upsert(rows))
 
     def read(self) -> DataFrame:
-        return self._latest(self._changes.read()).drop("batch")
-
-    def changed_in(self, batch: int) -> DataFrame:
-        return self._changes.read().where(F.col("batch") == batch).drop("batch")
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        values = [column for column in changes.columns if column not in self.key]
-        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-        return latest.select(*self.key, "latest.*").select(*changes.columns)
+        return self._stored.read()

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from sensorhouse.functions.times import moment
 from sensorhouse.model import FEED
 from sensorhouse.sources.feed import read_feed
-from sensorhouse.sources.tables import CommitTable
+from sensorhouse.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class WatermarkWatch(StreamingQueryListener):
     def __init__(self, spark: SparkSession, out_dir: str, clock: str, progress_folders: dict[str, str]):
         self.n_dropped = 0
         self._spark = spark
-        self._table = CommitTable(spark, out_dir, BEHIND_WATERMARK)
+        self._table = ParquetTable(spark, out_dir, BEHIND_WATERMARK)
         self._clock = clock
         self._progress_folders = progress_folders
         self._ended: set[str] = set()

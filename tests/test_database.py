@@ -1,10 +1,17 @@
+import random
 from collections import Counter
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from sensorhouse.model import DIMENSIONS, PRODUCT, READING_LOG, SENSOR
+from sensorhouse.plans.loading.facts import FactRule
 from sensorhouse.plans.loading.loader import load_feed
+from sensorhouse.plans.loading.reloads import StoppingDatabase
+from sensorhouse.plans.loading.restart import LoadStopped
 from sensorhouse.plans.maintenance.exports import database_export
 from sensorhouse.session import temporary_settings
 from sensorhouse.sources.database import (
@@ -14,10 +21,14 @@ from sensorhouse.sources.database import (
     DatabaseWarehouse,
     RefusedError,
     open_database,
+    scans,
 )
-from sensorhouse.sources.tables import read_table, small_table
+from sensorhouse.sources.database.client import Client
+from sensorhouse.sources.database.scans import MOST_STRETCHES, even_ranges, on_days
+from sensorhouse.sources.database.writes import MiscountError, SlicedWrite
+from sensorhouse.sources.tables import NO_DAY, read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
-from tests.support import at, bag, feed_of, write_tables
+from tests.support import at, bag, feed_of, reading, write_tables
 from tests.test_loader import ALL_NEW, BASE, NO_DEPARTMENT, NO_PRODUCT, counts, stored_readings
 
 
@@ -27,19 +38,46 @@ def database(spark):
         yield opened
 
 
+@pytest.fixture
+def sliced(spark, database):
+    """The same database with an empty fact table, written in slices of ten rows over three connections."""
+    database.create(READING_LOG, foreign_keys=False)
+    return Database(spark, Connection(database.connection.url, max_connections=3, rows_per_batch=5, rows_per_slice=10))
+
+
 @pytest.fixture
 def uploads(monkeypatch):
     """The number of rows of each upload during the test."""
-    sizes, insert = [], Database._insert
+    sizes, insert = [], Client.insert
 
-    def record(database, table, rows):
+    def record(client, table, rows):
         sizes.append(rows.count())
-        insert(database, table, rows)
+        insert(client, table, rows)
 
-    monkeypatch.setattr(Database, "_insert", record)
+    monkeypatch.setattr(Client, "insert", record)
     return sizes
 
 
+@pytest.fixture
+def queries(monkeypatch):
+    """The queries that are sent over the direct connection during the test."""
+    sent, numbers = [], Client.numbers
+    monkeypatch.setattr(Client, "numbers", lambda client, query: sent.append(query) or numbers(client, query))
+    return sent
+
+
+def sensor_facts(spark, count):
+    return spark.range(count).toDF("sensor_id")
+
+
+def stored_sensors(database):
+    return bag(database.read(READING_LOG).select("sensor_id"))
+
+
+def ledger_totals(database):
+    return database.client.numbers('SELECT COUNT(*), SUM("n_rows") FROM "load_slices"')[0]
+
+
 def test_loads_into_a_database_equal_loads_into_parquet(spark, database, tmp_path):
     tables = (*DIMENSIONS, READING_LOG)
     both = [
@@ -66,17 +104,175 @@ def test_rows_come_back_unchanged_in_even_parts_whatever_the_id_gaps(hostile, da
     assert len(sizes) == connections and max(sizes) - min(sizes) < connections
 
 
-def test_a_write_that_a_retried_task_doubled_is_taken_back(spark, database, monkeypatch):
+# Ids, and the most aggregates that they may take. Each further one narrows a bucket 32 times or more.
+ID_PATTERNS = {
+    "dense": (range(5, 6005), 1),
+    "scattered": (random.Random(0).sample(range(10**12), 6000), 1),
+    "clustered": ([*range(4500), *range(2**33, 2**33 + 1500)], 1),
+    "clustered and patchy": ([*range(4500), *range(2**33, 2**33 + 3000, 2)], 2),
+    "nested": ([-(2**63), 2**63 - 1, *range(-3000, 3000, 3), *(n**4 for n in range(10, 4008))], 64 // 5),
+}
+
+
+@pytest.mark.parametrize("pattern", ID_PATTERNS)
+def test_split_points_come_from_an_aggregate_and_give_even_parts(spark, database, queries, monkeypatch, pattern):
+    ids, most_aggregates = ID_PATTERNS[pattern]
     database.create(READING_LOG, foreign_keys=False)
-    facts = spark.range(50).select(F.col("id").alias("sensor_id"))
-    database.append(READING_LOG, facts)
-    insert, extra = Database._insert, iter([facts.limit(7)])
+    database.append(READING_LOG, small_table(spark, "log_id bigint", [(n,) for n in ids]))
+    queries.clear()
+    aggregates, count_ids = [], scans.count_ids
+    monkeypatch.setattr(scans, "count_ids", lambda *arguments: aggregates.append(1) or count_ids(*arguments))
+    ranges = even_ranges(Client(spark, replace(database.connection, max_connections=6)), READING_LOG, "1 = 1", 100)
+
+    sizes = [sum(first <= n <= last for n in ids) for first, last in ranges]
+    assert sum(sizes) == len(ids) and sizes == pytest.approx([1000] * 6, rel=0.125)
+    assert all("MIN(" in query or "MAX(" in query for query in queries)
+    assert 1 <= len(aggregates) <= most_aggregates
+
+
+def test_days_become_few_ranges():
+    assert on_days("t", {"2023-01-02", "2023-01-03", NO_DAY}) == (
+        """(("t" >= CAST('2023-01-02 00:00:00' AS TIMESTAMP) AND "t" < CAST('2023-01-04 00:00:00' AS TIMESTAMP))"""
+        ' OR "t" IS NULL)'
+    )
+    scattered = {(date(2020, 1, 1) + timedelta(days=2 * n)).isoformat() for n in range(500)}
+    assert on_days("t", scattered | {"1970-01-01"}).count(">=") == MOST_STRETCHES
+    assert "1970-01-02" in on_days("t", scattered | {"1970-01-01"})
+
+
+@pytest.mark.parametrize("keeps_wall_clock", [True, False])
+def test_any_set_of_days_is_read_exactly(hostile, database, monkeypatch, keeps_wall_clock):
+    monkeypatch.setattr(Client, "keeps_wall_clock", lambda _: keeps_wall_clock)
+    edges = [at(days=day) + timedelta(microseconds=shift) for day in range(100) for shift in (-1, 0)]
+    facts = list(enumerate([*edges, None, datetime(9999, 12, 31, 23)]))
+    database.create(READING_LOG, foreign_keys=False)
+    database.append(READING_LOG, small_table(hostile, "log_id bigint, create_at timestamp_ntz", facts))
+    for days in (set(), {NO_DAY, "9999-12-31"}, {f"{at(days=day):%F}" for day in range(0, 100, 2)}):
+        read = database.read(READING_LOG, days, rows_per_connection=10).select("log_id", "create_at")
+        assert bag(read) == Counter(fact for fact in facts if (f"{fact[1]:%F}" if fact[1] else NO_DAY) in days)
+
+
+def test_a_one_day_reload_fetches_only_the_keys_of_that_day(spark, database, tmp_path, monkeypatch):
+    warehouse = DatabaseWarehouse(database, str(tmp_path), (*DIMENSIONS, READING_LOG))
+    warehouse.create()
+    for _ in range(2):
+        database.index_days(READING_LOG)
+    load_feed(feed_of(spark, [reading(time=at(minute, day)) for day in range(20) for minute in range(3)]), warehouse)
+    fetched, select = [], Client.select
+
+    def record(client, table, conditions):
+        fetched.extend([select(client, table, conditions).count()] * (table == READING_LOG.name))
+        return select(client, table, conditions)
+
+    monkeypatch.setattr(Client, "select", record)
+    report = load_feed(feed_of(spark, [reading(time=at(minute, days=7)) for minute in range(5)]), warehouse)
+    assert report.added[READING_LOG.name] == 2 and fetched == [3]
+
+    # This is the database's own record of the statements that it has run.
+    statements = spark.read.jdbc(database.connection.url, "(SELECT SQL_TEXT FROM SYSCS_DIAG.STATEMENT_CACHE) AS s")
+    (scan,) = [text for (text,) in statements.collect() if text.startswith('SELECT "create_at"')]
+    assert on_days("create_at", {"2023-01-09"}) in scan and "log_id" not in scan.partition("FROM")[0]
+
+
+def test_slices_commit_at_the_same_time_each_with_its_ledger_row(spark, sliced, monkeypatch):
+    all_open, transact = Barrier(3), Client.transact
+
+    def wait_before_committing(client, work):
+        transact(client, lambda execute: (work(execute), work.__name__ == "move" and all_open.wait(60)))
+
+    monkeypatch.setattr(Client, "transact", wait_before_committing)
+    facts = sensor_facts(spark, 60).withColumn("log_id", F.col("sensor_id"))
+    assert sliced.append(READING_LOG, facts) == 60
+    assert stored_sensors(sliced) == bag(sensor_facts(spark, 60)) and ledger_totals(sliced) == (6, 60)
+    assert not sliced.client.number("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'upload%'")
+
+
+def test_a_slice_that_is_repeated_after_its_commit_adds_nothing(spark, sliced):
+    write = SlicedWrite(sliced.client, READING_LOG, sensor_facts(spark, 30), 30)
+    write.commit(write.slices[:2])
+    write.commit()
+    assert stored_sensors(sliced) == bag(sensor_facts(spark, 30)) and ledger_totals(sliced) == (3, 30)
+
+
+@pytest.mark.parametrize("has_committed", [True, False])
+def test_a_connection_lost_at_the_commit_loses_and_doubles_nothing(spark, sliced, monkeypatch, uploads, has_committed):
+    transact, losses = Client.transact, iter([True])
+
+    def lose_one(client, work):
+        is_lost = work.__name__ == "move" and next(losses, False)
+        if has_committed or not is_lost:
+            transact(client, work)
+        if is_lost:
+            raise ConnectionError
+
+    monkeypatch.setattr(Client, "transact", lose_one)
+    sliced.append(READING_LOG, sensor_facts(spark, 30))
+    assert stored_sensors(sliced) == bag(sensor_facts(spark, 30)) and len(uploads) == 4 - has_committed
+
+
+@pytest.mark.parametrize("method", [Database.append, Database.append_together])
+def test_a_write_that_a_retried_task_doubled_is_taken_back(spark, sliced, monkeypatch, method):
+    facts = sensor_facts(spark, 30)
+    method(sliced, READING_LOG, facts)
+    insert, extra = Client.insert, iter([facts.limit(7)])
     monkeypatch.setattr(
-        Database, "_insert", lambda self, table, rows: insert(self, table, rows.union(next(extra, rows.limit(0))))
+        Client, "insert", lambda self, table, rows: insert(self, table, rows.union(next(extra, rows.limit(0))))
     )
 
-    assert database.append(READING_LOG, facts) == 50
-    assert set(bag(database.read(READING_LOG).select("sensor_id")).values()) == {2}
+    assert method(sliced, READING_LOG, facts) == 30
+    assert set(stored_sensors(sliced).values()) == {2}
+
+
+def test_a_slice_that_keeps_failing_stops_the_write(spark, sliced, monkeypatch):
+    monkeypatch.setattr(Client, "insert", lambda *_: None)
+    with pytest.raises(MiscountError):
+        sliced.append(READING_LOG, sensor_facts(spark, 30))
+    assert ledger_totals(sliced) == (0, None)
+
+
+def test_the_copies_of_a_row_share_a_slice_unless_they_are_too_many(spark, sliced):
+    facts = spark.range(150).select(F.when(F.col("id") < 90, F.col("id") % 30).otherwise(-1).alias("sensor_id"))
+    slices = SlicedWrite(sliced.client, READING_LOG, facts, 150).slices
+    rows = spark.read.parquet(*(piece.file for piece in slices))
+    n_slices = dict(rows.groupBy("sensor_id").agg(F.count_distinct("_metadata.file_path")).collect())
+    assert max(piece.n_rows for piece in slices) <= 20 and sum(piece.n_rows for piece in slices) == 150
+    assert n_slices.pop(-1) >= 3 and sum(n_slices.values()) <= 31
+
+
+@pytest.mark.parametrize(
+    "rule, share", [(FactRule.INCREMENTAL, 0.0), (FactRule.INCREMENTAL, 1.0), *((rule, 0.5) for rule in FactRule)]
+)
+def test_a_stopped_load_that_is_repeated_equals_an_undisturbed_one(spark, database, tmp_path, rule, share):
+    connection = Connection(database.connection.url, max_connections=4, rows_per_batch=5, rows_per_slice=8)
+    warehouse, stopping = (
+        DatabaseWarehouse(target, str(tmp_path), (*DIMENSIONS, rule.table))
+        for target in (Database(spark, connection), StoppingDatabase(spark, connection, share))
+    )
+    warehouse.create()
+    load_feed(feed_of(spark, BASE), warehouse, rule)
+    first_run = bag(warehouse.read(rule.table))
+
+    # One reading has more copies than a slice holds, so the stop parts them.
+    new = [*[ALL_NEW] * 50, *[NO_PRODUCT, reading(time=None)] * 3]
+    with pytest.raises(LoadStopped):
+        load_feed(feed_of(spark, BASE + new), stopping, rule)
+    at_stop = bag(warehouse.read(rule.table))
+    load_feed(feed_of(spark, BASE + new), warehouse, rule)
+
+    stored, skips_known = bag(warehouse.read(rule.table)), rule in (FactRule.INCREMENTAL, FactRule.RESUME)
+    assert first_run <= at_stop <= stored and (first_run < at_stop < stored) == (0 < share < 1)
+    assert min(stored - first_run)[0] > max(first_run)[0]
+    copies = Counter(fact[2:] for fact in stored - first_run)
+    assert sorted(copies.values()) == ([3, 3, 50] if skips_known else [1, 1, 2, 3, 3, 50])
+    assert [(run.number, run.n_rows) for run in database.ledger.runs(rule.table)] == [(1, 4), (2, copies.total())]
+    if skips_known:
+        assert load_feed(feed_of(spark, BASE + new), warehouse, rule).added[rule.table.name] == 0
+
+
+def test_a_labelled_write_happens_once(spark, sliced, tmp_path):
+    warehouse = DatabaseWarehouse(sliced, str(tmp_path), [READING_LOG])
+    facts = small_table(spark, READING_LOG.schema, [(None, at(0), 1, 1, None)])
+    assert [warehouse.append(READING_LOG, facts, label=label) for label in ("it's", "it's", "other")] == [1, 0, 1]
 
 
 def test_the_database_enforces_the_keys_and_keeps_nothing_of_a_refused_write(spark, database, uploads):
@@ -86,7 +282,7 @@ def test_the_database_enforces_the_keys_and_keeps_nothing_of_a_refused_write(spa
     orphan = small_table(spark, "sensor_serial string, department_id bigint", [("s", 5)])
     for table, rows in ((PRODUCT, repeated), (SENSOR, orphan)):
         with pytest.raises(RefusedError):
-            database.append(table, rows)
+            database.append_together(table, rows)
         assert database.read(table).isEmpty()
     assert len(uploads) == 2
 
@@ -97,28 +293,29 @@ def test_facts_meet_their_keys_in_the_first_write_and_in_later_ones(spark, datab
 
     for table in (*DIMENSIONS, READING_LOG):
         database.create(table)
-    database._transact("""INSERT INTO "product" ("product_name") VALUES ('a')""")
+    database.client.execute("""INSERT INTO "product" ("product_name") VALUES ('a')""")
     for log_id in (1, 2):
         for broken in (facts((7, 1), (8, 5)), facts((7, 1), (7, None))):
             with pytest.raises(RefusedError):
                 database.append(READING_LOG, broken)
         with pytest.raises(RefusedError):
-            database._transact('INSERT INTO "reading_log" ("log_id", "sensor_id") VALUES (9, 5)')
+            database.client.execute('INSERT INTO "reading_log" ("log_id", "sensor_id") VALUES (9, 5)')
         database.append(READING_LOG, facts((log_id, 1)))
     assert bag(database.read(READING_LOG).select("log_id", "product_id")) == {(1, 1): 1, (2, 1): 1}
 
 
 def test_a_row_that_another_writer_commits_meanwhile_survives(spark, database, monkeypatch):
     database.create(PRODUCT)
-    insert, intrusions = Database._insert, ["""INSERT INTO "product" ("product_name") VALUES ('theirs')"""]
+    insert, intrusions = Client.insert, ["""INSERT INTO "product" ("product_name") VALUES ('theirs')"""]
 
     def insert_with_company(self, table, rows):
         insert(self, table, rows.union(rows) if intrusions else rows)
         if intrusions:
-            self._transact(intrusions.pop())
+            self.execute(intrusions.pop())
 
-    monkeypatch.setattr(Database, "_insert", insert_with_company)
-    assert database.append(PRODUCT, small_table(spark, "product_name string", [("b",), ("a",)]), ["product_name"]) == 2
+    monkeypatch.setattr(Client, "insert", insert_with_company)
+    names = small_table(spark, "product_name string", [("b",), ("a",)])
+    assert database.append_together(PRODUCT, names, ["product_name"]) == 2
     assert bag(database.read(PRODUCT)) == {(1, "theirs"): 1, (2, "a"): 1, (3, "b"): 1}
 
 
@@ -136,7 +333,7 @@ def test_a_sync_is_all_or_nothing_and_a_second_one_sends_nothing(spark, database
         return small_table(spark, READING_LOG.schema, [(n, None, product, None, None) for n, product in rows])
 
     database.create(READING_LOG, foreign_keys=False)
-    database._transact('ALTER TABLE "reading_log" ADD CHECK ("product_id" > 0)')
+    database.client.execute('ALTER TABLE "reading_log" ADD CHECK ("product_id" > 0)')
     stored, source = facts((1, 1), (2, None), (3, 3)), facts((2, None), (3, None), (4, 4))
     database.append(READING_LOG, stored)
     with pytest.raises(RefusedError):
@@ -146,7 +343,7 @@ def test_a_sync_is_all_or_nothing_and_a_second_one_sends_nothing(spark, database
     changes = database.synchronise(READING_LOG, source).select("log_id", "action")
     assert set(bag(changes)) == {(1, "deleted"), (3, "updated"), (4, "inserted")}
     assert bag(database.read(READING_LOG)) == bag(source)
-    assert database.synchronise(READING_LOG, source).isEmpty() and uploads == [3, 4, 3, 0]
+    assert database.synchronise(READING_LOG, source).isEmpty() and uploads == [3, 4, 3]
 
 
 def test_an_unreachable_database_is_reported_first(spark, database):

@@ -1,4 +1,3 @@
-import os
 from collections import Counter
 from contextlib import nullcontext
 
@@ -7,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sensorhouse.functions.times import moment
 from sensorhouse.model import DATALOG, DEPARTMENT, DIMENSIONS, FEED, PRODUCT, READING_LOG, SENSOR
 from sensorhouse.operators.dimensions import with_names
 from sensorhouse.plans.integrity.keys import warehouse_audit
@@ -17,6 +17,7 @@ from sensorhouse.plans.loading.loads import table_counts, warehouse_load, wareho
 from sensorhouse.plans.loading.restart import LoadStopped, StoppingWarehouse
 from sensorhouse.plans.loading.series import load_new_deliveries
 from sensorhouse.plans.loading.strict import ConstraintError, load_strictly, warehouse_load_strict
+from sensorhouse.session import temporary_settings
 from sensorhouse.sources.tables import read_result, read_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from tests.support import at, bag, feed_of, reading, write_tables
@@ -63,7 +64,7 @@ def stored_readings(warehouse):
 
 
 def commits(folder):
-    return {table: sorted(os.listdir(folder / table)) for table in os.listdir(folder)}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 @pytest.mark.parametrize("scenario", SCENARIOS)
@@ -151,7 +152,7 @@ def test_a_load_reads_only_the_stored_days_that_it_is_fed(request, tmp_path, ses
     spark = request.getfixturevalue(session)
     warehouse = new_warehouse(spark, tmp_path, rule.table)
     load_feed(feed_of(spark, [reading(time=at(days=day)) for day in range(3)]), warehouse, rule)
-    first_day, _, last_day = sorted(tmp_path.glob(f"{rule.table.name}/*/day=*/*.parquet"), key=lambda p: p.parent.name)
+    first_day, _, last_day = sorted(tmp_path.glob(f"{rule.table.name}/day=*/*.parquet"))
     for path in (first_day, last_day):
         path.write_text("deliberately corrupted, so that reading it fails")
 
@@ -160,6 +161,56 @@ def test_a_load_reads_only_the_stored_days_that_it_is_fed(request, tmp_path, ses
     assert load_feed(feed_of(spark, [new]), warehouse, rule).added[rule.table.name] == 1
 
 
+def scattered_feed(spark, n_rows, day):
+    """Distinct readings in 32 tasks, each of which holds rows of every day."""
+    number = F.col("id")
+    time = moment(at(0)) + F.make_dt_interval(day.cast("int"), secs=F.pmod(F.xxhash64(number), F.lit(86_400)))
+    values = [F.lit("d1"), (number % 97).cast("string"), time, (number % 89).cast("string"), time, F.lit("file"), time]
+    return spark.range(0, n_rows, numPartitions=32).select(*values).toDF(*FEED.columns)
+
+
+def files_per_day(warehouse, table):
+    return Counter(path.split("/")[-2] for path in warehouse.read(table).inputFiles())
+
+
+@pytest.mark.parametrize("rule", list(FactRule))
+def test_each_load_adds_one_file_to_a_small_day_however_many_tasks_it_has(spark, tmp_path, rule):
+    warehouse = new_warehouse(spark, tmp_path, rule.table)
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, many_tasks):
+        for n_loads in (1, 2):
+            load_feed(scattered_feed(spark, 3000 * n_loads, F.col("id") % 10), warehouse, rule)
+            assert list(files_per_day(warehouse, rule.table).values()) == [n_loads] * 10
+
+
+def test_a_large_day_is_written_by_more_tasks_the_larger_it_is(spark, tmp_path):
+    n_files = []
+    for n_rows in (50_000, 200_000):
+        warehouse = new_warehouse(spark, tmp_path / str(n_rows))
+        with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+            load_feed(scattered_feed(spark, n_rows, F.lit(0)), warehouse)
+        assert warehouse.read(READING_LOG, "log_id").distinct().count() == n_rows
+        n_files += files_per_day(warehouse, READING_LOG).values()
+    assert 1 < n_files[0] and 3 * n_files[0] <= n_files[1] < 32
+
+
+@pytest.mark.parametrize("session", ["spark", "hostile"])
+@pytest.mark.parametrize("rule", [FactRule.INCREMENTAL, FactRule.STAMPED])
+def test_a_later_load_scans_its_feed_twice_and_learns_its_days_from_the_census(request, tmp_path, session, rule):
+    spark = request.getfixturevalue(session)
+    warehouse, scanned = new_warehouse(spark, tmp_path, rule.table), spark.sparkContext.accumulator(0)
+    load_feed(feed_of(spark, BASE), warehouse, rule)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    feed = feed_of(spark, [*BASE, SAME_EXPIRY]).mapInArrow(counted, FEED.schema)
+    assert load_feed(feed, warehouse, rule).added[rule.table.name] == (rule is FactRule.INCREMENTAL)
+    assert scanned.value == 2 * 5
+
+
 names = st.sampled_from([None, "", "a", "A", "a ", "x" * 256])
 rows = st.lists(
     st.builds(reading, names, names, st.sampled_from([None, at(0), at(1)]), names, st.sampled_from([None, 88]))

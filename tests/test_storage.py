@@ -2,6 +2,7 @@ import os
 from collections import Counter
 from datetime import datetime
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sensorhouse.model import DATALOG, PRODUCT, READING_COLUMNS, READING_LOG
-from sensorhouse.session import temporary_settings
+from sensorhouse.plans.maintenance.compaction import merge_files
+from sensorhouse.session import in_parallel, temporary_settings
 from sensorhouse.sources import staging
 from sensorhouse.sources.feed import read_feed, write_slices
 from sensorhouse.sources.folders import Folder
-from sensorhouse.sources.tables import NO_DAY, CommitTable, read_table, small_table
+from sensorhouse.sources.tables import NO_DAY, ParquetTable, read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from tests.support import at, bag, feed_of, reading, write_rows, write_tables
 
@@ -27,28 +29,28 @@ def names(spark, *values):
 
 
 def test_appends_add_up_until_a_replace(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path), PRODUCT)
+    table = ParquetTable(spark, str(tmp_path), PRODUCT)
     table.append(products(spark, (1, "a")), label="first")
     earlier = table.read()
     table.append(products(spark, (2, "b")).select("product_name", "product_id"))
     assert set(bag(table.read())) == {(1, "a"), (2, "b")}
+    assert set(bag(earlier)) == {(1, "a")}
 
     table.replace(table.read().where("product_id = 2"))
     assert set(bag(read_table(spark, str(tmp_path), PRODUCT))) == {(2, "b")}
-    assert set(bag(earlier)) == {(1, "a")}
-    assert table.has_commit("first") and not table.has_commit("second")
+    assert table.has_written("first") and not table.has_written("second")
 
 
 def test_a_write_that_stops_changes_nothing(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path), PRODUCT)
+    table = ParquetTable(spark, str(tmp_path), PRODUCT)
     table.append(products(spark, (1, "a")))
     failing = spark.range(100).select(
         F.col("id").alias("product_id"), F.assert_true(F.col("id") < 99).alias("product_name")
     )
     with pytest.raises(PySparkException):
         table.replace(failing)
-    os.makedirs(tmp_path / "product" / "00000007-append")
-    write_rows(tmp_path / "product" / "00000007-append" / "half.parquet", PRODUCT, [(9, "half written")])
+    os.makedirs(tmp_path / "_notes" / "product" / "draft-7")
+    write_rows(tmp_path / "_notes" / "product" / "draft-7" / "half.parquet", PRODUCT, [(9, "half written")])
 
     table.append(products(spark, (2, "b")))
     assert set(bag(table.read())) == {(1, "a"), (2, "b")}
@@ -68,18 +70,20 @@ def test_ids_of_removed_rows_and_of_orphans_are_not_given_out(spark, tmp_path):
     original = write_tables(tmp_path / "original", product=[(5, "a")], datalog=[(1, None, 8, None, None)])
     warehouse = ParquetWarehouse.copy_of(spark, original, str(tmp_path / "copy"), [PRODUCT, DATALOG])
     warehouse.append(PRODUCT, names(spark, "b"))
+    assert set(bag(warehouse.read_appended(PRODUCT))) == {(9, "b")}
     warehouse.replace(PRODUCT, products(spark))
     warehouse.append(PRODUCT, names(spark, "c"))
-    assert set(bag(warehouse.read_appended(PRODUCT))) == {(9, "b"), (10, "c")}
+    assert set(bag(warehouse.read_appended(PRODUCT))) == {(10, "c")}
 
 
-def test_a_dimension_in_many_pieces_is_compacted_and_its_ids_go_on(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 2)
+def test_a_dimension_in_many_pieces_is_compacted_and_its_ids_go_on(spark, tmp_path):
     warehouse = ParquetWarehouse(spark, str(tmp_path), [PRODUCT])
-    for name in "abcd":
+    for name in "abc":
         warehouse.append(PRODUCT, names(spark, name))
+    merge_files(ParquetTable(spark, str(tmp_path), PRODUCT))
+    warehouse.append(PRODUCT, names(spark, "d"))
     assert bag(warehouse.read(PRODUCT)) == bag(warehouse.read_appended(PRODUCT)) == Counter(enumerate("abcd", 1))
-    assert len(CommitTable(spark, str(tmp_path), PRODUCT).manifest().parts) == 2
+    assert len(warehouse.read(PRODUCT).inputFiles()) == 2
 
 
 def facts(spark, *rows):
@@ -89,7 +93,7 @@ def facts(spark, *rows):
 def test_days_are_read_and_replaced_alone_also_in_a_copy_that_is_moved(spark, tmp_path):
     times = {1: at(0), 2: at(days=1), 3: None, 4: datetime(9999, 12, 31)}
     original = write_tables(tmp_path / "original", reading_log=[(*fact, None, None, None) for fact in times.items()])
-    table = CommitTable(spark, str(tmp_path / "copy"), READING_LOG)
+    table = ParquetTable(spark, str(tmp_path / "copy"), READING_LOG)
     table.start_as_copy(original)
     table.append(facts(spark, *((log_id + 10, time) for log_id, time in times.items())))
     assert set(bag(table.read({"2023-01-03", NO_DAY}).select("log_id"))) == {(2,), (3,), (12,), (13,)}
@@ -100,16 +104,46 @@ def test_days_are_read_and_replaced_alone_also_in_a_copy_that_is_moved(spark, tm
     assert set(bag(moved.select("log_id"))) == {(2,), (4,), (12,), (14,), (20,)}
 
 
-def test_many_appends_leave_few_folders_to_read_and_the_history_is_never_listed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 3)
-    listed, names_of = [], Folder.names
-    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names_of(folder)) or listed[-1])
-    for batch in range(10):
-        warehouse = ParquetWarehouse(spark, str(tmp_path), [READING_LOG])
-        warehouse.append(READING_LOG, facts(spark, (None, at(days=batch > 0))), label=f"batch{batch}")
-        assert len(warehouse.read(READING_LOG).inputFiles()) <= 4
-    assert max(map(len, listed)) <= 2
-    assert sorted(bag(warehouse.read(READING_LOG, "log_id"))) == [(n,) for n in range(1, 11)]
+def test_any_parquet_reader_sees_the_table_and_a_replaced_day_keeps_no_old_file(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), READING_LOG)
+    table.append(facts(spark, (1, at(0)), (2, at(days=1)), (3, None)))
+    for log_id in (4, 5):
+        table.replace(facts(spark, (log_id, at(0))), {"2023-01-02", NO_DAY})
+    assert duckdb.sql(f"SELECT log_id FROM '{tmp_path}/reading_log/*/*.parquet' ORDER BY 1").fetchall() == [(2,), (5,)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("kind", ["append", "some days", "all days"])
+def test_a_write_that_stops_halfway_into_the_table_is_read_whole_and_finished_later(spark, tmp_path, monkeypatch, kind):
+    def stop_after_one_day(*_, **__):
+        (new,) = tmp_path.glob("_notes/reading_log/draft-*/day=2023-01-02/*.parquet")
+        (os.rename if kind == "append" else os.link)(new, tmp_path / "reading_log" / "day=2023-01-02" / new.name)
+        raise InterruptedError
+
+    table, new_rows = ParquetTable(spark, str(tmp_path), READING_LOG), facts(spark, (3, at(0)), (4, None))
+    table.append(facts(spark, (1, at(0)), (2, at(days=1))))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_content_to", stop_after_one_day)
+        patch.setattr(ParquetTable, "_overwrite", stop_after_one_day)
+        if kind == "append":
+            table.append(new_rows, "stopped")
+        else:
+            table.replace(new_rows, {"2023-01-02", NO_DAY} if kind == "some days" else None, label="stopped")
+
+    expected = [(n,) for n in {"append": (1, 2, 3, 4), "some days": (2, 3, 4), "all days": (3, 4)}[kind]]
+    assert bag(read_table(spark, str(tmp_path), READING_LOG).select("log_id")) == Counter(expected)
+    assert table.has_written("stopped")
+    ParquetTable(spark, str(tmp_path), READING_LOG).append(facts(spark, (5, at(0))))
+    assert bag(spark.read.parquet(str(tmp_path / "reading_log")).select("log_id")) == Counter([*expected, (5,)])
+    assert table.has_written("stopped")
+
+
+def test_no_label_is_ever_forgotten(spark, tmp_path):
+    table, row = ParquetTable(spark, str(tmp_path), PRODUCT), products(spark, (1, "a"))
+    for label in [f"write/{number}" for number in range(101)] * 2:
+        if not table.has_written(label):
+            table.append(row, label)
+    assert table.read().count() == 101
 
 
 def test_a_missing_table_is_an_error_not_an_empty_one(spark, tmp_path):
@@ -158,6 +192,13 @@ def test_short_lived_stages_are_removed_and_others_stay(spark):
     assert staging.shared_folder(spark).removeprefix("file:") in lasting
 
 
+def test_parallel_steps_stage_into_the_enclosing_block(spark):
+    with staging.short_lived_stages():
+        staged = in_parallel(spark, [lambda: staging.stage(spark.range(3)).inputFiles()[0].removeprefix("file://")] * 2)
+        assert all(map(os.path.exists, staged))
+    assert not any(map(os.path.exists, staged))
+
+
 def test_temporary_settings_are_undone(spark):
     settings = {"spark.sql.shuffle.partitions": "77", "spark.sql.files.maxRecordsPerFile": "5"}
     before = spark.conf.getAll

@@ -165,11 +165,10 @@ def test_a_stream_can_keep_running(spark, tmp_path):
         query.stop()
 
 
-def test_compaction_keeps_the_latest_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("sensorhouse.sources.tables.MOST_LIVE_COMMITS", 2)
+def test_upserts_keep_the_latest_rows_and_nothing_else_on_disk(spark, tmp_path):
     schema = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), "table", schema, ["key"])
-    for batch, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 3)], [(None, None)]]):
-        table.upsert(small_table(spark, schema, rows), batch)
+    for rows in ([("a", 1), (None, 1)], [("a", 2)], [("b", 3)], [(None, None)]):
+        table.upsert(small_table(spark, schema, rows))
     assert set(bag(table.read())) == {("a", 2), ("b", 3), (None, None)}
-    assert len({os.path.dirname(path) for path in table.read().inputFiles()}) == 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1

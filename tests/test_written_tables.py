@@ -19,7 +19,7 @@ from sensorhouse.plans.maintenance.merges import product_merge_variants, sensor_
 from sensorhouse.plans.maintenance.restatement import warehouse_restate
 from sensorhouse.plans.maintenance.retention import purge_expired_readings
 from sensorhouse.plans.maintenance.stamps import datalog_remove_replays
-from sensorhouse.sources.tables import CommitTable, read_result, read_table, small_table
+from sensorhouse.sources.tables import ParquetTable, read_result, read_table, small_table
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from tests.support import assert_meets_definition, at, bag, duck, feed_of, reading, write_tables
 
@@ -126,7 +126,7 @@ def test_only_the_day_that_changes_is_rewritten(spark, tmp_path, job):
         sensor=[(1, "s1", None)],
         reading_staged=[(1, at(1), 1, 1, None), right],
     )
-    facts = CommitTable(spark, str(tmp_path / "out"), READING_LOG)
+    facts = ParquetTable(spark, str(tmp_path / "out"), READING_LOG)
     facts.append(small_table(spark, READING_LOG.schema, [right, wrong]))
     before = set(facts.read().inputFiles())
     job(spark, data, str(tmp_path / "out"))
@@ -163,22 +163,23 @@ def test_compaction_leaves_full_files_with_separate_ids_and_then_rests(hostile,
     for files in ids.values():
         ordered = sorted(log_id for held in files.values() for log_id in held)
         assert sorted(files.values()) == [ordered[first : first + 7] for first in range(0, len(ordered), 7)]
-    written = set(tmp_path.glob("reading_log/*/*/*.parquet"))
+    written = set(tmp_path.glob("reading_log/*/*.parquet"))
     assert len(written) == sum(map(len, ids.values())) > len(ids)
 
     warehouse_compact(hostile, awkward_dir, str(tmp_path), rows_per_file=7, n_appends=3)
-    assert set(tmp_path.glob("reading_log/*/*/*.parquet")) == written
+    assert set(tmp_path.glob("reading_log/*/*.parquet")) == written
 
 
-def test_a_compaction_that_stops_changes_nothing_and_compact_days_stay(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", ["_mark", "_overwrite"])
+def test_a_compaction_that_stops_changes_nothing_and_compact_days_stay(spark, tmp_path, monkeypatch, step):
     rows = [(n, at(days=n % 2), None, None, None) for n in range(6)]
-    facts = CommitTable(spark, str(tmp_path), READING_LOG)
+    facts = ParquetTable(spark, str(tmp_path), READING_LOG)
     facts.append(small_table(spark, READING_LOG.schema, rows[:5]))
     compact(facts)
-    (untouched,) = facts.read({"2023-01-02"}).inputFiles()
+    (untouched,) = [path for path in facts.read().inputFiles() if "day=2023-01-02" in path]
     facts.append(small_table(spark, READING_LOG.schema, rows[5:]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(CommitTable, "_commit", stop)
+        patch.setattr(ParquetTable, step, stop)
         compact(facts)
     assert bag(facts.read()) == Counter(rows)
 
@@ -189,7 +190,7 @@ def test_a_compaction_that_stops_changes_nothing_and_compact_days_stay(spark, tm
 
 def test_each_delivery_ends_in_one_place_even_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(CommitTable, "replace", stop)
+        patch.setattr(ParquetTable, "replace", stop)
         feed_archive_loaded(spark, small_dir, str(tmp_path))
     assert_meets_definition(feed_archive_loaded, feed_archive_loaded(spark, small_dir, str(tmp_path)), small_dir)
     landing, archive = (bag(read_table(spark, str(tmp_path), table)) for table in (LANDING, ARCHIVE))
