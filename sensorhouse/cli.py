@@ -11,15 +11,18 @@ from pyspark.sql import SparkSession
 from sensorhouse.jobs import JOBS
 from sensorhouse.model import DATALOG, DIMENSIONS, PERIOD_END, PERIOD_START, READING_LOG
 from sensorhouse.plans.feed.generator import Plant, generate_feed
+from sensorhouse.plans.feed.screening import screen_files
 from sensorhouse.plans.loading.facts import FactRule
-from sensorhouse.plans.loading.loader import load_feed, record_report
+from sensorhouse.plans.loading.loader import MOVED_SENSORS, SET_ASIDE, load_feed, record_report
 from sensorhouse.plans.loading.loads import table_counts
+from sensorhouse.plans.loading.series import LOADED_DELIVERIES
 from sensorhouse.plans.loading.strict import load_strictly
-from sensorhouse.plans.maintenance.compaction import compact
+from sensorhouse.plans.maintenance.compaction import compact, merge_files
+from sensorhouse.plans.maintenance.rollback import roll_back
 from sensorhouse.session import open_session
 from sensorhouse.sources.database import SETTINGS_PREFIX, Connection, Database, DatabaseWarehouse
 from sensorhouse.sources.feed import SLICE_LENGTHS, read_feed, write_slices
-from sensorhouse.sources.tables import CommitTable
+from sensorhouse.sources.tables import ParquetTable
 from sensorhouse.sources.warehouse import ParquetWarehouse
 from sensorhouse.streaming.load import WarehouseLoad
 from sensorhouse.streaming.readings import Deduplication, ExpiryMismatches
@@ -68,6 +71,8 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     else:
         warehouse = ParquetWarehouse(spark, options.warehouse, tables)
     warehouse.create()
+    if options.database and options.index_days:
+        warehouse.database.index_days(rule.table)
 
     feed = read_feed(spark, options.feed, options.nanoseconds)
     if strict:
@@ -79,7 +84,19 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     for table in (READING_LOG, DATALOG):
-        compact(CommitTable(spark, options.warehouse, table), options.rows_per_file)
+        compact(ParquetTable(spark, options.warehouse, table), options.rows_per_file)
+    for table in (*DIMENSIONS, SET_ASIDE, MOVED_SENSORS, LOADED_DELIVERIES):
+        merge_files(ParquetTable(spark, options.warehouse, table))
+
+
+def _screen(spark: SparkSession, options: Namespace) -> None:
+    screen_files(spark, options.landing, options.out).files.groupBy("status").count().show()
+
+
+def _roll_back(spark: SparkSession, options: Namespace) -> None:
+    warehouse = ParquetWarehouse(spark, options.warehouse, (*DIMENSIONS, DATALOG, READING_LOG))
+    for table, count in roll_back(warehouse, options.archive, options.cut_off).items():
+        print(f"moved {count} rows of {table} to {options.archive}")
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
@@ -127,13 +144,25 @@ def _parser() -> ArgumentParser:
     load.add_argument("--load-time", type=datetime.fromisoformat, help="the stamp of a stamped or strict load")
     load.add_argument("--nanoseconds", action="store_true", help="the files hold nanosecond times")
     load.add_argument("--database", action="store_true", help=f"load into the database in {SETTINGS_PREFIX}*")
+    load.add_argument("--index-days", action="store_true", help="give the database's facts an index on their day")
     load.set_defaults(act=_load)
 
-    compaction = commands.add_parser("compact", help="rewrite a warehouse's facts as few files per day")
+    compaction = commands.add_parser("compact", help="rewrite a warehouse's tables as few large files")
     compaction.add_argument("warehouse")
     compaction.add_argument("--rows-per-file", type=int, default=10_000_000)
     compaction.set_defaults(act=_compact)
 
+    screening = commands.add_parser("screen", help="pass on a landing folder's good files and quarantine the others")
+    screening.add_argument("landing")
+    screening.add_argument("out", help="the folder for screened_feed, screened_files and quarantine")
+    screening.set_defaults(act=_screen)
+
+    rollback = commands.add_parser("rollback", help="undo the stamped loads from a time on")
+    rollback.add_argument("warehouse")
+    rollback.add_argument("archive", help="the folder that takes the removed rows")
+    rollback.add_argument("cut_off", type=datetime.fromisoformat, help="the earliest load time to undo")
+    rollback.set_defaults(act=_roll_back)
+
     follow = commands.add_parser("follow", help="run a stream on a landing folder")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("landing")

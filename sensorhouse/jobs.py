@@ -41,6 +41,7 @@ from sensorhouse.plans.loading.loads import (
     warehouse_load_incremental,
 )
 from sensorhouse.plans.loading.previews import load_dry_run, load_preflight
+from sensorhouse.plans.loading.reloads import warehouse_reload_database
 from sensorhouse.plans.loading.restart import warehouse_load_restart
 from sensorhouse.plans.loading.series import warehouse_load_series
 from sensorhouse.plans.loading.strict import warehouse_load_strict
@@ -49,6 +50,7 @@ from sensorhouse.plans.maintenance.exports import database_export, database_sync
 from sensorhouse.plans.maintenance.merges import product_merge_variants, sensor_department_upsert, staged_readings_merge
 from sensorhouse.plans.maintenance.restatement import warehouse_restate
 from sensorhouse.plans.maintenance.retention import purge_expired_readings
+from sensorhouse.plans.maintenance.rollback import warehouse_rollback
 from sensorhouse.plans.maintenance.stamps import (
     datalog_load_history,
     datalog_remove_replays,
@@ -97,6 +99,7 @@ JOBS: dict[str, Job] = {
         warehouse_load_incremental,
         warehouse_first_load,
         warehouse_load_database,
+        warehouse_reload_database,
         load_dry_run,
         load_preflight,
         warehouse_load_restart,
@@ -130,6 +133,7 @@ JOBS: dict[str, Job] = {
         database_sync,
         warehouse_restate,
         warehouse_compact,
+        warehouse_rollback,
         staged_readings_merge,
         sensor_department_upsert,
         product_merge_variants,
