@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from sensorhouse.operators.joins import lookup, shuffle_width
 
 Similar = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
+ChooseLinks = Callable[[pa.StructArray, pa.StructArray, Similar], np.ndarray]
 
 
-def link_crowds(members: DataFrame, crowds: DataFrame, similar: Similar, block_size: int) -> DataFrame:
+def link_crowds(
+    members: DataFrame, crowds: DataFrame, similar: Similar, block_size: int, choose_links: ChooseLinks | None = None
+) -> DataFrame:
     """Links (a, b) that connect the members of a bucket just as all their similar pairs would.
 
     ``members`` has a ``bucket``, a struct ``member`` with a long ``node``, and ``is_settled`` for
@@ -21,7 +24,9 @@ def link_crowds(members: DataFrame, crowds: DataFrame, similar: Similar, block_s
 
     A bucket is dealt into blocks of about ``block_size``. Each open block is joined with itself and
     with every later block, wherever a task is free, and yields fewer links than the two have members.
+    These are its :func:`spanning_links`, unless ``choose_links`` picks others.
     """
+    choose_links = choose_links or spanning_links
     blocks = crowds.select(
         "bucket", *(F.ceil(F.col(f"n_{kind}") / block_size).alias(f"{kind}_blocks") for kind in ("open", "settled"))
     )
@@ -50,7 +55,7 @@ def link_crowds(members: DataFrame, crowds: DataFrame, similar: Similar, block_s
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(batch["left"], batch["right"], strict=True)
-            links = [spanning_links(left.values, right.values, similar) for left, right in tiles]
+            links = [choose_links(left.values, right.values, similar) for left, right in tiles]
             yield pa.record_batch(list(np.unique(np.concatenate(links, axis=1), axis=1)), names=["a", "b"])
 
     tile = ["bucket", "first", "second"]

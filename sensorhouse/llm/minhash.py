@@ -1,11 +1,10 @@
-"""Hashes of word sequences: shingles, MinHash bands, winnowed windows and exact Jaccard similarity."""
+"""Hashes of word sequences: shingles, MinHash bands, seeds of windows and exact Jaccard similarity."""
 
 import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from sensorhouse.llm.blocks import Words, bounds_of, owners_of, ranges
 
@@ -60,18 +59,19 @@ def band_keys(bounds: np.ndarray, shingles: np.ndarray, banding: Banding) -> np.
     return keys
 
 
-def winnowed(hashes: WordHashes, owners: np.ndarray, window_words: int, passage_words: int) -> np.ndarray:
-    """The first words of chosen windows (Schleimer, Wilkerson and Aiken, 2003).
+def window_seeds(hashes: WordHashes, n_words: int, window_words: int, seed_words: int) -> np.ndarray:
+    """For the window that starts at each word, the first word of its seed (Schleimer, Wilkerson and Aiken, 2003).
 
-    Every ``passage_words`` words of a text choose their window with the least hash, so two texts that
-    share such a passage choose the same window in it, whatever surrounds it.
+    A window's seed is its shingle of ``seed_words`` with the least hash, and the first of equal ones.
+    Equal windows therefore have equal seeds, whatever surrounds them, and neighbours mostly share one.
     """
-    if len(owners) < passage_words:
+    if n_words < window_words:
         return np.zeros(0, np.int64)
-    starts = np.arange(len(owners) - window_words + 1)
-    passages = sliding_window_view(hashes(starts, starts + window_words), passage_words - window_words + 1)
-    chosen = (passages.argmin(axis=1) + starts[: len(passages)])[owners[: len(passages)] == owners[passage_words - 1 :]]
-    return chosen[np.diff(chosen, prepend=-1) > 0]
+    starts, n_choices = np.arange(n_words - seed_words + 1), window_words - seed_words + 1
+    least, covered = hashes(starts, starts + seed_words) >> 32 << 32 | starts.astype(np.uint64), 1
+    while step := min(covered, n_choices - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & 2**32 - 1).astype(np.int64)
 
 
 def jaccard_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

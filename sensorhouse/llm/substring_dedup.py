@@ -1,196 +1,282 @@
-"""Remove passages that repeat across documents, by MinHash banding of paragraphs."""
+"""Remove repeated passages, by MinHash banding of paragraphs.
 
-from collections.abc import Sequence
+Only keys move for the corpus as a whole. The few pieces that share a key are then read again with
+their words, and every cut rests on a comparison of those.
+"""
+
+from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, Words, as_lists, as_records, map_texts, ranges
-from sensorhouse.llm.buckets import link_crowds
-from sensorhouse.llm.corpus import carried, cut_spans, document_key, read_documents, whole_text
-from sensorhouse.llm.minhash import WordHashes, band_keys, jaccard_matrix, tune_bands, winnowed
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from sensorhouse.functions.columns import divide
+from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, as_batch, as_lists, map_texts, text_blocks
+from sensorhouse.llm.buckets import Similar, link_crowds, spanning_links
+from sensorhouse.llm.corpus import document_key, read_documents, unused_name
+from sensorhouse.llm.minhash import WordHashes, jaccard_matrix
+from sensorhouse.llm.passages import ECHO, PARAGRAPH, STRETCH, PassageRules, Pieces
+from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import lookup
 from sensorhouse.session import temporary_settings
-from sensorhouse.sources.staging import stage
+from sensorhouse.sources.staging import stage, stage_outcome
 
-_RESULTS = ("text", "has_repeat", "n_removed_bytes", "removed_spans")
-_PIECE = "node: long, start: int, end: int"
-_WINDOWS = f"windows array<struct<{_PIECE}>>"
+_RESULTS = """text string, has_repeat boolean, n_removed_bytes long,
+    removed_spans array<struct<start: int, end: int, source_id: long>>"""
 _CROWD_BLOCK = 128
+_PIECES_PER_BATCH = 8192
 
 # Every step below ends in a written table, so its shuffle files can go as soon as it is done.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class PassageRules(NamedTuple):
-    """Windows have ``least_words``, lines with fewer are short, and an exact passage of ``sure_words`` is always found."""
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    recall: float = 0.995
-    least_words: int = 40
-    sure_words: int = 50
-
-
 def remove_repeated_passages(
     docs: DataFrame, rules: PassageRules = PassageRules(), *, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Leave each repeated passage in the document with the smallest ``doc_id`` and cut it from the others.
+    """Leave the first copy of each repeated passage, by ``doc_id`` and then position, and cut all later ones.
+
+    Every line and every run of short lines that holds a shingle is a paragraph. Paragraphs that share a
+    MinHash band are verified by the exact Jaccard similarity of their shingles and clustered into
+    components. Overlapping groups of short lines take part too, but each follows just one earlier
+    piece, so that no chain of small shifts reaches text that never came before.
 
-    Every line is a paragraph, and so is every run of consecutive short lines, if it holds a shingle.
-    Paragraphs that share a MinHash band are verified by the exact Jaccard similarity of their
-    shingles and clustered into components. A passage pasted into the middle of a line is no
-    paragraph, so winnowed windows of ``least_words`` are pieces too, which must match exactly.
-    Around those that match, every window is compared, so a passage is cut from end to end.
-    Words are cut at white space, with A to Z in lower case, and compared by 64-bit hashes.
+    A passage inside a line is no paragraph, so every window of ``least_words`` that has begun earlier,
+    word for word, is cut as well. Words end at white space, and A to Z count as lower case.
 
     Returns for every row the remaining ``text``, ``has_repeat`` (also where the passage stays),
-    ``n_removed_bytes`` and the merged ``removed_spans``: ``start`` and ``end`` in UTF-8 bytes, and a
-    ``source_id`` that keeps the passage. What repeats only within one document is left alone.
+    ``n_removed_bytes`` and the merged ``removed_spans``: ``start`` and ``end`` in UTF-8 bytes, and the
+    smallest ``source_id`` that had the passage before.
 
     A null text becomes empty. Null ids come first. Rows that repeat both id and text are one document
-    and get the same result; different texts under one id are ordered by their hash.
+    and get the same result; different texts under one id are ordered by their hash. A long text is
+    handled whole, and costs a task some thirty times its size in memory.
     """
-    if not 0 < rules.shingle_words <= rules.least_words <= rules.sure_words:
-        raise ValueError("the rules need 0 < shingle_words <= least_words <= sure_words")
-    rows = docs.select(carried(keep, _RESULTS), document_key().alias("document"), whole_text().alias("text"))
-    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
-        results = f"paragraphs array<struct<{_PIECE}, bands: array<long>>>, {_WINDOWS}"
-        pieces = stage(map_texts(rows, lambda: partial(_pieces, rules), results, ["document"]))
-        paragraphs = pieces.select("document", F.inline("paragraphs"))
-        components = connected_components(_paragraph_links(rows, paragraphs, rules))
-        clustered = lookup(paragraphs.drop("bands"), components, "node")
-        clustered = stage(clustered.select("document", F.coalesce("component", "node").alias("node"), "start", "end"))
-        matches = stage(_merged_spans(_shared(pieces.select("document", F.inline("windows"))), F.lit(False)))
-        matched = lookup(rows.drop("carried"), matches, "document", "inner", keys_from=pieces)
-        around = partial(_windows_around, rules)
-        windows = stage(map_texts(matched, lambda: around, _WINDOWS, ["document"], reads=["spans"]))
-        shared = _shared(clustered.unionByName(windows.select("document", F.inline("windows"))))
-        removals = stage(_merged_spans(shared, F.col("document") == F.col("source")))
-
-    spans = F.coalesce("spans", F.array().cast(removals.schema["spans"].dataType))
-    n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
-    return lookup(rows, removals, "document", keys_from=pieces).select(
-        "carried.*",
-        cut_spans(F.col("text"), spans).alias("text"),
-        F.col("spans").isNotNull().alias("has_repeat"),
-        n_removed.alias("n_removed_bytes"),
-        spans.alias("removed_spans"),
-    )
+    if not 0 < min(rules.shingle_words, rules.seed_words, rules.group_words) or rules.seed_words > rules.least_words:
+        raise ValueError("all lengths must be positive, and seed_words at most least_words")
+    spark = docs.sparkSession
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        cuts = stage_outcome(spark, partial(_cuts_by_document, docs, rules))
+    key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
+    # The cuts grow with the corpus, so they are never broadcast. Spark splits a hot repeated row here.
+    marked = docs.withColumn(key, document_key()).join(cuts.toDF(key, spans).hint("merge"), key, "left")
+    return map_texts(marked, lambda: partial(_cut_block, spans), _RESULTS, keep, reads=[spans])
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one has, and what was removed."""
+    """Every document without the passages that came before, and what was removed."""
     return remove_repeated_passages(read_documents(spark, data_dir))
 
 
-def _pieces(rules: PassageRules, block: TextBlock) -> tuple[pa.Array, pa.Array]:
-    """The paragraphs of each text with their band keys, and its windows. A piece's ``node`` hashes its words."""
-    words = block.words(NOT_WHITE_SPACE)
-    hashes = WordHashes(words)
-    firsts, ends = _paragraphs(rules, block, words)
-    keys = band_keys(*hashes.shingles(firsts, ends, rules.shingle_words), tune_bands(rules.similarity, rules.recall))
-    bands = as_lists(np.arange(len(keys) + 1) * keys.shape[1], keys.view(np.int64).ravel())
+def _cuts_by_document(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each document that shares a passage, the spans of words that it loses."""
+    spark = docs.sparkSession
+    pieces = stage_outcome(spark, partial(_candidates, docs, rules))
+    pieces = pieces.withColumns({"place": F.struct("document", "start", "end"), "is_stretch": F.col("kind") == STRETCH})
+    echoes, worded = pieces.where(F.col("kind") == ECHO), pieces.where(F.col("kind") != ECHO)
+
+    # Equal pieces become one node, and nodes are numbered in the order of their first places.
+    content = ["is_stretch", "text"]
+    distinct = worded.groupBy(*content).agg(
+        F.min("place").alias("first"),
+        F.count("*").alias("n_rows"),
+        F.any_value("keys").alias("keys"),
+        F.bool_or(F.col("kind") == PARAGRAPH).alias("is_whole"),
+    )
+    nodes = stage(distinct.orderBy("first").withColumn("node", F.monotonically_increasing_id()))
+
+    origins = stage_outcome(spark, partial(_cluster_origins, nodes.where("NOT is_stretch"), rules))
+    sources = nodes.join(origins, "node", "left").where("n_rows > 1 OR origin IS NOT NULL")
+    sources = sources.select(*content, F.coalesce("origin", "first").alias("source"))
+    stays = F.when(F.col("is_stretch"), F.col("place") == F.col("source")).otherwise(_overlap("place", "source"))
+    copies = lookup(worded, sources, content, "inner", key_counts=nodes).where(~stays)
+    cuts = [
+        copies.select("place.*", F.col("source.document").alias("source")),
+        echoes.select("place.*", F.col("document").alias("source")),
+        stage_outcome(spark, partial(_shared_windows, nodes.where("is_stretch"), rules)),
+    ]
+    span = F.struct("start", "end", F.col("source.doc_id").alias("source_id"))
+    sides = union_all(cuts).select(span.alias("span"), F.posexplode(F.array("document", "source")).alias("side", "key"))
+    return sides.groupBy("key").agg(F.collect_set(F.when(F.col("side") == 0, F.col("span"))).alias("spans"))
+
+
+def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The pieces that share a key with another, with those ``keys`` and their ``text``.
+
+    A block sends a key to its bucket once, and notes apart from that who holds it several times over.
+    So a key that a third of all texts have is one row per block there.
+    """
 
-    chosen = winnowed(hashes, words.owners(), rules.least_words, rules.sure_words)
-    paragraphs = _per_text(block, words, firsts, ends, hashes(firsts, ends), bands=bands)
-    return paragraphs, _windows(rules, block, words, hashes, chosen)
+    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            pieces = Pieces(block, rules)
+            handles = block.rows["handle"].to_numpy()[pieces.owners[pieces.holders]]
+            for is_shared, chosen in zip((False, True), pieces.distinct_keys(), strict=True):
+                columns = pieces.keys[chosen], handles[chosen], np.full(len(chosen), is_shared)
+                yield pa.record_batch(list(columns), names=["key", "handle", "is_shared"])
+
+    rows = docs.select(document_key().alias("document"), "text").withColumn("handle", F.xxhash64("document"))
+    keys = rows.drop("document").mapInArrow(find_keys, "key long, handle long, is_shared boolean")
+    bucket = Window.partitionBy(F.when(F.col("is_shared"), F.xxhash64("key", "handle")).otherwise(F.col("key")))
+    shared = keys.withColumn("n_blocks", F.count("*").over(bucket)).where("is_shared OR n_blocks > 1")
+    marks = stage(shared.groupBy("handle").agg(F.collect_set("key").alias("shared")))
+
+    described = StructType.fromDDL("start int, end int, kind tinyint, keys array<long>, text string")
+    schema = StructType([rows.schema["document"], *described]).toNullable()
+    read_pieces = partial(_read_pieces, rules, to_arrow_schema(schema))
+    return rows.join(marks.hint("merge"), "handle").mapInArrow(lambda batches: read_pieces(batches), schema)
+
+
+def _read_pieces(rules: PassageRules, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        pieces = Pieces(block, rules)
+        text, offsets = pieces.plain_text()
+        is_shared = np.isin(pieces.keys, block.rows["shared"].flatten().to_numpy())
+        chosen, key_starts = np.unique(pieces.holders[is_shared], return_index=True)
+        keys = as_lists(np.append(key_starts, is_shared.sum()), pieces.keys[is_shared])
+        for done in range(0, len(chosen), _PIECES_PER_BATCH):
+            some = chosen[done : done + _PIECES_PER_BATCH]
+            firsts, ends, kinds, owners = (a[some] for a in (pieces.firsts, pieces.ends, pieces.kinds, pieces.owners))
+            limits = offsets[firsts], np.where(kinds == ECHO, 0, offsets[ends] - 1)
+            texts = [text[start:end] for start, end in zip(*(limit.tolist() for limit in limits), strict=True)]
+            document, origins = block.rows["document"].take(owners), pieces.words.bounds[owners]
+            yield as_batch([document, firsts - origins, ends - origins, kinds, keys.slice(done, len(some)), texts], schema)
+
+
+def _shared_windows(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Cuts for the windows that a stretch shares with an earlier, different one, as at the edge of a passage.
+
+    Hashes pair each window with its first occurrence, and the words of the two are then compared.
+    """
+    seeded = stretches.select("node", "text", F.col("keys")[0].alias("seed"))
+    contested = stage(seeded.groupBy("seed").count().where("count > 1").select("seed"))
+    hashed = stage(_with_shingles(lookup(seeded, contested, "seed", "left_semi"), rules.least_words, ["node"]))
+
+    # A stretch has no more windows than a window has words, so one number names a node and an offset in it.
+    width = rules.least_words
+    windows = hashed.select("node", F.posexplode("shingles").alias("offset", "window"))
+    windows = windows.withColumn("address", F.col("node") * width + F.col("offset"))
+    firsts = windows.groupBy("window").agg(F.min("address").alias("earliest"), F.count("*").alias("n_rows"))
+    firsts = stage(firsts.where("n_rows > 1"))
+    matches = stage(
+        lookup(windows, firsts.drop("n_rows"), "window", "inner", key_counts=firsts)
+        .where("address != earliest")
+        .withColumns({"source": divide("earliest", width), "shift": F.col("earliest") % width - F.col("offset")})
+        .groupBy("node", "source", "shift")
+        .agg(F.min("offset").alias("start"), (F.max("offset") + width).alias("end"))
+    )
 
+    def words(text: str, shift: Column) -> Column:
+        return F.slice(F.split(text, " "), (F.col("start") + shift + 1).cast("int"), F.col("end") - F.col("start"))
 
-def _windows_around(rules: PassageRules, block: TextBlock) -> list[pa.Array]:
-    """Every window in the ``spans`` of each text, and as far beyond them as winnowing may have skipped."""
-    words, reach = block.words(NOT_WHITE_SPACE), rules.sure_words - rules.least_words
-    spans = block.rows["spans"]
-    texts = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
-    firsts, ends = (
-        np.searchsorted(words.starts, block.offsets[texts] + spans.flatten().field(side).to_numpy())
-        for side in ("start", "end")
+    texts = stretches.select("node", "first", "text")
+    earlier = texts.toDF("source", "source_place", "source_text")
+    paired = lookup(matches.join(texts, "node"), earlier, "source", "inner", keys_from=matches)
+    return paired.where(words("text", F.lit(0)) == words("source_text", F.col("shift"))).select(
+        "first.document",
+        *((F.col("first.start") + F.col(side)).alias(side) for side in ("start", "end")),
+        F.col("source_place.document").alias("source"),
     )
-    firsts, ends = np.maximum(firsts - reach, words.bounds[texts]), np.minimum(ends + reach, words.bounds[texts + 1])
-    chosen = np.unique(ranges(firsts, ends - firsts - rules.least_words + 1))
-    return [_windows(rules, block, words, WordHashes(words), chosen)]
 
 
-def _windows(rules: PassageRules, block: TextBlock, words: Words, hashes: WordHashes, chosen: np.ndarray) -> pa.Array:
-    """For each text, the windows that begin at the ``chosen`` words."""
-    nodes = hashes(chosen, chosen + rules.least_words)
-    # In a periodic text equal windows overlap each other; they become one piece.
-    opens = (nodes != np.roll(nodes, 1)) | (np.diff(chosen, prepend=-rules.least_words) >= rules.least_words)
-    return _per_text(block, words, chosen[opens], chosen[np.roll(opens, -1)] + rules.least_words, nodes[opens])
+def _cluster_origins(paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each ``node`` that is similar to another, the first place of its component as its ``origin``."""
+    components = connected_components(_paragraph_links(paragraphs, rules))
+    earliest = components.groupBy("component").agg(F.min("node").alias("node"))
+    origins = stage(earliest.join(paragraphs, "node").select("component", F.col("first").alias("origin")))
+    return lookup(components, origins, "component").select("node", "origin")
 
 
-def _per_text(
-    block: TextBlock, words: Words, firsts: np.ndarray, ends: np.ndarray, nodes: np.ndarray, **more: pa.Array
-) -> pa.Array:
-    origins = block.offsets[words.owners()[firsts]]
-    start, end = words.starts[firsts] - origins, words.ends[ends - 1] - origins
-    records = as_records(node=nodes.view(np.int64), start=start, end=end, **more)
-    return as_lists(np.searchsorted(firsts, words.bounds), records)
+def _paragraph_links(paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Links (a, b) that connect paragraphs as all similar pairs in a bucket would, and each group to one piece.
 
+    Every member of a bucket is compared with its most frequent one. That settles most, however many
+    they are; :func:`link_crowds` compares the rest with everyone. Overlapping pieces are never linked.
+    """
+    entries = paragraphs.select("node", "n_rows", F.explode("keys").alias("bucket"))
+    leader = F.min(F.struct(-F.col("n_rows"), "node"))["node"].alias("leader")
+    leaders = stage(entries.groupBy("bucket").agg(leader, F.count("*").alias("n_rows")).where("n_rows > 1"))
+    entries = stage(lookup(entries.drop("n_rows"), leaders.drop("n_rows"), "bucket", "inner", key_counts=leaders))
+    sets = _with_shingles(paragraphs.join(entries, "node", "left_semi"), rules.shingle_words, ["node", "first", "is_whole"])
+    sets = stage(sets.withColumn("shingles", F.array_distinct("shingles")).select("node", F.struct("*").alias("member")))
+
+    pairs = entries.where("node != leader").select("node", "leader").distinct().join(sets, "node")
+    pairs = lookup(pairs, sets.toDF("leader", "leading"), "leader", key_counts=leaders)
+    is_similar = _jaccard(F.col("member.shingles"), F.col("leading.shingles")) >= rules.similarity
+    follows = F.col("node") > F.col("leader")
+    verified = stage(
+        pairs.where(is_similar & ~_overlap("member.first", "leading.first")).select(
+            "node",
+            "leader",
+            F.when(follows, F.col("member.is_whole")).otherwise(F.col("leading.is_whole")).alias("later_is_whole"),
+            (follows | (F.col("member.is_whole") & F.col("leading.is_whole"))).alias("is_settled"),
+        )
+    )
+    judged = entries.where("node != leader").join(verified, ["node", "leader"], "left").fillna(False, ["is_settled"])
+    others = _links_in_crowds(stage(judged.select("bucket", "node", "is_settled")), sets, rules)
 
-def _paragraphs(rules: PassageRules, block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the end of each line and of each run of short lines, in order."""
-    line_ends = np.flatnonzero(np.frombuffer(block.data, np.uint8) == ord("\n"))
-    cuts = np.union1d(words.bounds, np.searchsorted(words.starts, line_ends))
-    is_long = np.diff(cuts) >= rules.least_words
-    run_cuts = np.unique(np.concatenate([words.bounds, cuts[:-1][is_long], cuts[1:][is_long]]))
-    stretches = np.concatenate([np.stack([bounds[:-1], bounds[1:]], axis=1) for bounds in (cuts, run_cuts)])
-    firsts, ends = np.unique(stretches, axis=0).T
-    has_shingle = ends - firsts >= rules.shingle_words
-    return firsts[has_shingle], ends[has_shingle]
+    # A link names its later node first, unless that is a group. Of those links, the group keeps one.
+    ends = F.sort_array(F.array("node", "leader"))
+    ends = F.when(F.col("later_is_whole"), F.reverse(ends)).otherwise(ends)
+    links = stage(verified.select(ends[0].alias("a"), ends[1].alias("b")).unionByName(others))
+    return links.where("a > b").unionByName(links.where("a < b").groupBy("b").agg(F.min("a").alias("a")))
 
 
-def _paragraph_links(rows: DataFrame, paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Links (a, b) that connect distinct paragraphs just as all similar pairs in a bucket would.
+def _links_in_crowds(followers: DataFrame, sets: DataFrame, rules: PassageRules) -> DataFrame:
+    """The links among the ``followers`` of each bucket that its leader has not settled.
 
-    Every member of a bucket is compared with its most frequent one. That settles most, however many
-    they are; :func:`link_crowds` compares the rest with everyone.
+    Most of them only have a stock line in common. A member with too many shingles that no other has
+    cannot be similar to any, and leaves before the comparing begins.
     """
-    distinct = stage(
-        paragraphs.groupBy("node").agg(
-            F.count("*").alias("n_copies"), F.min(F.struct("document", "start", "end", "bands")).alias("first")
-        )
-    )
-    entries = distinct.select("node", "n_copies", F.explode("first.bands").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    entries = stage(lookup(entries, shared, "bucket", "left_semi"))
-    leaders = stage(entries.groupBy("bucket").agg(F.max(F.struct("n_copies", "node"))["node"].alias("leader")))
-    followers = stage(lookup(entries, leaders, "bucket").where("node != leader").drop("n_copies"))
-    sets = stage(_shingle_sets(rows, distinct.join(entries.select("node").distinct(), "node"), rules.shingle_words))
-
-    pairs = followers.select("node", "leader").distinct()
-    pairs = lookup(lookup(pairs, sets, "node"), sets.toDF("leader", "leading"), "leader", keys_from=followers)
-    is_similar = _jaccard(F.col("shingles"), F.col("leading")) >= rules.similarity
-    verdicts = stage(pairs.select("node", "leader", is_similar.alias("is_settled")))
-
-    judged = stage(followers.join(verdicts, ["node", "leader"]))
-    counts = F.count_if(~F.col("is_settled")).alias("n_open"), F.count_if("is_settled").alias("n_settled")
-    crowds = stage(judged.groupBy("bucket").agg(*counts).where("n_open > 0 AND n_open + n_settled > 1"))
-    members = lookup(judged, crowds.select("bucket"), "bucket", "left_semi").join(sets, "node")
-    members = stage(members.select("bucket", F.struct("node", "shingles").alias("member"), "is_settled"))
-    others = link_crowds(members, crowds, partial(_similar_sets, rules.similarity), _CROWD_BLOCK)
-    return verdicts.where("is_settled").select("node", "leader").toDF("a", "b").unionByName(others)
-
-
-def _shingle_sets(rows: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct ``shingles`` of each wanted ``node``, read from its ``first`` occurrence."""
 
+    def crowds_of(members: DataFrame) -> DataFrame:
+        counts = F.count_if(~F.col("is_settled")).alias("n_open"), F.count_if("is_settled").alias("n_settled")
+        return stage(members.groupBy("bucket").agg(*counts).where("n_open > 0 AND n_open + n_settled > 1"))
+
+    crowded = stage(lookup(followers, crowds_of(followers).select("bucket"), "bucket", "left_semi"))
+    shingles = sets.join(crowded, "node", "left_semi").select("node", F.explode("member.shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+    own = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    size = F.size("member.shingles")
+    able = sets.join(own, "node", "left").where((size - F.coalesce("n_own", F.lit(0))) / size >= rules.similarity)
+    members = stage(crowded.join(able, "node").select("bucket", "member", "is_settled"))
+    return link_crowds(members, crowds_of(members), partial(_similar_apart, rules.similarity), _CROWD_BLOCK, _tile_links)
+
+
+def _tile_links(left: pa.StructArray, right: pa.StructArray, similar: Similar) -> np.ndarray:
+    """Spanning links for the pairs whose later node is a paragraph, and (earliest partner, group) for the others."""
+    is_similar, (a, b), (a_is_whole, b_is_whole) = similar(left, right), *_crossed(left, right, "node", "is_whole")
+    later_is_whole = np.where(a > b, a_is_whole, b_is_whole)
+    followed = np.stack([np.minimum(a, b), np.maximum(a, b)])[:, is_similar & ~later_is_whole]
+    followed = followed[:, np.argsort(followed[0])]
+    spanning = spanning_links(left, right, lambda *_: is_similar & later_is_whole)
+    return np.concatenate([spanning, followed[:, np.unique(followed[1], return_index=True)[1]]], axis=1)
+
+
+def _similar_apart(similarity: float, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+    places = left.field("first"), right.field("first")
+    (a_start, b_start), (a_end, b_end) = _crossed(*places, "start", "end")
+    ((a_text, b_text),) = _crossed(*(place.field("document") for place in places), "text_hash")
+    overlap = (a_text == b_text) & (a_start < b_end) & (b_start < a_end)
+    return (jaccard_matrix(left.field("shingles"), right.field("shingles")) >= similarity) & ~overlap
+
+
+def _crossed(left: pa.StructArray, right: pa.StructArray, *names: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each named field of the left as a column and of the right as a row, ready to be compared all with all."""
+    return [(np.asarray(left.field(name))[:, None], np.asarray(right.field(name))) for name in names]
+
+
+def _with_shingles(pieces: DataFrame, size: int, keep: Sequence[str]) -> DataFrame:
     def shingles(block: TextBlock) -> list[pa.Array]:
         words = block.words(NOT_WHITE_SPACE)
-        bounds, hashes = WordHashes(words).shingles(words.bounds[:-1], words.bounds[1:], shingle_words)
+        bounds, hashes = WordHashes(words).shingles(words.bounds[:-1], words.bounds[1:], size)
         return [as_lists(bounds, hashes.view(np.int64))]
 
-    spans = F.collect_list(F.struct("node", "first.start", "first.end")).alias("spans")
-    sources = lookup(rows.drop("carried"), stage(wanted.groupBy("first.document").agg(spans)), "document", "inner")
-    cut = sources.select(F.col("text").cast("binary").alias("data"), F.inline("spans"))
-    texts = cut.select("node", F.substring("data", F.col("start") + 1, F.col("end") - F.col("start")).alias("text"))
-    sets = map_texts(texts, lambda: shingles, "shingles array<long>", ["node"])
-    return sets.select("node", F.array_distinct("shingles").alias("shingles")).dropDuplicates(["node"])
+    return map_texts(pieces, lambda: shingles, "shingles array<long>", keep)
 
 
 def _jaccard(a: Column, b: Column) -> Column:
@@ -198,28 +284,27 @@ def _jaccard(a: Column, b: Column) -> Column:
     return (F.size(a) + F.size(b) - either) / either
 
 
-def _similar_sets(similarity: float, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-    return jaccard_matrix(left.field("shingles"), right.field("shingles")) >= similarity
+def _overlap(one: str, other: str) -> Column:
+    a, b = F.col(one), F.col(other)
+    return (a["document"] == b["document"]) & (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _shared(pieces: DataFrame) -> DataFrame:
-    """The pieces that another document has too, each with the earliest that has it as its ``source``."""
-    repeated = stage(pieces.groupBy("node").count().where("count > 1").select("node"))
-    copies = stage(lookup(pieces, repeated, "node", "left_semi").distinct())
-    holders = copies.groupBy("node").agg(F.min("document").alias("source"), F.max("document").alias("last"))
-    return lookup(copies, stage(holders.where("source != last").drop("last")), "node", "inner")
+def _cut_block(column: str, block: TextBlock) -> zip:
+    return zip(*map(_cut_text, block.texts, block.rows[column].to_pylist()), strict=True)
 
 
-def _merged_spans(shared: DataFrame, stays: Column) -> DataFrame:
-    """For each document with shared pieces, the merged ``spans`` of those for which ``stays`` does not hold."""
-    along = Window.partitionBy("document").orderBy("stays", "start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        shared.withColumn("stays", stays)
-        .withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("opens").over(along))
-        .groupBy("document", "stays", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source.doc_id").alias("source_id"))
-    )
-    span = F.when(~F.col("stays"), F.struct("start", "end", "source_id"))
-    return merged.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+def _cut_text(text: bytes, spans: list[dict] | None) -> tuple:
+    if not spans:
+        return text, spans is not None, 0, []
+    merged: list[list] = []
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if not merged or span["start"] > merged[-1][1]:
+            merged.append([span["start"], span["end"], set()])
+        merged[-1][1] = max(merged[-1][1], span["end"])
+        merged[-1][2].add(span["source_id"])
+    is_visible = np.frombuffer(text.translate(NOT_WHITE_SPACE), bool)
+    starts, ends = np.flatnonzero(np.diff(is_visible, prepend=False, append=False)).reshape(-1, 2).T
+    removed = [(int(starts[first]), int(ends[end - 1]), min(ids - {None}, default=None)) for first, end, ids in merged]
+    edges = [0, *(edge for span in removed for edge in span[:2]), len(text)]
+    remainder = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+    return remainder, True, len(text) - len(remainder), removed

@@ -1,14 +1,21 @@
 import random
+import re
+from collections import Counter
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sensorhouse.llm import substring_dedup
+from sensorhouse.llm.blocks import TextBlock
+from sensorhouse.llm.corpus import read_documents
 from sensorhouse.llm.minhash import jaccard_matrix, tune_bands
-from sensorhouse.llm.substring_dedup import PassageRules, documents_without_repeated_passages, remove_repeated_passages
-from tests.llm.support import ODD_ROWS, cluttered, components, documents, prose, write_corpus
-from tests.support import bag
+from sensorhouse.llm.passages import PARAGRAPH, PassageRules, Pieces
+from sensorhouse.llm.substring_dedup import documents_without_repeated_passages, remove_repeated_passages
+from tests.llm.support import CLASHING, ODD_ROWS, cluttered, components, documents, huge_text, prose, write_corpus
+from tests.support import assert_same, bag
 
 
 def shingles(text: str) -> set:
@@ -20,6 +27,90 @@ def edited(text: str, seed: int, places) -> str:
     return " ".join(f"w{seed}" if place in places else word for place, word in enumerate(text.split()))
 
 
+def wrapped(text: str, width: int) -> str:
+    words = text.split()
+    return "\n".join(" ".join(words[first : first + width]) for first in range(0, len(words), width))
+
+
+def words_of(text: str | None) -> tuple:
+    return tuple((text or "").encode().lower().split())
+
+
+def paragraphs_and_groups(text: str) -> dict:
+    """Each span of words that is compared as a set, and whether it is a whole line or run."""
+    cuts = accumulate((len(words_of(line)) for line in re.split("\n", text) if words_of(line)), initial=0)
+    spans = {}
+    for is_long, lines in groupby(pairwise(cuts), lambda line: line[1] - line[0] >= 40):
+        lines = list(lines)
+        for first, _ in () if is_long else lines:
+            spans |= {(first, end): False for end in [end for _, end in lines if end - first >= 50][:1]}
+        spans |= dict.fromkeys(lines if is_long else [*lines, (lines[0][0], lines[-1][1])], True)
+    return {span: is_whole for span, is_whole in sorted(spans.items()) if span[1] - span[0] >= 5}
+
+
+def by_comparing_everything(rows) -> dict:
+    """The words that each document keeps under the default rules, from all windows and all pairs of pieces."""
+    seen, lost, places, whole = set(), {doc_id: set() for doc_id, _ in rows}, {}, set()
+    for doc_id, text in sorted(rows):
+        words = words_of(text)
+        for first in range(len(words) - 39):
+            lost[doc_id].update(range(first, first + 40) if words[first : first + 40] in seen else ())
+            seen.add(words[first : first + 40])
+        for (first, end), is_whole in paragraphs_and_groups(text or "").items():
+            places.setdefault(words[first:end], []).append((doc_id, first, end))
+            whole.update([words[first:end]] * is_whole)
+
+    def overlap(a, b):
+        return a[0] == b[0] and a[1] < b[2] and b[1] < a[2]
+
+    pieces, links = list(places), set()
+    sets = [set(zip(*(piece[offset:] for offset in range(5)))) for piece in pieces]
+    for b, piece in enumerate(pieces):
+        similar = [a for a in range(b) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+        similar = [a for a in similar if not overlap(places[pieces[a]][0], places[piece][0])]
+        links.update((a, b) for a in similar[: None if piece in whole else 1])
+    origins = components({end for link in links for end in link}, lambda a, b: (min(a, b), max(a, b)) in links)
+    for number, piece in enumerate(pieces):
+        for place in places[piece]:
+            if not overlap(place, places[pieces[origins.get(number, number)]][0]):
+                lost[place[0]].update(range(*place[1:]))
+    return {n: tuple(word for at, word in enumerate(words_of(text)) if at not in lost[n]) for n, text in rows}
+
+
+def test_a_corpus_with_planted_cases_loses_what_comparing_everything_finds(spark, tiny_dir):
+    draw, stock = random.Random(0), [prose(n, 120) for n in range(6)]
+    rows = [tuple(row) for row in read_documents(spark, tiny_dir).select("doc_id", "text").collect()]
+    for n in range(10_000, 10_150):
+        first = draw.randrange(60)
+        passage = " ".join(draw.choice(stock).split()[first : first + draw.choice([39, 40, 41, 49, 60, 120])])
+        period = f"{prose(n, draw.choice([1, 3, 29, 45]))} " * draw.choice([1, 1, 2, 14, 41])
+        parts = [prose(-n - 500, 30), edited(passage, n, draw.sample(range(200), 2)), period]
+        rows.append((n, draw.choice(" \n").join(wrapped(part, draw.choice([3, 10, 10, 999])) for part in parts)))
+    expected = by_comparing_everything(rows)
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: words_of(row.text) for row in found} == expected
+    assert 100 < sum(expected[doc_id] != words_of(text) for doc_id, text in rows) < len(rows) - 100
+
+
+def test_measured_band_recall_at_the_threshold():
+    # One edit in the middle of 49 words leaves 40 of 50 shingles: a similarity of exactly 0.8.
+    texts = [text for n in range(5000) for text in (prose(n, 49), edited(prose(n, 49), n, [24]))]
+    pieces = Pieces(TextBlock(pa.record_batch({"text": texts})), PassageRules())
+    bands = pieces.keys[pieces.kinds[pieces.holders] == PARAGRAPH].reshape(5000, 2, -1)
+    assert (bands[:, 0] == bands[:, 1]).any(axis=1).mean() >= 0.99
+
+
+def test_windows_with_equal_hashes_and_other_words_are_not_cut(spark, monkeypatch):
+    def colliding(pieces, size, keep):
+        hashed = with_shingles(pieces, size, keep)
+        return hashed.withColumn("shingles", F.transform("shingles", lambda value: value % 2)) if size == 40 else hashed
+
+    with_shingles = substring_dedup._with_shingles
+    monkeypatch.setattr(substring_dedup, "_with_shingles", colliding)
+    rows = [(n, f"{prose(n, 80)} {prose(999, 39)} {prose(100 + n, 80)}") for n in range(9)]
+    assert dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()) == dict(rows)
+
+
 def test_bands_reach_the_recall_and_reject_distant_pairs():
     banding = tune_bands(0.8, 0.995)
     assert banding.recall(0.8) >= 0.995 and banding.recall(0.2) < 0.02
@@ -72,31 +163,39 @@ def test_near_paragraphs_cluster_as_all_pairs_would(hostile, monkeypatch):
     expected = components(set(texts), lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
 
     # Windows as long as the paragraphs leave all near copies to MinHash.
-    rules = PassageRules(recall=0.999999, least_words=100, sure_words=100)
+    rules = PassageRules(recall=0.999999, least_words=100)
     found = remove_repeated_passages(documents(hostile, texts.items()), rules).collect()
     assert {row.doc_id: row.removed_spans[0].source_id if row.text == "" else row.doc_id for row in found} == expected
     assert 5 < len(set(expected.values())) < 70
 
 
 def test_short_lines_are_compared_alone_and_joined(spark):
-    def wrapped(text: str, width: int) -> str:
-        words = text.split()
-        return "\n".join(" ".join(words[first : first + width]) for first in range(0, len(words), width))
-
     # One word in forty is edited, so no window matches, and the lines break in other places.
     passage, short = prose(0, 200), prose(1, 15)
     copies = [wrapped(passage, 8), wrapped(edited(passage, 0, range(39, 200, 40)), 3), short, short]
     rows = [(n, f"{prose(10 + n, 60)}\n{copy}\n{prose(20 + n, 60)}") for n, copy in enumerate(copies)]
+    # This near copy lies inside a longer run of lines, none of which holds a shingle.
+    copies += [wrapped(prose(2, 60), 4), wrapped(edited(prose(2, 60), 0, [30]), 4)]
+    rows += [(n, f"{wrapped(prose(10 + n, 80), 4)}\n{copies[n]}\n{wrapped(prose(20 + n, 80), 4)}") for n in (4, 5)]
     found = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.text for row in found] == [text.replace(copies[n], "") if n % 2 else text for n, text in rows]
 
 
-def test_odd_rows_and_repeats_within_a_document_stay(spark):
-    rows = [row for row in ODD_ROWS if row[0] != 1008] + [(1, prose(1, 80) + "\n" + prose(1, 80))]
-    copies = [(None, prose(2, 60)), (5, prose(2, 60)), (5, prose(2, 60))]
-    found = remove_repeated_passages(cluttered(spark, rows + copies)).select("doc_id", "text", "has_repeat")
-    expected = [(n, text or "", False) for n, text in rows] + [(None, prose(2, 60), True), (5, "", True), (5, "", True)]
-    assert sorted(bag(found).elements(), key=repr) == sorted(expected, key=repr)
+def test_odd_and_huge_rows_repeats_within_a_document_and_clashing_columns(spark):
+    own, shared = prose(-5000, 80), prose(-5001, 60)
+    rows = [row for row in ODD_ROWS if row[0] != 1007]
+    copies = {
+        (1, f"{own}\n{own}"): f"{own}\n",
+        (2, "again " * 500_000): "again  ",
+        (3, huge_text()): huge_text(),
+        (4, f"new {huge_text()}"): "",
+        (None, shared): shared,
+        (5, shared): "",
+    }
+    found = remove_repeated_passages(cluttered(spark, [*rows, *copies, (5, shared)]), keep=("doc_id", "text", *CLASHING))
+    assert found.columns[: len(CLASHING) + 2] == ["doc_id", *CLASHING, "text"]
+    expected = [*((n, text or "", False) for n, text in rows), *((n, left, True) for (n, _), left in copies.items())]
+    assert_same(bag(found.select("doc_id", "text", "has_repeat")), Counter([*expected, (5, "", True)]))
 
 
 def test_an_empty_table(spark, tmp_path):
