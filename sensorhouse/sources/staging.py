@@ -19,6 +19,9 @@ from sensorhouse.session import is_local
 from sensorhouse.sources.folders import TemporaryFolder
 from sensorhouse.sources.tables import writer_of
 
+# Settings for work whose every step ends in a written table: a step's shuffle files go as soon as it is done.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _short_lived: ContextVar[list[TemporaryFolder] | None] = ContextVar("short_lived", default=None)
 
 
@@ -72,12 +75,12 @@ def stage(rows: DataFrame, partition_by: str | None = None, rows_per_file: int |
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
     """Stage the rows that ``compute`` returns, and remove whatever it has staged on its way to them."""
     path = temporary_folder(spark).path
     with short_lived_stages():
         rows = compute()
-        rows.write.parquet(path, mode="append")
+        rows.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
