@@ -1,11 +1,11 @@
 """Score documents by masked pseudo-likelihood (Salazar et al., 2020), under a model of the corpus itself.
 
-A token's probability given its neighbours is that of its class, from a :class:`WindowNetwork`, times
-its share of that class, from the corpus counts. Frequent tokens are classes of their own.
+A token's probability given its neighbours is that of its cell, from a :class:`WindowNetwork`, times
+its share of that cell, from the corpus counts. Frequent tokens are cells of their own.
 Tasks hold the counts of the frequent head of the vocabulary; those of its tail stay in a table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,30 +15,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.llm.blocks import WORDS_AND_MARKS, TextBlock, as_lists, as_records, map_texts, summarise_texts
+from sensorhouse.functions.columns import or_zero
+from sensorhouse.llm.blocks import WORDS_AND_MARKS, TextBlock, as_lists, as_records, map_texts, text_blocks
 from sensorhouse.llm.corpus import read_documents, unused_name, whole_text
+from sensorhouse.llm.vocabulary import N_CLASSES, N_SLOTS, OWN_TOKENS, Vocabulary, count_vocabulary, spellings
 from sensorhouse.llm.window_network import NetworkShape, WindowNetwork
-from sensorhouse.sources.staging import stage, stage_measured
-
-_OWN_CLASSES, _SHARED_CLASSES = 40, 7
-_RARE_CLASS = _OWN_CLASSES + _SHARED_CLASSES
+from sensorhouse.sources.staging import stage
 
 # As context, a frequent token is a symbol of its own, and any other is known by its last two bytes.
-_OWN_SYMBOLS, _ENDING_SYMBOLS = 1024, 1021
-_EDGE_SYMBOL = _OWN_SYMBOLS + _ENDING_SYMBOLS
-
-SHAPE = NetworkShape(n_symbols=_EDGE_SYMBOL + 1, n_classes=_RARE_CLASS + 1)
-_BATCH_TOKENS = 2048
+ENDING_SYMBOLS = 1021
+EDGE_SYMBOL = OWN_TOKENS + ENDING_SYMBOLS
 
+SHAPE = NetworkShape(EDGE_SYMBOL + 1, N_CLASSES, N_SLOTS)
+_BATCH_TOKENS = 4096
 
-class Vocabulary(NamedTuple):
-    """The sorted hashes of the head's tokens. The other arrays have one more entry, for a tail token seen once."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-    class_shares: np.ndarray
+# Copies are averaged as whole multiples of this, so that the order of the sum changes nothing.
+_WEIGHT_UNIT = 2.0**-48
 
 
 class LanguageModel(NamedTuple):
@@ -50,85 +42,64 @@ class LanguageModel(NamedTuple):
 
 
 class Examples(NamedTuple):
-    """For every token of a block: its text, the symbols around it, its class and its log share of that class.
+    """For every token of a block: its text, the symbols around it, its cell and its log share of that cell.
 
     Tokens of the tail have the share of one occurrence here. ``tail_hashes`` names them, in their order.
     """
 
     owners: np.ndarray
     contexts: np.ndarray
-    classes: np.ndarray
+    cells: np.ndarray
     log_shares: np.ndarray
+    tail_owners: np.ndarray
     tail_hashes: np.ndarray
 
 
-def count_vocabulary(docs: DataFrame, most_tokens: int) -> tuple[Vocabulary, DataFrame]:
-    """Count every token of the corpus. Returns the head of the ``most_tokens`` most frequent, and all counts."""
-
-    def count(blocks: Iterator[TextBlock]) -> Iterator[tuple]:
-        for block in blocks:
-            tokens = block.words(WORDS_AND_MARKS)
-            yield tokens.distinct_hashes().view(np.int64), np.bincount(tokens.codes)
-
-    counted = summarise_texts(docs, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    counted, corpus = stage_measured(counted, tokens=F.sum("n"))
-    frequent = counted.orderBy(F.desc("n"), "hash").limit(most_tokens).toArrow()
-    hashes, counts = frequent["hash"].to_numpy(), frequent["n"].to_numpy()
-
-    shared = counts[_OWN_CLASSES:]
-    by_mass = _OWN_CLASSES + (np.cumsum(shared) - shared) * _SHARED_CLASSES // max(shared.sum(), 1)
-    classes = np.concatenate([np.arange(len(counts) - len(shared)), by_mass, [_RARE_CLASS]])
-    # One token more than was seen leaves some probability for tokens from outside the corpus.
-    totals = np.bincount(classes, np.append(counts, (corpus["tokens"] or 0) - counts.sum() + 1))
-    shares = np.append(counts, 1) / totals[classes]
-    ranks = np.append(np.argsort(hashes), len(hashes))
-    class_shares = np.maximum(totals, 1e-6) / totals.sum()
-    return Vocabulary(hashes[ranks[:-1]], ranks, classes[ranks], np.log(shares)[ranks], class_shares), counted
-
-
 def masked_examples(block: TextBlock, vocabulary: Vocabulary) -> Examples:
     tokens = block.words(WORDS_AND_MARKS)
-    hashes = tokens.distinct_hashes().view(np.int64)
-    places = np.searchsorted(vocabulary.hashes, hashes)
-    entries = np.where(np.append(vocabulary.hashes, 0)[places] == hashes, places, len(vocabulary.hashes))[tokens.codes]
-
-    data = np.frombuffer(block.data.lower(), np.uint8)
-    endings = data[np.maximum(tokens.ends - 2, tokens.starts)].astype(np.int64) << 8 | data[tokens.ends - 1]
-    ranks = vocabulary.ranks[entries]
-    is_frequent = ranks < min(_OWN_SYMBOLS, len(vocabulary.hashes))
-    symbols = np.where(is_frequent, ranks, _OWN_SYMBOLS + endings % _ENDING_SYMBOLS)
+    hashes, (endings, beginnings) = tokens.distinct_hashes().view(np.int64), spellings(block, tokens)
+    entries = vocabulary.entries(hashes)
+    cells = vocabulary.cells(vocabulary.ranks[entries], endings, beginnings)
+    symbols = np.where(cells < OWN_TOKENS, cells, OWN_TOKENS + endings % ENDING_SYMBOLS)
+    log_shares = np.log(vocabulary.counts[entries] / vocabulary.cell_totals[cells])
 
-    owners, radius = tokens.owners(), SHAPE.radius
+    owners, codes, radius = tokens.owners(), tokens.codes, SHAPE.radius
     places = np.arange(len(owners)) + radius * (owners + 1)
-    padded = np.full(len(owners) + radius * (len(block) + 1), _EDGE_SYMBOL)
-    padded[places] = symbols
+    padded = np.full(len(owners) + radius * (len(block) + 1), EDGE_SYMBOL)
+    padded[places] = symbols[codes]
     contexts = np.stack([padded[places + offset] for offset in range(-radius, radius + 1) if offset], axis=1)
-    tail_hashes = hashes[tokens.codes[entries == len(vocabulary.hashes)]]
-    return Examples(owners, contexts, vocabulary.classes[entries], vocabulary.log_shares[entries], tail_hashes)
+    is_tail = (entries == len(vocabulary.hashes))[codes]
+    return Examples(owners, contexts, cells[codes], log_shares[codes], owners[is_tail], hashes[codes[is_tail]])
 
 
 def fit_language_model(
-    docs: DataFrame, *, most_tokens: int = 2**18, n_averagings: int = 3, rate: float = 0.1, seed: int = 0
+    docs: DataFrame,
+    *,
+    most_tokens: int = 2**18,
+    n_averagings: int = 3,
+    shard_bytes: int = 2**24,
+    rate: float = 0.1,
+    seed: int = 0,
 ) -> LanguageModel:
-    """Train for one epoch, in which every token of the corpus is masked and predicted once.
+    """Train for one epoch, in which every token of every distinct text is masked and predicted once.
 
-    The documents are dealt into ``n_averagings`` turns. In each, every task trains a copy of the
-    network on its own rows, and Spark averages the copies, weighted by their tokens. The weights
-    therefore depend a little on how the rows are partitioned. The ``most_tokens`` most frequent
-    tokens are broadcast; all others form one class, and keep their exact counts in a staged table.
-    An empty corpus gives a model for which all tokens are alike.
+    Texts are dealt by their hash into shards of about ``shard_bytes``, and the shards into
+    ``n_averagings`` turns. In a turn, each shard trains a copy of the network on its texts in sorted
+    order, and Spark averages the copies, weighted by their tokens. The model thus depends on the texts
+    alone, not on their order, ids or partitioning. A long text stays whole, in one shard.
+
+    Counts cover all rows, copies included. Those of the ``most_tokens`` most frequent tokens are
+    broadcast and the others joined, which changes no score. An empty corpus gives a model for which
+    all tokens are alike.
     """
-    context = docs.sparkSession.sparkContext
     vocabulary, counts = count_vocabulary(docs, most_tokens)
-    shared = context.broadcast(tuple(vocabulary))
-    weights = SHAPE.initial_weights(vocabulary.class_shares, seed)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    weights = SHAPE.initial_weights(vocabulary.cell_totals, seed)
+    n_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
+    shard = F.pmod(F.xxhash64("text"), F.lit(n_averagings * (n_bytes // (n_averagings * shard_bytes) + 1)))
     for turn in range(n_averagings):
-        its_docs = docs.where(F.pmod(F.xxhash64(whole_text()), F.lit(n_averagings)) == turn)
-        train = partial(_train_copy, shared, weights, rate / (turn + 1), seed)
-        copies = summarise_texts(its_docs, train, "place int, weight double, n_tokens long")
-        mean = F.sum(F.col("weight") * F.col("n_tokens")) / F.sum("n_tokens")
-        averaged = copies.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
-        weights = averaged["weight"].to_numpy().astype(np.float32) if averaged.num_rows else weights
+        texts = docs.select(whole_text().alias("text")).where(shard % n_averagings == turn).distinct()
+        weights = _train_turn(texts.withColumn("shard", shard), shared, weights, rate / (turn + 1), seed)
     return LanguageModel(vocabulary, weights, counts)
 
 
@@ -140,7 +111,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, *, keep: Sequence[str
     that the model has not seen counts as seen once.
 
     Rows are scored on their own, so null or repeated ids do not matter. A text without tokens has a
-    log-likelihood of 0 and a null perplexity.
+    log-likelihood of 0 and a null perplexity. A long text is scored whole, and costs a task some thirty
+    times its size in memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model.vocabulary))
     score = partial(_score_block, shared, model.weights)
@@ -163,29 +135,34 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, fit_language_model(docs))
 
 
-def _train_copy(
-    shared: Broadcast, weights: np.ndarray, rate: float, seed: int, blocks: Iterator[TextBlock]
-) -> Iterator[tuple]:
-    vocabulary, network = Vocabulary(*shared.value), WindowNetwork(SHAPE, weights)
-    random, n_tokens = np.random.default_rng(seed), 0
-    for block in blocks:
-        examples = masked_examples(block, vocabulary)
-        order = random.permutation(len(examples.classes))
-        for first in range(0, len(order), _BATCH_TOKENS):
-            batch = order[first : first + _BATCH_TOKENS]
-            network.learn(examples.contexts.take(batch, axis=0), examples.classes[batch], rate)
-        n_tokens += len(order)
-    if n_tokens:
-        yield np.arange(len(weights)), network.weights, np.full(len(weights), n_tokens)
+def _train_turn(texts: DataFrame, shared: Broadcast, weights: np.ndarray, rate: float, seed: int) -> np.ndarray:
+    unit = _WEIGHT_UNIT * Vocabulary(*shared.value).cell_totals.sum()
+
+    def train_copy(shard: pa.Table) -> pa.Table:
+        vocabulary, network = Vocabulary(*shared.value), WindowNetwork(SHAPE, weights)
+        random, n_tokens = np.random.default_rng(seed), 0
+        for block in text_blocks(shard.sort_by("text").combine_chunks().to_batches()):
+            examples = masked_examples(block, vocabulary)
+            order = random.permutation(len(examples.cells))
+            for first in range(0, len(order), _BATCH_TOKENS):
+                batch = order[first : first + _BATCH_TOKENS]
+                network.learn(examples.contexts.take(batch, axis=0), examples.cells[batch], rate)
+            n_tokens += len(order)
+        weighted = np.rint(network.weights.astype(np.float64) * n_tokens / unit).astype(np.int64)
+        return pa.table({"place": np.arange(len(weights) + 1), "value": np.append(weighted, n_tokens)})
+
+    copies = texts.groupBy("shard").applyInArrow(train_copy, "place long, value long")
+    sums = copies.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+    return (sums[:-1] * unit / sums[-1]).astype(np.float32) if sums.any() else weights
 
 
 def _score_block(shared: Broadcast, weights: np.ndarray, block: TextBlock) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     network = WindowNetwork(SHAPE, weights)
-    owners, contexts, classes, scores, tail_hashes = masked_examples(block, Vocabulary(*shared.value))
+    owners, contexts, cells, scores, tail_owners, tail_hashes = masked_examples(block, Vocabulary(*shared.value))
     for first in range(0, len(owners), _BATCH_TOKENS):
         batch = slice(first, first + _BATCH_TOKENS)
-        scores[batch] += network.log_probabilities(contexts[batch], classes[batch])
-    tail = _uses_per_text(owners[classes == _RARE_CLASS], tail_hashes, len(block))
+        scores[batch] += network.log_probabilities(contexts[batch], cells[batch])
+    tail = _uses_per_text(tail_owners, tail_hashes, len(block))
     return np.bincount(owners, minlength=len(block)), np.bincount(owners, scores, minlength=len(block)), tail
 
 

@@ -1,6 +1,11 @@
-"""A small network that predicts the class of a masked token from the tokens on both sides of it."""
+"""A small network that predicts a masked token's cell from the tokens on both sides of it.
+
+Cells are numbered class by class. One softmax picks the class, and that class's own softmax one of its slots.
+"""
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -9,18 +14,19 @@ import numpy as np
 class NetworkShape(NamedTuple):
     n_symbols: int
     n_classes: int
+    n_slots: int
     radius: int = 2
     embedding: int = 8
     hidden: int = 32
 
-    def layers(self) -> list[tuple[int, int]]:
-        """The shapes of the embeddings, and of the weights and biases of the hidden and output layers."""
+    def layers(self) -> list[tuple[int, ...]]:
+        """The shapes of the embeddings, the hidden weights and biases, and both outputs, whose last column is a bias."""
         return [
             (self.n_symbols, self.embedding),
             (self.hidden, 2 * self.radius * self.embedding),
             (self.hidden, 1),
-            (self.n_classes, self.hidden),
-            (self.n_classes, 1),
+            (self.n_classes, self.hidden + 1),
+            (self.n_classes, self.n_slots, self.hidden + 1),
         ]
 
     def split(self, values: np.ndarray) -> list[np.ndarray]:
@@ -28,12 +34,13 @@ class NetworkShape(NamedTuple):
         parts = np.split(values, np.cumsum([math.prod(shape) for shape in self.layers()])[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, self.layers(), strict=True)]
 
-    def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Random features and no use of them yet: the network starts by predicting ``class_shares``."""
+    def initial_weights(self, cell_totals: np.ndarray, seed: int) -> np.ndarray:
+        """Random features and no use of them yet: the network starts by predicting cells by their totals."""
         size = sum(map(math.prod, self.layers()))
         weights = np.random.default_rng(seed).normal(scale=0.2, size=size).astype(np.float32)
-        *_, output, output_bias = self.split(weights)
-        output[:], output_bias[:, 0] = 0, np.log(class_shares)
+        totals = cell_totals.reshape(self.n_classes, self.n_slots)
+        for output, counts in zip(self.split(weights)[-2:], (totals.sum(axis=1), totals), strict=True):
+            output[:], output[..., -1] = 0, np.log(counts / counts.sum(axis=-1, keepdims=True))
         return weights
 
 
@@ -43,36 +50,62 @@ class WindowNetwork:
     def __init__(self, shape: NetworkShape, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
         self._shape = shape
-        self._embeddings, self._hidden, self._hidden_bias, self._output, self._output_bias = shape.split(self.weights)
+        self._embeddings, self._hidden, self._hidden_bias, self._classes, self._slots = shape.split(self.weights)
         self._squared_gradients = np.full_like(self.weights, 1e-6)
 
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        *_, logits = self._forward(contexts)
-        return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
+    def log_probabilities(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        order, answers = self._by_class(cells)
+        *_, outputs = self._forward(contexts.take(order, axis=0), answers[0])
+        scores = np.empty(len(cells))
+        scores[order] = sum(
+            logits[answer, np.arange(len(cells))] - np.log(np.exp(logits).sum(axis=0))
+            for logits, answer in zip(outputs, answers, strict=True)
+        )
+        return scores
 
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def gradient(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like the weights."""
-        inputs, features, errors = self._forward(contexts)
-        np.exp(errors, out=errors)
-        errors /= errors.sum(axis=0)
-        errors[classes, np.arange(len(classes))] -= 1
-        hidden_errors = (self._output.T @ errors) * (features > 0)
-        input_errors = (hidden_errors.T @ self._hidden).reshape(-1, self._shape.embedding)
-        by_symbol = [np.bincount(contexts.ravel(), column, self._shape.n_symbols) for column in input_errors.T]
-        hidden_layer = hidden_errors @ inputs, hidden_errors.sum(axis=1)
-        layers = np.stack(by_symbol, axis=1), *hidden_layer, errors @ features.T, errors.sum(axis=1)
-        return np.concatenate([layer.ravel() for layer in layers], dtype=np.float32) / len(classes)
-
-    def learn(self, contexts: np.ndarray, classes: np.ndarray, rate: float) -> None:
+        order, answers = self._by_class(cells)
+        contexts, gradient = contexts.take(order, axis=0), np.zeros_like(self.weights)
+        of_embeddings, of_hidden, of_hidden_bias, of_classes, of_slots = self._shape.split(gradient)
+        inputs, features, (class_errors, slot_errors) = self._forward(contexts, answers[0])
+        for errors, answer in zip((class_errors, slot_errors), answers, strict=True):
+            np.exp(errors, out=errors)
+            errors *= 1 / errors.sum(axis=0)
+            errors[answer, np.arange(len(cells))] -= 1
+
+        of_classes[:], hidden_errors = class_errors @ features.T, self._classes.T @ class_errors
+        for number, examples in self._members(answers[0]):
+            of_slots[number] = slot_errors[:, examples] @ features[:, examples].T
+            hidden_errors[:, examples] += self._slots[number].T @ slot_errors[:, examples]
+        hidden_errors = hidden_errors[:-1] * (features[:-1] > 0)
+        of_hidden[:], of_hidden_bias[:, 0] = hidden_errors @ inputs, hidden_errors.sum(axis=1)
+        for column, errors in enumerate((hidden_errors.T @ self._hidden).reshape(-1, self._shape.embedding).T):
+            of_embeddings[:, column] = np.bincount(contexts.ravel(), errors, self._shape.n_symbols)
+        return gradient / len(cells)
+
+    def learn(self, contexts: np.ndarray, cells: np.ndarray, rate: float) -> None:
         """One step of Adagrad."""
-        gradient = self.gradient(contexts, classes)
+        gradient = self.gradient(contexts, cells)
         self._squared_gradients += gradient * gradient
         self.weights -= rate * gradient / np.sqrt(self._squared_gradients)
 
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _by_class(self, cells: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """The order that brings the examples of a class together, and their classes and slots in it."""
+        order = np.argsort(cells.astype(np.uint16), kind="stable")
+        return order, np.divmod(cells[order], self._shape.n_slots)
+
+    def _members(self, classes: np.ndarray) -> Iterator[tuple[int, slice]]:
+        bounds = pairwise(np.searchsorted(classes, np.arange(self._shape.n_classes + 1)).tolist())
+        return ((number, slice(first, end)) for number, (first, end) in enumerate(bounds) if first < end)
+
+    def _forward(self, contexts: np.ndarray, classes: np.ndarray) -> tuple:
         inputs = self._embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        features = np.maximum(self._hidden @ inputs.T + self._hidden_bias, 0)
-        logits = self._output @ features
-        logits += self._output_bias
-        logits -= logits.max(axis=0)
-        return inputs, features, logits
+        features = np.ones((self._shape.hidden + 1, len(contexts)), np.float32)
+        np.maximum(self._hidden @ inputs.T + self._hidden_bias, 0, out=features[:-1])
+        outputs = self._classes @ features, np.empty((self._shape.n_slots, len(contexts)), np.float32)
+        for number, examples in self._members(classes):
+            outputs[1][:, examples] = self._slots[number] @ features[:, examples]
+        for logits in outputs:
+            logits -= logits.max(axis=0)
+        return inputs, features, outputs

@@ -1,14 +1,25 @@
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from sensorhouse.llm.corpus import read_documents
-from sensorhouse.llm.pseudo_likelihood import SHAPE, fit_language_model, pseudo_likelihood_scores, score_documents
+from sensorhouse.llm.pseudo_likelihood import (
+    EDGE_SYMBOL,
+    ENDING_SYMBOLS,
+    SHAPE,
+    fit_language_model,
+    pseudo_likelihood_scores,
+    score_documents,
+)
+from sensorhouse.llm.vocabulary import N_SLOTS, OWN_TOKENS
 from sensorhouse.llm.window_network import NetworkShape, WindowNetwork
-from tests.llm.support import ODD_ROWS, cluttered, documents, write_corpus
+from tests.llm.support import ODD_ROWS, cluttered, documents, huge_text, prose, write_corpus
 
 
 def mean_log_likelihood(docs, model) -> float:
@@ -16,21 +27,21 @@ def mean_log_likelihood(docs, model) -> float:
 
 
 def test_the_gradient_matches_finite_differences():
-    shape, draw = NetworkShape(n_symbols=5, n_classes=3, embedding=2, hidden=4), np.random.default_rng(0)
-    weights = draw.normal(size=len(shape.initial_weights(np.ones(3), 0)))
-    contexts, classes = draw.integers(5, size=(20, 4)), draw.integers(3, size=20)
+    shape, draw = NetworkShape(n_symbols=5, n_classes=3, n_slots=2, embedding=2, hidden=4), np.random.default_rng(0)
+    weights = draw.normal(size=len(shape.initial_weights(np.ones(6), 0)))
+    contexts, cells = draw.integers(5, size=(20, 4)), draw.integers(6, size=20)
 
     def loss(values):
-        return -WindowNetwork(shape, values).log_probabilities(contexts, classes).mean()
+        return -WindowNetwork(shape, values).log_probabilities(contexts, cells).mean()
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-3 for step in 1e-3 * np.eye(len(weights))]
-    assert WindowNetwork(shape, weights).gradient(contexts, classes) == pytest.approx(slopes, abs=5e-3)
+    assert WindowNetwork(shape, weights).gradient(contexts, cells) == pytest.approx(slopes, abs=5e-3)
 
 
 def test_held_out_documents_are_predicted_better_than_by_counts_alone(spark, small_dir):
     docs = read_documents(spark, small_dir)
     model = fit_language_model(docs.where("doc_id % 5 != 0").repartition(3))
-    counts_alone = model._replace(weights=SHAPE.initial_weights(model.vocabulary.class_shares, 0))
+    counts_alone = model._replace(weights=SHAPE.initial_weights(model.vocabulary.cell_totals, 0))
     held_out = docs.where("doc_id % 5 = 0")
     assert mean_log_likelihood(held_out, model) > mean_log_likelihood(held_out, counts_alone) + 0.1
 
@@ -45,27 +56,85 @@ def test_tokens_are_predicted_from_both_sides(spark):
     assert fitting < 1.5 and broken > 10
 
 
-def test_the_probabilities_of_all_tokens_in_one_place_sum_to_one(spark):
-    words = [f"w{n}" for n in range(100)]
-    text = " ".join(word for n, word in enumerate(words) for _ in range(100 - n))
-    model = fit_language_model(documents(spark, [(1, text)]), most_tokens=70)
-    alone = score_documents(documents(spark, enumerate([*words, "unseen"])), model).collect()
-    assert sum(math.exp(row.log_likelihood) for row in alone) == pytest.approx(1, abs=1e-4)
+def test_context_tells_the_words_of_one_class_apart(spark):
+    draw = random.Random(0)
+    rows = [(n, " ".join(f"a{k} b{k}" for k in draw.choices(range(200), k=1000))) for n in range(1000)]
+    texts = [" ".join(f"a{k} b{k}" for k in range(200))]
+    (probe,) = score_documents(documents(spark, enumerate(texts)), fit_language_model(documents(spark, rows))).collect()
+    # The 400 words share 32 classes, so knowing each class for sure would leave a perplexity of over 12.
+    assert probe.perplexity < 6
+
+
+def test_the_model_and_its_scores_do_not_depend_on_the_partitioning(spark, small_dir):
+    splits = [read_documents(spark, small_dir).repartition(n) for n in (2, 32)]
+    models = [fit_language_model(docs, shard_bytes=2**18, most_tokens=n) for docs, n in zip(splits, (2000, 2**18))]
+    few, many = (dict(score_documents(*pair).select("doc_id", "log_likelihood").collect()) for pair in zip(splits, models))
+    assert np.array_equal(models[0].weights, models[1].weights) and few == pytest.approx(many, rel=1e-6)
+
+
+def test_scores_equal_a_token_by_token_computation_with_the_trained_weights(spark, tiny_dir):
+    def tokens_of(text):
+        return re.findall(rb"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+", (text or "").encode().lower())
+
+    def two_bytes(token):
+        return int.from_bytes((token * 2)[:2])
+
+    def cell_of(token):
+        ending_class = (model.vocabulary.ending_cuts < two_bytes(token[::-1])).sum()
+        slot = (model.vocabulary.beginning_cuts < two_bytes(token)).sum()
+        return own.get(token, OWN_TOKENS + ending_class * N_SLOTS + slot)
+
+    def cell_probabilities(context):
+        features = np.append(np.maximum(hidden @ embeddings[context].ravel() + bias[:, 0], 0), 1)
+        classes, slots = np.exp(by_class @ features), np.exp(by_slot @ features)
+        return (classes[:, None] / classes.sum() * slots / slots.sum(axis=1, keepdims=True)).ravel()
+
+    def log_likelihood(tokens):
+        symbols = [own.get(token, OWN_TOKENS + two_bytes(token[::-1]) % ENDING_SYMBOLS) for token in tokens]
+        padded = [EDGE_SYMBOL] * 2 + symbols + [EDGE_SYMBOL] * 2
+        cells = [cell_probabilities(padded[at : at + 2] + padded[at + 3 : at + 5]) for at in range(len(tokens))]
+        return sum(math.log(p[cell_of(t)] * (counts[t] or 1) / totals[cell_of(t)]) for p, t in zip(cells, tokens))
+
+    docs = read_documents(spark, tiny_dir)
+    texts, model = [row.text for row in docs.collect()], fit_language_model(docs, most_tokens=1500)
+    embeddings, hidden, bias, by_class, by_slot = SHAPE.split(model.weights.astype(np.float64))
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    ranked = sorted(counts, key=lambda token: (-counts[token], xxhash.xxh3_64_intdigest(token) ^ 2**63))
+    own = {token: rank for rank, token in enumerate(ranked[:OWN_TOKENS])}
+    totals = Counter(range(OWN_TOKENS, SHAPE.n_classes * N_SLOTS))
+    for token, count in counts.items():
+        totals[cell_of(token)] += count
+    assert counts[ranked[1600]] > 1 and np.abs(by_slot[..., :-1]).max() > 0.1
+
+    probes = [*texts[:40], prose(0, 50)]
+    found = dict(score_documents(documents(spark, enumerate(probes)), model).select("doc_id", "log_likelihood").collect())
+    assert found == pytest.approx({n: log_likelihood(tokens_of(text)) for n, text in enumerate(probes)}, rel=1e-5)
+
+    # In one place, all seen tokens and one unseen token per shared cell have a probability of one together.
+    alone = score_documents(documents(spark, enumerate(map(bytes.decode, counts))), model)
+    unseen = sum(p / totals[cell] for cell, p in enumerate(cell_probabilities([EDGE_SYMBOL] * 4)) if cell >= OWN_TOKENS)
+    assert alone.agg(F.sum(F.exp("log_likelihood"))).first()[0] + unseen == pytest.approx(1, abs=1e-4)
 
 
 def test_tokens_beyond_the_broadcast_head_score_by_their_exact_counts(spark):
-    counts = {f"w{n}": 100 - n for n in range(100)}
+    counts = {f"w{n}": 100 - n // 20 for n in range(2000)}
     text = " ".join(word for word, count in counts.items() for _ in range(count))
-    model = fit_language_model(documents(spark, [(1, text)]), most_tokens=70)
-    counts_alone = model._replace(weights=SHAPE.initial_weights(model.vocabulary.class_shares, 0))
-    texts = [*counts, "w75 w0 w75 w98 unseen", "w80 w80", "w80 w80"]
+    model = fit_language_model(documents(spark, [(1, text)]), most_tokens=1400)
+    counts_alone = model._replace(weights=SHAPE.initial_weights(model.vocabulary.cell_totals, 0))
+    texts = [*counts, "w1500 w0 w1500 w1960 unseen", "w1600 w1600", "w1600 w1600"]
     found = score_documents(documents(spark, [(None, text) for text in texts]), counts_alone, keep=["text"]).collect()
     assert sorted(row.text for row in found) == sorted(texts)
+    total = sum(counts.values()) + SHAPE.n_classes * N_SLOTS - OWN_TOKENS
     for row in found:
-        expected = sum(math.log(counts.get(word, 1) / (sum(counts.values()) + 1)) for word in row.text.split())
+        expected = sum(math.log(counts.get(word, 1) / total) for word in row.text.split())
         assert row.log_likelihood == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_text_of_megabytes_is_learnt_and_scored_whole(spark):
+    docs = documents(spark, [(1, huge_text())])
+    assert score_documents(docs, fit_language_model(docs)).first().n_tokens == len(huge_text().split())
+
+
 @pytest.mark.parametrize("training", [ODD_ROWS, []])
 def test_odd_rows(spark, training):
     model = fit_language_model(cluttered(spark, training))
