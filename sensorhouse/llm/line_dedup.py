@@ -1,16 +1,19 @@
 """Delete later copies of repeated runs of lines, found in a suffix array. Built-in functions only."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.llm.corpus import carried, document_key, read_documents, whole_text
-from sensorhouse.llm.suffix_array import lcp_intervals, rank_suffixes, suffix_array
+from sensorhouse.llm.suffix_array import deepest_intervals, rank_suffixes
 from sensorhouse.operators.joins import lookup
-from sensorhouse.sources.staging import stage
+from sensorhouse.session import temporary_settings
+from sensorhouse.sources.staging import FREE_SHUFFLES, stage, stage_outcome
 
 _RESULTS = ("text", "n_removed_lines", "removed_runs", "longest_repeat")
+_MOST_ID_WORDS = 8
 
 
 def split_lines(text: Column) -> Column:
@@ -18,37 +21,55 @@ def split_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^\n]++\n*+|\n++"), 0)
 
 
+def line_id(line: Column, n_words: int) -> Column:
+    """``n_words`` independent 64-bit hashes of a line."""
+    return F.struct(*(F.xxhash64(F.lit(word), line).alias(f"word{word}") for word in range(n_words)))
+
+
+def verified_id_words(docs: DataFrame) -> int:
+    """The width of line ids, doubled from one word until no two different lines of the corpus have the same id."""
+    lines, n_words = docs.select(F.explode(F.split(whole_text(), "\n")).alias("line")).distinct(), 1
+    while not lines.select(line_id(F.col("line"), n_words).alias("id")).groupBy("id").count().where("count > 1").isEmpty():
+        if n_words == _MOST_ID_WORDS:
+            raise ValueError("two different lines have the same id at every width")
+        n_words *= 2
+    return n_words
+
+
 def remove_repeated_lines(docs: DataFrame, *, least_lines: int = 2, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Delete every run of ``least_lines`` or more lines that has begun earlier, by ``doc_id`` and then line.
 
-    Returns for every row the remaining ``text``, ``n_removed_lines``, the maximal ``removed_runs``
-    (``start`` and ``end`` line from 0, and the ``source_id`` where the run's beginning first occurs),
-    and as ``longest_repeat`` the most lines in a row that it shares with any other place, 0 if too few.
+    Returns for every row the remaining ``text``, ``n_removed_lines``, the ``removed_runs``, and as
+    ``longest_repeat`` the most lines in a row that it shares with any other place, 0 if too few.
+    A removed run (``start`` and ``end`` line from 0) is maximal: with one more line at either end, it would
+    not have occurred before. Runs may overlap, and ``source_id`` is where the whole run first occurs.
 
-    Lines are identified by a 64-bit hash. Empty lines go with the line before them. Only stretches of
-    lines that occur twice enter the suffix array, since no repeat can hold any other line. The texts
-    move once, at the end.
+    Empty lines go with the line before them. Distinct lines move once, to prove that their ids differ, so
+    no deletion rests on a hash; the texts move once more, at the end. Only stretches of lines that occur
+    twice enter the suffix array, since no repeat can hold any other line.
 
     A null text becomes empty. Null ids come first. Rows that repeat both id and text are one document
-    and get the same result; different texts under one id are ordered by their hash.
+    and get the same result; different texts under one id are ordered by their hash. A long text is
+    handled whole, and each doubling of its longest repeat costs two more steps.
     """
     if least_lines < 1:
         raise ValueError("least_lines must be 1 or more")
-    line_ids = F.transform(split_lines(whole_text()), lambda line: F.xxhash64(F.rtrim(line, F.lit("\n"))))
-    sequences = stage(docs.select(document_key().alias("sequence"), line_ids.alias("symbols")).distinct())
-    suffixes = rank_suffixes(_repeated_stretches(sequences, least_lines))
-    removals = stage(_removals(suffixes.rows, lcp_intervals(suffix_array(suffixes), least_lines), least_lines))
+    with temporary_settings(docs.sparkSession, FREE_SHUFFLES):
+        removals = stage_outcome(docs.sparkSession, partial(_removals, docs, least_lines))
 
     rows = docs.select(carried(keep, _RESULTS), document_key().alias("sequence"), whole_text().alias("text"))
     runs = F.coalesce("runs", F.array().cast(removals.schema["runs"].dataType))
+    # The runs are in order of both ends, so each adds the lines beyond the one before it.
+    added = F.zip_with(runs, F.array_prepend(runs["end"], 0), lambda run, done: run["end"] - F.greatest(run["start"], done))
     # The removals grow with the corpus, so they are never broadcast. Spark splits a hot repeated row here.
-    return rows.join(removals.hint("merge"), "sequence", "left").select(
-        "carried.*",
+    results = rows.join(removals.hint("merge"), "sequence", "left").select(
+        "carried",
         F.when(F.size(runs) > 0, _without_runs(F.col("text"), runs)).otherwise(F.col("text")).alias("text"),
-        F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed_lines"),
+        F.aggregate(F.array_compact(added), F.lit(0).cast("long"), lambda n, more: n + more).alias("n_removed_lines"),
         runs.alias("removed_runs"),
         F.coalesce("longest_repeat", F.lit(0)).alias("longest_repeat"),
     )
+    return results.select("carried.*", *_RESULTS)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +79,15 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def _repeated_stretches(sequences: DataFrame, least_lines: int) -> DataFrame:
     """The stretches of ``least_lines`` or more lines that each occur twice, as the suffix array takes them."""
-    lines = sequences.select("sequence", F.posexplode("symbols").alias("position", "symbol"))
-    repeated = stage(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
+    lines = sequences.select("sequence", F.posexplode("ids").alias("position", "id"))
+    lines = lines.select("sequence", "position", "id.*")
+    words = lines.columns[2:]
+    repeated = lines.groupBy(*words).count().where("count > 1")
+    repeated = stage(repeated.select(*words, F.monotonically_increasing_id().alias("symbol")))
     along = Window.partitionBy("sequence").orderBy("position")
     stretch = Window.partitionBy("sequence", "stretch")
     return (
-        lookup(lines, repeated, "symbol", "left_semi")
+        lookup(lines, repeated, words, "inner")
         .withColumn("stretch", F.col("position") - F.row_number().over(along))
         .withColumns({"last": F.max("position").over(stretch), "size": F.count("*").over(stretch)})
         .withColumn("length", F.col("last") - F.col("position") + 1)
@@ -71,36 +95,29 @@ def _repeated_stretches(sequences: DataFrame, least_lines: int) -> DataFrame:
     )
 
 
-def _removals(suffixes: DataFrame, intervals: DataFrame, least_lines: int) -> DataFrame:
-    """Per document, the merged runs that begin at a suffix other than the earliest of its interval."""
-    following = intervals.select((F.col("place") - 1).alias("place"), F.col("lcp").alias("next_lcp"))
-    entries = stage(intervals.join(following, "place", "left"))
-    sources = stage(entries.groupBy("interval").agg(F.min("first").alias("source")))
-    shared = F.greatest("lcp", "next_lcp").alias("shared")
-    classes = stage(lookup(entries, sources, "interval").select("ranks", "source", "n_copies", shared))
+def _removals(docs: DataFrame, least_lines: int) -> DataFrame:
+    """Per document, its maximal runs and its longest repeat, as a copy or as a source."""
+    n_words = verified_id_words(docs)
+    ids = F.transform(split_lines(whole_text()), lambda line: line_id(F.rtrim(line, F.lit("\n")), n_words))
+    sequences = stage(docs.select(document_key().alias("sequence"), ids.alias("ids")).distinct())
+    repeats = deepest_intervals(rank_suffixes(_repeated_stretches(sequences, least_lines)))
 
-    repeat = F.when(F.col("n_copies") > 1, F.col("length")).otherwise(F.col("shared"))
-    is_copy = F.struct("sequence", "position") != F.col("source")
-    repeats = lookup(suffixes, classes, "ranks").where(repeat >= least_lines)
-    start = F.when(is_copy, F.col("position"))
-    along = Window.partitionBy("sequence").orderBy("position")
-    previous = F.last(start, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opens = is_copy & F.coalesce(F.col("position") > previous + least_lines, F.lit(True))
-    runs = (
-        repeats.withColumn("opens", opens.cast("int"))
-        .withColumn("run", F.sum("opens").over(along))
-        .groupBy("sequence", "run")
+    # The rest of a run repeats too, but ends where that run ends.
+    end = F.col("position") + F.col("lcp")
+    is_maximal = ~end.eqNullSafe(F.lag(end).over(Window.partitionBy("sequence").orderBy("position")))
+    run = F.struct(F.col("position").alias("start"), end.alias("end"), F.col("source.sequence.doc_id").alias("source_id"))
+    return (
+        repeats.where(F.col("lcp") >= least_lines)
+        .select("suffix.*", "source", "lcp")
+        .withColumn("is_maximal", is_maximal)
+        .where("is_maximal")
+        .select(run.alias("run"), "lcp", F.posexplode(F.array("sequence", "source.sequence")).alias("side", "sequence"))
+        .groupBy("sequence")
         .agg(
-            F.min(start).alias("start"),
-            (F.max(start) + least_lines).alias("end"),
-            F.min_by("source.sequence.doc_id", start).alias("source_id"),
-            F.max(repeat).alias("repeat"),
+            F.sort_array(F.collect_list(F.when(F.col("side") == 0, F.col("run")))).alias("runs"),
+            F.max("lcp").alias("longest_repeat"),
         )
     )
-    run = F.when(F.col("run") > 0, F.struct("start", "end", "source_id"))
-    return runs.groupBy("sequence").agg(
-        F.sort_array(F.collect_list(run)).alias("runs"), F.max("repeat").alias("longest_repeat")
-    )
 
 
 def _without_runs(text: Column, runs: Column) -> Column:
@@ -108,7 +125,7 @@ def _without_runs(text: Column, runs: Column) -> Column:
         between = F.zip_with(
             F.array_prepend(runs["end"], 0),
             F.array_append(runs["start"], F.size(lines)),
-            lambda start, end: F.slice(lines, start + 1, end - start),
+            lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))),
         )
         return F.array_join(F.flatten(between), "")
 

@@ -1,4 +1,4 @@
-"""A distributed suffix array with its longest common prefixes, from built-in functions only.
+"""A distributed suffix array with its longest-common-prefix (LCP) intervals, from built-in functions only.
 
 The input has one row per ``symbol`` (a long) at a ``position`` of a ``sequence``. Consecutive
 positions form a string of some ``size``, and ``length`` is the number of symbols from a row to its end.
@@ -11,18 +11,13 @@ from pyspark.sql import functions as F
 
 from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.joins import lookup
-from sensorhouse.operators.numbering import number_rows
-from sensorhouse.operators.running import running_before
 from sensorhouse.sources.staging import stage, stage_measured
 
-# Windows over the array hold 2**10 entries, and those over their totals 2**16.
-_BLOCK_BITS = (10, 16)
-
 
 class RankedSuffixes(NamedTuple):
     """``ranks[k]`` orders suffixes by their first ``2**k`` symbols, up to the first ``k`` that covers the suffix.
 
-    As arrays, ``ranks`` therefore compare just as the suffixes do.
+    As arrays, ``ranks`` therefore compare just as the suffixes do: the rows in that order are the suffix array.
     """
 
     rows: DataFrame
@@ -53,38 +48,39 @@ def rank_suffixes(symbols: DataFrame) -> RankedSuffixes:
         rows = rows.withColumn("ranks", F.when(goes_on, F.array_append("ranks", rows.rank)).otherwise(rows.ranks))
 
 
-def suffix_array(suffixes: RankedSuffixes) -> DataFrame:
-    """The distinct suffixes by ``place`` from 1, with ``ranks``, ``first`` occurrence, ``n_copies`` and ``lcp``.
+def deepest_intervals(suffixes: RankedSuffixes) -> DataFrame:
+    """For each ``suffix``, the deepest LCP interval of the array in which it is not the earliest one.
+
+    The interval of depth ``lcp`` holds the suffixes that share their first ``lcp`` symbols, and ``source``
+    is the earliest of them, by sequence and position. So ``lcp`` is the length of the longest run that
+    begins at the suffix and has begun before; it is 0, without a source, if the first symbol is new.
 
-    The ``lcp`` is the number of symbols shared with the suffix before. The ranks of the two tell its
-    highest bit. Each lower bit comes from the ranks of that doubling beyond what is known to be shared.
+    Intervals nest, and the ranks of doubling ``k`` part one into those that lie ``2**k`` deeper. Every
+    suffix descends in steps that halve, and takes a step unless it would be the earliest down there.
+    An interval costs an aggregation, however many suffixes it has.
     """
-    distinct = suffixes.rows.groupBy("ranks").agg(
-        F.min(F.struct("sequence", "position")).alias("first"), F.count("*").alias("n_copies")
-    )
-    placed = number_rows(stage(distinct), "place", ["ranks"]).rows
-    before = placed.selectExpr("place + 1 AS place", "first AS before", "ranks AS ranks_before")
-    n_equal = F.size(F.filter(F.zip_with("ranks", "ranks_before", lambda a, b: a == b), lambda is_equal: is_equal))
-    entries = stage(placed.join(before, "place", "left").withColumn("n_equal", n_equal).drop("ranks_before"))
-
-    def with_highest_bit(bit: int) -> DataFrame:
-        return entries.where(F.col("n_equal") == bit + 1).select("place", "first", "before", F.lit(2**bit).alias("lcp"))
-
-    pairs = with_highest_bit(max(suffixes.n_doublings - 1, 0))
-    for bit in reversed(range(suffixes.n_doublings - 1)):
-        ranks = suffixes.rows.where(F.col("length") >= 2**bit).select("sequence", "position", F.col("ranks")[bit])
-        for side in ("first", "before"):
-            beyond = {"sequence": F.col(side)["sequence"], "position": F.col(side)["position"] + F.col("lcp")}
-            pairs = pairs.withColumns(beyond).join(ranks.toDF(*beyond, f"{side}_rank"), list(beyond), "left")
-        shared = F.when(F.col("first_rank") == F.col("before_rank"), 2**bit).otherwise(0)
-        pairs = pairs.select("place", "first", "before", F.col("lcp") + shared).toDF("place", "first", "before", "lcp")
-        pairs = pairs.union(with_highest_bit(bit))
-    found = entries.join(pairs.select("place", "lcp"), "place", "left")
-    return stage(found.select("place", "ranks", "first", "n_copies", F.coalesce("lcp", F.lit(0)).alias("lcp")))
-
-
-def lcp_intervals(array: DataFrame, depth: int) -> DataFrame:
-    """Add the ``interval`` of suffixes that share their first ``depth`` symbols, named by its first place."""
-    opens = F.when(F.col("lcp") < depth, F.col("place"))
-    marked = running_before(array, [], "place", {"opened": (F.max, opens)}, _BLOCK_BITS)
-    return marked.withColumn("interval", F.coalesce(opens, "opened")).drop("opened")
+    rows = suffixes.rows.withColumn("suffix", F.struct("sequence", "position"))
+    nowhere = F.lit(None).cast(rows.schema["suffix"].dataType)
+    interval, lcp, reached = ["source", "lcp", "rank"], F.col("lcp"), None
+    for doubling in reversed(range(suffixes.n_doublings + 1)):
+        step = 2**doubling
+        members = rows.where(F.col("length").between(step, 2 * step - 1))
+        members = members.select("suffix", nowhere.alias("source"), F.lit(0).alias("lcp"))
+        if reached is not None:
+            sources = reached.where(lcp > 0).select(F.col("source").alias("suffix"), "source", "lcp").distinct()
+            members = union_all([members, reached, sources])
+        beyond = {"sequence": F.col("suffix.sequence"), "position": F.col("suffix.position") + lcp}
+        ranks = rows.where(F.col("length") >= step).select(*beyond, F.col("ranks")[doubling].alias("rank"))
+        members = stage(members.withColumns(beyond).join(ranks, list(beyond), "left").drop(*beyond))
+
+        deeper = members.where(F.isnotnull("rank")).groupBy(*interval)
+        deeper = stage(deeper.agg(F.min("suffix").alias("earliest"), F.count("*").alias("n_rows")).where("n_rows > 1"))
+        descends = F.col("earliest") < F.col("suffix")
+        own = members.where(~F.col("suffix").eqNullSafe(F.col("source")))
+        reached = lookup(own.where(F.isnotnull("rank")), deeper, interval, match_nulls=True, key_counts=deeper).select(
+            "suffix",
+            F.when(descends, F.col("earliest")).otherwise(F.col("source")).alias("source"),
+            F.when(descends, lcp + step).otherwise(lcp).alias("lcp"),
+        )
+        reached = reached.unionByName(own.where(F.isnull("rank")).drop("rank"))
+    return reached

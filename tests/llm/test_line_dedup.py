@@ -4,11 +4,13 @@ from collections import Counter
 from os.path import commonprefix
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorhouse.llm import line_dedup
 from sensorhouse.llm.line_dedup import documents_without_repeated_lines, remove_repeated_lines
-from sensorhouse.llm.suffix_array import rank_suffixes, suffix_array
+from sensorhouse.llm.suffix_array import deepest_intervals, rank_suffixes
 from sensorhouse.sources.tables import small_table
-from tests.llm.support import ODD_ROWS, cluttered, documents, write_corpus
+from tests.llm.support import CLASHING, ODD_ROWS, cluttered, documents, huge_text, write_corpus
 from tests.support import bag
 
 
@@ -24,17 +26,37 @@ def by_remembering_runs(rows, least_lines) -> Counter:
     return Counter((row[0], *texts[row]) for row in rows)
 
 
+def by_comparing_all_places(rows, least_lines) -> Counter:
+    """Each row's maximal runs with their first sources, and its longest repeat."""
+    ordered = sorted(set(rows), key=lambda row: (row[0] is not None, row[0]))
+    lines = {row: [line.rstrip("\n") for line in re.findall(r"[^\n]+\n*|\n+", row[1] or "")] for row in ordered}
+    places = [(row, at, lines[row][at:]) for row in ordered for at in range(len(lines[row]))]
+    runs, longest = {row: [] for row in rows}, dict.fromkeys(rows, 0)
+    for number, (row, at, suffix) in enumerate(places):
+        earlier = [(len(commonprefix([suffix, s])), other) for other, _, s in places[:number] if s[0] == suffix[0]]
+        earlier = [match for match in earlier if match[0] >= least_lines]
+        for length, other in earlier:
+            longest |= {side: max(longest[side], length) for side in (row, other)}
+        length, source = max(earlier, key=lambda match: match[0], default=(0, None))
+        if length and all(end < at + length for _, end, _ in runs[row]):
+            runs[row].append((at, at + length, source[0]))
+    return Counter((row[0], tuple(runs[row]), longest[row]) for row in rows)
+
+
 def test_suffixes_are_sorted_and_know_their_common_prefixes(spark):
     strings = ["banana", "anana", "aaaaaaaaaaab", "aaaaaaaaaaa", "banana", "a", "an", "anan", "a" * 16]
     rows = [(n, at, ord(s[at]), len(s) - at, len(s)) for n, s in enumerate(strings) for at in range(len(s))]
     symbols = small_table(spark, "sequence int, position int, symbol long, length int, size int", rows)
-    found = suffix_array(rank_suffixes(symbols)).orderBy("place").collect()
+    ranked = rank_suffixes(symbols)
+    suffixes = {(n, at): text[at:] for n, text in enumerate(strings) for at in range(len(text))}
+    array = ranked.rows.orderBy("ranks").select("sequence", "position").collect()
+    assert [suffixes[tuple(place)] for place in array] == sorted(suffixes.values())
 
-    copies = Counter(text[at:] for text in strings for at in range(len(text)))
-    ordered = sorted(copies)
-    assert [(strings[row.first.sequence][row.first.position :], row.n_copies, row.lcp) for row in found] == [
-        (suffix, copies[suffix], len(commonprefix([before, suffix]))) for before, suffix in zip(["", *ordered], ordered)
-    ]
+    found = deepest_intervals(ranked).collect()
+    assert sorted(row.suffix for row in found) == list(suffixes)
+    for suffix, source, lcp in found:
+        earlier = [(len(commonprefix([suffixes[tuple(suffix)], s])), at) for at, s in suffixes.items() if at < suffix]
+        assert (lcp, source) == max([(0, None), *earlier], key=lambda match: match[0])
 
 
 def test_later_copies_go_as_maximal_runs(spark):
@@ -55,9 +77,21 @@ def test_random_and_odd_rows_without_broadcasts(hostile, least_lines):
     rows += [row for row in ODD_ROWS if row[0] != 2001]
     found = remove_repeated_lines(cluttered(hostile, rows), least_lines=least_lines)
     assert bag(found.select("doc_id", "text", "n_removed_lines")) == by_remembering_runs(rows, least_lines)
+    runs = Counter((row.doc_id, tuple(map(tuple, row.removed_runs)), row.longest_repeat) for row in found.collect())
+    assert runs == by_comparing_all_places(rows, least_lines)
     assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().sparkPlan().toString())
 
 
+def test_lines_whose_ids_collide_stay_apart_also_in_huge_texts_with_clashing_columns(spark, monkeypatch):
+    line_id = line_dedup.line_id
+    monkeypatch.setattr(line_dedup, "line_id", lambda line, n: line_id(F.length(line) if n == 1 else line, n))
+    huge = huge_text().replace("\n", " ")
+    docs = cluttered(spark, [(1, f"a\n{huge}"), (2, f"b\n{huge}"), (3, huge_text())])
+    found = remove_repeated_lines(docs, least_lines=1, keep=("doc_id", "text", *CLASHING))
+    assert found.columns[: len(CLASHING) + 2] == ["doc_id", *CLASHING, "text"]
+    assert dict(found.select("doc_id", F.length("text")).collect()) == {1: len(huge) + 2, 2: 2, 3: len(huge)}
+
+
 def test_texts_under_one_id_are_two_documents(spark):
     found = remove_repeated_lines(documents(spark, [(1, "a\nb\nc"), (1, "a\nb\nd")]))
     assert sorted(row.n_removed_lines for row in found.collect()) == [0, 2]
