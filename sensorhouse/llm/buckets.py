@@ -9,24 +9,19 @@ from pyspark.sql import functions as F
 
 from sensorhouse.operators.joins import lookup, shuffle_width
 
-Similar = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
-ChooseLinks = Callable[[pa.StructArray, pa.StructArray, Similar], np.ndarray]
+TileLinks = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
 
 
-def link_crowds(
-    members: DataFrame, crowds: DataFrame, similar: Similar, block_size: int, choose_links: ChooseLinks | None = None
-) -> DataFrame:
+def link_crowds(members: DataFrame, crowds: DataFrame, tile_links: TileLinks, block_size: int) -> DataFrame:
     """Links (a, b) that connect the members of a bucket just as all their similar pairs would.
 
     ``members`` has a ``bucket``, a struct ``member`` with a long ``node``, and ``is_settled`` for
     those known to be connected with each other. ``crowds`` names the buckets to work on, with their
-    counts ``n_open`` and ``n_settled``. ``similar`` gives the boolean matrix of two sets of members.
+    counts ``n_open`` and ``n_settled``. ``tile_links`` gives, as two rows, the links between two sets of members.
 
     A bucket is dealt into blocks of about ``block_size``. Each open block is joined with itself and
     with every later block, wherever a task is free, and yields fewer links than the two have members.
-    These are its :func:`spanning_links`, unless ``choose_links`` picks others.
     """
-    choose_links = choose_links or spanning_links
     blocks = crowds.select(
         "bucket", *(F.ceil(F.col(f"n_{kind}") / block_size).alias(f"{kind}_blocks") for kind in ("open", "settled"))
     )
@@ -55,7 +50,7 @@ def link_crowds(
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tiles = zip(batch["left"], batch["right"], strict=True)
-            links = [choose_links(left.values, right.values, similar) for left, right in tiles]
+            links = [tile_links(left.values, right.values) for left, right in tiles]
             yield pa.record_batch(list(np.unique(np.concatenate(links, axis=1), axis=1)), names=["a", "b"])
 
     tile = ["bucket", "first", "second"]
@@ -63,17 +58,31 @@ def link_crowds(
     return left.join(right, tile).select("left", "right").mapInArrow(link, "a long, b long")
 
 
-def spanning_links(left: pa.StructArray, right: pa.StructArray, similar: Similar) -> np.ndarray:
+def spanning_links(left: pa.StructArray, right: pa.StructArray, is_similar: np.ndarray) -> np.ndarray:
     """As two rows, a link from each node to the smallest one that similar pairs connect it with."""
     nodes, numbers = np.unique(np.concatenate([left.field("node"), right.field("node")]), return_inverse=True)
-    rows, columns = np.nonzero(similar(left, right))
-    a, b = numbers[rows], numbers[len(left) + columns]
-    root = np.arange(len(nodes))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-        a, b = root[a], root[b]
-    linked = np.flatnonzero(root != np.arange(len(nodes)))
-    return np.stack([nodes[linked], nodes[root[linked]]])
+    rows, columns = np.nonzero(is_similar)
+    forest = Forest(nodes)
+    forest.join(numbers[rows], numbers[len(left) + columns])
+    return forest.links()
+
+
+class Forest:
+    """The components of some sorted ``nodes``, as pairs of them are joined."""
+
+    def __init__(self, nodes: np.ndarray):
+        self._nodes, self._roots = nodes, np.arange(len(nodes))
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Join the nodes at the places ``a`` with those at ``b``."""
+        root = self._roots
+        while (apart := root[a] != root[b]).any():
+            a, b = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+        self._roots = root
+
+    def links(self) -> np.ndarray:
+        linked = np.flatnonzero(self._roots != np.arange(len(self._nodes)))
+        return np.stack([self._nodes[linked], self._nodes[self._roots[linked]]])

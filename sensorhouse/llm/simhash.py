@@ -1,8 +1,8 @@
 """Near duplicates by SimHash, with candidates from deletion variants of fingerprint segments."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations_with_replacement, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorhouse.llm.blocks import TextBlock, map_texts
-from sensorhouse.llm.buckets import link_crowds
+from sensorhouse.llm.buckets import Forest, link_crowds
 from sensorhouse.llm.corpus import carried, document_key, read_documents
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import lookup, shuffle_width
@@ -19,6 +19,10 @@ from sensorhouse.sources.staging import stage
 
 _SEED = 42
 _BITS = 64
+_MATRIX_SIDE = 1024
+
+# Comparing a listed pair costs about this many entries of a full matrix.
+_PAIR_COST = 4
 _RESULTS = ("document", "fingerprint", "component_id", "kept")
 
 
@@ -31,8 +35,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
-def variant_masks(max_distance: int) -> list[int]:
-    """One mask for each bit: the rest of the segment that holds it.
+def variant_masks(max_distance: int, bits: Sequence[int] = range(_BITS)) -> list[int]:
+    """One mask for each of the ``bits`` in which fingerprints can differ: the rest of the segment that holds it.
 
     With more than ``max_distance / 2`` segments, two fingerprints within that distance differ by at
     most one bit in some segment. They are then equal under the mask that leaves this bit out.
@@ -40,18 +44,38 @@ def variant_masks(max_distance: int) -> list[int]:
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
     n_segments = max_distance // 2 + 1
-    cuts = [_BITS * segment // n_segments for segment in range(n_segments + 1)]
-    masks = [2**end - 2**start - 2**bit for start, end in pairwise(cuts) for bit in range(start, end)]
+    cuts = [len(bits) * segment // n_segments for segment in range(n_segments + 1)]
+    segments = [[2**bit for bit in bits[start:end]] for start, end in pairwise(cuts)]
+    masks = [sum(segment) - left_out for segment in segments for left_out in segment]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def crowd_candidates(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the places to compare among distinct fingerprints; no pair within ``max_distance`` is left out.
+
+    A crowd agrees in its bucket's bits, so it is split again by the variants of the bits that remain.
+    Only one that is too small or too alike to gain from that is compared all with all.
+    """
+    if len(prints) > _MATRIX_SIDE // 2:
+        varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+        masks = variant_masks(max_distance, [bit for bit in range(_BITS) if varying >> bit & 1])
+        sizes = np.concatenate([np.unique(prints & mask, return_counts=True)[1] for mask in masks])
+        if _PAIR_COST * (sizes * (sizes - 1)).sum() < len(prints) ** 2:
+            for mask in masks:
+                yield from _equal_pairs(prints & mask)
+            return
+    sides = np.split(np.arange(len(prints)), range(_MATRIX_SIDE, len(prints), _MATRIX_SIDE))
+    yield from ((rows[:, None], columns) for rows, columns in combinations_with_replacement(sides, 2))
+
+
 def fingerprint_links(
-    prints: DataFrame, max_distance: int, most_partners: int = 32, block_size: int = 1024
+    prints: DataFrame, max_distance: int, most_partners: int = 32, block_size: int = 16_384
 ) -> DataFrame:
     """Links (a, b) that connect the distinct values of ``fingerprint`` within ``max_distance`` bits.
 
     Variants are joined on equality and the pairs verified, each in the first bucket it shares. A
-    bucket of more than ``most_partners`` is left to :func:`link_crowds`, which is just as exact.
+    bucket of more than ``most_partners`` goes to tasks in blocks, where :func:`crowd_candidates` splits
+    it again, just as exactly.
     """
     masks = [F.lit(mask).cast("long") for mask in variant_masks(max_distance)]
     variants = (
@@ -69,8 +93,8 @@ def fingerprint_links(
     links = pairs.where((F.col("a.node") < F.col("b.node")) & is_link).select("a.node", "b.node").toDF("a", "b")
 
     members = variants.select("bucket", F.struct("node").alias("member"), F.lit(False).alias("is_settled"))
-    within = partial(_within_distance, max_distance)
-    return links.unionByName(link_crowds(members, crowds.withColumn("n_settled", F.lit(0)), within, block_size))
+    tile_links = partial(_tile_links, max_distance)
+    return links.unionByName(link_crowds(members, crowds.withColumn("n_settled", F.lit(0)), tile_links, block_size))
 
 
 def near_duplicates(
@@ -119,6 +143,19 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
 
 
-def _within_distance(max_distance: int, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-    a, b = (side.field("node").to_numpy().view(np.uint64) for side in (left, right))
-    return np.bitwise_count(a[:, None] ^ b) <= max_distance
+def _tile_links(max_distance: int, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+    prints = np.union1d(left.field("node"), right.field("node"))
+    forest = Forest(prints)
+    for a, b in crowd_candidates(prints, max_distance):
+        is_near = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
+        forest.join(*(side[is_near] for side in np.broadcast_arrays(a, b)))
+    return forest.links()
+
+
+def _equal_pairs(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    order = np.argsort(values)
+    ordered, places, gap = values[order], np.arange(len(values)), 1
+    ends = np.searchsorted(ordered, ordered, "right")
+    while len(places := places[places + gap < ends[places]]):
+        yield order[places], order[places + gap]
+        gap += 1

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from sensorhouse.functions.columns import divide
 from sensorhouse.llm.blocks import NOT_WHITE_SPACE, TextBlock, as_batch, as_lists, map_texts, text_blocks
-from sensorhouse.llm.buckets import Similar, link_crowds, spanning_links
+from sensorhouse.llm.buckets import link_crowds, spanning_links
 from sensorhouse.llm.corpus import document_key, read_documents, unused_name
 from sensorhouse.llm.minhash import WordHashes, jaccard_matrix
 from sensorhouse.llm.passages import ECHO, PARAGRAPH, STRETCH, PassageRules, Pieces
@@ -24,16 +24,13 @@ from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import lookup
 from sensorhouse.session import temporary_settings
-from sensorhouse.sources.staging import stage, stage_outcome
+from sensorhouse.sources.staging import FREE_SHUFFLES, stage, stage_outcome
 
 _RESULTS = """text string, has_repeat boolean, n_removed_bytes long,
     removed_spans array<struct<start: int, end: int, source_id: long>>"""
 _CROWD_BLOCK = 128
 _PIECES_PER_BATCH = 8192
 
-# Every step below ends in a written table, so its shuffle files can go as soon as it is done.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def remove_repeated_passages(
     docs: DataFrame, rules: PassageRules = PassageRules(), *, keep: Sequence[str] = ("doc_id",)
@@ -59,7 +56,7 @@ def remove_repeated_passages(
     if not 0 < min(rules.shingle_words, rules.seed_words, rules.group_words) or rules.seed_words > rules.least_words:
         raise ValueError("all lengths must be positive, and seed_words at most least_words")
     spark = docs.sparkSession
-    with temporary_settings(spark, _FREE_SHUFFLES):
+    with temporary_settings(spark, FREE_SHUFFLES):
         cuts = stage_outcome(spark, partial(_cuts_by_document, docs, rules))
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
     # The cuts grow with the corpus, so they are never broadcast. Spark splits a hot repeated row here.
@@ -244,16 +241,17 @@ def _links_in_crowds(followers: DataFrame, sets: DataFrame, rules: PassageRules)
     size = F.size("member.shingles")
     able = sets.join(own, "node", "left").where((size - F.coalesce("n_own", F.lit(0))) / size >= rules.similarity)
     members = stage(crowded.join(able, "node").select("bucket", "member", "is_settled"))
-    return link_crowds(members, crowds_of(members), partial(_similar_apart, rules.similarity), _CROWD_BLOCK, _tile_links)
+    return link_crowds(members, crowds_of(members), partial(_tile_links, rules.similarity), _CROWD_BLOCK)
 
 
-def _tile_links(left: pa.StructArray, right: pa.StructArray, similar: Similar) -> np.ndarray:
+def _tile_links(similarity: float, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
     """Spanning links for the pairs whose later node is a paragraph, and (earliest partner, group) for the others."""
-    is_similar, (a, b), (a_is_whole, b_is_whole) = similar(left, right), *_crossed(left, right, "node", "is_whole")
+    is_similar = _similar_apart(similarity, left, right)
+    (a, b), (a_is_whole, b_is_whole) = _crossed(left, right, "node", "is_whole")
     later_is_whole = np.where(a > b, a_is_whole, b_is_whole)
     followed = np.stack([np.minimum(a, b), np.maximum(a, b)])[:, is_similar & ~later_is_whole]
     followed = followed[:, np.argsort(followed[0])]
-    spanning = spanning_links(left, right, lambda *_: is_similar & later_is_whole)
+    spanning = spanning_links(left, right, is_similar & later_is_whole)
     return np.concatenate([spanning, followed[:, np.unique(followed[1], return_index=True)[1]]], axis=1)
 
 

@@ -2,11 +2,18 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
 from sensorhouse.llm.corpus import read_documents
-from sensorhouse.llm.simhash import fingerprint_links, near_duplicates, simhash_components, variant_masks
+from sensorhouse.llm.simhash import (
+    crowd_candidates,
+    fingerprint_links,
+    near_duplicates,
+    simhash_components,
+    variant_masks,
+)
 from sensorhouse.operators.components import connected_components
 from sensorhouse.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, cluttered, components, prose, write_corpus
@@ -71,3 +78,21 @@ def test_crowded_buckets_lose_no_link(spark, most_partners, block_size):
     expected = components(prints, is_near)
     pairs = {(found.get(value, value), expected[value]) for value in prints}
     assert len(prints) > len(pairs) == len(set(expected.values())) == len({ours for ours, _ in pairs}) > 3
+
+
+def test_a_planted_crowd_is_split_into_far_fewer_comparisons_and_loses_no_link(spark):
+    # All share their lowest segment, and every tenth has a near copy and a copy that is one bit too far.
+    draw = random.Random(0)
+    crowd = [draw.getrandbits(42) << 21 for _ in range(4000)]
+    crowd += [value ^ sum(1 << bit for bit in draw.sample(range(21, 63), n)) for value in crowd[::10] for n in (4, 5)]
+    prints = np.unique(crowd)
+    near = {(a, b) for a, b in zip(*np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 4)) if a < b}
+
+    compared = [tuple(sorted(pair)) for a, b in crowd_candidates(prints, 4) for pair in zip(a, b)]
+    assert near <= set(compared) and 100 * len(compared) < len(prints) * (len(prints) - 1) / 2
+
+    table = small_table(spark, "fingerprint long", [(value,) for value in crowd])
+    found = dict(connected_components(fingerprint_links(table, 4)).collect())
+    expected = components({int(prints[end]) for pair in near for end in pair}, is_near)
+    assert found.keys() == expected.keys()
+    assert len({(found[value], expected[value]) for value in found}) == len(set(found.values())) == len({*expected.values()})
