@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sensorhouse.llm.blocks import Words, bounds_of, owners_of, ranges
 
@@ -78,8 +79,9 @@ def jaccard_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The exact similarity of each set on the left with each on the right."""
     sizes = [side.value_lengths().to_numpy() for side in (left, right)]
     owners = [owners_of(bounds_of(side)) for side in sizes]
-    values, columns = np.unique(np.concatenate([left.flatten(), right.flatten()]), return_inverse=True)
-    columns = np.split(columns, [len(owners[0])])
+    # Only values that both sides have get a column.
+    values = np.intersect1d(left.flatten(), right.flatten())
+    columns = [np.asarray(pc.index_in(side.flatten(), pa.array(values)).fill_null(-1)) for side in (left, right)]
     common = np.zeros((len(left), len(right)))
     for first in range(0, len(values), _SHARED_COLUMNS):
         holds = [np.zeros((len(side), min(_SHARED_COLUMNS, len(values))), np.float32) for side in sizes]

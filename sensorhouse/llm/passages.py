@@ -61,7 +61,8 @@ class Pieces:
     def plain_text(self) -> tuple[bytes, np.ndarray]:
         """The block's words with one blank between them, and where each of them starts there."""
         spelled = self.words.distinct.take(self.words.codes)
-        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(spelled)], spelled), pa.scalar(b" ", spelled.type))
+        all_words = pa.LargeListArray.from_arrays([0, len(spelled)], spelled)
+        joined = pc.binary_join(all_words, pa.scalar(b" ", spelled.type))
         return joined[0].as_py(), bounds_of(self.words.ends - self.words.starts + 1)
 
     def _paragraphs(self, block: TextBlock) -> tuple[np.ndarray, ...]:

@@ -6,10 +6,12 @@ their words, and every cut rests on a comparison of those.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +24,7 @@ from sensorhouse.llm.minhash import WordHashes, jaccard_matrix
 from sensorhouse.llm.passages import ECHO, PARAGRAPH, STRETCH, PassageRules, Pieces
 from sensorhouse.operators.bags import union_all
 from sensorhouse.operators.components import connected_components
-from sensorhouse.operators.joins import lookup
+from sensorhouse.operators.joins import estimated_bytes, lookup, shuffle_width
 from sensorhouse.session import temporary_settings
 from sensorhouse.sources.staging import FREE_SHUFFLES, stage, stage_outcome
 
@@ -30,6 +32,7 @@ _RESULTS = """text string, has_repeat boolean, n_removed_bytes long,
     removed_spans array<struct<start: int, end: int, source_id: long>>"""
 _CROWD_BLOCK = 128
 _PIECES_PER_BATCH = 8192
+_TEXT_BYTES_PER_GROUP = 2**22
 
 
 def remove_repeated_passages(
@@ -72,60 +75,89 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def _cuts_by_document(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """For each document that shares a passage, the spans of words that it loses."""
     spark = docs.sparkSession
-    pieces = stage_outcome(spark, partial(_candidates, docs, rules))
-    pieces = pieces.withColumns({"place": F.struct("document", "start", "end"), "is_stretch": F.col("kind") == STRETCH})
-    echoes, worded = pieces.where(F.col("kind") == ECHO), pieces.where(F.col("kind") != ECHO)
+    pieces = stage_outcome(spark, partial(_candidates, docs, rules), partition_by="kind")
+    pieces = pieces.withColumn("place", F.struct("document", "start", "end"))
+    banded, seeded = pieces.where(F.col("kind") < STRETCH), pieces.where(F.col("kind") == STRETCH)
+    paragraphs, stretches = _distinct_pieces(banded), _distinct_pieces(seeded)
+
+    origins = stage_outcome(spark, partial(_cluster_origins, paragraphs, rules))
+    clustered = paragraphs.join(origins, "node", "left").where("n_rows > 1 OR origin IS NOT NULL")
+    similar = _with_source(banded, paragraphs, clustered.withColumn("source", F.coalesce("origin", "first")))
+    equal = _with_source(seeded, stretches, stretches.where("n_rows > 1").withColumn("source", F.col("first")))
+    copies = similar.where(~_overlap("place", "source")).union(equal.where("place != source"))
+    cuts = [
+        copies.select("place.*", F.col("source.document").alias("source")),
+        pieces.where(F.col("kind") == ECHO).select("place.*", F.col("document").alias("source")),
+        stage_outcome(spark, partial(_shared_windows, stretches, rules)),
+    ]
+    span = F.struct("start", "end", F.col("source.doc_id").alias("source_id"))
+    sides = union_all(cuts).select(span.alias("span"), F.posexplode(F.array("document", "source")).alias("side", "key"))
+    return sides.groupBy("key").agg(F.collect_set(F.when(F.col("side") == 0, F.col("span"))).alias("spans"))
+
 
-    # Equal pieces become one node, and nodes are numbered in the order of their first places.
-    content = ["is_stretch", "text"]
-    distinct = worded.groupBy(*content).agg(
+def _distinct_pieces(pieces: DataFrame) -> DataFrame:
+    """One ``node`` for each distinct text, numbered in the order of their ``first`` places."""
+    distinct = pieces.groupBy("text").agg(
         F.min("place").alias("first"),
         F.count("*").alias("n_rows"),
         F.any_value("keys").alias("keys"),
         F.bool_or(F.col("kind") == PARAGRAPH).alias("is_whole"),
     )
-    nodes = stage(distinct.orderBy("first").withColumn("node", F.monotonically_increasing_id()))
+    return stage(distinct.orderBy("first").withColumns({"node": F.monotonically_increasing_id(), **_digest()}))
 
-    origins = stage_outcome(spark, partial(_cluster_origins, nodes.where("NOT is_stretch"), rules))
-    sources = nodes.join(origins, "node", "left").where("n_rows > 1 OR origin IS NOT NULL")
-    sources = sources.select(*content, F.coalesce("origin", "first").alias("source"))
-    stays = F.when(F.col("is_stretch"), F.col("place") == F.col("source")).otherwise(_overlap("place", "source"))
-    copies = lookup(worded, sources, content, "inner", key_counts=nodes).where(~stays)
-    cuts = [
-        copies.select("place.*", F.col("source.document").alias("source")),
-        echoes.select("place.*", F.col("document").alias("source")),
-        stage_outcome(spark, partial(_shared_windows, nodes.where("is_stretch"), rules)),
-    ]
-    span = F.struct("start", "end", F.col("source.doc_id").alias("source_id"))
-    sides = union_all(cuts).select(span.alias("span"), F.posexplode(F.array("document", "source")).alias("side", "key"))
-    return sides.groupBy("key").agg(F.collect_set(F.when(F.col("side") == 0, F.col("span"))).alias("spans"))
+
+def _with_source(pieces: DataFrame, nodes: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``place`` of each piece whose node has a ``source``. Digests stand in for texts if no two nodes share one."""
+    digest = list(_digest())
+    key = digest if nodes.groupBy(*digest).count().where("count > 1").isEmpty() else ["text"]
+    return lookup(pieces, sources.select(*key, "source"), key, "inner", key_counts=nodes).select("place", "source")
+
+
+def _digest() -> dict[str, Column]:
+    return {f"digest{half}": F.xxhash64(F.lit(half), "text") for half in range(2)}
 
 
 def _candidates(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """The pieces that share a key with another, with those ``keys`` and their ``text``.
+    """The pieces that share a key with another, with those ``keys`` and their ``text``."""
+    rows = docs.select(document_key().alias("document"), "text").withColumn("handle", F.xxhash64("document"))
+    shared = _shared_keys(rows.drop("document"), rules)
+    marks = stage(shared.groupBy("handle").agg(F.collect_set("key").alias("shared")))
+    described = StructType.fromDDL("start int, end int, kind tinyint, keys array<long>, text string")
+    schema = StructType([rows.schema["document"], *described]).toNullable()
+    read_pieces = partial(_read_pieces, rules, to_arrow_schema(schema))
+    marked = rows.join(marks.hint("merge"), "handle")
+    return marked.mapInArrow(lambda batches: read_pieces(batches), schema).withColumns(_digest())
 
-    A block sends a key to its bucket once, and notes apart from that who holds it several times over.
-    So a key that a third of all texts have is one row per block there.
+
+def _shared_keys(rows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each ``key`` that several pieces have, with the ``handle`` of every text that holds it.
+
+    Keys travel in lists, to so many groups that each is of bounded size. A block sends a key to its group
+    once, and scatters the holders that it already knows to share it. So a key that a third of all texts
+    have is one entry per block there.
     """
+    n_groups = min(max(8 * shuffle_width(rows), estimated_bytes(rows) // _TEXT_BYTES_PER_GROUP), 2**31 - 1)
 
-    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             pieces = Pieces(block, rules)
-            handles = block.rows["handle"].to_numpy()[pieces.owners[pieces.holders]]
+            piece_handles = block.rows["handle"].to_numpy()[pieces.owners]
             for is_shared, chosen in zip((False, True), pieces.distinct_keys(), strict=True):
-                columns = pieces.keys[chosen], handles[chosen], np.full(len(chosen), is_shared)
-                yield pa.record_batch(list(columns), names=["key", "handle", "is_shared"])
+                keys, handles = pieces.keys[chosen], piece_handles[pieces.holders[chosen]]
+                targets = (keys ^ handles if is_shared else keys) % n_groups
+                order = np.argsort(targets)
+                groups, starts = np.unique(targets[order], return_index=True)
+                lists = (as_lists(np.append(starts, len(order)), values[order]) for values in (keys, handles))
+                yield pa.record_batch([groups, np.full(len(groups), is_shared), *lists], names=sent.names)
 
-    rows = docs.select(document_key().alias("document"), "text").withColumn("handle", F.xxhash64("document"))
-    keys = rows.drop("document").mapInArrow(find_keys, "key long, handle long, is_shared boolean")
-    bucket = Window.partitionBy(F.when(F.col("is_shared"), F.xxhash64("key", "handle")).otherwise(F.col("key")))
-    shared = keys.withColumn("n_blocks", F.count("*").over(bucket)).where("is_shared OR n_blocks > 1")
-    marks = stage(shared.groupBy("handle").agg(F.collect_set("key").alias("shared")))
+    def repeated(group: pa.Table) -> pa.Table:
+        keys, handles = (group[name].combine_chunks() for name in ("keys", "handles"))
+        _, codes, counts = np.unique(keys.flatten(), return_inverse=True, return_counts=True)
+        is_shared = np.repeat(group["is_shared"].to_numpy(), keys.value_lengths()) | (counts[codes] > 1)
+        return pa.table({"key": keys.flatten(), "handle": handles.flatten()}).filter(is_shared)
 
-    described = StructType.fromDDL("start int, end int, kind tinyint, keys array<long>, text string")
-    schema = StructType([rows.schema["document"], *described]).toNullable()
-    read_pieces = partial(_read_pieces, rules, to_arrow_schema(schema))
-    return rows.join(marks.hint("merge"), "handle").mapInArrow(lambda batches: read_pieces(batches), schema)
+    sent = StructType.fromDDL("group long, is_shared boolean, keys array<long>, handles array<long>")
+    return rows.mapInArrow(send, sent).groupBy("group").applyInArrow(repeated, "key long, handle long")
 
 
 def _read_pieces(rules: PassageRules, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +173,8 @@ def _read_pieces(rules: PassageRules, schema: pa.Schema, batches: Iterator[pa.Re
             limits = offsets[firsts], np.where(kinds == ECHO, 0, offsets[ends] - 1)
             texts = [text[start:end] for start, end in zip(*(limit.tolist() for limit in limits), strict=True)]
             document, origins = block.rows["document"].take(owners), pieces.words.bounds[owners]
-            yield as_batch([document, firsts - origins, ends - origins, kinds, keys.slice(done, len(some)), texts], schema)
+            places = document, firsts - origins, ends - origins
+            yield as_batch([*places, kinds, keys.slice(done, len(some)), texts], schema)
 
 
 def _shared_windows(stretches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -149,9 +182,10 @@ def _shared_windows(stretches: DataFrame, rules: PassageRules) -> DataFrame:
 
     Hashes pair each window with its first occurrence, and the words of the two are then compared.
     """
-    seeded = stretches.select("node", "text", F.col("keys")[0].alias("seed"))
+    seeded = stretches.select("node", "first", "text", F.col("keys")[0].alias("seed"))
     contested = stage(seeded.groupBy("seed").count().where("count > 1").select("seed"))
-    hashed = stage(_with_shingles(lookup(seeded, contested, "seed", "left_semi"), rules.least_words, ["node"]))
+    variants = lookup(seeded, contested, "seed", "left_semi")
+    hashed = stage(_with_shingles(variants, rules.least_words, ["node", "first", "text"]))
 
     # A stretch has no more windows than a window has words, so one number names a node and an offset in it.
     width = rules.least_words
@@ -170,7 +204,7 @@ def _shared_windows(stretches: DataFrame, rules: PassageRules) -> DataFrame:
     def words(text: str, shift: Column) -> Column:
         return F.slice(F.split(text, " "), (F.col("start") + shift + 1).cast("int"), F.col("end") - F.col("start"))
 
-    texts = stretches.select("node", "first", "text")
+    texts = hashed.select("node", "first", "text")
     earlier = texts.toDF("source", "source_place", "source_text")
     paired = lookup(matches.join(texts, "node"), earlier, "source", "inner", keys_from=matches)
     return paired.where(words("text", F.lit(0)) == words("source_text", F.col("shift"))).select(
@@ -194,12 +228,17 @@ def _paragraph_links(paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
     Every member of a bucket is compared with its most frequent one. That settles most, however many
     they are; :func:`link_crowds` compares the rest with everyone. Overlapping pieces are never linked.
     """
-    entries = paragraphs.select("node", "n_rows", F.explode("keys").alias("bucket"))
-    leader = F.min(F.struct(-F.col("n_rows"), "node"))["node"].alias("leader")
-    leaders = stage(entries.groupBy("bucket").agg(leader, F.count("*").alias("n_rows")).where("n_rows > 1"))
-    entries = stage(lookup(entries.drop("n_rows"), leaders.drop("n_rows"), "bucket", "inner", key_counts=leaders))
-    sets = _with_shingles(paragraphs.join(entries, "node", "left_semi"), rules.shingle_words, ["node", "first", "is_whole"])
-    sets = stage(sets.withColumn("shingles", F.array_distinct("shingles")).select("node", F.struct("*").alias("member")))
+    entries = paragraphs.withColumn("bucket", F.explode("keys"))
+    leader, text = F.min(F.struct(-F.col("n_rows"), "node"))["node"].alias("leader"), "first.document.text_hash"
+    lie_apart = (F.min(text) != F.max(text)) | (F.max("first.start") >= F.min("first.end"))
+    leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("n_rows"), lie_apart.alias("lie_apart"))
+    leaders = stage(leaders.where("lie_apart").drop("lie_apart"))
+    entries = entries.select("node", "bucket")
+    entries = stage(lookup(entries, leaders.drop("n_rows"), "bucket", "inner", key_counts=leaders))
+    sets = paragraphs.join(entries, "node", "left_semi")
+    sets = _with_shingles(sets, rules.shingle_words, ["node", "first", "is_whole"])
+    sets = sets.withColumn("shingles", F.array_distinct("shingles"))
+    sets = stage(sets.select("node", F.struct("*").alias("member")))
 
     pairs = entries.where("node != leader").select("node", "leader").distinct().join(sets, "node")
     pairs = lookup(pairs, sets.toDF("leader", "leading"), "leader", key_counts=leaders)
@@ -288,18 +327,23 @@ def _overlap(one: str, other: str) -> Column:
 
 
 def _cut_block(column: str, block: TextBlock) -> zip:
-    return zip(*map(_cut_text, block.texts, block.rows[column].to_pylist()), strict=True)
+    lists = block.rows[column]
+    starts, ends, sources = lists.flatten().flatten()
+    sources = np.where(sources.is_valid(), sources.fill_null(0).to_numpy().astype(object), None)
+    spans = zip(starts.to_numpy().tolist(), ends.to_numpy().tolist(), sources, strict=True)
+    own = (None if size is None else list(islice(spans, size)) for size in lists.value_lengths().to_pylist())
+    return zip(*map(_cut_text, block.texts, own), strict=True)
 
 
-def _cut_text(text: bytes, spans: list[dict] | None) -> tuple:
+def _cut_text(text: bytes, spans: list[tuple] | None) -> tuple:
     if not spans:
         return text, spans is not None, 0, []
     merged: list[list] = []
-    for span in sorted(spans, key=lambda span: span["start"]):
-        if not merged or span["start"] > merged[-1][1]:
-            merged.append([span["start"], span["end"], set()])
-        merged[-1][1] = max(merged[-1][1], span["end"])
-        merged[-1][2].add(span["source_id"])
+    for first, end, source_id in sorted(spans, key=itemgetter(0)):
+        if not merged or first > merged[-1][1]:
+            merged.append([first, end, set()])
+        merged[-1][1] = max(merged[-1][1], end)
+        merged[-1][2].add(source_id)
     is_visible = np.frombuffer(text.translate(NOT_WHITE_SPACE), bool)
     starts, ends = np.flatnonzero(np.diff(is_visible, prepend=False, append=False)).reshape(-1, 2).T
     removed = [(int(starts[first]), int(ends[end - 1]), min(ids - {None}, default=None)) for first, end, ids in merged]

@@ -100,15 +100,17 @@ def test_measured_band_recall_at_the_threshold():
     assert (bands[:, 0] == bands[:, 1]).any(axis=1).mean() >= 0.99
 
 
-def test_windows_with_equal_hashes_and_other_words_are_not_cut(spark, monkeypatch):
+def test_pieces_with_equal_hashes_and_other_words_are_not_cut(spark, monkeypatch):
     def colliding(pieces, size, keep):
         hashed = with_shingles(pieces, size, keep)
         return hashed.withColumn("shingles", F.transform("shingles", lambda value: value % 2)) if size == 40 else hashed
 
     with_shingles = substring_dedup._with_shingles
     monkeypatch.setattr(substring_dedup, "_with_shingles", colliding)
+    monkeypatch.setattr(substring_dedup, "_digest", lambda: {"digest": F.length("text") % 2})
     rows = [(n, f"{prose(n, 80)} {prose(999, 39)} {prose(100 + n, 80)}") for n in range(9)]
-    assert dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()) == dict(rows)
+    found = remove_repeated_passages(documents(spark, [*rows, (9, rows[0][1])]))
+    assert dict(found.select("doc_id", "text").collect()) == dict(rows) | {9: ""}
 
 
 def test_bands_reach_the_recall_and_reject_distant_pairs():
@@ -192,7 +194,8 @@ def test_odd_and_huge_rows_repeats_within_a_document_and_clashing_columns(spark)
         (None, shared): shared,
         (5, shared): "",
     }
-    found = remove_repeated_passages(cluttered(spark, [*rows, *copies, (5, shared)]), keep=("doc_id", "text", *CLASHING))
+    docs = cluttered(spark, [*rows, *copies, (5, shared)])
+    found = remove_repeated_passages(docs, keep=("doc_id", "text", *CLASHING))
     assert found.columns[: len(CLASHING) + 2] == ["doc_id", *CLASHING, "text"]
     expected = [*((n, text or "", False) for n, text in rows), *((n, left, True) for (n, _), left in copies.items())]
     assert_same(bag(found.select("doc_id", "text", "has_repeat")), Counter([*expected, (5, "", True)]))
