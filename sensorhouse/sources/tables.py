@@ -109,7 +109,8 @@ class ParquetTable:
     therefore completed in a draft first, and counts once the :class:`Marker` names that draft. If it
     stops after that, readers take its rows from the draft and the next write finishes it.
 
-    One process may write at a time. A DataFrame cannot be used once the days that it reads are replaced.
+    One process may write at a time, and never to a folder that holds files but has no marker. A
+    DataFrame cannot be used once the days that it reads are replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: Table, partition_by: str | None = None):
@@ -205,6 +206,8 @@ class ParquetTable:
     def _write(
         self, rows: DataFrame, replaced: list[str] | None, label: str | None, last_id: int | None, **layout
     ) -> int:
+        if not self._notes.holds("marker") and self._folder.names():
+            raise FileExistsError(f"{self._folder.path} holds files that were not written as this table")
         name, observation = f"draft-{uuid4().hex}", Observation()
         draft = TemporaryFolder(self.spark, self._notes.child(name).path)
         highest = F.max(self.table.id_column or F.lit(None).cast("long")).alias("highest")

@@ -56,7 +56,7 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert len(result.collect()) == (4 if name == "warehouse_load_strict" else 0)
 
 
-def test_with_small_dimensions_a_stamped_load_writes_its_facts_once_and_moves_only_ids_by_day(spark, tiny_dir, written_plans):
+def test_with_small_dimensions_facts_are_written_once_and_move_only_by_day(spark, tiny_dir, written_plans):
     JOBS["warehouse_load"](spark, tiny_dir)
     (facts,) = [plan for plan in written_plans if "sensor_feed" in plan and "product_id" in plan]
     assert facts.count("BroadcastHashJoin") == 2 and not re.search("SortMergeJoin|Window", facts)

@@ -138,6 +138,15 @@ def test_a_write_that_stops_halfway_into_the_table_is_read_whole_and_finished_la
     assert table.has_written("stopped")
 
 
+def test_a_folder_that_someone_else_filled_is_never_written_to(spark, tmp_path):
+    (tmp_path / "product").mkdir()
+    (tmp_path / "product" / "theirs.txt").write_text("keep me")
+    for write in (ParquetTable.append, ParquetTable.replace):
+        with pytest.raises(FileExistsError):
+            write(ParquetTable(spark, str(tmp_path), PRODUCT), products(spark, (1, "a")))
+    assert os.listdir(tmp_path / "product") == ["theirs.txt"]
+
+
 def test_no_label_is_ever_forgotten(spark, tmp_path):
     table, row = ParquetTable(spark, str(tmp_path), PRODUCT), products(spark, (1, "a"))
     for label in [f"write/{number}" for number in range(101)] * 2:

@@ -23,7 +23,8 @@ def summarised(facts, sensors) -> dict:
 def summarise_then_change(spark, folder, facts, sensors):
     """The summary of the first versions of both tables, a warehouse with the second ones, and their changes."""
     warehouse = ParquetWarehouse(spark, folder, (SENSOR, READING_LOG))
-    summary, versions, changes = ParquetTable(spark, folder, DAILY_SUMMARY), [(READING_LOG, facts), (SENSOR, sensors)], []
+    summary = ParquetTable(spark, folder, DAILY_SUMMARY)
+    versions, changes = [(READING_LOG, facts), (SENSOR, sensors)], []
     for table, (before, _) in versions:
         warehouse.replace(table, small_table(spark, table.schema, before))
     build_summary(summary, warehouse)
