@@ -2,7 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all rows of ``docs`` and finds its other tables
 in ``sf_dir``. All but the last return the rows that stay, with every column unchanged. A null text
-counts as empty, other nulls pass through, and an empty table gives an empty one.
+counts as empty, other nulls pass through, and an empty table gives an empty one. A long text is
+handled whole, by one task whose memory grows with it. Extra columns may have any name, also that of
+a stage's working column or result; they pass through all stages but the last, which ignores them.
 """
 
 from functools import partial
@@ -49,7 +51,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` with its piece ``ids``, their byte spans and the text that they decode to."""
+    """Each row's ``doc_id`` with its piece ``ids``, their byte spans and the text that they decode to.
+
+    Repeated rows stay, and are encoded alike.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL)).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

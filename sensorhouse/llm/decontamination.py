@@ -54,6 +54,7 @@ def find_contamination(
 
     Rows are judged on their own, so null or repeated ids do not matter. A null or empty text has no
     words, in either table. Items that share an id count once; one without an id hits but is not listed.
+    A text longer than a shard is indexed whole, as a shard of its own.
     """
     context = docs.sparkSession.sparkContext
     found = docs.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})

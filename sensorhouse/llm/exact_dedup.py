@@ -58,6 +58,7 @@ def exact_duplicates(docs: DataFrame, *, id_bytes: int = 16, keep: Sequence[str]
 
     Null and empty texts form one group. A null id loses to any other. Rows that repeat both id and
     text each count in the size and share their decision; rows that only share an id are unrelated.
+    A long text is compared whole, and its chunks are spread over many tasks.
     """
     recipes = recipe(whole_text(), verified_id_bytes(docs, id_bytes))
     rows = stage(docs.select(carried(keep, _RESULTS), document_key().alias("document"), recipes.alias("recipe")))

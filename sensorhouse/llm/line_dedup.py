@@ -29,7 +29,7 @@ def line_id(line: Column, n_words: int) -> Column:
 def verified_id_words(docs: DataFrame) -> int:
     """The width of line ids, doubled from one word until no two different lines of the corpus have the same id."""
     lines, n_words = docs.select(F.explode(F.split(whole_text(), "\n")).alias("line")).distinct(), 1
-    while not lines.select(line_id(F.col("line"), n_words).alias("id")).groupBy("id").count().where("count > 1").isEmpty():
+    while not lines.groupBy(line_id(F.col("line"), n_words)).count().where("count > 1").isEmpty():
         if n_words == _MOST_ID_WORDS:
             raise ValueError("two different lines have the same id at every width")
         n_words *= 2
@@ -60,7 +60,8 @@ def remove_repeated_lines(docs: DataFrame, *, least_lines: int = 2, keep: Sequen
     rows = docs.select(carried(keep, _RESULTS), document_key().alias("sequence"), whole_text().alias("text"))
     runs = F.coalesce("runs", F.array().cast(removals.schema["runs"].dataType))
     # The runs are in order of both ends, so each adds the lines beyond the one before it.
-    added = F.zip_with(runs, F.array_prepend(runs["end"], 0), lambda run, done: run["end"] - F.greatest(run["start"], done))
+    covered = F.array_prepend(runs["end"], 0)
+    added = F.zip_with(runs, covered, lambda run, done: run["end"] - F.greatest(run["start"], done))
     # The removals grow with the corpus, so they are never broadcast. Spark splits a hot repeated row here.
     results = rows.join(removals.hint("merge"), "sequence", "left").select(
         "carried",
@@ -105,7 +106,8 @@ def _removals(docs: DataFrame, least_lines: int) -> DataFrame:
     # The rest of a run repeats too, but ends where that run ends.
     end = F.col("position") + F.col("lcp")
     is_maximal = ~end.eqNullSafe(F.lag(end).over(Window.partitionBy("sequence").orderBy("position")))
-    run = F.struct(F.col("position").alias("start"), end.alias("end"), F.col("source.sequence.doc_id").alias("source_id"))
+    source_id = F.col("source.sequence.doc_id").alias("source_id")
+    run = F.struct(F.col("position").alias("start"), end.alias("end"), source_id)
     return (
         repeats.where(F.col("lcp") >= least_lines)
         .select("suffix.*", "source", "lcp")

@@ -29,7 +29,8 @@ def encode_pieces(docs: DataFrame, model_path: str, *, keep: Sequence[str] = ("d
     without gaps; where one character makes several pieces, the last gets its span.
 
     Rows are encoded on their own, so null or repeated ids do not matter. A null or empty text has no
-    pieces and decodes as empty. The model is broadcast; its size is that of the vocabulary.
+    pieces and decodes as empty. The model is broadcast; its size is that of the vocabulary. A long
+    text is encoded whole by one task, whose memory grows with it.
     """
     return map_texts(docs, partial(_PieceEncoder, _shared_model(docs, model_path)), _RESULTS, keep)
 

@@ -101,6 +101,7 @@ def score_quality(
 
     Examples that tie for the last place all vote. Null and empty texts are scored like any other.
     A text that resembles no example gets their mean label, and without any example every score is 0.5.
+    A long text is scored whole by one task, whose memory grows with it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return map_texts(docs, lambda: partial(_votes, shared, neighbours), "score double", keep)

@@ -110,7 +110,8 @@ def near_duplicates(
 
     A text shorter than a shingle is one shingle; a null or blank one has fingerprint zero. A null id
     loses to any other, and a group of null ids has a null ``component_id``. Rows that repeat both id
-    and text share their decision. Of different texts under one id, the smaller text hash wins.
+    and text share their decision. Of different texts under one id, the smaller text hash wins. A
+    long text is fingerprinted whole by one task, whose memory grows with it.
     """
 
     def fingerprints(block: TextBlock) -> list[list[int]]:

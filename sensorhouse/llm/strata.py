@@ -96,7 +96,9 @@ def build_shard(words: Words, normalisers: np.ndarray) -> Shard:
 class ShardSearch:
     """Ranks a shard's documents. Each term has its corpus-wide weight, and ``tie_ranks`` orders equal scores."""
 
-    def __init__(self, strata: Strata, postings: Postings, weights: np.ndarray, tie_ranks: np.ndarray, scoring: Scoring):
+    def __init__(
+        self, strata: Strata, postings: Postings, weights: np.ndarray, tie_ranks: np.ndarray, scoring: Scoring
+    ):
         self.n_visits = 0
         self._strata, self._members, self._tie_ranks = strata, postings.members, tie_ranks
         n_strata, run_terms = len(strata.normalisers), owners_of(postings.term_bounds)

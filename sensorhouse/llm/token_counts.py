@@ -49,6 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, keep: Sequence[str] =
     The proof of whole tokens is made once and broadcast; its size is that of the vocabulary.
 
     Rows are counted on their own, so null or repeated ids do not matter. Null and empty texts count 0.
+    A long text is counted whole by one task, whose memory grows with it.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_byte_level_bpe(json.loads(definition))

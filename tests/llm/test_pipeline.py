@@ -3,13 +3,14 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, cluttered, prose, write_corpus
+from tests.llm.support import ODD_ROWS, cluttered, huge_text, prose, write_corpus
 from tests.support import bag
 
 CLEAN = [(n, prose(n, 200)) for n in range(60)]
 JUNK = [(n, prose(n, 200).upper().replace(" ", "!! ")) for n in range(100, 140)]
 LABELS = [(n, 1) for n, _ in CLEAN] + [(n, 0) for n, _ in JUNK]
 BENCHMARK = [(1, prose(-999, 15))]
+ROWS = [*ODD_ROWS, (3000, huge_text())]
 
 
 def test_every_stage_removes_its_cases_and_keeps_clean_documents(spark, tmp_path):
@@ -22,17 +23,17 @@ def test_every_stage_removes_its_cases_and_keeps_clean_documents(spark, tmp_path
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_filters_pass_odd_rows_and_clashing_columns_unchanged(spark, tmp_path, name, stage):
-    docs = cluttered(spark, ODD_ROWS)
+    docs = cluttered(spark, ROWS)
     kept = stage(spark, docs, write_corpus(spark, tmp_path, [], BENCHMARK))
     # Two repeats go, and two of the three empty texts; SimHash also takes the blank text for empty.
     n_dropped = {"exact_dedup": 4, "simhash_near_dedup": 5}.get(name, 0)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept) <= bag(docs) and bag(kept).total() == len(ODD_ROWS) - n_dropped
+    assert bag(kept) <= bag(docs) and bag(kept).total() == len(ROWS) - n_dropped
 
 
 def test_the_last_stage_encodes_odd_rows(spark, tmp_path):
-    encoded = corpus_pipeline.encode_documents(spark, cluttered(spark, ODD_ROWS), str(tmp_path))
-    assert bag(encoded.select("doc_id", "decoded")) == Counter((n, (t or "").replace("▁", " ")) for n, t in ODD_ROWS)
+    encoded = corpus_pipeline.encode_documents(spark, cluttered(spark, ROWS), str(tmp_path))
+    assert bag(encoded.select("doc_id", "decoded")) == Counter((n, (t or "").replace("▁", " ")) for n, t in ROWS)
 
 
 def test_empty_tables(spark, tmp_path):

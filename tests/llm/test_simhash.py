@@ -95,4 +95,5 @@ def test_a_planted_crowd_is_split_into_far_fewer_comparisons_and_loses_no_link(s
     found = dict(connected_components(fingerprint_links(table, 4)).collect())
     expected = components({int(prints[end]) for pair in near for end in pair}, is_near)
     assert found.keys() == expected.keys()
-    assert len({(found[value], expected[value]) for value in found}) == len(set(found.values())) == len({*expected.values()})
+    pairs = {(found[value], expected[value]) for value in found}
+    assert len(pairs) == len(set(found.values())) == len(set(expected.values()))
