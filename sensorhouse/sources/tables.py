@@ -215,6 +215,8 @@ class ParquetTable:
             rows.observe(observation, F.count("*").alias("count"), highest).write.parquet(
                 draft.path, partitionBy=self._partition
             )
+            if replaced and not {f"day={day}" for day in replaced} >= set(filter(_is_day_folder, draft.names())):
+                raise ValueError("some rows fall outside the days that they are to replace")
             # Not before now, since the rows may have been read from an earlier write's draft.
             self.finish_write()
         except BaseException:
@@ -264,5 +266,9 @@ class ParquetTable:
         self._notes.write_note("marker", json.dumps(marker._asdict()))
 
 
+def _is_day_folder(name: str) -> bool:
+    return name.startswith("day=")
+
+
 def _label_note(label: str) -> str:
     return f"labels/{quote(label, safe='')}"

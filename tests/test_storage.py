@@ -98,6 +98,8 @@ def test_days_are_read_and_replaced_alone_also_in_a_copy_that_is_moved(spark, tm
     table.append(facts(spark, *((log_id + 10, time) for log_id, time in times.items())))
     assert set(bag(table.read({"2023-01-03", NO_DAY}).select("log_id"))) == {(2,), (3,), (12,), (13,)}
 
+    with pytest.raises(ValueError):
+        table.replace(facts(spark, (20, None)), {"2023-01-02"})
     table.replace(facts(spark, (20, None)), {"2023-01-02", NO_DAY})
     os.rename(tmp_path / "copy", tmp_path / "moved")
     moved = read_table(spark, str(tmp_path / "moved"), READING_LOG)
