@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sensorhouse.functions.columns import or_zero
 from sensorhouse.llm.blocks import WORDS_AND_MARKS, TextBlock, as_lists, as_records, map_texts, text_blocks
 from sensorhouse.llm.corpus import read_documents, unused_name, whole_text
-from sensorhouse.llm.vocabulary import N_CLASSES, N_SLOTS, OWN_TOKENS, Vocabulary, count_vocabulary, spellings
+from sensorhouse.llm.vocabulary import BRANCHING, OWN_TOKENS, Vocabulary, count_vocabulary, spellings
 from sensorhouse.llm.window_network import NetworkShape, WindowNetwork
 from sensorhouse.sources.staging import stage
 
@@ -26,8 +27,10 @@ from sensorhouse.sources.staging import stage
 ENDING_SYMBOLS = 1021
 EDGE_SYMBOL = OWN_TOKENS + ENDING_SYMBOLS
 
-SHAPE = NetworkShape(EDGE_SYMBOL + 1, N_CLASSES, N_SLOTS)
-_BATCH_TOKENS = 4096
+SHAPE = NetworkShape(EDGE_SYMBOL + 1, BRANCHING)
+
+# Not a power of two, at which the rows of a matrix would compete for the same cache lines.
+_BATCH_TOKENS = 4080
 
 # Copies are averaged as whole multiples of this, so that the order of the sum changes nothing.
 _WEIGHT_UNIT = 2.0**-48
@@ -59,15 +62,15 @@ def masked_examples(block: TextBlock, vocabulary: Vocabulary) -> Examples:
     tokens = block.words(WORDS_AND_MARKS)
     hashes, (endings, beginnings) = tokens.distinct_hashes().view(np.int64), spellings(block, tokens)
     entries = vocabulary.entries(hashes)
-    cells = vocabulary.cells(vocabulary.ranks[entries], endings, beginnings)
+    cells = vocabulary.cells(vocabulary.ranks[entries], endings, beginnings).astype(np.int16)
     symbols = np.where(cells < OWN_TOKENS, cells, OWN_TOKENS + endings % ENDING_SYMBOLS)
     log_shares = np.log(vocabulary.counts[entries] / vocabulary.cell_totals[cells])
 
-    owners, codes, radius = tokens.owners(), tokens.codes, SHAPE.radius
+    owners, codes, radius = tokens.owners(), tokens.codes.astype(np.intp), SHAPE.radius
     places = np.arange(len(owners)) + radius * (owners + 1)
-    padded = np.full(len(owners) + radius * (len(block) + 1), EDGE_SYMBOL)
-    padded[places] = symbols[codes]
-    contexts = np.stack([padded[places + offset] for offset in range(-radius, radius + 1) if offset], axis=1)
+    padded = np.full(len(owners) + radius * (len(block) + 1) + 1, EDGE_SYMBOL, np.int16)
+    padded[places] = symbols.astype(np.int16).take(codes)
+    contexts = np.delete(sliding_window_view(padded, 2 * radius + 1), radius, axis=1).take(places - radius, axis=0)
     is_tail = (entries == len(vocabulary.hashes))[codes]
     return Examples(owners, contexts, cells[codes], log_shares[codes], owners[is_tail], hashes[codes[is_tail]])
 
@@ -159,9 +162,8 @@ def _train_turn(texts: DataFrame, shared: Broadcast, weights: np.ndarray, rate:
 def _score_block(shared: Broadcast, weights: np.ndarray, block: TextBlock) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     network = WindowNetwork(SHAPE, weights)
     owners, contexts, cells, scores, tail_owners, tail_hashes = masked_examples(block, Vocabulary(*shared.value))
-    for first in range(0, len(owners), _BATCH_TOKENS):
-        batch = slice(first, first + _BATCH_TOKENS)
-        scores[batch] += network.log_probabilities(contexts[batch], cells[batch])
+    for batch in np.split(np.argsort(cells, kind="stable"), range(0, len(cells), _BATCH_TOKENS))[1:]:
+        scores[batch] += network.log_probabilities(contexts.take(batch, axis=0), cells[batch])
     tail = _uses_per_text(tail_owners, tail_hashes, len(block))
     return np.bincount(owners, minlength=len(block)), np.bincount(owners, scores, minlength=len(block)), tail
 

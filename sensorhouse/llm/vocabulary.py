@@ -16,7 +16,10 @@ from sensorhouse.sources.staging import stage
 
 OWN_TOKENS, N_SLOTS = 1024, 32
 _ENDING_CLASSES = 8
-N_CLASSES = OWN_TOKENS // N_SLOTS + _ENDING_CLASSES
+N_CELLS = OWN_TOKENS + _ENDING_CLASSES * N_SLOTS
+
+# The tree over the cells. Its last main branch holds all tokens that share a cell.
+BRANCHING = (N_CELLS // (_ENDING_CLASSES * N_SLOTS), _ENDING_CLASSES, N_SLOTS)
 
 
 class Vocabulary(NamedTuple):
@@ -33,12 +36,14 @@ class Vocabulary(NamedTuple):
     cell_totals: np.ndarray
 
     def entries(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.hashes, hashes)
+        # Searching in sorted order walks the head once, instead of jumping about in it.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
         return np.where(np.append(self.hashes, 0)[places] == hashes, places, len(self.hashes))
 
     def cells(self, ranks: np.ndarray, endings: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
-        spelled = np.searchsorted(self.ending_cuts, endings) * N_SLOTS + np.searchsorted(self.beginning_cuts, beginnings)
-        return np.where(ranks < OWN_TOKENS, ranks, OWN_TOKENS + spelled)
+        classes, slots = np.searchsorted(self.ending_cuts, endings), np.searchsorted(self.beginning_cuts, beginnings)
+        return np.where(ranks < OWN_TOKENS, ranks, OWN_TOKENS + classes * N_SLOTS + slots)
 
 
 def spellings(block: TextBlock, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +72,10 @@ def count_vocabulary(docs: DataFrame, most_tokens: int) -> tuple[Vocabulary, Dat
     hashes, counts = head["hash"].to_numpy(), head["n"].to_numpy()
 
     others = counted.where(f"hash NOT IN ({', '.join(map(str, hashes[:OWN_TOKENS]))})" if len(hashes) else "true")
-    cuts = {"ending": _even_cuts(others, "ending", _ENDING_CLASSES), "beginning": _even_cuts(others, "beginning", N_SLOTS)}
+    cuts = {part: _even_cuts(others, part, n) for part, n in (("ending", _ENDING_CLASSES), ("beginning", N_SLOTS))}
     ending_class, slot = (_range_of(column, values) for column, values in cuts.items())
     # One token more than was seen leaves each shared cell some probability for tokens from outside the corpus.
-    totals = np.where(np.arange(N_CLASSES * N_SLOTS) < OWN_TOKENS, 1e-6, 1.0)
+    totals = np.where(np.arange(N_CELLS) < OWN_TOKENS, 1e-6, 1.0)
     totals[: len(counts[:OWN_TOKENS])] = counts[:OWN_TOKENS]
     for cell, total in others.groupBy(OWN_TOKENS + ending_class * N_SLOTS + slot).agg(F.sum("n")).collect():
         totals[cell] += total

@@ -1,32 +1,32 @@
 """A small network that predicts a masked token's cell from the tokens on both sides of it.
 
-Cells are numbered class by class. One softmax picks the class, and that class's own softmax one of its slots.
+Cells are the leaves of a tree, in which every inner node has a softmax over its children (Morin and
+Bengio, 2005). Only the softmaxes on the way to one cell are computed. Cells with one parent are a class.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 
 class NetworkShape(NamedTuple):
+    """``branching`` gives the number of children of a node, level by level."""
+
     n_symbols: int
-    n_classes: int
-    n_slots: int
+    branching: tuple[int, ...]
     radius: int = 2
     embedding: int = 8
     hidden: int = 32
 
     def layers(self) -> list[tuple[int, ...]]:
-        """The shapes of the embeddings, the hidden weights and biases, and both outputs, whose last column is a bias."""
+        """The shapes of the embeddings, the hidden weights and biases, and each level's outputs, with a bias last."""
         return [
             (self.n_symbols, self.embedding),
             (self.hidden, 2 * self.radius * self.embedding),
             (self.hidden, 1),
-            (self.n_classes, self.hidden + 1),
-            (self.n_classes, self.n_slots, self.hidden + 1),
+            *((math.prod(self.branching[:level]), n, self.hidden + 1) for level, n in enumerate(self.branching)),
         ]
 
     def split(self, values: np.ndarray) -> list[np.ndarray]:
@@ -38,51 +38,63 @@ class NetworkShape(NamedTuple):
         """Random features and no use of them yet: the network starts by predicting cells by their totals."""
         size = sum(map(math.prod, self.layers()))
         weights = np.random.default_rng(seed).normal(scale=0.2, size=size).astype(np.float32)
-        totals = cell_totals.reshape(self.n_classes, self.n_slots)
-        for output, counts in zip(self.split(weights)[-2:], (totals.sum(axis=1), totals), strict=True):
-            output[:], output[..., -1] = 0, np.log(counts / counts.sum(axis=-1, keepdims=True))
+        for output in self.split(weights)[3:]:
+            totals = cell_totals.reshape(*output.shape[:2], -1).sum(axis=2)
+            output[:], output[..., -1] = 0, np.log(totals / totals.sum(axis=1, keepdims=True))
         return weights
 
 
+class Batch(NamedTuple):
+    """Examples in the ``order`` of their classes, each class's slice, and where their right logits lie."""
+
+    order: np.ndarray
+    contexts: np.ndarray
+    classes: list[tuple[int, slice]]
+    answers: np.ndarray
+
+
 class WindowNetwork:
     """Contexts are rows of ``2 * radius`` symbols. Inside, examples are columns, which numpy sums fastest."""
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
         self._shape = shape
-        self._embeddings, self._hidden, self._hidden_bias, self._classes, self._slots = shape.split(self.weights)
+        self._embeddings, self._hidden, self._hidden_bias, *self._outputs = shape.split(self.weights)
+        self._levels = [slice(*rows) for rows in pairwise(accumulate(shape.branching, initial=0))]
         self._squared_gradients = np.full_like(self.weights, 1e-6)
 
     def log_probabilities(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        order, answers = self._by_class(cells)
-        *_, outputs = self._forward(contexts.take(order, axis=0), answers[0])
-        scores = np.empty(len(cells))
-        scores[order] = sum(
-            logits[answer, np.arange(len(cells))] - np.log(np.exp(logits).sum(axis=0))
-            for logits, answer in zip(outputs, answers, strict=True)
-        )
+        batch, scores = self._batch(contexts, cells), np.empty(len(cells))
+        *_, logits = self._forward(batch, self._paths())
+        right = logits.take(batch.answers).sum(axis=0)
+        np.exp(logits, out=logits)
+        scores[batch.order] = right - np.log(math.prod(logits[level].sum(axis=0) for level in self._levels))
         return scores
 
     def gradient(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like the weights."""
-        order, answers = self._by_class(cells)
-        contexts, gradient = contexts.take(order, axis=0), np.zeros_like(self.weights)
-        of_embeddings, of_hidden, of_hidden_bias, of_classes, of_slots = self._shape.split(gradient)
-        inputs, features, (class_errors, slot_errors) = self._forward(contexts, answers[0])
-        for errors, answer in zip((class_errors, slot_errors), answers, strict=True):
-            np.exp(errors, out=errors)
-            errors *= 1 / errors.sum(axis=0)
-            errors[answer, np.arange(len(cells))] -= 1
-
-        of_classes[:], hidden_errors = class_errors @ features.T, self._classes.T @ class_errors
-        for number, examples in self._members(answers[0]):
-            of_slots[number] = slot_errors[:, examples] @ features[:, examples].T
-            hidden_errors[:, examples] += self._slots[number].T @ slot_errors[:, examples]
-        hidden_errors = hidden_errors[:-1] * (features[:-1] > 0)
-        of_hidden[:], of_hidden_bias[:, 0] = hidden_errors @ inputs, hidden_errors.sum(axis=1)
-        for column, errors in enumerate((hidden_errors.T @ self._hidden).reshape(-1, self._shape.embedding).T):
-            of_embeddings[:, column] = np.bincount(contexts.ravel(), errors, self._shape.n_symbols)
-        return gradient / len(cells)
+        shape, batch, paths = self._shape, self._batch(contexts, cells), self._paths()
+        inputs, features, errors = self._forward(batch, paths)
+        np.exp(errors, out=errors)
+        for level in self._levels:
+            errors[level] *= 1 / errors[level].sum(axis=0)
+        errors.ravel()[batch.answers] -= 1
+
+        of_paths, hidden_errors = np.zeros_like(paths), np.empty_like(features[:-1])
+        for number, examples in batch.classes:
+            np.matmul(errors[:, examples], features[:, examples].T, out=of_paths[number])
+            np.matmul(paths[number, :, :-1].T, errors[:, examples], out=hidden_errors[:, examples])
+        hidden_errors *= features[:-1] > 0
+        of_outputs = (
+            of_paths[:, level].reshape(len(output), -1, *output.shape[1:]).sum(axis=1)
+            for level, output in zip(self._levels, self._outputs, strict=True)
+        )
+        # With the inputs of one embedding column side by side, their errors come out as one row.
+        by_column = self._hidden.reshape(shape.hidden, -1, shape.embedding).T.reshape(-1, shape.hidden)
+        symbols, input_errors = batch.contexts.T.ravel(), (by_column @ hidden_errors).reshape(shape.embedding, -1)
+        of_embeddings = np.stack([np.bincount(symbols, row, shape.n_symbols) for row in input_errors], axis=1)
+        layers = of_embeddings, hidden_errors @ inputs, hidden_errors.sum(axis=1), *of_outputs
+        return np.concatenate([layer.ravel() for layer in layers], dtype=np.float32) / len(cells)
 
     def learn(self, contexts: np.ndarray, cells: np.ndarray, rate: float) -> None:
         """One step of Adagrad."""
@@ -90,22 +102,29 @@ class WindowNetwork:
         self._squared_gradients += gradient * gradient
         self.weights -= rate * gradient / np.sqrt(self._squared_gradients)
 
-    def _by_class(self, cells: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-        """The order that brings the examples of a class together, and their classes and slots in it."""
-        order = np.argsort(cells.astype(np.uint16), kind="stable")
-        return order, np.divmod(cells[order], self._shape.n_slots)
-
-    def _members(self, classes: np.ndarray) -> Iterator[tuple[int, slice]]:
-        bounds = pairwise(np.searchsorted(classes, np.arange(self._shape.n_classes + 1)).tolist())
-        return ((number, slice(first, end)) for number, (first, end) in enumerate(bounds) if first < end)
-
-    def _forward(self, contexts: np.ndarray, classes: np.ndarray) -> tuple:
-        inputs = self._embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        features = np.ones((self._shape.hidden + 1, len(contexts)), np.float32)
-        np.maximum(self._hidden @ inputs.T + self._hidden_bias, 0, out=features[:-1])
-        outputs = self._classes @ features, np.empty((self._shape.n_slots, len(contexts)), np.float32)
-        for number, examples in self._members(classes):
-            outputs[1][:, examples] = self._slots[number] @ features[:, examples]
-        for logits in outputs:
-            logits -= logits.max(axis=0)
-        return inputs, features, outputs
+    def _paths(self) -> np.ndarray:
+        """For each class, the outputs of all nodes on the way to it, so that one product serves all levels."""
+        n_classes = len(self._outputs[-1])
+        return np.concatenate([output.repeat(n_classes // len(output), axis=0) for output in self._outputs], axis=1)
+
+    def _batch(self, contexts: np.ndarray, cells: np.ndarray) -> Batch:
+        branching, order = self._shape.branching, np.argsort(cells.astype(np.uint16), kind="stable")
+        bounds = np.searchsorted(cells[order], np.arange(0, math.prod(branching) + 1, branching[-1])).tolist()
+        classes = [(number, slice(first, end)) for number, (first, end) in enumerate(pairwise(bounds)) if first < end]
+        rows = np.stack(np.unravel_index(cells[order], branching)) + [[level.start] for level in self._levels]
+        answers = rows * len(cells) + np.arange(len(cells))
+        return Batch(order, contexts.take(order, axis=0).astype(np.intp), classes, answers)
+
+    def _forward(self, batch: Batch, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inputs = self._embeddings.take(batch.contexts, axis=0).reshape(len(batch.order), -1)
+        features = np.empty((self._shape.hidden + 1, len(inputs)), np.float32)
+        hidden = np.matmul(self._hidden, inputs.T, out=features[:-1])
+        hidden += self._hidden_bias
+        np.maximum(hidden, 0, out=hidden)
+        features[-1] = 1
+        logits = np.empty((paths.shape[1], len(inputs)), np.float32)
+        for number, examples in batch.classes:
+            np.matmul(paths[number], features[:, examples], out=logits[:, examples])
+        for level in self._levels:
+            logits[level] -= logits[level].max(axis=0)
+        return inputs, features, logits

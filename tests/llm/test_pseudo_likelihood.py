@@ -17,7 +17,7 @@ from sensorhouse.llm.pseudo_likelihood import (
     pseudo_likelihood_scores,
     score_documents,
 )
-from sensorhouse.llm.vocabulary import N_SLOTS, OWN_TOKENS
+from sensorhouse.llm.vocabulary import N_CELLS, N_SLOTS, OWN_TOKENS
 from sensorhouse.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.support import ODD_ROWS, cluttered, documents, huge_text, prose, write_corpus
 
@@ -26,10 +26,14 @@ def mean_log_likelihood(docs, model) -> float:
     return score_documents(docs, model).agg(F.sum("log_likelihood") / F.sum("n_tokens")).first()[0]
 
 
+def likelihoods(docs, model) -> dict:
+    return dict(score_documents(docs, model).select("doc_id", "log_likelihood").collect())
+
+
 def test_the_gradient_matches_finite_differences():
-    shape, draw = NetworkShape(n_symbols=5, n_classes=3, n_slots=2, embedding=2, hidden=4), np.random.default_rng(0)
-    weights = draw.normal(size=len(shape.initial_weights(np.ones(6), 0)))
-    contexts, cells = draw.integers(5, size=(20, 4)), draw.integers(6, size=20)
+    shape, draw = NetworkShape(n_symbols=5, branching=(2, 3, 2), embedding=2, hidden=4), np.random.default_rng(0)
+    weights = draw.normal(size=len(shape.initial_weights(np.ones(12), 0)))
+    contexts, cells = draw.integers(5, size=(20, 4)), draw.integers(12, size=20)
 
     def loss(values):
         return -WindowNetwork(shape, values).log_probabilities(contexts, cells).mean()
@@ -68,7 +72,7 @@ def test_context_tells_the_words_of_one_class_apart(spark):
 def test_the_model_and_its_scores_do_not_depend_on_the_partitioning(spark, small_dir):
     splits = [read_documents(spark, small_dir).repartition(n) for n in (2, 32)]
     models = [fit_language_model(docs, shard_bytes=2**18, most_tokens=n) for docs, n in zip(splits, (2000, 2**18))]
-    few, many = (dict(score_documents(*pair).select("doc_id", "log_likelihood").collect()) for pair in zip(splits, models))
+    few, many = (likelihoods(docs, model) for docs, model in zip(splits, models))
     assert np.array_equal(models[0].weights, models[1].weights) and few == pytest.approx(many, rel=1e-6)
 
 
@@ -86,8 +90,10 @@ def test_scores_equal_a_token_by_token_computation_with_the_trained_weights(spar
 
     def cell_probabilities(context):
         features = np.append(np.maximum(hidden @ embeddings[context].ravel() + bias[:, 0], 0), 1)
-        classes, slots = np.exp(by_class @ features), np.exp(by_slot @ features)
-        return (classes[:, None] / classes.sum() * slots / slots.sum(axis=1, keepdims=True)).ravel()
+        probabilities = np.ones(1)
+        for odds in (np.exp(level @ features) for level in levels):
+            probabilities = (probabilities[:, None] * odds / odds.sum(axis=1, keepdims=True)).ravel()
+        return probabilities
 
     def log_likelihood(tokens):
         symbols = [own.get(token, OWN_TOKENS + two_bytes(token[::-1]) % ENDING_SYMBOLS) for token in tokens]
@@ -97,17 +103,17 @@ def test_scores_equal_a_token_by_token_computation_with_the_trained_weights(spar
 
     docs = read_documents(spark, tiny_dir)
     texts, model = [row.text for row in docs.collect()], fit_language_model(docs, most_tokens=1500)
-    embeddings, hidden, bias, by_class, by_slot = SHAPE.split(model.weights.astype(np.float64))
+    embeddings, hidden, bias, *levels = SHAPE.split(model.weights.astype(np.float64))
     counts = Counter(token for text in texts for token in tokens_of(text))
     ranked = sorted(counts, key=lambda token: (-counts[token], xxhash.xxh3_64_intdigest(token) ^ 2**63))
     own = {token: rank for rank, token in enumerate(ranked[:OWN_TOKENS])}
-    totals = Counter(range(OWN_TOKENS, SHAPE.n_classes * N_SLOTS))
+    totals = Counter(range(OWN_TOKENS, N_CELLS))
     for token, count in counts.items():
         totals[cell_of(token)] += count
-    assert counts[ranked[1600]] > 1 and np.abs(by_slot[..., :-1]).max() > 0.1
+    assert counts[ranked[1600]] > 1 and np.abs(levels[-1][..., :-1]).max() > 0.1
 
     probes = [*texts[:40], prose(0, 50)]
-    found = dict(score_documents(documents(spark, enumerate(probes)), model).select("doc_id", "log_likelihood").collect())
+    found = likelihoods(documents(spark, enumerate(probes)), model)
     assert found == pytest.approx({n: log_likelihood(tokens_of(text)) for n, text in enumerate(probes)}, rel=1e-5)
 
     # In one place, all seen tokens and one unseen token per shared cell have a probability of one together.
@@ -124,7 +130,7 @@ def test_tokens_beyond_the_broadcast_head_score_by_their_exact_counts(spark):
     texts = [*counts, "w1500 w0 w1500 w1960 unseen", "w1600 w1600", "w1600 w1600"]
     found = score_documents(documents(spark, [(None, text) for text in texts]), counts_alone, keep=["text"]).collect()
     assert sorted(row.text for row in found) == sorted(texts)
-    total = sum(counts.values()) + SHAPE.n_classes * N_SLOTS - OWN_TOKENS
+    total = sum(counts.values()) + N_CELLS - OWN_TOKENS
     for row in found:
         expected = sum(math.log(counts.get(word, 1) / total) for word in row.text.split())
         assert row.log_likelihood == pytest.approx(expected, abs=1e-3)
