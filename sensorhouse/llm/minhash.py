@@ -1,6 +1,7 @@
 """Hashes of word sequences: shingles, MinHash bands, seeds of windows and exact Jaccard similarity."""
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from sensorhouse.llm.blocks import Words, bounds_of, owners_of, ranges
 
 _BASE = 0x9E3779B97F4A7C15
 _SHARED_COLUMNS = 8192
+_FEW_PAIRS = 64
 
 
 class Banding(NamedTuple):
@@ -78,18 +80,31 @@ def window_seeds(hashes: WordHashes, n_words: int, window_words: int, seed_words
 def jaccard_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The exact similarity of each set on the left with each on the right."""
     sizes = [side.value_lengths().to_numpy() for side in (left, right)]
-    owners = [owners_of(bounds_of(side)) for side in sizes]
-    # Only values that both sides have get a column.
-    values = np.intersect1d(left.flatten(), right.flatten())
-    columns = [np.asarray(pc.index_in(side.flatten(), pa.array(values)).fill_null(-1)) for side in (left, right)]
-    common = np.zeros((len(left), len(right)))
-    for first in range(0, len(values), _SHARED_COLUMNS):
-        holds = [np.zeros((len(side), min(_SHARED_COLUMNS, len(values))), np.float32) for side in sizes]
-        for matrix, owner, column in zip(holds, owners, columns, strict=True):
+    count_common = _common_by_pair if len(left) * len(right) <= _FEW_PAIRS else _common_by_product
+    common = count_common([side.flatten().to_numpy() for side in (left, right)], list(map(bounds_of, sizes)))
+    return common / (sizes[0][:, None] + sizes[1] - common)
+
+
+def _common_by_pair(values: list[np.ndarray], bounds: list[np.ndarray]) -> np.ndarray:
+    left, right = (
+        [set(side[first:end].tolist()) for first, end in pairwise(cuts)]
+        for side, cuts in zip(values, bounds, strict=True)
+    )
+    return np.array([[len(a & b) for b in right] for a in left])
+
+
+def _common_by_product(values: list[np.ndarray], bounds: list[np.ndarray]) -> np.ndarray:
+    """Multiply two matrices that have a row for each set, and a column for each value that both sides hold."""
+    shared = np.intersect1d(*(pc.unique(side) for side in values), assume_unique=True)
+    columns = [np.asarray(pc.index_in(side, pa.array(shared)).fill_null(-1)) for side in values]
+    common = np.zeros([len(cuts) - 1 for cuts in bounds])
+    for first in range(0, len(shared), _SHARED_COLUMNS):
+        holds = [np.zeros((n_sets, min(_SHARED_COLUMNS, len(shared))), np.float32) for n_sets in common.shape]
+        for matrix, cuts, column in zip(holds, bounds, columns, strict=True):
             inside = (column >= first) & (column < first + _SHARED_COLUMNS)
-            matrix[owner[inside], column[inside] - first] = 1
+            matrix[owners_of(cuts)[inside], column[inside] - first] = 1
         common += holds[0] @ holds[1].T
-    return common / (sizes[0][:, None] + sizes[1] - common)
+    return common
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

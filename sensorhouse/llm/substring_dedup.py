@@ -11,6 +11,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,7 @@ from sensorhouse.llm.corpus import document_key, read_documents, unused_name
 from sensorhouse.llm.minhash import WordHashes, jaccard_matrix
 from sensorhouse.llm.passages import ECHO, PARAGRAPH, STRETCH, PassageRules, Pieces
 from sensorhouse.operators.bags import union_all
+from sensorhouse.operators.checksums import checksum
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import estimated_bytes, lookup, shuffle_width
 from sensorhouse.session import temporary_settings
@@ -164,7 +166,7 @@ def _read_pieces(rules: PassageRules, schema: pa.Schema, batches: Iterator[pa.Re
     for block in text_blocks(batches):
         pieces = Pieces(block, rules)
         text, offsets = pieces.plain_text()
-        is_shared = np.isin(pieces.keys, block.rows["shared"].flatten().to_numpy())
+        is_shared = np.asarray(pc.is_in(pieces.keys, block.rows["shared"].flatten()))
         chosen, key_starts = np.unique(pieces.holders[is_shared], return_index=True)
         keys = as_lists(np.append(key_starts, is_shared.sum()), pieces.keys[is_shared])
         for done in range(0, len(chosen), _PIECES_PER_BATCH):
@@ -266,12 +268,16 @@ def _links_in_crowds(followers: DataFrame, sets: DataFrame, rules: PassageRules)
     """The links among the ``followers`` of each bucket that its leader has not settled.
 
     Most of them only have a stock line in common. A member with too many shingles that no other has
-    cannot be similar to any, and leaves before the comparing begins.
+    cannot be similar to any, and leaves before the comparing begins. Members that meet again in
+    another band are compared once.
     """
 
     def crowds_of(members: DataFrame) -> DataFrame:
         counts = F.count_if(~F.col("is_settled")).alias("n_open"), F.count_if("is_settled").alias("n_settled")
-        return stage(members.groupBy("bucket").agg(*counts).where("n_open > 0 AND n_open + n_settled > 1"))
+        content = F.coalesce(checksum(["node", "is_settled"]), F.array("bucket")).alias("content")
+        crowds = members.groupBy("bucket").agg(*counts, content).where("n_open > 0 AND n_open + n_settled > 1")
+        distinct = crowds.groupBy("n_open", "n_settled", "content").agg(F.min("bucket").alias("bucket"))
+        return stage(distinct.drop("content"))
 
     crowded = stage(lookup(followers, crowds_of(followers).select("bucket"), "bucket", "left_semi"))
     shingles = sets.join(crowded, "node", "left_semi").select("node", F.explode("member.shingles").alias("shingle"))
@@ -279,7 +285,7 @@ def _links_in_crowds(followers: DataFrame, sets: DataFrame, rules: PassageRules)
     own = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
     size = F.size("member.shingles")
     able = sets.join(own, "node", "left").where((size - F.coalesce("n_own", F.lit(0))) / size >= rules.similarity)
-    members = stage(crowded.join(able, "node").select("bucket", "member", "is_settled"))
+    members = stage(crowded.join(able, "node").select("bucket", "node", "member", "is_settled"))
     return link_crowds(members, crowds_of(members), partial(_tile_links, rules.similarity), _CROWD_BLOCK)
 
 

@@ -120,7 +120,9 @@ def test_bands_reach_the_recall_and_reject_distant_pairs():
         tune_bands(0.01, 0.995)
 
 
-def test_jaccard_of_large_sets_is_exact():
+@pytest.mark.parametrize("few_pairs", [0, 64])
+def test_jaccard_of_large_sets_is_exact(monkeypatch, few_pairs):
+    monkeypatch.setattr("sensorhouse.llm.minhash._FEW_PAIRS", few_pairs)
     left, right = pa.array([[*range(20_000)], [1]]), pa.array([[*range(10_000, 30_000)], [1, 2], [-1]])
     assert np.array_equal(jaccard_matrix(left, right), [[1 / 3, 2 / 20_000, 0], [0, 1 / 2, 0]])
 
