@@ -12,17 +12,22 @@ from sensorhouse.sources.staging import stage
 LEAST_CHUNK_CHARS = 512
 MOST_CHUNK_CHARS = 8192
 
+# Two different characters that come again seven places on. That happens now and then in any script.
+_ANCHOR, _ANCHOR_CHARS = r"(.)(?!\1)(.).{5}\1\2", 9
+
 _DIGEST_BYTES = 32
 _RESULTS = ("document", "keep_id", "group_size", "kept")
 
 
 def content_chunks(text: Column) -> Column:
-    """``text`` cut at the first line end after the least chunk length, or else at the greatest.
+    """``text`` cut at the first line end after the least chunk length.
 
+    If none comes by the greatest length, the cut is at the first anchor, and only without one at that length.
     Cuts follow the content, so texts that differ in one place soon fall back into the same chunks.
     """
-    pattern = rf"(?s).{{1,{LEAST_CHUNK_CHARS}}}+[^\n]{{0,{MOST_CHUNK_CHARS - LEAST_CHUNK_CHARS}}}+\n?"
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    room = MOST_CHUNK_CHARS - LEAST_CHUNK_CHARS
+    ends = rf"[^\n]{{0,{room}}}+(?:\n|\z)", f".{{0,{room - _ANCHOR_CHARS}}}?{_ANCHOR}", f".{{{room}}}"
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{LEAST_CHUNK_CHARS}}}+(?:{'|'.join(ends)})"), 0)
 
 
 def chunk_id(chunk: Column, id_bytes: int) -> Column:

@@ -69,3 +69,12 @@ def test_an_insertion_changes_few_chunks(spark):
     docs = documents(spark, [(1, ODD_TEXTS[-1]), (2, "inserted " + ODD_TEXTS[-1])])
     before, after = (set(chunks) for (chunks,) in docs.select(content_chunks(F.col("text"))).collect())
     assert len(before) > 100 and len(before - after) <= 3
+
+
+@pytest.mark.parametrize("shift", [0, 0x4E00, 0x1F300])
+def test_an_insertion_into_one_long_line_changes_few_chunks_in_any_script(spark, shift):
+    line = "".join(chr(ord(letter) + shift) for letter in prose(0, 20_000))
+    docs = documents(spark, [(1, line), (2, "x" + line), (3, "x" * 300 + line)])
+    before, *others = (row[0] for row in docs.orderBy("doc_id").select(content_chunks(F.col("text"))).collect())
+    assert "".join(before) == line and len(before) > 100
+    assert all(len(set(before) - set(after)) <= len(before) // 10 for after in others)
