@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -49,16 +49,24 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document: its number of pieces, and digests of their ids and of the text that they decode to."""
+    """Per document: its number of pieces, and digests of their ids, their decoded text and their spans.
+
+    Spans have no gaps, so they are digested as the first start and then every end.
+    """
     encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        _digest(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        _digest(F.concat(F.slice("starts", 1, 1), "ends")).alias("spans_sha256"),
     )
 
 
+def _digest(numbers: Column) -> Column:
+    return F.sha2(F.array_join(numbers.cast("array<string>"), ","), 256)
+
+
 def _shared_model(rows: DataFrame, model_path: str) -> Broadcast:
     model = Path(model_path).read_bytes()
     Normalizer(model)
