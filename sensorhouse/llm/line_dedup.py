@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorhouse.llm.corpus import carried, document_key, read_documents, whole_text
@@ -13,6 +13,7 @@ from sensorhouse.session import temporary_settings
 from sensorhouse.sources.staging import FREE_SHUFFLES, stage, stage_outcome
 
 _RESULTS = ("text", "n_removed_lines", "removed_runs", "longest_repeat")
+_PLACE = ("sequence", "position")
 _MOST_ID_WORDS = 8
 
 
@@ -21,6 +22,11 @@ def split_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^\n]++\n*+|\n++"), 0)
 
 
+def bare_lines(text: Column) -> Column:
+    """The same lines without their line feeds, at less cost. Only the first can be empty."""
+    return F.filter(F.split(text, "\n"), lambda line, place: (line != "") | ((place == 0) & (text != "")))
+
+
 def line_id(line: Column, n_words: int) -> Column:
     """``n_words`` independent 64-bit hashes of a line."""
     return F.struct(*(F.xxhash64(F.lit(word), line).alias(f"word{word}") for word in range(n_words)))
@@ -46,11 +52,12 @@ def remove_repeated_lines(docs: DataFrame, *, least_lines: int = 2, keep: Sequen
 
     Empty lines go with the line before them. Distinct lines move once, to prove that their ids differ, so
     no deletion rests on a hash; the texts move once more, at the end. Only stretches of lines that occur
-    twice enter the suffix array, since no repeat can hold any other line.
+    twice enter the suffix array, since no repeat can hold any other line, and equal stretches are merged
+    before they do, so that its size does not grow with the number of copies.
 
     A null text becomes empty. Null ids come first. Rows that repeat both id and text are one document
     and get the same result; different texts under one id are ordered by their hash. A long text is
-    handled whole, and each doubling of its longest repeat costs two more steps.
+    handled whole, and each doubling of its longest repeat costs a few more steps.
     """
     if least_lines < 1:
         raise ValueError("least_lines must be 1 or more")
@@ -78,41 +85,21 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return remove_repeated_lines(read_documents(spark, data_dir), least_lines=1)
 
 
-def _repeated_stretches(sequences: DataFrame, least_lines: int) -> DataFrame:
-    """The stretches of ``least_lines`` or more lines that each occur twice, as the suffix array takes them."""
-    lines = sequences.select("sequence", F.posexplode("ids").alias("position", "id"))
-    lines = lines.select("sequence", "position", "id.*")
-    words = lines.columns[2:]
-    repeated = lines.groupBy(*words).count().where("count > 1")
-    repeated = stage(repeated.select(*words, F.monotonically_increasing_id().alias("symbol")))
-    along = Window.partitionBy("sequence").orderBy("position")
-    stretch = Window.partitionBy("sequence", "stretch")
-    return (
-        lookup(lines, repeated, words, "inner")
-        .withColumn("stretch", F.col("position") - F.row_number().over(along))
-        .withColumns({"last": F.max("position").over(stretch), "size": F.count("*").over(stretch)})
-        .withColumn("length", F.col("last") - F.col("position") + 1)
-        .where(F.col("size") >= least_lines)
-    )
-
-
 def _removals(docs: DataFrame, least_lines: int) -> DataFrame:
     """Per document, its maximal runs and its longest repeat, as a copy or as a source."""
     n_words = verified_id_words(docs)
-    ids = F.transform(split_lines(whole_text()), lambda line: line_id(F.rtrim(line, F.lit("\n")), n_words))
+    ids = F.transform(bare_lines(whole_text()), lambda line: line_id(line, n_words))
     sequences = stage(docs.select(document_key().alias("sequence"), ids.alias("ids")).distinct())
-    repeats = deepest_intervals(rank_suffixes(_repeated_stretches(sequences, least_lines)))
+    lines = sequences.select("sequence", F.posexplode("ids").alias("position", "id"))
+    stretches = stage(_repeated_stretches(lines.select(*_PLACE, "id.*"), least_lines))
+    originals = stretches.groupBy("symbols").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n_rows"))
+    originals = stage(originals)
+    runs = stage(_runs_in_originals(originals, least_lines))
 
-    # The rest of a run repeats too, but ends where that run ends.
-    end = F.col("position") + F.col("lcp")
-    is_maximal = ~end.eqNullSafe(F.lag(end).over(Window.partitionBy("sequence").orderBy("position")))
-    source_id = F.col("source.sequence.doc_id").alias("source_id")
-    run = F.struct(F.col("position").alias("start"), end.alias("end"), source_id)
+    end = (F.col("position") + F.col("lcp")).alias("end")
+    run = F.struct(F.col("position").alias("start"), end, F.col("source.sequence.doc_id").alias("source_id"))
     return (
-        repeats.where(F.col("lcp") >= least_lines)
-        .select("suffix.*", "source", "lcp")
-        .withColumn("is_maximal", is_maximal)
-        .where("is_maximal")
+        runs.unionByName(_runs_of_copies(stretches, originals, runs))
         .select(run.alias("run"), "lcp", F.posexplode(F.array("sequence", "source.sequence")).alias("side", "sequence"))
         .groupBy("sequence")
         .agg(
@@ -122,6 +109,67 @@ def _removals(docs: DataFrame, least_lines: int) -> DataFrame:
     )
 
 
+def _repeated_stretches(lines: DataFrame, least_lines: int) -> DataFrame:
+    """Where each stretch of ``least_lines`` or more lines that each occur twice begins, and its ``symbols``.
+
+    The columns of ``lines`` beside their place identify them. A stretch is no longer than its document.
+    """
+    words = [column for column in lines.columns if column not in _PLACE]
+    repeated = lines.groupBy(*words).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    repeated = stage(repeated.withColumn("symbol", F.monotonically_increasing_id()))
+    symbols = F.sort_array(F.collect_list(F.struct("position", "symbol")))["symbol"]
+    return (
+        lookup(lines, repeated, words, "inner", key_counts=repeated)
+        .withColumn("stretch", F.col("position") - F.row_number().over(_along_sequence()))
+        .groupBy("sequence", "stretch")
+        .agg(F.min("position").alias("position"), symbols.alias("symbols"))
+        .where(F.size("symbols") >= least_lines)
+        .drop("stretch")
+    )
+
+
+def _symbols_of(stretches: DataFrame) -> DataFrame:
+    """One row for each line of the stretches, as the suffix array takes them."""
+    size, offset = F.size("symbols").alias("size"), F.col("offset")
+    lines = stretches.select(*_PLACE, size, F.posexplode("symbols").alias("offset", "symbol"))
+    return lines.withColumns({"position": F.col("position") + offset, "length": F.col("size") - offset})
+
+
+def _runs_in_originals(originals: DataFrame, least_lines: int) -> DataFrame:
+    """The maximal runs within the first copy of each stretch: their place, ``source`` and length ``lcp``.
+
+    Any run first occurs in such an original, so later copies change nothing here, and a line that
+    the originals hold only once is in none of these runs.
+    """
+    lines = _symbols_of(originals.select("first.*", "symbols")).select(*_PLACE, F.col("symbol").alias("line"))
+    repeats = deepest_intervals(rank_suffixes(_symbols_of(_repeated_stretches(lines, least_lines))))
+
+    # The rest of a run repeats too, but ends where that run ends.
+    end = F.col("position") + F.col("lcp")
+    return (
+        repeats.where(F.col("lcp") >= least_lines)
+        .select("suffix.*", "source", "lcp")
+        .withColumn("is_maximal", ~end.eqNullSafe(F.lag(end).over(_along_sequence())))
+        .where("is_maximal")
+        .drop("is_maximal")
+    )
+
+
+def _runs_of_copies(stretches: DataFrame, originals: DataFrame, runs: DataFrame) -> DataFrame:
+    """A later copy of a stretch is one run. Its source is the original, unless all of that came earlier still."""
+    earlier = runs.select(F.struct(*_PLACE).alias("first"), "lcp", "source")
+    copied = originals.where("n_rows > 1").withColumn("lcp", F.size("symbols"))
+    return (
+        lookup(stretches, copied.join(earlier, ["first", "lcp"], "left"), "symbols", "inner", key_counts=copied)
+        .where(F.struct(*_PLACE) != F.col("first"))
+        .select(*_PLACE, F.coalesce("source", "first").alias("source"), "lcp")
+    )
+
+
+def _along_sequence() -> WindowSpec:
+    return Window.partitionBy("sequence").orderBy("position")
+
+
 def _without_runs(text: Column, runs: Column) -> Column:
     def remainder(lines: Column) -> Column:
         between = F.zip_with(

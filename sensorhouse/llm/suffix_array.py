@@ -6,7 +6,7 @@ positions form a string of some ``size``, and ``length`` is the number of symbol
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.operators.bags import union_all
@@ -15,7 +15,7 @@ from sensorhouse.sources.staging import stage, stage_measured
 
 
 class RankedSuffixes(NamedTuple):
-    """``ranks[k]`` orders suffixes by their first ``2**k`` symbols, up to the first ``k`` that covers the suffix.
+    """``ranks[k]`` orders suffixes by their first ``2**k`` symbols, for as many ``k`` as it takes to place the suffix.
 
     As arrays, ``ranks`` therefore compare just as the suffixes do: the rows in that order are the suffix array.
     """
@@ -25,26 +25,32 @@ class RankedSuffixes(NamedTuple):
 
 
 def rank_suffixes(symbols: DataFrame) -> RankedSuffixes:
-    """Prefix doubling (Manber and Myers, 1993): rank the pairs of two ranks until they span every string.
+    """Prefix doubling (Manber and Myers, 1993): rank the pairs of two ranks until no tie can be broken any more.
 
     Only distinct pairs are sorted, so a prefix that a third of all suffixes share costs one row there.
-    A string leaves once it is spanned, so a few long ones do not keep all others in the loop.
+    A string leaves once it is spanned or its sequence has no open tie, so a few long repeats do not
+    keep all others in the loop.
     """
     rows = symbols.select("sequence", "position", "length", "size", F.col("symbol").alias("rank"))
     rows = rows.withColumn("ranks", F.array("rank"))
     along = Window.partitionBy("sequence").orderBy("position")
-    spanned: list[DataFrame] = []
+    throughout = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed: list[DataFrame] = []
     while True:
-        reach = 2 ** len(spanned)
+        reach = 2 ** len(placed)
         goes_on = F.col("length") > reach
+        is_tied = goes_on & (F.col("n_rows") > 1) if placed else goes_on
+        stays = (F.col("size") > reach) & F.bool_or(is_tied).over(throughout)
         pair = F.struct("rank", F.when(goes_on, F.lead("rank", reach).over(along)).alias("following"))
-        rows, measured = stage_measured(rows.withColumn("pair", pair).drop("rank"), longer=F.count_if(goes_on))
-        spanned.append(rows.where(F.col("size") <= reach).select("sequence", "position", "length", "ranks"))
-        if not measured["longer"]:
-            return RankedSuffixes(stage(union_all(spanned)), len(spanned) - 1)
-        rows = rows.where(F.col("size") > reach)
-        ordered = rows.select("pair").distinct().orderBy("pair")
-        rows = lookup(rows, stage(ordered.withColumn("rank", F.monotonically_increasing_id())), "pair")
+        rows = rows.withColumns({"pair": pair, "stays": stays}).drop("rank", "n_rows")
+        rows, measured = stage_measured(rows, staying=F.count_if("stays"))
+        placed.append(rows.where(~F.col("stays")).select("sequence", "position", "length", "ranks"))
+        if not measured["staying"]:
+            return RankedSuffixes(stage(union_all(placed).hint("rebalance")), len(placed) - 1)
+        rows = rows.where("stays")
+        ordered = rows.groupBy("pair").agg(F.count("*").alias("n_rows")).orderBy("pair")
+        ordered = stage(ordered.withColumn("rank", F.monotonically_increasing_id()))
+        rows = lookup(rows, ordered, "pair", key_counts=ordered)
         rows = rows.withColumn("ranks", F.when(goes_on, F.array_append("ranks", rows.rank)).otherwise(rows.ranks))
 
 
@@ -57,30 +63,35 @@ def deepest_intervals(suffixes: RankedSuffixes) -> DataFrame:
 
     Intervals nest, and the ranks of doubling ``k`` part one into those that lie ``2**k`` deeper. Every
     suffix descends in steps that halve, and takes a step unless it would be the earliest down there.
-    An interval costs an aggregation, however many suffixes it has.
+    The earliest sends a stand-in instead, which is its own source. An interval costs an aggregation,
+    however many suffixes it has.
     """
     rows = suffixes.rows.withColumn("suffix", F.struct("sequence", "position"))
     nowhere = F.lit(None).cast(rows.schema["suffix"].dataType)
-    interval, lcp, reached = ["source", "lcp", "rank"], F.col("lcp"), None
+    interval, lcp = ["source", "lcp", "rank"], F.col("lcp")
+    beyond = {"sequence": F.col("suffix.sequence"), "position": F.col("suffix.position") + lcp}
+    reached: list[DataFrame] = []
     for doubling in reversed(range(suffixes.n_doublings + 1)):
-        step = 2**doubling
-        members = rows.where(F.col("length").between(step, 2 * step - 1))
-        members = members.select("suffix", nowhere.alias("source"), F.lit(0).alias("lcp"))
-        if reached is not None:
-            sources = reached.where(lcp > 0).select(F.col("source").alias("suffix"), "source", "lcp").distinct()
-            members = union_all([members, reached, sources])
-        beyond = {"sequence": F.col("suffix.sequence"), "position": F.col("suffix.position") + lcp}
-        ranks = rows.where(F.col("length") >= step).select(*beyond, F.col("ranks")[doubling].alias("rank"))
-        members = stage(members.withColumns(beyond).join(ranks, list(beyond), "left").drop(*beyond))
-
-        deeper = members.where(F.isnotnull("rank")).groupBy(*interval)
-        deeper = stage(deeper.agg(F.min("suffix").alias("earliest"), F.count("*").alias("n_rows")).where("n_rows > 1"))
+        ranked, deeper_lcp = rows.where(_has_full_rank(doubling)), lcp + 2**doubling
+        entering = ranked.where(~_has_full_rank(doubling + 1))
+        members = union_all([entering.select("suffix", nowhere.alias("source"), F.lit(0).alias("lcp")), *reached])
+        ranks = ranked.select(*beyond, F.col("ranks")[doubling].alias("rank"))
+        members = stage(members.withColumns(beyond).join(ranks.hint("merge"), list(beyond), "left").drop(*beyond))
+
+        going_on = members.where(F.isnotnull("rank"))
+        deeper = going_on.groupBy(*interval).agg(F.min("suffix").alias("earliest"), F.count("*").alias("n_rows"))
+        deeper = stage(deeper.where("n_rows > 1"))
         descends = F.col("earliest") < F.col("suffix")
-        own = members.where(~F.col("suffix").eqNullSafe(F.col("source")))
-        reached = lookup(own.where(F.isnotnull("rank")), deeper, interval, match_nulls=True, key_counts=deeper).select(
+        moved = lookup(going_on, deeper, interval, match_nulls=True, key_counts=deeper).select(
             "suffix",
             F.when(descends, F.col("earliest")).otherwise(F.col("source")).alias("source"),
-            F.when(descends, lcp + step).otherwise(lcp).alias("lcp"),
+            F.when(descends, deeper_lcp).otherwise(lcp).alias("lcp"),
         )
-        reached = reached.unionByName(own.where(F.isnull("rank")).drop("rank"))
-    return reached
+        stand_ins = deeper.select("earliest", "earliest", deeper_lcp).toDF("suffix", "source", "lcp")
+        reached = [moved, members.where(F.isnull("rank")).drop("rank"), stand_ins]
+    return union_all(reached).where(~F.col("suffix").eqNullSafe(F.col("source")))
+
+
+def _has_full_rank(doubling: int) -> Column:
+    """Whether a suffix has a rank of ``2**doubling`` symbols. One without shares that many with no other."""
+    return (F.col("length") >= 2**doubling) & (F.size("ranks") > doubling)

@@ -92,6 +92,33 @@ def test_lines_whose_ids_collide_stay_apart_also_in_huge_texts_with_clashing_col
     assert dict(found.select("doc_id", F.length("text")).collect()) == {1: len(huge) + 2, 2: 2, 3: len(huge)}
 
 
+def test_copies_of_a_stretch_enter_the_suffix_array_once_and_keep_their_first_source(spark, monkeypatch):
+    arrays = []
+
+    def measured(symbols):
+        ranked = rank_suffixes(symbols)
+        arrays.append((ranked.rows.count(), ranked.n_doublings))
+        return ranked
+
+    monkeypatch.setattr(line_dedup, "rank_suffixes", measured)
+    long = "\n".join(f"line {n}" for n in range(70))
+    rows = [(1, "a\nb\nc"), (2, "c"), (3, long), (4, long), *((n, f"own {n}\na\nb") for n in range(5, 105))]
+    found = remove_repeated_lines(documents(spark, rows), least_lines=1).collect()
+    runs = Counter((row.doc_id, tuple(map(tuple, row.removed_runs)), row.longest_repeat) for row in found)
+    assert runs == by_comparing_all_places(rows, 1)
+    assert arrays == [(6, 2)]
+
+
+def test_doubling_ends_with_the_last_tie(spark):
+    strings = ["abcdefghijklmnopq", "abcXefYhijZlmWopq"]
+    rows = [(n, at, ord(s[at]), len(s) - at, len(s)) for n, s in enumerate(strings) for at in range(len(s))]
+    ranked = rank_suffixes(small_table(spark, "sequence int, position int, symbol long, length int, size int", rows))
+    array = [strings[row.sequence][row.position :] for row in ranked.rows.orderBy("ranks").collect()]
+    assert ranked.n_doublings == 2 and array == sorted(strings[n][at:] for n, at, *_ in rows)
+    found = deepest_intervals(ranked).orderBy("suffix").collect()
+    assert "".join(str(row.lcp) for row in found) == "0" * 17 + "32102103210210321"
+
+
 def test_texts_under_one_id_are_two_documents(spark):
     found = remove_repeated_lines(documents(spark, [(1, "a\nb\nc"), (1, "a\nb\nd")]))
     assert sorted(row.n_removed_lines for row in found.collect()) == [0, 2]
