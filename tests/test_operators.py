@@ -9,6 +9,7 @@ from sensorhouse.operators import bags
 from sensorhouse.operators.bloom import build_filter, probe_filter
 from sensorhouse.operators.checksums import checksum
 from sensorhouse.operators.components import connected_components
+from sensorhouse.operators.crowds import join_in_blocks
 from sensorhouse.operators.joins import fits_broadcast, hot_keys, lookup
 from sensorhouse.operators.minutes import pack_minutes, unpack_minutes
 from sensorhouse.operators.numbering import number_rows
@@ -54,6 +55,20 @@ def test_lookup_spreads_a_hot_key_over_tasks(uncoalesced):
     assert largest_task(lookup(skewed(uncoalesced), table, "key")) < 5_000
 
 
+@pytest.mark.parametrize("block_rows", [7, 1000])
+def test_a_join_in_blocks_equals_a_plain_join(hostile, block_rows):
+    left = skewed(hostile, 300).union(skewed(hostile, 30)).coalesce(2)
+    right = skewed(hostile, 90).withColumnRenamed("id", "other").coalesce(2)
+    assert_same(bag(join_in_blocks(left, right, ["key"], block_rows)), bag(left.join(right, "key")))
+
+
+def test_a_join_in_blocks_spreads_a_crowd_that_is_a_small_share_of_the_rows(uncoalesced):
+    left = uncoalesced.range(30_000).select(F.greatest("id", F.lit(399)).alias("key"), "id")
+    right = left.withColumnRenamed("id", "other")
+    assert largest_task(left.join(right, "key")) > 160_000
+    assert largest_task(join_in_blocks(left, right, ["key"], block_rows=25)) < 25_000
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         lookup(skewed(spark), small_table(spark, "key int", [(0,)]), "key")
