@@ -101,8 +101,11 @@ def fit_language_model(
     n_bytes = docs.agg(or_zero(F.sum(F.octet_length("text")))).first()[0]
     shard = F.pmod(F.xxhash64("text"), F.lit(n_averagings * (n_bytes // (n_averagings * shard_bytes) + 1)))
     for turn in range(n_averagings):
-        texts = docs.select(whole_text().alias("text")).where(shard % n_averagings == turn).distinct()
-        weights = _train_turn(texts.withColumn("shard", shard), shared, weights, rate / (turn + 1), seed)
+        texts = docs.select(whole_text().alias("text")).where(shard % n_averagings == turn)
+        # Sets merge the copies before they move, in the same shuffle that gathers a shard.
+        shards = texts.groupBy(shard.alias("shard")).agg(F.collect_set("text").alias("texts"))
+        texts = shards.select(F.explode("texts").alias("text"), "shard")
+        weights = _train_turn(texts, shared, weights, rate / (turn + 1), seed)
     return LanguageModel(vocabulary, weights, counts)
 
 
