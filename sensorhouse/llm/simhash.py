@@ -86,7 +86,8 @@ def fingerprint_links(
     crowds = stage(variants.groupBy("bucket").agg(F.count("*").alias("n_open")).where(F.col("n_open") > most_partners))
 
     sparse = lookup(variants, crowds.select("bucket"), "bucket", "left_anti")
-    pairs = sparse.alias("a").join(sparse.alias("b"), "bucket")
+    # Spark takes the variants to be as few as the fingerprints, and would broadcast them through the driver.
+    pairs = sparse.alias("a").join(sparse.alias("b").hint("merge"), "bucket")
     differing = F.col("a.node").bitwiseXOR(F.col("b.node"))
     first_shared = F.coalesce(*(F.when(differing.bitwiseAND(mask) == 0, mask) for mask in masks))
     is_link = (F.bit_count(differing) <= max_distance) & (first_shared == F.least("a.mask", "b.mask"))

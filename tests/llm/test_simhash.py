@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from sensorhouse.llm.corpus import read_documents
 from sensorhouse.llm.simhash import (
@@ -15,6 +16,7 @@ from sensorhouse.llm.simhash import (
     variant_masks,
 )
 from sensorhouse.operators.components import connected_components
+from sensorhouse.sources.staging import stage
 from sensorhouse.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, cluttered, components, prose, write_corpus
 from tests.support import bag
@@ -97,3 +99,9 @@ def test_a_planted_crowd_is_split_into_far_fewer_comparisons_and_loses_no_link(s
     assert found.keys() == expected.keys()
     pairs = {(found[value], expected[value]) for value in found}
     assert len(pairs) == len(set(found.values())) == len(set(expected.values()))
+
+
+def test_the_variants_of_few_fingerprints_are_not_broadcast(spark):
+    prints = stage(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    plan = fingerprint_links(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [bucket" in plan and not re.search(r"BroadcastHashJoin .*bit_count", plan)
