@@ -55,7 +55,8 @@ def link_crowds(members: DataFrame, crowds: DataFrame, tile_links: TileLinks, bl
 
     tile = ["bucket", "first", "second"]
     left, right = (side.repartition(shuffle_width(members), *tile) for side in (left, right))
-    return left.join(right, tile).select("left", "right").mapInArrow(link, "a long, b long")
+    # Spark's size estimates leave out the copies of each block, so neither side may be broadcast.
+    return left.join(right.hint("merge"), tile).select("left", "right").mapInArrow(link, "a long, b long")
 
 
 def spanning_links(left: pa.StructArray, right: pa.StructArray, is_similar: np.ndarray) -> np.ndarray:

@@ -10,11 +10,12 @@ from sensorhouse.operators.bloom import build_filter, probe_filter
 from sensorhouse.operators.checksums import checksum
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.crowds import join_in_blocks
-from sensorhouse.operators.joins import fits_broadcast, hot_keys, lookup
+from sensorhouse.operators.joins import estimated_bytes, fits_broadcast, hot_keys, lookup
 from sensorhouse.operators.minutes import pack_minutes, unpack_minutes
 from sensorhouse.operators.numbering import number_rows
 from sensorhouse.operators.running import running_before
 from sensorhouse.session import temporary_settings
+from sensorhouse.sources.staging import stage
 from sensorhouse.sources.tables import small_table
 from tests.support import assert_same, at, bag
 
@@ -166,3 +167,11 @@ def test_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     probed = probe_filter(keys(0, 60_000), ["id", "other"], words, "found").where("found")
     assert probed.where("id < 20000").count() == 20_000
     assert probed.where("id >= 20000").count() < 0.005 * 40_000
+
+
+def test_a_lookup_does_not_broadcast_exploded_rows_in_place_of_a_large_table(spark):
+    rows = stage(spark.range(1)).select(F.explode(F.sequence("id", F.lit(100_000))).alias("id"))
+    table = stage(spark.range(50_000))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(table) - 1)}):
+        plan = lookup(rows, table, "id", "inner")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
