@@ -6,6 +6,7 @@ Both are plain Parquet, and both are read with the declared schema.
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
@@ -19,13 +20,22 @@ from pyspark.sql.types import DateType, StructType
 
 from sensorhouse.functions.columns import holds
 from sensorhouse.functions.times import day_of
-from sensorhouse.model import Table
-from sensorhouse.session import in_parallel
+from sensorhouse.model import NAME_COLUMNS, Table
+from sensorhouse.session import in_parallel, temporary_settings
 from sensorhouse.sources.folders import Folder, TemporaryFolder
 
 # Days are named as in their folders: by their ISO date, or like this for rows without a time.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet's usual dictionary is full after 15,000 serials, and from then on each row spells out its own.
+_NAME_OPTIONS = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": str(16 * 2**20),
+    "parquet.block.size": str(16 * 2**20),
+}
+
+_MOST_OPEN_FILES = 12
+
 
 def days_of(rows: DataFrame, time_column: str) -> set[str]:
     """The days on which ``rows`` fall; the calendar bounds their number."""
@@ -72,9 +82,23 @@ def export_folder(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def writer_of(rows: DataFrame, rows_per_file: int | None) -> DataFrameWriter:
+def file_options(rows: DataFrame) -> dict[str, str]:
+    """The Parquet options that keep the names in ``rows`` compact, if they have any."""
+    return {} if set(NAME_COLUMNS).isdisjoint(rows.columns) else _NAME_OPTIONS
+
+
+def writer_of(rows: DataFrame, rows_per_file: int | None = None) -> DataFrameWriter:
     """A writer whose tasks start a new file after ``rows_per_file``, or else as the session says."""
-    return rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer = rows.write.options(**file_options(rows))
+    return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """A block whose tasks write a few partitions side by side, instead of sorting their rows on disk first.
+
+    A task that meets more partitions than it may keep open sorts the rest of its rows as usual.
+    """
+    return temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES)})
 
 
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
@@ -212,7 +236,7 @@ class ParquetTable:
         draft = TemporaryFolder(self.spark, self._notes.child(name).path)
         highest = F.max(self.table.id_column or F.lit(None).cast("long")).alias("highest")
         try:
-            rows.observe(observation, F.count("*").alias("count"), highest).write.parquet(
+            writer_of(rows.observe(observation, F.count("*").alias("count"), highest)).parquet(
                 draft.path, partitionBy=self._partition
             )
             if replaced and not {f"day={day}" for day in replaced} >= set(filter(_is_day_folder, draft.names())):

@@ -16,7 +16,7 @@ from sensorhouse.operators.joins import estimated_bytes
 from sensorhouse.session import is_local, temporary_settings
 from sensorhouse.sources.feed import stream_feed
 from sensorhouse.sources.folders import Folder
-from sensorhouse.sources.tables import read_table
+from sensorhouse.sources.tables import file_options, read_table, unsorted_writes, writer_of
 from sensorhouse.streaming.watch import BEHIND_WATERMARK, WatermarkWatch
 
 # A reading may land this long after it was taken. Watermarks wait a little longer, so that one on
@@ -118,7 +118,7 @@ class FeedStream(ABC):
 
     def to_files(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to the folder ``name``. Spark's file log shows readers each batch exactly once."""
-        return rows.writeStream.format("parquet").option("path", f"{self.out_dir}/{name}")
+        return rows.writeStream.format("parquet").options(path=f"{self.out_dir}/{name}", **file_options(rows))
 
     def from_files(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(Folder(self.spark, f"{self.out_dir}/{name}").create().path)
@@ -158,4 +158,5 @@ def _write_waves(feed: DataFrame, path: str, waves: int | None) -> None:
     quantiles = F.percentile_approx("landed_at", [part / waves for part in range(waves)], 100 * waves)
     starts = feed.select(quantiles).first()[0] or []
     wave = F.size(F.filter(F.array(*map(moment, starts[1:])), lambda start: start <= F.col("landed_at")))
-    feed.withColumn("wave", wave).write.parquet(path, partitionBy="wave")
+    with unsorted_writes(feed.sparkSession):
+        writer_of(feed.withColumn("wave", wave)).parquet(path, partitionBy="wave")

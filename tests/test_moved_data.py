@@ -67,3 +67,15 @@ def test_only_pairs_that_can_be_links_leave_the_task_that_forms_them(spark, bloc
     senders = small_table(spark, "a long, department_name long, product_name long, minute long", crowd + line)
     found = count_handovers(senders.withColumn("needed", F.lit(2)), senders.withColumnRenamed("a", "b"), 4, block_size)
     assert bag(found) == {(a, b, 3): 1 for a in (1, 2) for b in (1, 2)}
+
+
+def test_a_replay_lands_its_waves_without_sorting_the_feed(spark, few_dir, writes):
+    JOBS["stream_hourly_counts"](spark, few_dir)
+    assert [sorts for _, partition, sorts in writes if partition == "wave"] == [False]
+
+
+def test_many_serials_stay_in_a_dictionary(spark):
+    serials = spark.range(0, 200_000, 1, 1).select(F.sha2(F.expr("string(id div 4)"), 256).alias("sensor_serial"))
+    (path,) = stage(serials).inputFiles()
+    column = pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0)
+    assert column.compression == "ZSTD" and "PLAIN" not in column.encodings
