@@ -1,16 +1,15 @@
-"""Streams of distinct readings: passing each on once, and matching them with their neighbours.
-
-State is kept only as long as another copy or a partner can still land.
-"""
+"""Streams of distinct readings: passing each on once, and matching them with their neighbours."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from sensorhouse.functions.columns import all_of, present
+from sensorhouse.functions.columns import all_of, floor_divide, or_zero, present
 from sensorhouse.functions.readings import landed_within
-from sensorhouse.functions.times import DAY, MINUTE, from_instant, ticks, to_instant
-from sensorhouse.model import READING_COLUMNS, READING_SCHEMA, SHELF_DAYS
+from sensorhouse.functions.times import DAY, HOUR, MINUTE, from_instant, from_ticks, ticks, to_instant
+from sensorhouse.model import NAME_COLUMNS, READING_COLUMNS, READING_SCHEMA, SHELF_DAYS
 from sensorhouse.sources.staging import output_folder
 from sensorhouse.streaming.base import LONGEST_DELAY, FeedStream, watermark_delay
 
@@ -20,40 +19,110 @@ EXPIRY_TOLERANCE = 3 * DAY
 # A batch without data would only clear state, which the next real one does too.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_BYTES_PER_RUN = 32 * 2**20
+
+# pandas can hold no later time.
+_LAST_CLOCK = "2262-01-01"
+
 
 def timely_readings(feed: DataFrame) -> DataFrame:
     """The readings that landed in time, with a watermark on their ``clock``.
 
-    A streaming ``dropDuplicates`` shuffles every copy of a row to one task. Each Arrow batch is
-    therefore made distinct beforehand, which leaves a hot reading one copy in ten thousand.
+    A stateful step shuffles every copy of a row to one task. Each run of Arrow batches is therefore
+    made distinct beforehand, and sorted so that the shuffle can compress the names that repeat.
     """
 
     def thin_out(batches):
         import pyarrow as pa
 
+        def distinct(run):
+            rows = pa.Table.from_batches(run)
+            rows = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            return rows.sort_by([("sensor_serial", "ascending"), ("create_at", "ascending")]).to_batches()
+
+        run, size = [], 0
         for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+            run.append(batch)
+            if (size := size + batch.nbytes) >= _BYTES_PER_RUN:
+                yield from distinct(run)
+                run, size = [], 0
+        if run:
+            yield from distinct(run)
 
     readings = feed.where(landed_within(LONGEST_DELAY)).select(*READING_COLUMNS).mapInArrow(thin_out, READING_SCHEMA)
-    return readings.withColumn("clock", to_instant("create_at")).withWatermark("clock", watermark_delay(LONGEST_DELAY))
+    clock = F.least(to_instant("create_at"), F.lit(_LAST_CLOCK).cast("timestamp"))
+    return readings.withColumn("clock", clock).withWatermark("clock", watermark_delay(LONGEST_DELAY))
 
 
 class Deduplication(FeedStream):
-    """Appends each distinct timely reading to ``readings`` once, and all other rows to ``diverted``."""
+    """Appends each distinct timely reading to ``readings`` once, and all other rows to ``diverted``.
+
+    A state entry for each reading would be many times the size of the feed. So each ``STRETCH`` of
+    reading time is dealt into ``GROUPS``, whose readings are kept as one compressed value for as long
+    as a copy can still land. A batch rewrites the groups that gain a reading, and a task holds one at
+    a time. Neither number can change for a stream that has begun.
+    """
+
+    STRETCH = 6 * HOUR
+    GROUPS = 16
 
     settings = _NO_EMPTY_BATCHES
     clock = "create_at"
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {
-            "readings": self.to_files(timely_readings(feed).dropDuplicates().drop("clock"), "readings"),
+            "readings": self.to_files(self._first_copies(timely_readings(feed)), "readings"),
             "diverted": self.to_files(feed.where(~landed_within(LONGEST_DELAY)), "diverted"),
         }
 
     def result(self) -> DataFrame:
         return self.from_files("readings", READING_SCHEMA)
 
+    def _first_copies(self, readings: DataFrame) -> DataFrame:
+        # Times go as numbers that are never null, which pandas neither rounds nor limits.
+        schema = """department_name string, sensor_serial string, product_name string,
+            at bigint, expire bigint, dated boolean"""
+        columns, stretch_ms = StructType.fromDDL(schema).names, int(self.STRETCH.total_seconds() * 1000)
+
+        # Defined here and with its own imports, so that executors need not have this package installed.
+        def pass_unseen(key, frames, state):
+            import numpy as np
+            import pyarrow as pa
+            import pyarrow.parquet as pq
+
+            if state.hasTimedOut:
+                state.remove()
+                return
+            types = pa.schema(zip(columns, [pa.string()] * 3 + [pa.int64()] * 2 + [pa.bool_()], strict=True))
+            seen = pq.ParquetFile(pa.BufferReader(state.get[0])).read() if state.exists else types.empty_table()
+            known = seen.append_column("is_new", pa.array(np.zeros(len(seen), bool)))
+            arrived = [pa.table([frame[name] for name in columns], schema=types) for frame in frames]
+            marked = [rows.append_column("is_new", pa.array(np.ones(len(rows), bool))) for rows in arrived]
+            both = pa.concat_tables([known, *marked]).group_by(columns, use_threads=False)
+            both = both.aggregate([("is_new", "all")]).sort_by([("sensor_serial", "ascending"), ("at", "ascending")])
+            unseen = both.filter(both["is_new_all"]).select(columns)
+            if len(unseen):
+                packed = pa.BufferOutputStream()
+                pq.write_table(both.select(columns), packed, compression="zstd", write_statistics=False)
+                state.update((packed.getvalue().to_pybytes(),))
+            state.setTimeoutTimestamp(max((int(key[0]) + 1) * stretch_ms, state.getCurrentWatermarkMs() + 1))
+            yield unseen.to_pandas()
+
+        group = F.pmod(F.xxhash64("sensor_serial", "product_name", ticks("create_at", HOUR)), self.GROUPS)
+        grouped = readings.select(
+            *NAME_COLUMNS,
+            ticks("create_at").alias("at"),
+            or_zero(ticks("product_expire")).alias("expire"),
+            present("product_expire").alias("dated"),
+            "clock",
+            floor_divide(F.unix_millis("clock"), stretch_ms).alias("stretch"),
+            group.alias("group"),
+        ).groupBy("stretch", "group")
+        timeout = GroupStateTimeout.EventTimeTimeout
+        unseen = grouped.applyInPandasWithState(pass_unseen, schema, "seen binary", "append", timeout)
+        times = {"create_at": from_ticks("at"), "product_expire": F.when(F.col("dated"), from_ticks("expire"))}
+        return unseen.withColumns(times).select(*READING_COLUMNS)
+
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on each distinct reading once, and divert rows that land too early or over 72 hours late to judge."""

@@ -79,3 +79,14 @@ def test_many_serials_stay_in_a_dictionary(spark):
     (path,) = stage(serials).inputFiles()
     column = pq.ParquetFile(path.removeprefix("file://")).metadata.row_group(0).column(0)
     assert column.compression == "ZSTD" and "PLAIN" not in column.encodings
+
+
+def test_deduplication_keeps_one_state_entry_for_many_readings(spark, tmp_path):
+    landing, stream = tmp_path / "landing", Deduplication(spark, str(tmp_path / "out"))
+    landing.mkdir()
+    rows = [reading(time=at(n / 10), shelf_days=days) for n in range(100) for days in (88, None)]
+    for number, delivered in enumerate((rows[:150] * 2, rows)):
+        write_rows(landing / f"{number}.parquet", FEED, delivered)
+        stream.catch_up(str(landing))
+    assert bag(stream.result()) == {row[:5]: 1 for row in rows}
+    assert stream.open_state("readings").count() == 1
