@@ -135,11 +135,16 @@ class ParquetTable:
 
     One process may write at a time, and never to a folder that holds files but has no marker. A
     DataFrame cannot be used once the days that it reads are replaced.
+
+    Rows that come roughly ``in_order`` of their day are written by the tasks that hold them, without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table: Table, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, table: Table, partition_by: str | None = None, in_order: bool = False
+    ):
         self.spark = spark
         self.table = table
+        self._in_order = in_order
         self._partition = "day" if table.day_column else partition_by
         self._folder = Folder(spark, f"{root}/{table.name}")
         self._notes = Folder(spark, f"{root}/_notes/{table.name}")
@@ -225,7 +230,7 @@ class ParquetTable:
         if not self.table.day_column:
             return rows
         dated = rows.withColumn("day", day_of(self.table.day_column))
-        return dated.hint("rebalance", "day").sortWithinPartitions("day")
+        return dated if self._in_order else dated.hint("rebalance", "day").sortWithinPartitions("day")
 
     def _write(
         self, rows: DataFrame, replaced: list[str] | None, label: str | None, last_id: int | None, **layout

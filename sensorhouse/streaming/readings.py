@@ -1,6 +1,6 @@
 """Streams of distinct readings: passing each on once, and matching them with their neighbours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -8,9 +8,13 @@ from pyspark.sql.types import StructType
 
 from sensorhouse.functions.columns import all_of, floor_divide, or_zero, present
 from sensorhouse.functions.readings import landed_within
-from sensorhouse.functions.times import DAY, HOUR, MINUTE, from_instant, from_ticks, ticks, to_instant
-from sensorhouse.model import NAME_COLUMNS, READING_COLUMNS, READING_SCHEMA, SHELF_DAYS
-from sensorhouse.sources.staging import output_folder
+from sensorhouse.functions.times import DAY, HOUR, MINUTE, day_of, from_ticks, ticks, to_instant
+from sensorhouse.model import LONG, NAME_COLUMNS, READING_COLUMNS, READING_SCHEMA, SHELF_DAYS, TIME, Table, schema_of
+from sensorhouse.operators.codes import NameCodes
+from sensorhouse.operators.crowds import join_in_blocks
+from sensorhouse.operators.joins import lookup
+from sensorhouse.sources.staging import output_folder, short_lived_stages, stage
+from sensorhouse.sources.tables import ParquetTable, days_of, unsorted_writes
 from sensorhouse.streaming.base import LONGEST_DELAY, FeedStream, watermark_delay
 
 NEIGHBOURHOOD = 2 * MINUTE
@@ -132,69 +136,47 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None =
 class ExpiryMismatches(FeedStream):
     """Appends to ``mismatches`` each pair of neighbouring readings whose expiries are far apart.
 
+    Any reading may yet get a partner, so all are appended to the table ``seen``, which takes a few
+    bytes for each. A batch reads the days around its own from there, and writes under its number the
+    pairs that it completes. Files may thus come in any order, and a replayed batch adds nothing.
+
     Two readings with a regular shelf life cannot disagree by that much, so only the few unusual
-    ones are joined to the rest. The join is by cells of a few minutes, and a cell's readings are
-    spread over ``SALTS`` keys by all their values, in case the cell or one sensor in it is busy.
+    ones are joined to the rest. The join is by cells of a few minutes, and crowded cells meet in blocks.
     """
 
-    SALTS = 8
     SCHEMA = """department_name string, product_name string,
         first_serial string, first_at timestamp_ntz, first_expire timestamp_ntz,
         second_serial string, second_at timestamp_ntz, second_expire timestamp_ntz"""
+    SEEN = Table("seen", StructType([*READING_SCHEMA, *schema_of(landed_at=TIME, batch=LONG)]), day_column="landed_at")
 
-    settings = _NO_EMPTY_BATCHES
-    clock = "create_at"
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, out_dir)
+        self.seen = ParquetTable(spark, out_dir, self.SEEN, in_order=True)
+        self.mismatches = ParquetTable(spark, out_dir, Table("mismatches", StructType.fromDDL(self.SCHEMA)))
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        readings = timely_readings(feed.where(present(*READING_COLUMNS)))
-        # Taken from the clock, so that the filter stays above the watermark, which must see all rows.
-        life = F.col("product_expire") - from_instant("clock")
-        readings = readings.withColumn("is_unusual", ~life.between(min(SHELF_DAYS) * DAY, max(SHELF_DAYS) * DAY))
-
-        cell = 2 * NEIGHBOURHOOD
-        within_reach = F.array(
-            *(ticks(F.col("create_at") + F.lit(step), cell) for step in (-NEIGHBOURHOOD, NEIGHBOURHOOD))
-        )
-        unusual = (
-            readings.where("is_unusual")
-            .dropDuplicates()
-            .withColumn("cell", F.explode(within_reach))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.SALTS - 1))))
-            .alias("one")
-        )
-        others = (
-            readings.dropDuplicates()
-            .withColumns({"cell": ticks("create_at", cell), "salt": F.pmod(F.hash(*READING_COLUMNS), self.SALTS)})
-            .alias("other")
-        )
-
-        def one(column: str) -> Column:
-            return F.col(f"one.{column}")
-
-        def other(column: str) -> Column:
-            return F.col(f"other.{column}")
-
-        is_first = one("create_at") < other("create_at")
-        is_mismatch = all_of(
-            *(one(column) == other(column) for column in ("department_name", "product_name", "cell", "salt")),
-            other("clock") >= one("clock") - F.lit(NEIGHBOURHOOD),
-            other("clock") <= one("clock") + F.lit(NEIGHBOURHOOD),
-            one("create_at") != other("create_at"),
-            one("sensor_serial") != other("sensor_serial"),
-            F.abs(one("product_expire") - other("product_expire")) > F.lit(EXPIRY_TOLERANCE),
-            # Two unusual readings meet from both sides; only one of the meetings counts.
-            is_first | ~other("is_unusual"),
-        )
-        sides = [
-            F.when(is_first, earlier(column)).otherwise(later(column)).alias(f"{side}_{name}")
-            for side, earlier, later in (("first", one, other), ("second", other, one))
-            for name, column in (("serial", "sensor_serial"), ("at", "create_at"), ("expire", "product_expire"))
-        ]
-        mismatches = unusual.join(others, is_mismatch).select(one("department_name"), one("product_name"), *sides)
-        return {"mismatches": self.to_files(mismatches, "mismatches")}
+        readings = feed.where(present(*READING_COLUMNS) & landed_within(LONGEST_DELAY))
+        return {"mismatches": readings.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
-        return self.from_files("mismatches", self.SCHEMA)
+        return self.mismatches.read()
+
+    def _add_batch(self, batch: DataFrame, number: int) -> None:
+        label = f"batch{number}"
+        if self.mismatches.has_written(label):
+            return
+        if not self.seen.has_written(label):
+            with unsorted_writes(batch.sparkSession):
+                self.seen.append(batch.withColumn("batch", F.lit(number)), label)
+        # A partner was read on the same day or on one next to it, and landed within the longest delay.
+        offsets = F.explode(F.sequence(F.lit(-1), F.lit(LONGEST_DELAY.days + 1))).alias("offset")
+        read_on = batch.select(day_of("create_at").alias("day")).distinct().select("day", offsets)
+        around = self.seen.read(days_of(read_on.select(F.date_add("day", "offset").alias("day")), "day"))
+        with short_lived_stages():
+            codes = NameCodes(around)
+            completed = stage(_mismatches(codes.encode(around)).where(F.col("batch") == number))
+            names = ("department_name", "product_name", "first_serial", "second_serial")
+            self.mismatches.append(codes.decode(completed, *names), label)
 
 
 def stream_expiry_mismatches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,3 +185,39 @@ def stream_expiry_mismatches(spark: SparkSession, data_dir: str, out_dir: str |
     Neighbours come from two sensors of one department, at most 2 minutes apart.
     """
     return ExpiryMismatches(spark, output_folder(spark, "stream_expiry_mismatches", out_dir)).replay(data_dir)
+
+
+def _mismatches(seen: DataFrame) -> DataFrame:
+    """The mismatches among the distinct readings, each with the ``batch`` that first brought both of them."""
+    cell, cell_length = ["department_name", "product_name", "cell"], 2 * NEIGHBOURHOOD
+    life = F.col("product_expire") - F.col("create_at")
+    is_unusual = ~life.between(min(SHELF_DAYS) * DAY, max(SHELF_DAYS) * DAY)
+
+    def distinct(rows: DataFrame, side: str) -> DataFrame:
+        firsts = rows.groupBy(*READING_COLUMNS, "cell").agg(F.min("batch").alias("batch"))
+        values = F.struct("sensor_serial", "create_at", "product_expire", "batch", is_unusual.alias("is_unusual"))
+        return stage(firsts.select(*cell, values.alias(side)))
+
+    reach = (ticks(F.col("create_at") + F.lit(step), cell_length) for step in (-NEIGHBOURHOOD, NEIGHBOURHOOD))
+    unusual = distinct(seen.where(is_unusual).withColumn("cell", F.explode(F.array(*reach))), "one")
+    placed = seen.withColumn("cell", ticks("create_at", cell_length))
+    others = distinct(lookup(placed, stage(unusual.select(*cell).distinct()), cell, "left_semi"), "other")
+
+    one, other = F.col("one"), F.col("other")
+    is_first = one["create_at"] < other["create_at"]
+    is_mismatch = all_of(
+        F.abs(one["create_at"] - other["create_at"]) <= F.lit(NEIGHBOURHOOD),
+        one["create_at"] != other["create_at"],
+        one["sensor_serial"] != other["sensor_serial"],
+        F.abs(one["product_expire"] - other["product_expire"]) > F.lit(EXPIRY_TOLERANCE),
+        # Two unusual readings meet from both sides; only one of the meetings counts.
+        is_first | ~other["is_unusual"],
+    )
+    sides = [
+        F.when(is_first, earlier[column]).otherwise(later[column]).alias(f"{side}_{name}")
+        for side, earlier, later in (("first", one, other), ("second", other, one))
+        for name, column in (("serial", "sensor_serial"), ("at", "create_at"), ("expire", "product_expire"))
+    ]
+    batch = F.greatest(one["batch"], other["batch"]).alias("batch")
+    pairs = join_in_blocks(unusual, others, cell).where(is_mismatch)
+    return pairs.select("department_name", "product_name", *sides, batch)

@@ -90,3 +90,14 @@ def test_deduplication_keeps_one_state_entry_for_many_readings(spark, tmp_path):
         stream.catch_up(str(landing))
     assert bag(stream.result()) == {row[:5]: 1 for row in rows}
     assert stream.open_state("readings").count() == 1
+
+
+def test_a_mismatch_is_written_once_across_batches_and_without_state(spark, tmp_path):
+    landing, stream = tmp_path / "landing", ExpiryMismatches(spark, str(tmp_path / "out"))
+    landing.mkdir()
+    usual, unusual = reading(time=at(1), delay_minutes=72 * 60), reading(serial="s2", time=at(-1), shelf_days=5)
+    for number, delivered in enumerate(([usual], [unusual, usual], [unusual])):
+        write_rows(landing / f"{number}.parquet", FEED, delivered)
+        stream.catch_up(str(landing))
+    assert bag(stream.result()) == {("d1", "p1", "s2", at(-1), at(-1, 5), "s1", at(1), at(1, 88)): 1}
+    assert not (tmp_path / "out" / "progress" / "mismatches" / "state").exists()
