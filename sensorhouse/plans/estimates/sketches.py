@@ -10,9 +10,10 @@ from sensorhouse.functions.readings import delay
 from sensorhouse.functions.times import SECOND, day_of, whole
 from sensorhouse.model import FEED, NAME_COLUMNS, PRODUCT, READING_KEY, READING_LOG, SENSOR
 from sensorhouse.operators.bloom import build_filter, probe_filter
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.dimensions import with_ids
 from sensorhouse.operators.joins import shuffle_width
-from sensorhouse.sources.staging import output_folder
+from sensorhouse.sources.staging import output_folder, stage
 from sensorhouse.sources.tables import read_table, write_result
 
 # HyperLogLog with 2**12 registers: at most 4 KB, and a standard error of 1.6%.
@@ -114,7 +115,11 @@ def approx_stored_fact_filter(spark: SparkSession, data_dir: str, out_dir: str |
     summary = write_result(build_filter(facts, READING_KEY, facts.count()), out_dir, "fact_filter")
 
     has_unknown_name = any_of(*(present(table.name_column) & F.isnull(table.id_column) for table in (SENSOR, PRODUCT)))
-    screened = probe_filter(with_ids(feed, product, sensor), READING_KEY, summary, "in_filter")
-    return screened.groupBy(day_of("landed_at").alias("landing_day")).agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("in_filter") & ~has_unknown_name).alias("n_maybe_stored")
+    codes = NameCodes(feed, product, sensor, columns=("sensor_serial", "product_name"))
+    keyed = with_ids(*map(codes.encode, (feed.withColumn("landing_day", day_of("landed_at")), product, sensor)))
+    # Staged, because the probe looks for hot keys first and would otherwise run both joins twice.
+    readings = stage(keyed.select(*READING_KEY, "landing_day", has_unknown_name.alias("is_unknown")))
+    screened = probe_filter(readings, READING_KEY, summary, "in_filter")
+    return screened.groupBy("landing_day").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("in_filter") & ~F.col("is_unknown")).alias("n_maybe_stored")
     )

@@ -101,3 +101,7 @@ def test_a_mismatch_is_written_once_across_batches_and_without_state(spark, tmp_
         stream.catch_up(str(landing))
     assert bag(stream.result()) == {("d1", "p1", "s2", at(-1), at(-1, 5), "s1", at(1), at(1, 88)): 1}
     assert not (tmp_path / "out" / "progress" / "mismatches" / "state").exists()
+
+
+def test_screening_against_the_filter_shuffles_no_names(hostile, few_dir, writes):
+    assert_shuffles_no_names(JOBS["approx_stored_fact_filter"](hostile, few_dir), writes)
