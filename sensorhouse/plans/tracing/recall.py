@@ -12,6 +12,7 @@ from sensorhouse.functions.readings import is_expired
 from sensorhouse.functions.times import MINUTE, day_of, from_ticks, ticks
 from sensorhouse.model import FEED
 from sensorhouse.operators.bags import union_all
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.components import connected_components
 from sensorhouse.operators.joins import lookup
 from sensorhouse.sources.staging import stage, stage_measured
@@ -32,7 +33,9 @@ def trace_recall(feed: DataFrame, contacts_per_block: int = CONTACTS_PER_BLOCK)
     findings are pooled and the blocks traced again until no contact passes anything on. Chains
     within one instant are shortened beforehand, so they cost a few passes however long they are.
     """
-    contacts, measured = stage_measured(_contacts_in_blocks(feed, contacts_per_block), last_block=F.max("block"))
+    codes = NameCodes(feed)
+    in_blocks = _contacts_in_blocks(codes.encode(feed), contacts_per_block)
+    contacts, measured = stage_measured(in_blocks, last_block=F.max("block"))
     tainted = stage(_earliest(_trace_blocks(contacts)))
     pending = _with_short_chains(contacts.where("is_split")) if measured["last_block"] else None
     while measured["last_block"]:
@@ -42,12 +45,13 @@ def trace_recall(feed: DataFrame, contacts_per_block: int = CONTACTS_PER_BLOCK)
         tainted = stage(_earliest(tainted.unionByName(_trace_blocks(pending))))
 
     ends = contacts.select(*_TRACE, stack("kind", "name", **_ENDS), "at", "n_rows")
-    return (
+    reached = stage(
         lookup(ends, tainted, _NODE, "inner")
         .where(F.col("at") >= F.col("since"))
         .groupBy(*_NODE)
         .agg(from_ticks(F.min("at")).alias("tainted_from"), F.sum("n_rows").alias("n_tainted"))
     )
+    return codes.decode(reached, "department_name", "name")
 
 
 def recall_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +171,4 @@ def _trace_blocks(contacts: DataFrame) -> DataFrame:
         return pa.table({**group, "kind": kinds, "name": names.take(reached), "since": since[reached]})
 
     blocks = contacts.select(*_TRACE, "block", *_ENDS.values(), "at", "is_source").groupBy(*_TRACE, "block")
-    return blocks.applyInArrow(trace, "department_name string, day date, kind string, name string, since bigint")
+    return blocks.applyInArrow(trace, "department_name bigint, day date, kind string, name bigint, since bigint")

@@ -105,3 +105,7 @@ def test_a_mismatch_is_written_once_across_batches_and_without_state(spark, tmp_
 
 def test_screening_against_the_filter_shuffles_no_names(hostile, few_dir, writes):
     assert_shuffles_no_names(JOBS["approx_stored_fact_filter"](hostile, few_dir), writes)
+
+
+def test_a_recall_shuffles_no_names(hostile, few_dir, writes):
+    assert_shuffles_no_names(JOBS["recall_spread"](hostile, few_dir), writes)
