@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorhouse.functions.columns import highest, or_zero, present, sum_if
 from sensorhouse.functions.times import ticks
 from sensorhouse.model import DATALOG, FEED, PRODUCT, SENSOR, STAMPED_KEY
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.dimensions import with_names
 from sensorhouse.operators.joins import lookup
 from sensorhouse.operators.running import running_before
@@ -117,9 +118,11 @@ def datalog_restore_reading_time(spark: SparkSession, data_dir: str, out_dir: st
     had landed by the load, ``ambiguous`` if several do, and ``unmatched`` if none does.
     """
     datalog, feed, product, sensor = (read_table(spark, data_dir, t) for t in (DATALOG, FEED, PRODUCT, SENSOR))
+    codes = NameCodes(feed, product, sensor, columns=("sensor_serial", "product_name"))
+    feed, product, sensor = map(codes.encode, (feed, product, sensor))
     n_candidates = F.col("n_candidates")
     status = F.when(n_candidates == 1, "restored").when(n_candidates > 1, "ambiguous").otherwise("unmatched")
-    restored = find_reading_times(with_names(datalog, product, sensor), feed).select(
+    restored = find_reading_times(stage(with_names(datalog, product, sensor)), feed).select(
         "log_id",
         F.col("create_at").alias("loaded_at"),
         "n_candidates",

@@ -109,3 +109,7 @@ def test_screening_against_the_filter_shuffles_no_names(hostile, few_dir, writes
 
 def test_a_recall_shuffles_no_names(hostile, few_dir, writes):
     assert_shuffles_no_names(JOBS["recall_spread"](hostile, few_dir), writes)
+
+
+def test_restoring_reading_times_shuffles_no_names(hostile, few_dir, writes):
+    assert_shuffles_no_names(JOBS["datalog_restore_reading_time"](hostile, few_dir), writes)
