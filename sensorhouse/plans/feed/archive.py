@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sensorhouse.functions.columns import holds
 from sensorhouse.model import DELIVERY_COLUMNS, FEED, PRODUCT, READING_LOG, SENSOR
 from sensorhouse.operators.bags import union_all
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.dimensions import with_names
 from sensorhouse.operators.joins import lookup
 from sensorhouse.plans.loading.screens import long_names
 from sensorhouse.sources.staging import output_folder, stage
-from sensorhouse.sources.tables import ParquetTable, days_of, read_table
+from sensorhouse.sources.tables import ParquetTable, days_of, read_table, unsorted_writes
 
 LANDING = replace(FEED, day_column="landed_at")
 ARCHIVE = LANDING.named("sensor_feed_archive")
@@ -20,10 +21,14 @@ ARCHIVE = LANDING.named("sensor_feed_archive")
 _READING = ["sensor_serial", "product_name", "create_at", "product_expire"]
 
 
-def count_deliveries(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per delivery, its rows: refused for a long name, among the ``stored`` readings, or pending."""
-    is_refused = long_names().isNotNull()
-    marked = lookup(feed, stored.withColumn("is_stored", F.lit(True)), _READING, match_nulls=True)
+def count_deliveries(feed: DataFrame, stored: DataFrame, codes: NameCodes) -> DataFrame:
+    """Per delivery, its rows: refused for a long name, among the ``stored`` readings, or pending.
+
+    The stored readings have ``codes`` for their names.
+    """
+    is_refused = F.col("is_refused")
+    screened = codes.encode(feed.withColumn("is_refused", long_names().isNotNull()))
+    marked = lookup(screened, stored.withColumn("is_stored", F.lit(True)), _READING, match_nulls=True)
     return marked.groupBy(*DELIVERY_COLUMNS).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~is_refused & holds(F.col("is_stored"))).alias("n_stored"),
@@ -54,12 +59,16 @@ def feed_archive_loaded(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns every delivery with the ``place`` where it is read back, and its rows by their state.
     """
     out_dir = output_folder(spark, "feed_archive_loaded", out_dir)
-    landing, archive = ParquetTable(spark, out_dir, LANDING), ParquetTable(spark, out_dir, ARCHIVE)
-    landing.start_as_copy(data_dir)
+    landing, archive = (ParquetTable(spark, out_dir, table, in_order=True) for table in (LANDING, ARCHIVE))
+    with unsorted_writes(spark):
+        landing.start_as_copy(data_dir)
     feed, product, sensor = (read_table(spark, data_dir, table) for table in (FEED, PRODUCT, SENSOR))
-    facts = with_names(read_table(spark, data_dir, READING_LOG, days_of(feed, "create_at")), product, sensor)
-    counts = stage(count_deliveries(feed, stage(facts.select(*_READING).distinct())))
-    archive_deliveries(landing, archive, counts)
+    codes = NameCodes(feed, product, sensor, columns=("sensor_serial", "product_name"))
+    facts = read_table(spark, data_dir, READING_LOG, days_of(feed, "create_at"))
+    stored = with_names(facts, codes.encode(product), codes.encode(sensor)).select(*_READING).distinct()
+    counts = stage(count_deliveries(feed, stage(stored), codes))
+    with unsorted_writes(spark):
+        archive_deliveries(landing, archive, counts)
     places = {"landing": landing, "archive": archive}
     both = union_all(table.read().withColumn("place", F.lit(place)) for place, table in places.items())
     found = both.groupBy(*DELIVERY_COLUMNS, "place").agg(F.count("*").alias("n_rows"))

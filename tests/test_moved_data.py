@@ -113,3 +113,8 @@ def test_a_recall_shuffles_no_names(hostile, few_dir, writes):
 
 def test_restoring_reading_times_shuffles_no_names(hostile, few_dir, writes):
     assert_shuffles_no_names(JOBS["datalog_restore_reading_time"](hostile, few_dir), writes)
+
+
+def test_archiving_shuffles_neither_names_nor_whole_deliveries_by_day(hostile, few_dir, writes):
+    assert_shuffles_no_names(JOBS["feed_archive_loaded"](hostile, few_dir), writes)
+    assert not any(sorts or "REBALANCE" in plan for plan, partition, sorts in writes if partition == "day")
