@@ -118,3 +118,9 @@ def test_restoring_reading_times_shuffles_no_names(hostile, few_dir, writes):
 def test_archiving_shuffles_neither_names_nor_whole_deliveries_by_day(hostile, few_dir, writes):
     assert_shuffles_no_names(JOBS["feed_archive_loaded"](hostile, few_dir), writes)
     assert not any(sorts or "REBALANCE" in plan for plan, partition, sorts in writes if partition == "day")
+
+
+def test_readings_travel_to_their_ids_without_names(hostile, few_dir, writes):
+    JOBS["stream_warehouse_load"](hostile, few_dir)
+    facts = [write for write in writes if write[1] == "day"]
+    assert facts and not any(re.search(SHUFFLED_BY_NAME, plan) for plan, _, _ in facts)
