@@ -25,7 +25,7 @@ from sensorhouse.operators.joins import lookup
 from sensorhouse.plans.loading.facts import FactRule
 from sensorhouse.plans.loading.loader import LoadReport, load_feed
 from sensorhouse.sources.staging import output_folder, short_lived_stages, stage, stage_measured
-from sensorhouse.sources.tables import read_table, small_table
+from sensorhouse.sources.tables import read_table, small_table, unsorted_writes
 from sensorhouse.sources.warehouse import ParquetWarehouse, Warehouse
 
 LOADED_DELIVERIES = Table("loaded_deliveries", schema_of(file_name=TEXT, landed_at=TIME, n_rows=LONG))
@@ -80,7 +80,8 @@ def warehouse_load_series(spark: SparkSession, data_dir: str, out_dir: str | Non
     history = warehouse.journal(RUN_HISTORY)
     with short_lived_stages():
         # Filed by week once, so that each run reads its own rows only.
-        feed = stage(read_table(spark, data_dir, FEED).withColumn("week", week_of("landed_at")), partition_by="week")
+        with unsorted_writes(spark):
+            feed = stage(read_table(spark, data_dir, FEED).withColumn("week", week_of("landed_at")), "week")
         for (week,) in sorted(feed.select("week").distinct().collect()):
             report = load_new_deliveries(feed.where(F.col("week") == week).drop("week"), warehouse)
             if report:

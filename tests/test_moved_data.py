@@ -124,3 +124,8 @@ def test_readings_travel_to_their_ids_without_names(hostile, few_dir, writes):
     JOBS["stream_warehouse_load"](hostile, few_dir)
     facts = [write for write in writes if write[1] == "day"]
     assert facts and not any(re.search(SHUFFLED_BY_NAME, plan) for plan, _, _ in facts)
+
+
+def test_a_series_of_loads_files_the_feed_by_week_without_sorting_it(spark, few_dir, writes):
+    JOBS["warehouse_load_series"](spark, few_dir)
+    assert [sorts for _, partition, sorts in writes if partition == "week"] == [False]
