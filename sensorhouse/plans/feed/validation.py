@@ -10,7 +10,7 @@ from sensorhouse.functions.times import MICROSECOND, MINUTE, ticks
 from sensorhouse.model import FEED, NAME_COLUMNS, NAME_LETTERS, READING_COLUMNS
 from sensorhouse.operators.constraints import length_violations
 from sensorhouse.sources.staging import output_folder
-from sensorhouse.sources.tables import read_table, small_table, write_result
+from sensorhouse.sources.tables import read_table, small_table, unsorted_writes, write_result
 
 
 def fault_of_row() -> Column:
@@ -37,7 +37,8 @@ def feed_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .withColumn("verdict", F.when(present("reason"), "quarantined").otherwise("clean"))
     )
     out_dir = output_folder(spark, "feed_validate", out_dir)
-    written = write_result(checked, out_dir, "validated_feed", partition_by="verdict")
+    with unsorted_writes(spark):
+        written = write_result(checked, out_dir, "validated_feed", partition_by="verdict")
     return written.where(F.col("verdict") == "quarantined").drop("verdict")
 
 

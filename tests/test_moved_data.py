@@ -129,3 +129,8 @@ def test_readings_travel_to_their_ids_without_names(hostile, few_dir, writes):
 def test_a_series_of_loads_files_the_feed_by_week_without_sorting_it(spark, few_dir, writes):
     JOBS["warehouse_load_series"](spark, few_dir)
     assert [sorts for _, partition, sorts in writes if partition == "week"] == [False]
+
+
+def test_validation_writes_both_verdicts_without_sorting_the_feed(spark, few_dir, writes):
+    JOBS["feed_validate"](spark, few_dir)
+    assert [sorts for _, partition, sorts in writes if partition == "verdict"] == [False]
