@@ -8,8 +8,9 @@ from sensorhouse.functions.names import cut_to_limit, has_long_name, is_letters,
 from sensorhouse.functions.readings import has_usual_shelf_life
 from sensorhouse.functions.times import MICROSECOND, MINUTE, ticks
 from sensorhouse.model import FEED, NAME_COLUMNS, NAME_LETTERS, READING_COLUMNS
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.constraints import length_violations
-from sensorhouse.sources.staging import output_folder
+from sensorhouse.sources.staging import output_folder, stage
 from sensorhouse.sources.tables import read_table, small_table, unsorted_writes, write_result
 
 
@@ -87,8 +88,10 @@ def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings at different times that share sensor, product and expiry, which a stamped load takes for one."""
     key = ["sensor_serial", "product_name", "product_expire"]
     rows = read_table(spark, data_dir, FEED).where(present(*key, "create_at"))
-    return (
-        rows.groupBy(*key)
+    codes = NameCodes(rows.select(*key))
+    collisions = stage(
+        codes.encode(rows.select(*key, "create_at"))
+        .groupBy(*key)
         .agg(
             F.count_distinct("create_at").alias("n_times"),
             F.count("*").alias("n_rows"),
@@ -97,3 +100,4 @@ def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("n_times") > 1)
     )
+    return codes.decode(collisions, "product_name", "sensor_serial")
