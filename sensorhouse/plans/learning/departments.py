@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sensorhouse.functions.columns import highest, present
 from sensorhouse.functions.times import HOUR, ticks
 from sensorhouse.model import DEPARTMENT, FEED, SENSOR
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.dimensions import with_name
 from sensorhouse.operators.joins import lookup
 from sensorhouse.sources.staging import output_folder, stage
@@ -55,10 +56,11 @@ def learn_sensor_department(spark: SparkSession, data_dir: str, out_dir: str | N
     has read gets the department with most sensors, at confidence 0.
     """
     feed, sensor, department = (read_table(spark, data_dir, table) for table in (FEED, SENSOR, DEPARTMENT))
-    clues = stage(gather_clues(feed))
+    codes = NameCodes(feed, sensor, columns=("sensor_serial", "product_name"))
+    clues = stage(gather_clues(codes.encode(feed)))
     serials = clues.where(F.isnull("hour")).groupBy("sensor_serial").agg(F.sum("count").alias("n_readings"))
     registered = (
-        with_name(sensor, department, DEPARTMENT)
+        with_name(codes.encode(sensor), department, DEPARTMENT)
         .groupBy("sensor_serial")
         .agg(F.min("department_name").alias("department_name"))
     )
@@ -67,12 +69,13 @@ def learn_sensor_department(spark: SparkSession, data_dir: str, out_dir: str | N
     unlabelled = serials.where(F.isnull("department_name")).drop("department_name")
 
     out_dir = output_folder(spark, "learn_sensor_department", out_dir)
-    model = write_result(train(clues, labels), out_dir, "model")
-    predicted = predict(lookup(clues, unlabelled, "sensor_serial", "left_semi"), model)
+    model = write_result(codes.decode(stage(train(clues, labels)), "product_name"), out_dir, "model")
+    predicted = predict(lookup(clues, unlabelled, "sensor_serial", "left_semi"), codes.encode(model))
     largest = labels.groupBy("department_name").count().orderBy(F.desc("count"), "department_name").limit(1)
-    return unlabelled.join(predicted, "sensor_serial", "left").select(
+    suggestions = unlabelled.join(predicted, "sensor_serial", "left").select(
         "sensor_serial",
         "n_readings",
         F.coalesce("predicted_department", largest.select("department_name").scalar()).alias("predicted_department"),
         F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
     )
+    return codes.decode(stage(suggestions), "sensor_serial")

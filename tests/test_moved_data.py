@@ -138,3 +138,7 @@ def test_validation_writes_both_verdicts_without_sorting_the_feed(spark, few_dir
 
 def test_finding_key_collisions_shuffles_no_names(hostile, few_dir, writes):
     assert_shuffles_no_names(JOBS["fact_key_collisions"](hostile, few_dir), writes)
+
+
+def test_learning_departments_shuffles_no_names(hostile, few_dir, writes):
+    assert_shuffles_no_names(JOBS["learn_sensor_department"](hostile, few_dir), writes)
