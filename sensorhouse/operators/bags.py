@@ -4,7 +4,7 @@ Rows are counted before they are shuffled, so a row repeated a billion times tra
 task. Null equals null throughout.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def count_both(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of ``columns`` with its rows on either side, ``n_left`` and ``n_right``."""
+def count_both(
+    left: DataFrame, right: DataFrame, columns: Sequence[str], gather: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Each distinct value of ``columns`` with its rows on either side, ``n_left`` and ``n_right``.
+
+    Rows that seldom repeat gain nothing from being counted first. For those, ``gather`` may do the shuffle
+    instead, by some of the ``columns``.
+    """
     sides = left.select(*columns, F.lit(True).alias("_left")).union(right.select(*columns, F.lit(False)))
-    is_left = F.col("_left")
+    sides, is_left = gather(sides) if gather else sides, F.col("_left")
     return sides.groupBy(*columns).agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
 
 

@@ -1,15 +1,17 @@
 """Equi-joins that stay balanced when one key holds much of the input."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorhouse.functions.columns import all_of
+from sensorhouse.session import size_setting
 
 SAMPLE_FRACTION = 0.02
 
+_BYTES_PER_TASK = 2**18
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a stored table, and on the high side after a join."""
@@ -18,15 +20,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
-    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
-    return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return estimated_bytes(rows) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if ``rows`` are small."""
+    return min(shuffle_width(rows), estimated_bytes(rows) // _BYTES_PER_TASK + 1)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], count_column: str | None = None) -> Column | None:
     """A condition that is true for the keys which would fill half a shuffle partition or more alone.
 

@@ -11,10 +11,11 @@ from sensorhouse.functions.times import day_of, moment
 from sensorhouse.model import FEED, FEED_NANOS, READING_COLUMNS, READING_SCHEMA, schema_of
 from sensorhouse.operators.bags import absent_rows, count_both
 from sensorhouse.operators.checksums import in_buckets
+from sensorhouse.operators.gathering import gather_by_sensor
 from sensorhouse.sources.feed import to_microseconds, write_slices
 from sensorhouse.sources.folders import Folder
 from sensorhouse.sources.staging import output_folder, short_lived_stages, stage
-from sensorhouse.sources.tables import read_table, write_result
+from sensorhouse.sources.tables import file_options, read_table, small_splits, unsorted_writes, write_result
 
 LAST_MERGE = datetime(2023, 1, 13)
 
@@ -66,19 +67,21 @@ def merge_into_days(rows: DataFrame, path: str) -> None:
     """Add the readings that a table kept by day lacks, so that each is stored once.
 
     Only days that occur in ``rows`` are read, and only those that gain a reading are replaced.
-    Rows without a time are skipped.
+    Rows without a time are skipped. A sensor's readings stay side by side from the comparison to the files.
     """
+    spark = rows.sparkSession
     arriving = rows.where(present("create_at")).select(*READING_COLUMNS, day_of("create_at").alias("day"))
-    with short_lived_stages():
-        stored = read_days(rows.sparkSession, path)
+    with short_lived_stages(), small_splits(spark), unsorted_writes(spark):
+        stored = read_days(spark, path)
         if stored.isEmpty():
-            changed = arriving.distinct()
+            changed = gather_by_sensor(arriving).distinct()
         else:
-            counts = count_both(arriving, stored.where(F.col("day").isin(_days_of(arriving))), arriving.columns)
+            known = stored.where(F.col("day").isin(_days_of(arriving)))
+            counts = count_both(arriving, known, arriving.columns, gather_by_sensor)
             gained = stage(counts.where(F.col("n_right") == 0).select(*arriving.columns))
             changed = stored.where(F.col("day").isin(_days_of(gained))).union(gained)
         writer = changed.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy="day")
+        writer.options(**file_options(changed)).parquet(path, mode="overwrite", partitionBy="day")
 
 
 def feed_merge_late_days(

@@ -3,6 +3,7 @@
 Every job runs in whatever session it is given and leaves that session's settings as they were.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +39,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10m``, in bytes."""
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], object]], width: int = 8) -> list:
     """The results of independent ``steps``, run ``width`` at a time. A failure is raised once all have ended."""
     with ThreadPoolExecutor(width) as pool:

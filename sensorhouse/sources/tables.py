@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StructType
 from sensorhouse.functions.columns import holds
 from sensorhouse.functions.times import day_of
 from sensorhouse.model import NAME_COLUMNS, Table
-from sensorhouse.session import in_parallel, temporary_settings
+from sensorhouse.session import in_parallel, size_setting, temporary_settings
 from sensorhouse.sources.folders import Folder, TemporaryFolder
 
 # Days are named as in their folders: by their ISO date, or like this for rows without a time.
@@ -36,6 +36,9 @@ _NAME_OPTIONS = {
 
 _MOST_OPEN_FILES = 12
 
+# Parquet holds a reading in about 6 bytes and a task in about 200, so Spark's usual 128 MB of files become 4 GB.
+SPLIT_BYTES = 4 * 2**20
+
 
 def days_of(rows: DataFrame, time_column: str) -> set[str]:
     """The days on which ``rows`` fall; the calendar bounds their number."""
@@ -101,6 +104,16 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES)})
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block whose tasks read no more readings than they can sort or count in memory.
+
+    The cost of opening a file shrinks with the split, so a task still takes as many tiny files as before.
+    """
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    usual = max(size_setting(spark, keys[0]), SPLIT_BYTES)
+    return temporary_settings(spark, {key: str(size_setting(spark, key) * SPLIT_BYTES // usual) for key in keys})
+
+
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A handful of Python rows, such as a report, as a DataFrame that needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

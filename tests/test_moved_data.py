@@ -1,6 +1,7 @@
 """What jobs shuffle, sort and store on the way to their results."""
 
 import re
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from sensorhouse.jobs import JOBS
 from sensorhouse.model import FEED
 from sensorhouse.operators.codes import NameCodes
+from sensorhouse.plans.feed.layout import merge_into_days
 from sensorhouse.plans.tracing.lines import count_handovers
+from sensorhouse.session import size_setting, temporary_settings
 from sensorhouse.sources.staging import stage
-from sensorhouse.sources.tables import small_table
+from sensorhouse.sources.tables import SPLIT_BYTES, small_splits, small_table
 from sensorhouse.streaming.readings import Deduplication, ExpiryMismatches
-from tests.support import at, bag, reading, write_rows, write_tables
+from tests.support import at, bag, feed_of, reading, write_rows, write_tables
 
 # Spark marks a column of longs with an L.
 SHUFFLED_BY_NAME = r"Exchange hashpartitioning\([^)]*(sensor_serial|product_name)#\d+[,)]"
@@ -48,6 +51,11 @@ def assert_shuffles_no_names(result, writes):
     assert not re.search(SHUFFLED_BY_NAME, "".join([plan_of(result), *(plan for plan, _, _ in writes)]))
 
 
+def n_runs(rows) -> int:
+    """In how many unbroken stretches the serials of an Arrow table come."""
+    return len(list(groupby(rows["sensor_serial"].to_pylist())))
+
+
 def test_names_that_share_a_hash_get_other_codes(spark):
     class Clashing(NameCodes):
         def _code(self, column):
@@ -142,3 +150,21 @@ def test_finding_key_collisions_shuffles_no_names(hostile, few_dir, writes):
 
 def test_learning_departments_shuffles_no_names(hostile, few_dir, writes):
     assert_shuffles_no_names(JOBS["learn_sensor_department"](hostile, few_dir), writes)
+
+
+def test_a_merge_moves_each_sensors_readings_side_by_side(spark, tmp_path):
+    rows = [reading(serial=f"s{n % 5}", time=at(n)) for n in range(200)]
+    for n_merges, arriving in enumerate((rows[:100], rows), 1):
+        merge_into_days(feed_of(spark, arriving * 2).coalesce(1), str(tmp_path))
+        (path,) = tmp_path.glob("*/*.parquet")
+        stored = pq.read_table(path)
+        assert stored.num_rows == len(arriving) and n_runs(stored) <= 5 * n_merges
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [("128m", [SPLIT_BYTES, 2**15]), ("2m", [2**21, 2**20])])
+def test_splits_only_ever_shrink_and_only_within_their_block(spark, chosen, expected):
+    settings = {"spark.sql.files.maxPartitionBytes": chosen, "spark.sql.files.openCostInBytes": "1m"}
+    with temporary_settings(spark, settings):
+        with small_splits(spark):
+            assert [size_setting(spark, key) for key in settings] == expected
+        assert {key: spark.conf.get(key) for key in settings} == settings
