@@ -5,18 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.functions.columns import or_zero
+from sensorhouse.functions.columns import or_zero, present
 from sensorhouse.functions.times import DAY, day_of, moment
 from sensorhouse.model import DELIVERY_COLUMNS, DIMENSIONS, FEED, PERIOD_END, PERIOD_START, PRODUCT, READING_LOG, SENSOR
 from sensorhouse.operators.bags import count_both, repeat_rows
+from sensorhouse.operators.codes import NameCodes
 from sensorhouse.operators.dimensions import with_names
+from sensorhouse.operators.gathering import gather_by_sensor
 from sensorhouse.operators.joins import lookup
 from sensorhouse.operators.running import ID_BLOCKS, running_before
 from sensorhouse.plans.loading.facts import as_facts
 from sensorhouse.plans.loading.loader import load_names
 from sensorhouse.plans.maintenance.retention import move_to_archive
 from sensorhouse.sources.staging import output_folder, short_lived_stages, stage
-from sensorhouse.sources.tables import read_table
+from sensorhouse.sources.tables import read_table, small_splits
 from sensorhouse.sources.warehouse import ParquetWarehouse
 
 _READING = ["sensor_serial", "product_name", "create_at", "product_expire"]
@@ -27,22 +29,29 @@ def restate_period(feed: DataFrame, warehouse: ParquetWarehouse, first_day: date
 
     Rows with an over-long name are set aside, and unseen names are added first. A reading's surplus
     copies go to the archive, highest id first, and its missing ones are appended. Only days that
-    lose a fact are rewritten, and a run that stopped can be repeated.
+    lose a fact are rewritten, and a run that stopped can be repeated. Readings are compared
+    by the codes of their names.
     """
     days = {(first_day + offset * DAY).isoformat() for offset in range((last_day - first_day).days + 1)}
     in_period = day_of("create_at").between(day_of(moment(first_day)), day_of(moment(last_day)))
     n_fed, n_stored = F.col("n_left"), F.col("n_right")
-    with short_lived_stages():
-        latest = stage(feed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
-        truth, census = load_names(lookup(feed.where(in_period), latest, DELIVERY_COLUMNS, "left_semi"), warehouse)
-        stored = with_names(warehouse.read_days(READING_LOG, days), warehouse.read(PRODUCT), warehouse.read(SENSOR))
-        differing = stage(count_both(truth, stored, _READING).where(n_fed != n_stored))
+    with short_lived_stages(), small_splits(warehouse.spark):
+        truth, census = load_names(_in_latest_deliveries(feed).where(in_period), warehouse)
+        dimensions = [warehouse.read(table, table.id_column, table.name_column) for table in (PRODUCT, SENSOR)]
+        codes = NameCodes(*dimensions, census.name_counts(PRODUCT), census.name_counts(SENSOR))
+        stored = with_names(warehouse.read_days(READING_LOG, days), *(stage(codes.encode(rows)) for rows in dimensions))
+        sides = (rows.withColumn("day", day_of("create_at")) for rows in (codes.encode(truth), stored))
+        counts = count_both(*sides, [*_READING, "day"], gather_by_sensor)
+        differing = stage(counts.where(n_fed != n_stored).drop("day"))
 
-        copies = stage(lookup(stored, differing.where(n_stored > n_fed), _READING, "inner", match_nulls=True))
+        # Staged apart, the few readings with surplus copies are seen to be small enough for a broadcast.
+        surplus = stage(differing.where(n_stored > n_fed))
+        copies = stage(lookup(stored, surplus, _READING, "inner", match_nulls=True))
         lower_ids = {"n_lower": (F.sum, F.lit(1))}
         ranked = running_before(copies, _READING, "log_id", lower_ids, ID_BLOCKS, mostly_small=True)
         move_to_archive(warehouse, READING_LOG, stage(ranked.where(or_zero("n_lower") >= n_fed)))
-        warehouse.append(READING_LOG, as_facts(repeat_rows(differing, _READING, n_fed - n_stored), warehouse, census))
+        missing = repeat_rows(differing, _READING, n_fed - n_stored)
+        warehouse.append(READING_LOG, as_facts(missing, warehouse, census, codes))
 
 
 def warehouse_restate(
@@ -62,3 +71,12 @@ def warehouse_restate(
     restate_period(read_table(spark, data_dir, FEED), warehouse, first_day, last_day)
     facts = with_names(*(warehouse.read(table) for table in (READING_LOG, PRODUCT, SENSOR)))
     return facts.select("log_id", stored_id.alias("stored_id"), *_READING)
+
+
+def _in_latest_deliveries(feed: DataFrame) -> DataFrame:
+    """The rows of each file's latest delivery. Few deliveries are outdated, so the feed seldom moves to meet them."""
+    delivered = feed.where(present(*DELIVERY_COLUMNS))
+    deliveries = stage(delivered.select(*DELIVERY_COLUMNS).distinct())
+    latest = deliveries.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    outdated = stage(deliveries.join(latest, list(DELIVERY_COLUMNS), "left_anti"))
+    return lookup(delivered, outdated, DELIVERY_COLUMNS, "left_anti")

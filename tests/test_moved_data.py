@@ -21,6 +21,7 @@ from tests.support import at, bag, feed_of, reading, write_rows, write_tables
 
 # Spark marks a column of longs with an L.
 SHUFFLED_BY_NAME = r"Exchange hashpartitioning\([^)]*(sensor_serial|product_name)#\d+[,)]"
+GROUPED_BY_SERIAL = r"Exchange hashpartitioning\(sensor_serial#\d+, \w+#"
 
 
 def plan_of(rows) -> str:
@@ -168,3 +169,8 @@ def test_splits_only_ever_shrink_and_only_within_their_block(spark, chosen, expe
         with small_splits(spark):
             assert [size_setting(spark, key) for key in settings] == expected
         assert {key: spark.conf.get(key) for key in settings} == settings
+
+
+def test_a_restatement_compares_readings_without_their_names(hostile, few_dir, writes):
+    assert JOBS["warehouse_restate"](hostile, few_dir).count() == 6
+    assert not any(re.search(GROUPED_BY_SERIAL, plan) for plan, _, _ in writes)
