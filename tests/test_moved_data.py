@@ -174,3 +174,9 @@ def test_splits_only_ever_shrink_and_only_within_their_block(spark, chosen, expe
 def test_a_restatement_compares_readings_without_their_names(hostile, few_dir, writes):
     assert JOBS["warehouse_restate"](hostile, few_dir).count() == 6
     assert not any(re.search(GROUPED_BY_SERIAL, plan) for plan, _, _ in writes)
+
+
+def test_a_restarted_load_counts_its_facts_without_their_names(hostile, few_dir, writes):
+    counts = JOBS["warehouse_load_restart"](hostile, few_dir)
+    assert bag(counts) == {(serial, at().date(), 3, 3, 1): 1 for serial in ("s0", "s1")}
+    assert not re.search(GROUPED_BY_SERIAL, "".join([plan_of(counts), *(plan for plan, _, _ in writes)]))
