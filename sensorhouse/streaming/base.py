@@ -1,6 +1,7 @@
 """Starting, resuming and replaying the streams."""
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from datetime import timedelta
 from math import ceil
 from uuid import uuid4
@@ -16,7 +17,7 @@ from sensorhouse.operators.joins import estimated_bytes
 from sensorhouse.session import is_local, temporary_settings
 from sensorhouse.sources.feed import stream_feed
 from sensorhouse.sources.folders import Folder
-from sensorhouse.sources.tables import file_options, read_table, unsorted_writes, writer_of
+from sensorhouse.sources.tables import file_options, read_table, small_splits, unsorted_writes, writer_of
 from sensorhouse.streaming.watch import BEHIND_WATERMARK, WatermarkWatch
 
 # A reading may land this long after it was taken. Watermarks wait a little longer, so that one on
@@ -50,6 +51,9 @@ class FeedStream(ABC):
     # The feed column from which the job's watermark is taken, if it has one.
     clock: str | None = None
 
+    # Whether a task sorts all the rows that it reads. A backlog is then read in splits that fit in memory.
+    sorts_rows = False
+
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out_dir = out_dir
@@ -84,16 +88,17 @@ class FeedStream(ABC):
 
     def catch_up(self, landing: str, max_bytes: int | None = None) -> None:
         """Process the files that have landed since the last stop, and stop again; fail if any batch dropped rows."""
-        queries, watch = self.start(landing, max_bytes=max_bytes), self._watch
-        try:
-            for query in queries:
-                query.awaitTermination()
-            if watch:
-                watch.await_last_batches(queries)
-        finally:
-            for query in queries:
-                query.stop()
-            self._stop_watching()
+        with self._splits():
+            queries, watch = self.start(landing, max_bytes=max_bytes), self._watch
+            try:
+                for query in queries:
+                    query.awaitTermination()
+                if watch:
+                    watch.await_last_batches(queries)
+            finally:
+                for query in queries:
+                    query.stop()
+                self._stop_watching()
         if watch and watch.n_dropped:
             where = f"{self.out_dir}/{BEHIND_WATERMARK.name}"
             raise OutOfOrderError(f"{watch.n_dropped} rows came behind the watermark; they are in {where}")
@@ -107,7 +112,8 @@ class FeedStream(ABC):
         waiting, landing = (Folder(self.spark, f"{self.out_dir}/replay/{name}") for name in ("waiting", "landed"))
         if not waiting.exists():
             attempt = Folder(self.spark, f"{waiting.path}-{uuid4().hex}")
-            _write_waves(read_table(self.spark, data_dir, FEED), attempt.path, waves)
+            with self._splits():
+                _write_waves(read_table(self.spark, data_dir, FEED), attempt.path, waves)
             attempt.move_to(waiting)
         if landing.create().names():
             self.catch_up(landing.path)
@@ -130,6 +136,9 @@ class FeedStream(ABC):
             return None
         return self.spark.read.format("statestore").load(progress.path)
 
+    def _splits(self) -> AbstractContextManager:
+        return small_splits(self.spark) if self.sorts_rows else nullcontext()
+
     def _stop_watching(self) -> None:
         if self._watch:
             self.spark.streams.removeListener(self._watch)

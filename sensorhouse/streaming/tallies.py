@@ -74,6 +74,8 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 class SensorStatus(FeedStream):
     """Keeps ``sensor_status``: each serial's latest reading, which no row that lands late can overwrite."""
 
+    sorts_rows = True
+
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         schema = """sensor_serial string, last_at timestamp_ntz, department_name string, product_name string,

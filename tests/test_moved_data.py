@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorhouse.jobs import JOBS
 from sensorhouse.model import FEED
@@ -57,6 +58,19 @@ def n_runs(rows) -> int:
     return len(list(groupby(rows["sensor_serial"].to_pylist())))
 
 
+@pytest.fixture
+def splits(monkeypatch, spark):
+    """The most bytes that a task may read, each time the test waits for a stream."""
+    seen, wait = [], StreamingQuery.awaitTermination
+
+    def record(query):
+        seen.append(size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+        return wait(query)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", record)
+    return seen
+
+
 def test_names_that_share_a_hash_get_other_codes(spark):
     class Clashing(NameCodes):
         def _code(self, column):
@@ -180,3 +194,8 @@ def test_a_restarted_load_counts_its_facts_without_their_names(hostile, few_dir,
     counts = JOBS["warehouse_load_restart"](hostile, few_dir)
     assert bag(counts) == {(serial, at().date(), 3, 3, 1): 1 for serial in ("s0", "s1")}
     assert not re.search(GROUPED_BY_SERIAL, "".join([plan_of(counts), *(plan for plan, _, _ in writes)]))
+
+
+def test_the_status_stream_sorts_a_backlog_in_small_splits(spark, few_dir, splits):
+    assert JOBS["stream_sensor_status"](spark, few_dir).count() == 2
+    assert set(splits) == {SPLIT_BYTES}
