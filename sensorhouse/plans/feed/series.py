@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from sensorhouse.functions.columns import divide, present
 from sensorhouse.functions.times import MINUTE, from_ticks, ticks
 from sensorhouse.model import FEED
+from sensorhouse.operators.gathering import gather_by_sensor
 from sensorhouse.sources.staging import output_folder
-from sensorhouse.sources.tables import read_table, write_result
+from sensorhouse.sources.tables import read_table, small_splits, write_result
 
 LONGEST_GAP = 10
 
@@ -18,24 +19,28 @@ def minute_series(feed: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
     """One row per serial and minute in which it reported, or which lies in a gap of at most ``longest_gap``.
 
     A minute's product is its most frequent one (ties: the smallest), and a gap repeats the product
-    before it. Rows are counted before they move, and a window holds a day's minutes and the first
+    before it. Rows move once, by serial and day, and a window holds a day's minutes and the first
     few of the next day, however busy a serial is.
     """
     minute, block = F.col("minute"), divide("minute", _BLOCK_MINUTES)
     candidate = F.when(present("product_name"), F.struct((-F.col("count")).alias("rank"), "product_name"))
-    observed = (
+    reached_from = divide(minute - longest_gap - 1, _BLOCK_MINUTES)
+    used = (
         feed.where(present("sensor_serial", "create_at"))
-        .groupBy("sensor_serial", ticks("create_at", MINUTE).alias("minute"), "product_name")
+        .select("sensor_serial", ticks("create_at", MINUTE).alias("minute"), "product_name")
+        .withColumn("block", F.explode(F.sequence(reached_from, block)))
+    )
+    observed = (
+        gather_by_sensor(used, "block")
+        .groupBy("sensor_serial", "block", "minute", "product_name")
         .count()
-        .groupBy("sensor_serial", "minute")
+        .groupBy("sensor_serial", "block", "minute")
         .agg(F.min(candidate)["product_name"].alias("product_name"), F.sum("count").alias("n_readings"))
     )
-    reached_from = divide(minute - longest_gap - 1, _BLOCK_MINUTES)
     gap = F.lead(minute).over(Window.partitionBy("sensor_serial", "block").orderBy(minute)) - minute - 1
     age = F.col("age_minutes")
     return (
-        observed.withColumn("block", F.explode(F.sequence(reached_from, block)))
-        .withColumn("n_filled", F.when(gap <= longest_gap, gap).otherwise(0).cast("int"))
+        observed.withColumn("n_filled", F.when(gap <= longest_gap, gap).otherwise(0).cast("int"))
         .where(F.col("block") == block)
         .withColumn("age_minutes", F.explode(F.sequence(F.lit(0), "n_filled")))
         .select(
@@ -51,4 +56,5 @@ def minute_series(feed: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
 def sensor_minute_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one row per sensor and running minute, merging its slots and bridging dropouts of up to ten minutes."""
     series = minute_series(read_table(spark, data_dir, FEED))
-    return write_result(series, output_folder(spark, "sensor_minute_series", out_dir), "minute_series")
+    with small_splits(spark):
+        return write_result(series, output_folder(spark, "sensor_minute_series", out_dir), "minute_series")

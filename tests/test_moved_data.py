@@ -199,3 +199,8 @@ def test_a_restarted_load_counts_its_facts_without_their_names(hostile, few_dir,
 def test_the_status_stream_sorts_a_backlog_in_small_splits(spark, few_dir, splits):
     assert JOBS["stream_sensor_status"](spark, few_dir).count() == 2
     assert set(splits) == {SPLIT_BYTES}
+
+
+def test_the_minute_series_shuffles_the_feed_once(spark, few_dir, writes):
+    assert JOBS["sensor_minute_series"](spark, few_dir).count() == 10
+    assert [plan.count("Exchange") for plan, _, _ in writes] == [1]
