@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorhouse.operators.joins import estimated_bytes, shuffle_width
+from sensorhouse.operators.gathering import side_by_side
+from sensorhouse.operators.joins import width_for
 from sensorhouse.sources.staging import stage_measured
 
-_BYTES_PER_TASK = 2**18
-
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_BITS = 33
 
@@ -22,23 +21,32 @@ class Numbered(NamedTuple):
     count: int
 
 
-def number_rows(rows: DataFrame, column: str, order_by: Sequence[Column | str] = ()) -> Numbered:
+def number_rows(
+    rows: DataFrame, column: str, order_by: Sequence[Column | str] = (), repeated: str | None = None
+) -> Numbered:
     """Add ``column``, which runs from 1 to the number of rows, in ``order_by`` order if given.
 
     Each task numbers its own rows and they are staged, so that no retry can change a number. Adding
     the sizes of all earlier tasks, one value per task, then makes the numbers consecutive. Without
     an order nothing is shuffled.
+
+    Rows that share a value of the wide column ``repeated`` are shuffled and returned side by side, where
+    it compresses well. Their numbers are the same.
     """
+
+    def compact(rows: DataFrame) -> DataFrame:
+        return side_by_side(rows, repeated) if repeated else rows
+
     if order_by:
         # The last sort key lets the range partitioner cut through a long stretch of equal rows.
         # A fixed width keeps such stretches, which compress to almost nothing, from being merged again.
-        width = min(shuffle_width(rows), estimated_bytes(rows) // _BYTES_PER_TASK + 1)
-        ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(width, *order_by, "_source")
+        sourced = compact(rows).withColumn("_source", F.spark_partition_id())
+        ranges = sourced.repartitionByRange(width_for(rows), *order_by, "_source")
         rows = ranges.drop("_source").sortWithinPartitions(*order_by)
     place = F.col("_place")
     task = F.shiftright(place, _ROW_BITS).cast("int")
     placed, measured = stage_measured(
-        rows.withColumn("_place", F.monotonically_increasing_id()), count=F.count("*"), last_task=F.max(task)
+        compact(rows.withColumn("_place", F.monotonically_increasing_id())), count=F.count("*"), last_task=F.max(task)
     )
     number = place.bitwiseAND(2**_ROW_BITS - 1) + 1
     if measured["last_task"]:

@@ -204,3 +204,10 @@ def test_the_status_stream_sorts_a_backlog_in_small_splits(spark, few_dir, split
 def test_the_minute_series_shuffles_the_feed_once(spark, few_dir, writes):
     assert JOBS["sensor_minute_series"](spark, few_dir).count() == 10
     assert [plan.count("Exchange") for plan, _, _ in writes] == [1]
+
+
+def test_readings_are_numbered_in_time_order_but_moved_by_sensor(spark, few_dir, writes):
+    numbered = JOBS["assign_log_ids"](spark, few_dir)
+    assert bag(numbered.select("log_id", "create_at")) == {(n + 1, at(n)): 1 for n in range(6)}
+    assert n_runs(numbered.toArrow()) == 2
+    assert re.search(r"Exchange .*Sort \[xxhash64\(sensor_serial", writes[0][0], re.DOTALL)
