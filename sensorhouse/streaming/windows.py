@@ -73,6 +73,7 @@ class SensorSessions(FeedStream):
     # Each task merges its own readings into sessions before the shuffle, so a busy sensor sends few rows.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     clock = "create_at"
+    sorts_rows = True
 
     def outputs(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         sessions = (

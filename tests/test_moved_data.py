@@ -211,3 +211,8 @@ def test_readings_are_numbered_in_time_order_but_moved_by_sensor(spark, few_dir,
     assert bag(numbered.select("log_id", "create_at")) == {(n + 1, at(n)): 1 for n in range(6)}
     assert n_runs(numbered.toArrow()) == 2
     assert re.search(r"Exchange .*Sort \[xxhash64\(sensor_serial", writes[0][0], re.DOTALL)
+
+
+def test_the_session_stream_sorts_a_backlog_in_small_splits(spark, few_dir, splits):
+    assert JOBS["stream_sensor_sessions"](spark, few_dir).count() == 2
+    assert set(splits) == {SPLIT_BYTES}
